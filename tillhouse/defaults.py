@@ -10,3 +10,4 @@ SOURCES_KEEP_FROM = date(2021, 2, 22)
 
 FIRST_REPORTED_DAY = date(2021, 1, 1)
 LAST_REPORTED_DAY = date(2021, 2, 28)
+FORECAST_WEEK = date(2021, 3, 8)

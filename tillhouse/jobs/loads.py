@@ -99,6 +99,14 @@ def reload_month(table: MonthlyTable, source: DataFrame, date_column: str, start
     return table.replace_partitions(rows, [table.partition_of_day(start)])
 
 
+def extract_month(
+    database: Database, source_table: str, table: MonthlyTable, run_date: DayLike
+) -> int:
+    """Replace the run date's month of one fact straight from a relational table."""
+    rows = database.read_month(table.spark, source_table, table.spec, run_date)
+    return reload_month(table, rows, table.spec.day_column, run_date)
+
+
 def reload_facts(warehouse: Warehouse, external: Tables, run_date: DayLike) -> dict[str, int]:
     """Replace the run date's month in all four facts, each by its own date column."""
 

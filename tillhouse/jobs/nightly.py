@@ -16,7 +16,6 @@ from tillhouse.operators.diff import symmetric_difference
 from tillhouse.operators.joins import stack
 from tillhouse.plans.report import report_by_store
 from tillhouse.schemas import DAY, FACTS, QUARANTINE, TableSpec, columns
-from tillhouse.scratch import spool
 from tillhouse.session import run_together
 from tillhouse.sources.stored import StoredTable, distinct_values
 from tillhouse.sources.tables import Tables, no_rows
@@ -53,13 +52,16 @@ def refresh_changed_days(warehouse: Warehouse, sources: Sources, run_date: DayLi
 def _extract_month(warehouse: Warehouse, sources: Sources, run_date: DayLike) -> Tables:
     """Read each source once, so that the rows compared are the rows loaded."""
 
-    def extract(fact: TableSpec) -> DataFrame:
-        return spool(sources.expose(fact).where(in_month_of(fact.day_column, run_date)))
+    def staged(fact: TableSpec) -> StoredTable:
+        return StoredTable(warehouse.spark, warehouse.root, fact.named(f"{fact.name}_staged"))
+
+    def extract(fact: TableSpec) -> None:
+        staged(fact).replace_all(sources.expose(fact).where(in_month_of(fact.day_column, run_date)))
 
     actions = {fact.name: partial(extract, fact) for fact in FACTS}
     actions[QUARANTINE.name] = partial(set_bad_lines_aside, warehouse, sources)
-    extracts = run_together(warehouse.spark, actions)
-    return Tables(lambda fact: extracts[fact.name])
+    run_together(warehouse.spark, actions)
+    return Tables(lambda fact: staged(fact).read())
 
 
 def _changed_days(warehouse: Warehouse, incoming: Tables, month: date) -> DataFrame:

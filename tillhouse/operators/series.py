@@ -20,11 +20,13 @@ def days_earlier(value: str, by: str, days: int, day: str = "calday") -> Column:
     return F.first(value).over(days_back(by, days, days, day))
 
 
-def fill_days(series: DataFrame, by: str, measures: Sequence[str]) -> DataFrame:
-    """Give each series a row for every day from its first to its last; new rows hold zeros."""
+def fill_days(
+    series: DataFrame, by: str, measures: Sequence[str], until: Column | None = None
+) -> DataFrame:
+    """Give each series a row of zeros for every day missing up to its last, or up to ``until``."""
     day = F.col("calday")
     next_day = F.lead(day).over(Window.partitionBy(by).orderBy(day))
-    spans = series.withColumn("_until", F.coalesce(next_day - 1, day))
+    spans = series.withColumn("_until", F.coalesce(next_day - 1, day if until is None else until))
     days = spans.select(
         by, *measures, F.posexplode(day_series(day, F.col("_until"))).alias("_offset", "calday")
     )

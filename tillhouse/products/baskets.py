@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import as_column
 from tillhouse.functions.arithmetic import ratio
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.joins import lookup
@@ -20,9 +21,9 @@ SET_IN_ONE_BASKET_OF = 1000
 RANK_ITERATIONS = 20
 
 
-def basket_members(lines: DataFrame) -> DataFrame:
+def basket_members(lines: DataFrame, basket: Column | str = "bill_id") -> DataFrame:
     sold = lines.where("qty > 0 AND product_id IS NOT NULL")
-    return sold.select(F.col("bill_id").alias("basket"), F.col("product_id").alias("item"))
+    return sold.select(as_column(basket).alias("basket"), F.col("product_id").alias("item"))
 
 
 def product_pairs(lines: DataFrame, min_baskets: int = FEWEST_BASKETS_FOR_PAIR) -> DataFrame:

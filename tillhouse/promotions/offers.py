@@ -18,6 +18,14 @@ def promotion_runs(day: str = "calday") -> Column:
     return F.col(day).between(F.coalesce("starts_on", day), F.coalesce("ends_on", day))
 
 
+def with_promotion_count(product_days: DataFrame, promos: DataFrame) -> DataFrame:
+    """Add to each distinct product and day how many ``promotions`` cover it."""
+    periods = promos.select(F.col("product_id").alias("promoted_id"), "starts_on", "ends_on")
+    covers = (F.col("product_id") == F.col("promoted_id")) & promotion_runs()
+    matched = product_days.join(periods, covers, "left")
+    return matched.groupBy(product_days.columns).agg(F.count("promoted_id").alias("promotions"))
+
+
 def offers(tables: Tables) -> DataFrame:
     """One row per promotion, receipt and product, with the store and whether it was ``taken``.
 

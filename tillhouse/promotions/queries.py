@@ -35,6 +35,11 @@ def promo_take_up(spark: SparkSession, folder: str) -> DataFrame:
     return offers.take_up(read_folder(spark, folder))
 
 
+def coupon_basket_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """The size and value of receipts with and without coupons in each store."""
+    return results.basket_comparison(read_folder(spark, folder))
+
+
 def coupon_exceptions(spark: SparkSession, folder: str) -> DataFrame:
     """Coupons that cannot be priced or were accepted irregularly, each with its reason."""
     return misuse.exceptions(read_folder(spark, folder))

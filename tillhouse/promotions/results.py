@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arithmetic import money_total, ratio, total
+from tillhouse.functions.arithmetic import money_total, ratio, rounded_ratio, total
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.joins import stack
+from tillhouse.operators.quantiles import percentile_of, value_places
 from tillhouse.operators.series import fill_days
 from tillhouse.plans.pricing import PRICED_KINDS, PROMO_PRODUCT, priced_coupons
+from tillhouse.plans.sales import store_receipts
 from tillhouse.schemas import MONEY_TOTAL
 from tillhouse.scratch import spool
 from tillhouse.sources.tables import Tables
@@ -84,6 +86,29 @@ def redemption_curve(priced: DataFrame) -> DataFrame:
     )
 
 
+def basket_comparison(tables: Tables) -> DataFrame:
+    """Each store's receipts with and without priced coupons: how many, how large, how valuable."""
+    discounts = priced_coupons(tables).groupBy("bill_id").agg(F.sum("discount").alias("discount"))
+    receipts = store_receipts(tables).join(discounts, "bill_id", "left")
+    group = ["store_code", "with_coupon"]
+    values = value_places(
+        receipts.withColumn("with_coupon", F.isnotnull("discount")),
+        group,
+        "amount",
+        F.sum("amount").alias("turnover"),
+        F.sum("items").alias("items"),
+        F.sum("discount").alias("discount"),
+    )
+    return values.groupBy(group).agg(
+        F.sum("occurrences").alias("receipts"),
+        money_total("turnover").alias("turnover"),
+        F.sum("items").alias("items_sold"),
+        money_total("discount").alias("discount"),
+        rounded_ratio(F.sum("turnover"), F.sum("occurrences"), 1).alias("avg_receipt"),
+        percentile_of("amount", 50).alias("median_receipt"),
+    )
+
+
 def before_and_during(promos: DataFrame, lines: DataFrame) -> DataFrame:
     """Each promoted product's sales during its promotion and in as many days just before."""
     starts_on, ends_on, day = F.col("starts_on"), F.col("ends_on"), F.col("calday")

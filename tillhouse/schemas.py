@@ -29,12 +29,17 @@ MONEY_TOTAL = DecimalType(27, 2)
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name and columns, what identifies a row, and the column that dates it."""
+    """A table's name and columns, and the roles that some of the columns play.
+
+    ``key`` identifies a row, ``day_column`` dates it, and ``arrival_column`` is never null and
+    grows, at least roughly, as rows arrive.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     day_column: str | None = None
+    arrival_column: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -48,6 +53,9 @@ class TableSpec:
     def named(self, name: str) -> TableSpec:
         return replace(self, name=name)
 
+    def with_columns(self, **types: DataType) -> TableSpec:
+        return replace(self, schema=StructType([*self.schema, *columns(**types)]))
+
     def path_in(self, folder: str) -> str:
         return f"{folder}/{self.name}.parquet"
 
@@ -81,6 +89,7 @@ HEADS = TableSpec(
     columns(bill_id=LONG, store_code=TEXT, calday=DAY, sold_at=WALL_CLOCK, received_at=WALL_CLOCK),
     key=("bill_id",),
     day_column="calday",
+    arrival_column="received_at",
 )
 
 LINES = TableSpec(
@@ -88,6 +97,7 @@ LINES = TableSpec(
     columns(bill_id=LONG, line_no=INT, product_id=LONG, qty=LONG, amount=MONEY, calday=DAY),
     key=("bill_id", "line_no"),
     day_column="calday",
+    arrival_column="bill_id",
 )
 
 COUPONS = TableSpec(
@@ -103,6 +113,7 @@ COUPONS = TableSpec(
     ),
     key=("coupon_id",),
     day_column="calday",
+    arrival_column="coupon_id",
 )
 
 TRAFFIC = TableSpec(
@@ -111,6 +122,7 @@ TRAFFIC = TableSpec(
         store_code=TEXT, visitors=LONG, visit_date=DAY, read_at=WALL_CLOCK, received_at=WALL_CLOCK
     ),
     day_column="visit_date",
+    arrival_column="received_at",
 )
 
 FACTS = (HEADS, LINES, COUPONS, TRAFFIC)

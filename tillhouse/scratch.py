@@ -25,9 +25,12 @@ def spool(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a table tells the optimizer its true size and can be read by column.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "spool")
-    rows.write.parquet(path)
+    return stage(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "spool"))
+
+
+def stage(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """:func:`spool` to a fixed place, so that a stream leaves one copy and not one per batch."""
+    rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
