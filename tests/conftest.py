@@ -4,8 +4,6 @@ import os
 
 import pytest
 
-pytest.register_assert_rewrite("tests.support")
-
 from tests.messy import MessyChain
 from tests.support import write_folder
 from tillhouse.session import build_session
@@ -50,3 +48,8 @@ def messy_folder(tmp_path_factory, messy_rows) -> str:
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample_folder", "messy_folder"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from tillhouse import schemas
 from tillhouse.schemas import TableSpec
@@ -45,6 +48,10 @@ def frame(spark: SparkSession, spec: TableSpec, rows: Iterable[Sequence]) -> Dat
     return spark.createDataFrame(arrow_table(spec, rows), spec.schema)
 
 
+def rows_of(spark: SparkSession, rows: Iterable[Sequence], **types: DataType) -> DataFrame:
+    return frame(spark, TableSpec("rows", schemas.columns(**types)), rows)
+
+
 def tables_of(spark: SparkSession, **rows: Iterable[Sequence]) -> Tables:
     """Tables given by name; the others are empty."""
     return Tables(lambda spec: frame(spark, spec, rows.get(spec.name, [])))
@@ -77,6 +84,26 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
 
 
+def keyed(rows: DataFrame | pa.Table, *key: str) -> dict[tuple, dict]:
+    listed = records(rows)
+    by_key = {tuple(row[name] for name in key): row for row in listed}
+    assert len(by_key) == len(listed), f"{key} is not unique"
+    return by_key
+
+
+def side_by_side(actual: DataFrame, expected: pa.Table, *key: str) -> list[dict]:
+    """The rows of both merged by a key, of which both must hold exactly the same values."""
+    ours, theirs = keyed(actual, *key), keyed(expected, *key)
+    assert ours and ours.keys() == theirs.keys()
+    return [{**theirs[value], **row} for value, row in ours.items()]
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name, spec in INPUTS.items():

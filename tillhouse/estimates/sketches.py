@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from tillhouse.functions import filled
 from tillhouse.functions.dates import month_start, week_start
 from tillhouse.plans.report import grouping_level
 from tillhouse.plans.sales import store_product_lines, store_receipts
@@ -73,7 +74,7 @@ def best_sellers(lines: DataFrame) -> DataFrame:
     The frequent-items sketch never counts too few, so no best seller is missed. The tasks' sketches
     are merged in two levels, so that no task has to merge all of a week's.
     """
-    sold = lines.dropna(subset=["product_id", "calday"]).where("qty > 0")
+    sold = lines.where(filled("product_id", "calday")).where("qty > 0")
     branches = (
         sold.withColumn("branch", F.spark_partition_id() % MERGE_BRANCHES)
         .groupBy(week_start(), "branch")

@@ -10,6 +10,11 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def filled(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this is pushed down to the scan."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+
+
 def one_of(column: str, values: Collection) -> Column:
     """``isin`` for values that may include ``None``."""
     listed = F.col(column).isin(sorted(value for value in values if value is not None))

@@ -10,6 +10,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions import filled
 from tillhouse.functions.dates import DayLike, in_month_of
 from tillhouse.jobs.warehouse import ALL_TABLES, Warehouse
 from tillhouse.schemas import (
@@ -169,7 +170,7 @@ def ingest_coupon_files(
 
 def _refusal(parsed: DataFrame, spec: TableSpec) -> str | None:
     """Why a dimension file cannot stand in for its table, if it cannot."""
-    fault = F.when(F.col("reason").isNotNull(), F.struct("line_no", "reason"))
+    fault = F.when(filled("reason"), F.struct("line_no", "reason"))
     per_key = parsed.groupBy(*spec.key).agg(F.count("*").alias("lines"), F.min(fault).alias("fault"))
     found = per_key.agg(
         F.count("*").alias("keys"),

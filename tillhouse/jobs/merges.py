@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import filled
 from tillhouse.functions.dates import DayLike, day_literal
 from tillhouse.operators.joins import stack
 from tillhouse.schemas import DAY, FLAG, INT, TEXT, TableSpec, columns
@@ -39,7 +40,7 @@ def upsert(table: MonthlyTable, source: DataFrame) -> DataFrame:
         .where(~F.col("new").eqNullSafe(F.col("old")))
     )
     arriving = changes.select("new.*").distinct()
-    leaving = changes.where(F.col("old").isNotNull()).select("old.*")
+    leaving = changes.where(filled("old")).select("old.*")
     if months := table.partitions_of(stack(arriving, leaving)):
         kept = table.read_partitions(months).join(changes, key, "left_anti")
         table.replace_partitions(table.compacted(stack(kept, arriving)), months)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DayLike, day_literal
-from tillhouse.plans.pricing import PRICED_KINDS, PROMO_PRODUCT, promotion_terms
+from tillhouse.plans.pricing import PRICED_KINDS, with_terms
 from tillhouse.promotions.offers import offers
 from tillhouse.scratch import checkpoint, spool
 from tillhouse.sources.tables import Tables
@@ -60,8 +60,7 @@ def fit_coupon_use(training: DataFrame) -> CouponUseModel:
 
 def predict_coupon_use(tables: Tables, cutoff: DayLike) -> DataFrame:
     """Every offer from ``cutoff`` on, with whether it was taken and how likely that was."""
-    terms = promotion_terms(tables).select(*PROMO_PRODUCT, "kind", "discount_value")
-    described = offers(tables).join(terms, PROMO_PRODUCT)
+    described = with_terms(offers(tables), tables)
     past = F.col("calday") < day_literal(cutoff)
     predicted = fit_coupon_use(described.where(past)).predict(described.where(~past))
     return predicted.select(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import total
 from tillhouse.functions.dates import DayLike, day_literal
 from tillhouse.operators.series import fill_days
@@ -32,7 +33,7 @@ def forecast_demand(lines: DataFrame, promos: DataFrame, cutoff: DayLike) -> Dat
     last_day, past = start + (WEEK - 1), day < start
     product = Window.partitionBy("product_id")
     selling_days = (
-        lines.where(F.isnotnull("product_id") & (F.col("qty") > 0) & (day <= last_day))
+        lines.where(filled("product_id") & (F.col("qty") > 0) & (day <= last_day))
         .groupBy("product_id", "calday")
         .agg(F.sum("qty").alias("units"))
         .withColumn("past_days", F.count_if(past).over(product))

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import money_total, total
 from tillhouse.operators.joins import stack
 from tillhouse.operators.series import fill_days
@@ -38,14 +39,14 @@ def promotion_effects(tables: Tables) -> DataFrame:
     A day is not measured if its product has too few days without a promotion to compare with.
     """
     sales = spool(_daily_sales(tables))
-    receipts = spool(tables.heads.dropna(subset="calday").groupBy("calday").count().toDF("calday", "receipts"))
+    receipts = spool(tables.heads.where(filled("calday")).groupBy("calday").count().toDF("calday", "receipts"))
     days = spool(_with_expected_turnover(spool(_panel(sales, receipts, tables.promos))))
     diverted = _diverted_share(days, sales, receipts)
 
     periods = tables.promos.select(*PROMO_PRODUCT, "starts_on", "ends_on")
     promo_day = [*PROMO_PRODUCT, "calday"]
     costs = priced_coupons(tables).groupBy(promo_day).agg(F.sum("discount").alias("discount"))
-    measured, share = F.isnotnull("expected"), 1 / F.col("promotions")
+    measured, share = filled("expected"), 1 / F.col("promotions")
     expected = F.sum(F.col("expected") * share)
     # Chance in the promoted days themselves, and in the plain days that set their expectation.
     variance = F.max("dispersion") * (
@@ -87,7 +88,7 @@ def promotion_effects(tables: Tables) -> DataFrame:
 
 def _daily_sales(tables: Tables) -> DataFrame:
     """Units and turnover per promoted product and day; all other products share a null id."""
-    sold = tables.lines.dropna(subset=["product_id", "calday"]).where("qty > 0 AND amount > 0")
+    sold = tables.lines.where(filled("product_id", "calday")).where("qty > 0 AND amount > 0")
     promoted = tables.promos.selectExpr("product_id", "product_id AS promoted_id").distinct()
     return (
         sold.join(promoted, "product_id", "left")
@@ -99,7 +100,7 @@ def _daily_sales(tables: Tables) -> DataFrame:
 def _panel(sales: DataFrame, receipts: DataFrame, promos: DataFrame) -> DataFrame:
     """Each promoted product on every trading day since its first sale, at its latest price."""
     last_day = F.lit(receipts.agg(F.max("calday")).first()[0]).cast("date")
-    promoted = sales.where(F.isnotnull("product_id"))
+    promoted = sales.where(filled("product_id"))
     so_far = Window.partitionBy("product_id").orderBy("calday")
     days = fill_days(promoted, "product_id", ["units", "turnover"], until=last_day).withColumn(
         "price", F.last(F.try_divide("turnover", "units"), ignorenulls=True).over(so_far)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import whole_quotient
 from tillhouse.operators.kmeans import refine_clusters
 from tillhouse.operators.running import running_sums
@@ -17,7 +18,7 @@ FEWEST_RECEIPTS = 30
 def hourly_profiles(heads: DataFrame) -> DataFrame:
     """Each store's 24 shares of its receipts by hour, and its ``mean_hour``."""
     stores = (
-        heads.dropna(subset=["store_code", "sold_at"])
+        heads.where(filled("store_code", "sold_at"))
         .groupBy("store_code", F.hour("sold_at").alias("hour"))
         .count()
         .groupBy("store_code")

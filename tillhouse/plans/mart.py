@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import total
 from tillhouse.operators.joins import stack
 from tillhouse.plans.pricing import priced_coupons
@@ -45,7 +46,7 @@ def traffic_entries(tables: Tables) -> DataFrame:
 
 def sum_by_store_day(*entries: DataFrame) -> DataFrame:
     """One row per store and day with any entry. A measure with nothing to add is 0."""
-    dated = stack(*entries).where(F.col("calday").isNotNull())
+    dated = stack(*entries).where(filled("calday"))
     measures = [f for f in MART.schema if f.name in dated.columns and f.name not in STORE_DAY]
     return dated.groupBy(STORE_DAY).agg(
         *[total(field.name).cast(field.dataType).alias(field.name) for field in measures]

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import per_unit
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.tables import Tables
@@ -26,9 +27,19 @@ def coupon_discount() -> Column:
     )
 
 
-def promotion_terms(tables: Tables) -> DataFrame:
-    """Each product of each promotion with the promotion's kind, null where that is unknown."""
-    return tables.promos.drop("promo_name").join(tables.promo_types, "promo_type_id", "left")
+def with_terms(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Add the value, dates and kind that a promotion has for a product, null where unknown.
+
+    The dimensions are joined one after the other: Spark knows the size of each, but not of their
+    join, and would shuffle ``rows`` by promotion to be safe.
+    """
+    promos = tables.promos.drop("promo_name").withColumn("has_promotion", F.lit(True))
+    return rows.join(promos, PROMO_PRODUCT, "left").join(tables.promo_types, "promo_type_id", "left")
+
+
+def promoted_lines(tables: Tables) -> DataFrame:
+    """The lines of products that some promotion covers; no other can be discounted."""
+    return tables.lines.join(tables.promos, "product_id", "left_semi")
 
 
 def coupon_lines(coupons: DataFrame, lines: DataFrame) -> DataFrame:
@@ -36,7 +47,7 @@ def coupon_lines(coupons: DataFrame, lines: DataFrame) -> DataFrame:
 
     Reducing to one line before coupons are joined keeps a recurring product from multiplying them.
     """
-    sold = lines.where(F.col("qty") > 0).dropna(subset=RECEIPT_PRODUCT)
+    sold = lines.where(F.col("qty") > 0).where(filled(*RECEIPT_PRODUCT))
     named = lookup(sold, coupons.select(RECEIPT_PRODUCT), RECEIPT_PRODUCT, "left_semi")
     return named.groupBy(RECEIPT_PRODUCT).agg(
         F.min("line_no").alias("line_no"),
@@ -50,11 +61,9 @@ def priced_coupons(tables: Tables) -> DataFrame:
 
     The rest are left out without an error, so that one bad coupon cannot stop the night's mart.
     """
-    terms = promotion_terms(tables).where(
-        F.col("kind").isin(*PRICED_KINDS) & F.col("discount_value").isNotNull()
+    coupons = tables.coupons.where(filled(*RECEIPT_PRODUCT, "promo_id"))
+    priceable = with_terms(coupons.distinct(), tables).where(
+        F.col("kind").isin(*PRICED_KINDS) & filled("discount_value")
     )
-    coupons = tables.coupons.dropna(subset=[*RECEIPT_PRODUCT, "promo_id"])
-    promoted_lines = tables.lines.join(tables.promos, "product_id", "left_semi")
-    lines = coupon_lines(coupons, promoted_lines).where(F.col("amount").isNotNull())
-    matched = lookup(coupons.distinct().join(terms, PROMO_PRODUCT), lines, RECEIPT_PRODUCT)
-    return matched.withColumn("discount", coupon_discount())
+    lines = coupon_lines(coupons, promoted_lines(tables)).where(filled("amount"))
+    return lookup(priceable, lines, RECEIPT_PRODUCT).withColumn("discount", coupon_discount())

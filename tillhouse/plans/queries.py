@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import FIRST_REPORTED_DAY, LAST_REPORTED_DAY
+from tillhouse.functions import filled
 from tillhouse.functions.dates import DayLike, month_start
 from tillhouse.plans import report
 from tillhouse.plans.dashboard import chart_points
@@ -89,7 +90,7 @@ def report_subtotals(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve measures for the whole chain by day, and how many stores sold and took coupons."""
-    known = F.col("store_code").isNotNull()
+    known = filled("store_code")
     return report.measure(
         store_days(read_folder(spark, folder)).groupBy("calday"),
         F.count_if(known & (F.col("receipts") > 0)).alias("selling_stores"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import money_total, total
 from tillhouse.sources.tables import Tables
 
@@ -18,7 +19,7 @@ def sale_lines(tables: Tables) -> DataFrame:
 
 def store_product_lines(tables: Tables) -> DataFrame:
     """The sale lines whose store and product are both known."""
-    return sale_lines(tables).dropna(subset=["store_code", "product_id"])
+    return sale_lines(tables).where(filled("store_code", "product_id"))
 
 
 def line_totals(lines: DataFrame) -> DataFrame:
@@ -40,4 +41,4 @@ def receipt_totals(tables: Tables) -> DataFrame:
 
 def store_receipts(tables: Tables) -> DataFrame:
     """The receipt totals whose store is known."""
-    return receipt_totals(tables).where(F.col("store_code").isNotNull())
+    return receipt_totals(tables).where(filled("store_code"))

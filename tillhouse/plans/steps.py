@@ -129,54 +129,67 @@ def labelled_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.with_labels(store_report(spark, folder))
 
 
-def measure_by_store(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the report's measures per store. The optimizer drops the sums it does not need."""
-    return report.measure(mart_build(spark, folder).groupBy(report.STORE)).select(*report.STORE, name)
-
-
 def turnover_by_store(spark: SparkSession, folder: str) -> DataFrame:
-    return measure_by_store(spark, folder, "turnover")
+    """Each store's turnover before coupon discounts."""
+    return _measure_by_store(spark, folder, "turnover")
 
 
 def coupon_discount_by_store(spark: SparkSession, folder: str) -> DataFrame:
-    return measure_by_store(spark, folder, "coupon_discount")
+    """What coupons took off each store's turnover."""
+    return _measure_by_store(spark, folder, "coupon_discount")
 
 
 def net_turnover_by_store(spark: SparkSession, folder: str) -> DataFrame:
-    return measure_by_store(spark, folder, "net_turnover")
+    """Each store's turnover after coupon discounts."""
+    return _measure_by_store(spark, folder, "net_turnover")
 
 
 def items_sold_by_store(spark: SparkSession, folder: str) -> DataFrame:
-    return measure_by_store(spark, folder, "items_sold")
+    """The units each store sold, net of returns."""
+    return _measure_by_store(spark, folder, "items_sold")
 
 
 def receipts_by_store(spark: SparkSession, folder: str) -> DataFrame:
-    return measure_by_store(spark, folder, "receipts")
+    """Each store's receipts that have lines."""
+    return _measure_by_store(spark, folder, "receipts")
 
 
 def traffic_by_store(spark: SparkSession, folder: str) -> DataFrame:
-    return measure_by_store(spark, folder, "traffic")
+    """The visitors each store counted."""
+    return _measure_by_store(spark, folder, "traffic")
 
 
 def promo_items_by_store(spark: SparkSession, folder: str) -> DataFrame:
-    return measure_by_store(spark, folder, "promo_items")
+    """The units each store sold with a coupon."""
+    return _measure_by_store(spark, folder, "promo_items")
 
 
 def promo_share_by_store(spark: SparkSession, folder: str) -> DataFrame:
-    return measure_by_store(spark, folder, "promo_share_pct")
+    """The percentage of each store's units that went with a coupon."""
+    return _measure_by_store(spark, folder, "promo_share_pct")
 
 
 def items_per_receipt_by_store(spark: SparkSession, folder: str) -> DataFrame:
-    return measure_by_store(spark, folder, "items_per_receipt")
+    """Each store's average basket, in units."""
+    return _measure_by_store(spark, folder, "items_per_receipt")
 
 
 def conversion_by_store(spark: SparkSession, folder: str) -> DataFrame:
-    return measure_by_store(spark, folder, "conversion_pct")
+    """Each store's receipts per hundred visitors."""
+    return _measure_by_store(spark, folder, "conversion_pct")
 
 
 def avg_receipt_by_store(spark: SparkSession, folder: str) -> DataFrame:
-    return measure_by_store(spark, folder, "avg_receipt")
+    """Each store's average receipt before discounts."""
+    return _measure_by_store(spark, folder, "avg_receipt")
 
 
 def revenue_per_visitor_by_store(spark: SparkSession, folder: str) -> DataFrame:
-    return measure_by_store(spark, folder, "revenue_per_visitor")
+    """Each store's turnover before discounts per visitor."""
+    return _measure_by_store(spark, folder, "revenue_per_visitor")
+
+
+def _measure_by_store(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the report's measures. The optimizer drops the sums that it does not need."""
+    stores = mart_build(spark, folder).groupBy(report.STORE)
+    return report.measure(stores).select(*report.STORE, name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import per_unit
 from tillhouse.operators.asof import join_latest_before
 from tillhouse.plans.sales import store_product_lines
@@ -44,7 +45,7 @@ def refunds_against_sales(tables: Tables) -> DataFrame:
     """Each returned line beside the store's last earlier sale of its product."""
     lines = (
         store_product_lines(tables)
-        .dropna(subset=["amount", "sold_at"])
+        .where(filled("amount", "sold_at"))
         .select("store_code", "product_id", "sold_at", "bill_id", "line_no", "qty", "amount")
     )
     matched = join_latest_before(
@@ -89,7 +90,7 @@ def elasticities(lines: DataFrame) -> DataFrame:
 
 
 def _paid_lines(lines: DataFrame) -> DataFrame:
-    return lines.dropna(subset=["product_id", "calday"]).where("qty > 0 AND amount > 0")
+    return lines.where(filled("product_id", "calday")).where("qty > 0 AND amount > 0")
 
 
 def _without_noise(value: Column) -> Column:

@@ -13,6 +13,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import money_total, total
 from tillhouse.functions.codes import has_code, normal_code
 from tillhouse.operators.joins import lookup, stack
@@ -64,14 +65,14 @@ def receipt_signals(tables: Tables) -> DataFrame:
         )
     )
     first_uses = (
-        coupons.where(F.isnotnull("code"))
+        coupons.where(filled("code"))
         .groupBy("code")
         .agg(F.min("coupon_id").alias("first_use"), F.count("*").alias("uses"))
         .where("uses > 1")
     )
     entries = stack(lookup(coupons, first_uses, ["code"], "left"), _unit_excess(coupons, tables.lines))
     counts = (
-        entries.where(F.isnotnull("bill_id"))
+        entries.where(filled("bill_id"))
         .groupBy("bill_id")
         .agg(
             F.count("coupon_id").alias("coupon_count"),
@@ -95,7 +96,7 @@ def receipt_signals(tables: Tables) -> DataFrame:
 def _unit_excess(coupons: DataFrame, lines: DataFrame) -> DataFrame:
     """Per receipt and product sold, the coupons beyond the units bought and the units kept."""
     keys = ["bill_id", "product_id"]
-    named = coupons.select(*keys, "coupon_id").dropna()
+    named = coupons.select(*keys, "coupon_id").where(filled(*keys))
     products = (
         stack(named, lookup(lines, named, keys, "left_semi"))
         .groupBy(keys)
@@ -113,7 +114,7 @@ def _unit_excess(coupons: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _quiet_hours(heads: DataFrame) -> DataFrame:
-    hourly = heads.dropna(subset=["store_code", "hour"]).groupBy("store_code", "hour").count()
+    hourly = heads.where(filled("store_code", "hour")).groupBy("store_code", "hour").count()
     share = F.col("count") / F.sum("count").over(Window.partitionBy("store_code"))
     return hourly.select("store_code", "hour", (share < QUIET_HOUR_SHARE).alias("quiet"))
 

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import money_total, total
 from tillhouse.functions.codes import has_code, normal_code
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.plans.pricing import (
     PRICED_KINDS,
-    PROMO_PRODUCT,
     RECEIPT_PRODUCT,
     coupon_lines,
     priced_coupons,
-    promotion_terms,
+    promoted_lines,
+    with_terms,
 )
 from tillhouse.plans.sales import RECEIPT
 from tillhouse.promotions.offers import promotion_runs
@@ -27,16 +28,14 @@ PRICED_DESPITE = ("outside_period", "no_receipt", "other_store")
 
 def checked_coupons(tables: Tables) -> DataFrame:
     """Every distinct coupon with the first ``reason`` for which it is irregular, null if none."""
-    terms = promotion_terms(tables).withColumn("has_promotion", F.lit(True))
     heads = tables.heads.select(
         *RECEIPT, F.col("store_code").alias("head_store"), F.lit(True).alias("has_head")
     )
-    coupons = tables.coupons.distinct().join(terms, PROMO_PRODUCT, "left")
+    coupons = with_terms(tables.coupons.distinct(), tables)
     lines = coupon_lines(tables.coupons, tables.lines)
     matched = lookup(coupons, lines, RECEIPT_PRODUCT, "left").join(heads, RECEIPT, "left")
-    incomplete = F.expr("isnull(calday) OR isnull(bill_id) OR isnull(product_id) OR isnull(promo_id)")
     reason = (
-        F.when(incomplete, "incomplete")
+        F.when(~filled(*RECEIPT_PRODUCT, "promo_id"), "incomplete")
         .when(F.isnull("line_no"), "no_line")
         .when(F.isnull("has_promotion"), "no_promotion")
         .when(F.isnull("kind") | ~F.col("kind").isin(*PRICED_KINDS), "unknown_kind")
@@ -51,7 +50,7 @@ def checked_coupons(tables: Tables) -> DataFrame:
 def exceptions(tables: Tables) -> DataFrame:
     """The irregular coupons, and whether the mart prices them all the same."""
     priced = F.col("reason").isin(*PRICED_DESPITE).alias("priced")
-    irregular = checked_coupons(tables).where(F.isnotnull("reason"))
+    irregular = checked_coupons(tables).where(filled("reason"))
     return irregular.select("coupon_id", "calday", "store_code", "promo_id", "reason", priced)
 
 
@@ -62,8 +61,8 @@ def stacking(tables: Tables) -> DataFrame:
         .groupBy(*RECEIPT_PRODUCT, "promo_id")
         .agg(F.count("*").alias("coupons"), F.sum("discount").alias("discount"))
     )
-    promoted_lines = tables.lines.join(tables.promos, "product_id", "left_semi")
-    lines = lookup(promoted_lines, tables.coupons.select(RECEIPT_PRODUCT), RECEIPT_PRODUCT, "semi")
+    named = tables.coupons.select(RECEIPT_PRODUCT)
+    lines = lookup(promoted_lines(tables), named, RECEIPT_PRODUCT, "left_semi")
     return (
         stack(by_promotion, lines)
         .groupBy("calday", "bill_id", "product_id")
@@ -110,7 +109,7 @@ def sharing_rings(coupons: DataFrame) -> DataFrame:
     Each code links its receipts to the lowest of them, its hub. That connects the same receipts as
     linking every pair would, with one edge per use of even the most widely leaked code.
     """
-    uses = coded_uses(coupons).where(F.isnotnull("bill_id"))
+    uses = coded_uses(coupons).where(filled("bill_id"))
     hubs = spool(
         uses.groupBy("code")
         .agg(F.min("bill_id").alias("hub"), F.max("bill_id").alias("highest"))

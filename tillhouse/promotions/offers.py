@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import ratio
 from tillhouse.operators.joins import stack
 from tillhouse.plans.sales import RECEIPT
@@ -41,9 +42,9 @@ def offers(tables: Tables) -> DataFrame:
             F.sum("amount").alias("amount"),
             (F.count("coupon_id") > 0).alias("taken"),
         )
-        .where(F.isnotnull("units"))
+        .where(filled("units"))
     )
-    heads = tables.heads.select(*RECEIPT, "store_code").dropna()
+    heads = tables.heads.select(*RECEIPT, "store_code").where(filled("store_code"))
     return purchases.join(heads, RECEIPT)
 
 

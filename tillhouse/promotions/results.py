@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import money_total, ratio, rounded_ratio, total
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.joins import stack
@@ -92,7 +93,7 @@ def basket_comparison(tables: Tables) -> DataFrame:
     receipts = store_receipts(tables).join(discounts, "bill_id", "left")
     group = ["store_code", "with_coupon"]
     values = value_places(
-        receipts.withColumn("with_coupon", F.isnotnull("discount")),
+        receipts.withColumn("with_coupon", filled("discount")),
         group,
         "amount",
         F.sum("amount").alias("turnover"),

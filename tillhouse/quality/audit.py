@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import money_total, total
 from tillhouse.operators.joins import stack
 from tillhouse.plans.mart import store_days
@@ -46,7 +47,7 @@ def reconcile_mart(tables: Tables, mart: DataFrame | None = None) -> DataFrame:
         store_days(tables) if mart is None else mart,
     )
     return (
-        entries.where(F.col("calday").isNotNull())
+        entries.where(filled("calday"))
         .groupBy("calday")
         .agg(
             money_total("amount").alias("line_amount"),
@@ -64,7 +65,7 @@ def reconcile_mart(tables: Tables, mart: DataFrame | None = None) -> DataFrame:
 
 def _audit_receipts(tables: Tables) -> DataFrame:
     """Heads and lines in one join, in which a head meets one row per day of its lines."""
-    incomplete = F.isnull("product_id") | F.isnull("qty") | F.isnull("amount")
+    incomplete = ~filled("product_id", "qty", "amount")
     lines = tables.lines.groupBy(RECEIPT).agg(
         F.count("*").alias("lines"), F.count_if(incomplete).alias("incomplete")
     )

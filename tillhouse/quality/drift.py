@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import total
 from tillhouse.functions.clock import hours, midnight, minutes, seconds_between
 from tillhouse.operators.joins import stack
@@ -36,7 +37,7 @@ def store_day_drift(stored: Tables, source: Tables) -> DataFrame:
 
 def receipt_delays(heads: DataFrame) -> DataFrame:
     """Per store, how many seconds receipts take to arrive and how many miss their load."""
-    timed = heads.dropna(subset=["store_code", "calday", "sold_at"])
+    timed = heads.where(filled("store_code", "calday", "sold_at"))
     delays = value_places(
         timed.withColumn("delay", seconds_between("sold_at", "received_at")),
         ["store_code"],

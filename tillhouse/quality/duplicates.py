@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import money_total
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.scratch import spool, spool_counted
@@ -30,7 +31,7 @@ def double_postings(tables: Tables, fingerprint: Column | None = None) -> DataFr
         money_total("amount").alias("amount"),
         (content_fingerprint() if fingerprint is None else fingerprint).alias("fingerprint"),
     )
-    receipts = tables.heads.dropna(subset=["store_code", "sold_at"]).join(contents, "bill_id")
+    receipts = tables.heads.where(filled("store_code", "sold_at")).join(contents, "bill_id")
     confirmed = []
     while True:
         suspects = spool(_with_earliest_lookalike(receipts))

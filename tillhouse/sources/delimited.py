@@ -5,18 +5,18 @@ Nothing is trimmed, an empty field is null, dates are DD.MM.YYYY and line 1 is a
 
 :func:`read_csv` is for trusted files and stops at the first bad value. :func:`parse_lines` is for
 files from outside: Spark's CSV reader would quietly repair stray quotes and cannot name a line's
-number or fault, so the lines are checked with string functions instead.
+number or fault, so the lines are checked against patterns built from the schema.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, LongType, NumericType, StringType
+from pyspark.sql.types import DataType, DateType, DecimalType, LongType, StringType
 
+from tillhouse.functions import filled
 from tillhouse.operators.running import running_sums
 from tillhouse.schemas import QUARANTINE, TableSpec
 
@@ -31,8 +31,19 @@ CSV_DIALECT = {
 }
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'"(?:[^"]++|"")*+"|[^";]*+'
-_DATE = r"\A[0-9]{2}\.[0-9]{2}\.(?:19|[2-9][0-9])[0-9]{2}\z"
+_ANY_FIELD = r'"(?:[^"]++|"")*+"|[^";]*+'
+_NOT_EMPTY = r'(?!(?:"")?(?:;|\z))'
+
+# Real dates from 1900 on: the days that every year has, and 29 February of the leap years.
+_CENTURY = r"(?:19|[2-9]\d)"
+_MULTIPLE_OF_FOUR = r"(?:0[48]|[2468][048]|[13579][26])"
+_DAY_AND_MONTH = (
+    r"(?:0[1-9]|1\d|2[0-8])\.(?:0[1-9]|1[0-2])"
+    r"|(?:29|30)\.(?:0[13-9]|1[0-2])"
+    r"|31\.(?:0[13578]|1[02])"
+)
+_LEAP_YEAR = rf"(?={_CENTURY})(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
+_DATE = rf"(?:{_DAY_AND_MONTH})\.{_CENTURY}\d\d|29\.02\.{_LEAP_YEAR}"
 
 
 def read_csv(spark: SparkSession, path: str, spec: TableSpec, **dialect: str) -> DataFrame:
@@ -41,16 +52,26 @@ def read_csv(spark: SparkSession, path: str, spec: TableSpec, **dialect: str) ->
     return spark.read.schema(spec.schema).options(**options).csv(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One folder's text files as ``file_name, line_no, line_text``; a file may span many tasks."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's text files as ``file_name, line_no, line_text``; a file may span many tasks."""
+    return number_lines(with_origin(spark.read.text(folder)))
+
+
+def with_origin(text: DataFrame) -> DataFrame:
+    """Lines from Spark's text reader with the file, and the split of it, that each came from."""
+    return text.selectExpr(
+        "_metadata.file_name", "_metadata.file_block_start AS split_start", "value AS line_text"
     )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of :func:`with_origin`, which must still be in the order they were read."""
     numbered = running_sums(
-        lines, ["file_name"], block=F.col("split_start"), order=["position"], line_no=F.lit(1)
+        lines.withColumn("position", F.monotonically_increasing_id()),
+        ["file_name"],
+        block=F.col("split_start"),
+        order=["position"],
+        line_no=F.lit(1),
     )
     return numbered.select("file_name", F.col("line_no").cast("int"), "line_text")
 
@@ -62,28 +83,33 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     field), 'bad_number' and 'bad_date' that applies.
     """
     text = F.col("line_text")
-    # Going through a generator stops later filters from repeating the split for each field.
-    split = lines.where(F.col("line_no") != 1).select(
-        "file_name", "line_no", "line_text", F.explode(F.array(_split(text))).alias("fields")
-    )
-    raw = {
-        name: F.nullif(F.get("fields", place), F.lit("")) for place, name in enumerate(spec.columns)
-    }
-    typed = split.withColumns({f.name: _convert(raw[f.name], f.dataType) for f in spec.schema})
 
-    def unreadable(kind: type[DataType]) -> Column:
-        names = [f.name for f in spec.schema if isinstance(f.dataType, kind)]
-        return _any([raw[name].isNotNull() & F.col(name).isNull() for name in names])
+    def matches(patterns: Iterable[str]) -> Column:
+        return text.rlike(r"\A" + ";".join(f"(?:{pattern})" for pattern in patterns) + r"\z")
+
+    def well_formed(*kinds: type[DataType]) -> Column:
+        """Whether the key fields are filled, and the fields of these kinds rightly written."""
+        return matches(
+            (_NOT_EMPTY if field.name in spec.key else "")
+            + _pattern(field.dataType if isinstance(field.dataType, kinds) else StringType())
+            for field in spec.schema
+        )
 
     reason = (
         F.when(text.isNull() | (text == ""), "empty")
-        .when(F.col("fields").isNull(), "quoting")
-        .when(F.size("fields") != len(spec.columns), "field_count")
-        .when(_any([raw[name].isNull() for name in spec.key]), "missing_id")
-        .when(unreadable(NumericType), "bad_number")
-        .when(unreadable(DateType), "bad_date")
+        .when(well_formed(DataType), None)
+        .when(~text.rlike(rf"\A(?:{_ANY_FIELD})(?:;(?:{_ANY_FIELD}))*+\z"), "quoting")
+        .when(~matches([_ANY_FIELD] * len(spec.columns)), "field_count")
+        .when(~well_formed(), "missing_id")
+        .when(~well_formed(LongType, DecimalType), "bad_number")
+        .otherwise("bad_date")
     )
-    return typed.withColumn("reason", reason).drop("fields")
+    split = lines.where(F.col("line_no") != 1).withColumn("fields", _split(text))
+    typed = [
+        _convert(F.nullif(F.get("fields", place), F.lit("")), field.dataType).alias(field.name)
+        for place, field in enumerate(spec.schema)
+    ]
+    return split.select("file_name", "line_no", "line_text", *typed, reason.alias("reason"))
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
@@ -91,16 +117,29 @@ def good_records(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select(QUARANTINE.columns)
+    return parsed.where(filled("reason")).select(QUARANTINE.columns)
+
+
+def _pattern(data_type: DataType) -> str:
+    """How a field of this type may be written: empty or not, quoted or not."""
+    match data_type:
+        case StringType():
+            return f"(?:{_ANY_FIELD})"
+        case LongType():
+            value = r"\d{1,18}"
+        case DecimalType(precision=precision, scale=scale):
+            value = rf"\d{{1,{precision - scale}}}(?:\.\d{{1,{scale}}})?"
+        case DateType():
+            value = _DATE
+        case _:
+            raise TypeError(f"delimited lines cannot hold {data_type.simpleString()}")
+    return f'(?:"(?:{value})?"|(?:{value})?)'
 
 
 def _split(text: Column) -> Column:
-    """A line's fields without their quotes; null if it is badly quoted."""
-    closed = F.concat(text, F.lit(";"))
-    fields = F.regexp_extract_all(closed, F.lit(f"({_FIELD});"))
-    return F.when(~text.contains('"'), F.split(text, ";")).when(
-        closed.rlike(rf"\A(?:(?:{_FIELD});)*+\z"), F.transform(fields, _unquote)
-    )
+    """The fields of a well-quoted line, without their quotes."""
+    fields = F.regexp_extract_all(F.concat(text, F.lit(";")), F.lit(f"({_ANY_FIELD});"))
+    return F.when(text.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(text, ";"))
 
 
 def _unquote(field: Column) -> Column:
@@ -109,20 +148,6 @@ def _unquote(field: Column) -> Column:
 
 
 def _convert(field: Column, data_type: DataType) -> Column:
-    """A field's typed value; null unless it is written exactly as the format demands."""
-    match data_type:
-        case StringType():
-            return field
-        case LongType():
-            return F.when(field.rlike(r"\A[0-9]{1,18}\z"), field.try_cast(data_type))
-        case DecimalType(precision=precision, scale=scale):
-            pattern = rf"\A[0-9]{{1,{precision - scale}}}(?:\.[0-9]{{1,{scale}}})?\z"
-            return F.when(field.rlike(pattern), field.try_cast(data_type))
-        case DateType():
-            iso = F.concat_ws("-", field.substr(7, 4), field.substr(4, 2), field.substr(1, 2))
-            return F.when(field.rlike(_DATE), iso.try_cast(data_type))
-    raise TypeError(f"delimited lines cannot hold {data_type.simpleString()}")
-
-
-def _any(conditions: list[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
+    if isinstance(data_type, DateType):
+        field = F.concat_ws("-", field.substr(7, 4), field.substr(4, 2), field.substr(1, 2))
+    return field.try_cast(data_type)

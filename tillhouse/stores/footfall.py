@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import rounded_percent, total
 from tillhouse.functions.clock import day_of, hour_start
 from tillhouse.operators.joins import stack
@@ -20,7 +21,7 @@ def visits_and_sales(heads: DataFrame, readings: DataFrame) -> DataFrame:
     return stack(
         heads.select("store_code", F.col("sold_at").alias("time"), F.lit(1).alias("receipts")),
         readings.select("store_code", F.col("read_at").alias("time"), "visitors"),
-    ).dropna(subset=["store_code", "time"])
+    ).where(filled("store_code", "time"))
 
 
 def conversion(groups: GroupedData) -> DataFrame:
@@ -49,7 +50,7 @@ def busiest_hours(traffic: DataFrame) -> DataFrame:
     a clock hour are exactly the ones counted at its start, so each hour is summed on its own, in
     linear time, and a busy store is spread over as many groups as it has hours.
     """
-    readings = traffic.distinct().dropna(subset=["store_code", "read_at"]).where("visitors >= 0")
+    readings = traffic.distinct().where(filled("store_code", "read_at")).where("visitors >= 0")
     changes = readings.selectExpr(
         "store_code",
         "stack(2, read_at, visitors, 0L, read_at + INTERVAL 1 HOUR, NULL, visitors)"
@@ -65,7 +66,7 @@ def busiest_hours(traffic: DataFrame) -> DataFrame:
         "load", F.sum("leaving").over(whole_hour) + F.sum(net_change).over(so_far)
     )
     return (
-        loads.where(F.isnotnull("entering"))
+        loads.where(filled("entering"))
         .groupBy("store_code", day_of("time").alias("read_day"))
         .agg(
             F.min_by("time", F.struct(-F.col("load"), "time")).alias("peak_end"),
@@ -105,7 +106,7 @@ def estimate_missing_traffic(mart: DataFrame, iterations: int = FIT_ITERATIONS)
         visitors, factors = F.when(counted, F.col("traffic")), F.when(counted, F.col(other_factor))
         return F.sum(visitors).over(group) / F.sum(factors).over(group)
 
-    cells = mart.where(F.isnotnull("store_code") & (counted | (F.col("receipts") > 0))).select(
+    cells = mart.where(filled("store_code") & (counted | (F.col("receipts") > 0))).select(
         "store_code", "calday", "receipts", "traffic", F.lit(1.0).alias("day_factor")
     )
     store_factor, day_factor = fitted("day_factor", "store_code"), fitted("store_factor", "calday")

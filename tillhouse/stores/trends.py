@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import ratio, rounded_percent
 from tillhouse.functions.dates import month_start, week_start
 from tillhouse.operators.series import days_back, days_earlier, fill_days
@@ -64,7 +65,7 @@ def monthly_ranking(mart: DataFrame) -> DataFrame:
         "net_turnover",
         "conversion_pct",
         F.rank().over(month.orderBy(F.desc("net_turnover"))).cast("long").alias("turnover_rank"),
-        F.when(F.isnotnull("conversion_pct"), conversion_rank).cast("long").alias("conversion_rank"),
+        F.when(filled("conversion_pct"), conversion_rank).cast("long").alias("conversion_rank"),
     )
     store = Window.partitionBy("store_code").orderBy("month_start")
     follows_on = F.lag("month_start").over(store) == F.add_months("month_start", -1)
@@ -84,7 +85,7 @@ def like_for_like(mart: DataFrame) -> DataFrame:
         .withColumns(
             {f"base_{m}": days_earlier(m, "store_code", COMPARABLE_DAYS_APART) for m in measures}
         )
-        .where(F.isnotnull("base_turnover"))
+        .where(filled("base_turnover"))
     )
     sums = pairs.groupBy("store_code", month_start()).agg(
         F.count("*").alias("day_pairs"),
@@ -128,4 +129,4 @@ def turnover_anomalies(sales_days: DataFrame) -> DataFrame:
 
 
 def _known(mart: DataFrame) -> DataFrame:
-    return mart.where(F.isnotnull("store_code"))
+    return mart.where(filled("store_code"))

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions import filled
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.operators.running import running_sums
 from tillhouse.plans.pricing import priced_coupons
@@ -23,7 +24,7 @@ from tillhouse.schemas import (
     columns,
 )
 from tillhouse.session import run_together
-from tillhouse.sources.delimited import good_records, parse_lines, rejected_lines
+from tillhouse.sources.delimited import good_records, number_lines, parse_lines, rejected_lines
 from tillhouse.sources.stored import HashedTable
 from tillhouse.sources.tables import Tables
 from tillhouse.streaming.job import ROCKSDB, StatefulJob, StreamJob
@@ -56,10 +57,11 @@ class CouponFileIngest(StreamJob):
         self.quarantine = BatchLog(spark, root, QUARANTINE)
 
     def transform(self, streams: Tables) -> DataFrame:
-        return parse_lines(streams.read(COUPON_FILES), COUPONS)
+        return streams.read(COUPON_FILES)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = self.stage(batch, "parsed_lines")
+        lines = batch if "line_no" in batch.columns else number_lines(batch)
+        parsed = self.stage(parse_lines(lines, COUPONS), "parsed_lines")
         writes = {
             "good": partial(self.coupons.write_unseen, good_records(parsed), batch_id),
             "bad": partial(self.quarantine.write, rejected_lines(parsed), batch_id),
@@ -82,7 +84,7 @@ class PromoSpend(StreamJob):
         self.spend = RunningTable(spark, root, PROMO_SPEND)
 
     def transform(self, streams: Tables) -> DataFrame:
-        return streams.coupons.dropna(subset=["promo_id", "calday"])
+        return streams.coupons.where(filled("promo_id", "calday"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         same_days = self.at_rest.on_days(self.coupons.write_unseen(batch, batch_id))

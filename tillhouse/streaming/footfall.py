@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import total
 from tillhouse.functions.clock import hour_start, hours
 from tillhouse.operators.joins import stack
@@ -41,7 +42,7 @@ class HourlyTraffic(StreamJob):
         self.hourly = RunningTable(spark, root, HOURLY_TRAFFIC)
 
     def transform(self, streams: Tables) -> DataFrame:
-        return streams.traffic.dropna(subset=["store_code", "read_at"])
+        return streams.traffic.where(filled("store_code", "read_at"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.readings.write_unseen(batch, batch_id)
@@ -73,7 +74,7 @@ class SlidingConversion(StreamJob):
         return stack(streams.heads.select("store_code", "sold_at"), streams.traffic)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.readings.write_unseen(batch.dropna(subset=["store_code", "read_at"]), batch_id)
+        self.readings.write_unseen(batch.where(filled("store_code", "read_at")), batch_id)
         hourly = (
             visits_and_sales(batch, self.readings.read_batch(batch_id))
             .groupBy("store_code", hour_start("time").alias("hour"))

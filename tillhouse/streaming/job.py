@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.schemas import TableSpec
 from tillhouse.scratch import stage
+from tillhouse.session import changed_settings
+from tillhouse.sources.delimited import with_origin
 from tillhouse.sources.tables import Tables
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -72,7 +73,7 @@ class StatefulJob(StreamJob):
     def start(self, streams: Tables, every: str | None = None) -> StreamingQuery:
         # A query copies the session's settings as it starts and has no options of its own for these.
         settings = {**self.settings, "spark.sql.shuffle.partitions": str(self.state_partitions)}
-        with _session_settings(self.spark, settings):
+        with changed_settings(self.spark, settings):
             return super().start(streams, every)
 
 
@@ -85,16 +86,6 @@ def read_inbox(spark: SparkSession, folder: str, **options: str) -> Tables:
     )
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def read_text_inbox(spark: SparkSession, folder: str, **options: str) -> Tables:
+    """The stream of delimited files that arrive in ``folder``, for a job that parses them."""
+    return Tables(lambda _: with_origin(spark.readStream.options(**options).text(folder)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions import filled
 from tillhouse.jobs.mart_loads import rebuild_days
 from tillhouse.operators.joins import stack
 from tillhouse.schemas import DAY, FACTS, MART, TEXT, TableSpec, columns
@@ -41,7 +42,7 @@ class LiveMart(StreamJob):
             tags = {"fact": F.lit(fact.name), "day": F.col(fact.day_column)}
             return streams.read(fact).withColumns(tags)
 
-        return stack(*map(tagged, FACTS)).where(F.isnotnull("day"))
+        return stack(*map(tagged, FACTS)).where(filled("day"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days = self.facts.write(batch, batch_id)

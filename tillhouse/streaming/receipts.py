@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions import filled
 from tillhouse.functions.clock import hour_start, hours
 from tillhouse.operators.joins import stack
 from tillhouse.operators.running import greatest_before
@@ -69,7 +70,7 @@ class ReceiptTotals(StreamJob):
         return stack(
             streams.heads.selectExpr(*RECEIPT, "1 AS heads", "store_code"),
             streams.lines.selectExpr(*RECEIPT, "1 AS line_count", "qty AS items", "amount"),
-        ).where(F.isnotnull("calday"))
+        ).where(filled("calday"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.receipts.add(batch, batch_id)
@@ -103,7 +104,7 @@ class TradingSessions(StatefulJob):
 
     def transform(self, streams: Tables) -> DataFrame:
         return (
-            streams.heads.dropna(subset=["store_code", "sold_at"])
+            streams.heads.where(filled("store_code", "sold_at"))
             .groupBy("store_code", F.session_window("sold_at", SESSION_GAP))
             .agg(
                 F.min("sold_at").alias("first_sold_at"),
@@ -138,7 +139,7 @@ class LateReceipts(StreamJob):
         return streams.heads
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        timed = F.isnotnull("store_code") & F.isnotnull("sold_at")
+        timed = filled("store_code", "sold_at")
         before = self.newest.read_batch(batch_id - 1)
         after = stack(before, batch.where(timed)).groupBy("store_code")
         is_late = F.col("sold_at") < F.col("newest_sold_at") - hours(LATE_AFTER_HOURS)

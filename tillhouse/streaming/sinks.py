@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions import one_of
+from tillhouse.functions import filled, one_of
 from tillhouse.functions.dates import first_of_month
 from tillhouse.operators.joins import stack
 from tillhouse.schemas import DAY, LONG, TableSpec
@@ -107,7 +107,7 @@ class RunningTable:
         """Fold ``entries``, any number per key, into the partitions that they touch."""
         key = list(self.spec.key)
         per_key = entries.groupBy(key).agg(*[f(F.col(n)).alias(n) for n, f in self.combine.items()])
-        is_stored, has_batch = F.isnotnull("last_batch"), F.max("last_batch") >= batch_id
+        is_stored, has_batch = filled("last_batch"), F.max("last_batch") >= batch_id
 
         def merged(name: str) -> Column:
             combine, value = self.combine[name], F.col(name)
