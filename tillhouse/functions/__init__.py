@@ -4,12 +4,18 @@ from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def typed_literal(value: object, data_type: DataType) -> Column:
+    """A value that came from a column of this type. ``lit`` would give a wall-clock time a zone."""
+    return F.lit(None if value is None else str(value)).cast(data_type)
+
+
 def filled(*columns: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this is pushed down to the scan."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import filled
-from tillhouse.functions.arithmetic import money_total, total
+from tillhouse.functions.arithmetic import line_total, total
 from tillhouse.sources.tables import Tables
 
 RECEIPT = ["bill_id", "calday"]
@@ -27,7 +27,7 @@ def line_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*RECEIPT).agg(
         F.count("*").alias("line_count"),
         total("qty").alias("items"),
-        money_total("amount").alias("amount"),
+        line_total().alias("amount"),
     )
 
 

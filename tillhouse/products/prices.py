@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import filled
-from tillhouse.functions.arithmetic import per_unit
+from tillhouse.functions.arithmetic import line_total, per_unit
 from tillhouse.operators.asof import join_latest_before
 from tillhouse.plans.sales import store_product_lines
 from tillhouse.schemas import MONEY_TOTAL
@@ -70,7 +70,7 @@ def elasticities(lines: DataFrame) -> DataFrame:
     days = (
         _paid_lines(lines)
         .groupBy("product_id", "calday")
-        .agg(F.sum("qty").alias("units"), per_unit(F.sum("amount"), F.sum("qty")).alias("price"))
+        .agg(F.sum("qty").alias("units"), per_unit(line_total(), F.sum("qty")).alias("price"))
         .where("price > 0")
     )
     y, x = F.log("units"), F.log("price")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arithmetic import money_total, ratio, total
+from tillhouse.functions.arithmetic import line_total, ratio, total
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.running import magnitude, running_sums
 from tillhouse.plans.sales import store_product_lines
@@ -23,7 +23,7 @@ def top_products(tables: Tables, places: int = 10) -> DataFrame:
         store_product_lines(tables)
         .groupBy("store_code", month_start(), "product_id")
         .agg(
-            money_total("amount").alias("turnover"),
+            line_total().alias("turnover"),
             total("qty").alias("units"),
             F.count_distinct("bill_id").alias("receipts"),
         )
@@ -41,7 +41,7 @@ def abc_classes(tables: Tables) -> DataFrame:
     products = (
         store_product_lines(tables)
         .groupBy("store_code", "product_id")
-        .agg(F.sum("amount").alias("turnover"))
+        .agg(line_total().alias("turnover"))
         .where(turnover > 0)
     )
     ranked = running_sums(

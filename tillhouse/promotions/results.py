@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import filled
-from tillhouse.functions.arithmetic import money_total, ratio, rounded_ratio, total
+from tillhouse.functions.arithmetic import line_total, money_total, ratio, rounded_ratio, total
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.joins import stack
 from tillhouse.operators.quantiles import percentile_of, value_places
@@ -28,7 +28,7 @@ def performance(tables: Tables) -> DataFrame:
         F.min("calday").alias("first_day"),
         F.max("calday").alias("last_day"),
     )
-    receipt_values = tables.lines.groupBy("bill_id").agg(F.sum("amount").alias("receipt_amount"))
+    receipt_values = tables.lines.groupBy("bill_id").agg(line_total().alias("receipt_amount"))
     by_receipt = (
         priced.select("promo_id", "bill_id", "line_no", "amount")
         .distinct()
@@ -119,7 +119,7 @@ def before_and_during(promos: DataFrame, lines: DataFrame) -> DataFrame:
     sales = (
         lines.join(periods, "product_id", "left_semi")
         .groupBy("product_id", "calday")
-        .agg(F.sum("qty").alias("qty"), F.sum("amount").alias("amount"))
+        .agg(F.sum("qty").alias("qty"), line_total().alias("amount"))
         .join(periods, "product_id")
         .where(day.between(before_start, ends_on))
     )

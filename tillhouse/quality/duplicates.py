@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import filled
-from tillhouse.functions.arithmetic import money_total
+from tillhouse.functions.arithmetic import line_total
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.scratch import spool, spool_counted
 from tillhouse.sources.tables import Tables
@@ -28,7 +28,7 @@ def double_postings(tables: Tables, fingerprint: Column | None = None) -> DataFr
     """
     contents = tables.lines.groupBy("bill_id").agg(
         F.count("*").alias("line_count"),
-        money_total("amount").alias("amount"),
+        line_total().alias("amount"),
         (content_fingerprint() if fingerprint is None else fingerprint).alias("fingerprint"),
     )
     receipts = tables.heads.where(filled("store_code", "sold_at")).join(contents, "bill_id")

@@ -54,6 +54,12 @@ class StoredTable:
         """The partitions into which ``rows`` fall."""
         return distinct_values(rows, self.partition_of_row())
 
+    def watch(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
+        """Have the next action on ``rows`` note their number and their partitions on its way."""
+        seen = Observation()
+        partitions = F.collect_set(F.struct(self.partition_of_row().alias("value")))["value"]
+        return rows.observe(seen, F.count("*").alias("rows"), partitions.alias("partitions")), seen
+
     def append(self, rows: DataFrame) -> None:
         writer = self._with_partition(conform(rows, self.spec)).write.mode("append")
         writer.partitionBy(self.partition.name).parquet(self.path)
@@ -70,10 +76,9 @@ class StoredTable:
         """
         name = self.partition.name
         order = [name, self.spec.day_column] if self.spec.day_column else [name]
-        written = Observation()
+        watched, written = self.watch(conform(rows, self.spec))
         (
-            self._with_partition(conform(rows, self.spec))
-            .observe(written, F.count("*").alias("rows"), F.collect_set(F.struct(name)).alias("to"))
+            self._with_partition(watched)
             .sortWithinPartitions(*order)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -81,7 +86,7 @@ class StoredTable:
             .parquet(self.path)
         )
         metrics = written.get
-        for value in set(partitions) - {row[0] for row in metrics["to"]}:
+        for value in set(partitions) - set(metrics["partitions"]):
             self._empty_partition(value)
         return metrics["rows"]
 

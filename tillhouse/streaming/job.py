@@ -78,12 +78,14 @@ class StatefulJob(StreamJob):
 
 
 def read_inbox(spark: SparkSession, folder: str, **options: str) -> Tables:
-    """Streams of the Parquet files that arrive in ``<folder>/<table>.parquet/``."""
-    return Tables(
-        lambda spec: spark.readStream.schema(spec.schema)
-        .options(**options)
-        .parquet(spec.path_in(folder))
-    )
+    """Streams of the files in ``<folder>/<table>.parquet``: those there now, and those to come."""
+
+    def read(spec: TableSpec) -> DataFrame:
+        reader = spark.readStream.schema(spec.schema).options(recursiveFileLookup="true", **options)
+        # As a pattern, the path may be a single file as well as a folder.
+        return reader.parquet(spec.named(f"{{{spec.name}}}").path_in(folder))
+
+    return Tables(read)
 
 
 def read_text_inbox(spark: SparkSession, folder: str, **options: str) -> Tables:

@@ -1,7 +1,6 @@
-"""Each stream job run over the whole history in a folder of Parquet tables.
+"""Each stream job run until it has caught up with a folder of Parquet tables.
 
-The history is replayed in several deliveries, with a stop and a restart between them, and the
-job's stored table is returned.
+The job's tables lie in a scratch folder, and its main one is returned.
 """
 
 from __future__ import annotations
@@ -12,45 +11,47 @@ from tillhouse.scratch import scratch_folder
 from tillhouse.sources.tables import Tables, read_folder
 from tillhouse.streaming.coupons import CodeReuseAlerts, CouponFileIngest, PromoSpend
 from tillhouse.streaming.footfall import HourlyTraffic, SlidingConversion
-from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.job import StreamJob, read_inbox
 from tillhouse.streaming.mart import LiveMart
 from tillhouse.streaming.receipts import LateReceipts, ReceiptTotals, TradingSessions
 from tillhouse.streaming.replay import replay
 
+BYTES_PER_BATCH = str(256 * 2**30)
+
 
 def stream_coupon_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct coupon row of the coupon files."""
-    return _replayed(spark, folder, CouponFileIngest)
+    return _caught_up(spark, folder, CouponFileIngest)
 
 
 def stream_promo_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Each promotion's priced and unpriced coupons and their cost, by day."""
-    return _replayed(spark, folder, PromoSpend, read_folder(spark, folder))
+    return _caught_up(spark, folder, PromoSpend, read_folder(spark, folder))
 
 
 def stream_code_reuse_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for every further redemption of a single-use code."""
-    return _replayed(spark, folder, CodeReuseAlerts)
+    return _caught_up(spark, folder, CodeReuseAlerts)
 
 
 def stream_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's visitors by the hour, from readings that may be late or sent again."""
-    return _replayed(spark, folder, HourlyTraffic)
+    return _caught_up(spark, folder, HourlyTraffic)
 
 
 def stream_sliding_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's conversion over three hours, for every hour."""
-    return _replayed(spark, folder, SlidingConversion)
+    return _caught_up(spark, folder, SlidingConversion)
 
 
 def stream_receipt_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Whole receipts from separate streams of heads and lines."""
-    return _replayed(spark, folder, ReceiptTotals)
+    return _caught_up(spark, folder, ReceiptTotals)
 
 
 def stream_trading_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's unbroken spells of till activity, which show opening hours and stoppages."""
-    return _replayed(spark, folder, TradingSessions)
+    return _caught_up(spark, folder, TradingSessions)
 
 
 def stream_late_receipts(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +64,14 @@ def stream_mart_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return _replayed(spark, folder, LiveMart, read_folder(spark, folder))
 
 
+def _caught_up(
+    spark: SparkSession, folder: str, job_type: type[StreamJob], *at_rest: Tables
+) -> DataFrame:
+    job = job_type(spark, scratch_folder(spark, "stream"), *at_rest)
+    job.start(read_inbox(spark, folder, maxBytesPerTrigger=BYTES_PER_BATCH)).awaitTermination()
+    return job.result()
+
+
 def _replayed(
     spark: SparkSession, folder: str, job_type: type[StreamJob], *at_rest: Tables
 ) -> DataFrame:

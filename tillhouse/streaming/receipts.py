@@ -64,7 +64,7 @@ class ReceiptTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.receipts = RunningTable(spark, root, RECEIPT_TOTALS, DailyTable, {"store_code": F.max})
+        self.receipts = RunningTable(spark, root, RECEIPT_TOTALS, DailyTable, ["store_code"])
 
     def transform(self, streams: Tables) -> DataFrame:
         return stack(

@@ -1,13 +1,19 @@
-"""Feeding stored history to a stream job, to give a new job its past in bounded steps."""
+"""Feeding stored history to a stream job in the order in which it once arrived.
+
+Stored files keep no such order. A job that depends on it, or whose cost grows with the days that a
+batch touches, gets its past from here instead of streaming those files directly.
+"""
 
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import WALL_CLOCK, TableSpec
+from tillhouse.functions import typed_literal
+from tillhouse.schemas import TableSpec
 from tillhouse.session import run_together
 from tillhouse.sources.tables import Tables
 from tillhouse.streaming.job import StreamJob, read_inbox
@@ -16,33 +22,28 @@ DELIVERIES = 3
 
 
 def replay(job: StreamJob, history: Tables, inbox: str, deliveries: int = DELIVERIES) -> None:
-    """Copy every row of the job's inputs to ``inbox``, unchanged and in order of arrival.
+    """Copy every row of the job's inputs to ``inbox``, unchanged, in successive deliveries.
 
     The job is started after each delivery and stops when it has caught up. Afterwards it can go on
     with the live files that arrive in the same inbox.
     """
     spark = job.spark
-    delivery_of = run_together(
-        spark,
-        {s.name: partial(_delivery_of, history.read(s), s, deliveries) for s in job.inputs},
-    )
+    cutting = {s.name: partial(_cut, history.read(s), s.arrival_column, deliveries) for s in job.inputs}
+    parts = run_together(spark, cutting)
 
     def deliver(spec: TableSpec, number: int) -> None:
-        rows = history.read(spec).where(delivery_of[spec.name] == number)
-        rows.write.mode("append").parquet(spec.path_in(inbox))
+        parts[spec.name][number].write.mode("append").parquet(spec.path_in(inbox))
 
     for number in range(deliveries):
         run_together(spark, {spec.name: partial(deliver, spec, number) for spec in job.inputs})
         job.start(read_inbox(spark, inbox)).awaitTermination()
 
 
-def _delivery_of(rows: DataFrame, spec: TableSpec, deliveries: int) -> Column:
-    """Equal ranges of the arrival column. Lines of files have none, and go whole files at a time."""
-    if spec.arrival_column is None:
-        return F.pmod(F.hash("file_name"), F.lit(deliveries))
-    arrival = F.col(spec.arrival_column)
-    if spec.schema[spec.arrival_column].dataType == WALL_CLOCK:
-        arrival = (arrival - F.lit("1970-01-01").cast(WALL_CLOCK)).cast("long")
-    lowest, highest = rows.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
-    cuts = [lowest + (highest - lowest) * part // deliveries for part in range(1, deliveries)]
-    return sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
+def _cut(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
+    """The rows in equal ranges of a column of ids or times."""
+    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
+    if lowest is None:
+        return [rows] * parts
+    cuts = [lowest + (highest - lowest) * part // parts for part in range(1, parts)]
+    beyond = [F.col(column) > typed_literal(cut, rows.schema[column].dataType) for cut in cuts]
+    return [rows.where(a & ~b) for a, b in pairwise([F.lit(True), *beyond, F.lit(False)])]

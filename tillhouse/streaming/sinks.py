@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions import filled, one_of
+from tillhouse.functions import filled, one_of, typed_literal
 from tillhouse.functions.dates import first_of_month
 from tillhouse.operators.joins import stack
 from tillhouse.schemas import DAY, LONG, TableSpec
@@ -64,7 +64,7 @@ class BatchLog:
             F.collect_set(F.struct(self.spec.day_column)), F.min(arrival), F.max(arrival)
         ).first()
         arrival_type = self.spec.schema[self.spec.arrival_column].dataType
-        bounds = [F.lit(str(bound)).try_cast(arrival_type) for bound in (lowest, highest)]
+        bounds = [typed_literal(bound, arrival_type) for bound in (lowest, highest)]
         earlier = (F.col("batch_id") < batch_id) & arrival.between(*bounds)
         seen = self._read(earlier & self._on_days([day for (day,) in days]))
         return self.write(rows.select(self.spec.columns).subtract(seen), batch_id)
@@ -91,34 +91,35 @@ class RunningTable:
         root: str,
         spec: TableSpec,
         layout: type[MonthlyTable] = MonthlyTable,
-        combine: Mapping[str, Callable[[Column], Column]] | None = None,
+        labels: Sequence[str] = (),
     ):
-        """Columns outside the key are summed, unless ``combine`` names another aggregate."""
-        self.spec = spec
+        """Columns outside the key are summed, except ``labels``, which keep their one value."""
+        self.key, self.labels = list(spec.key), list(labels)
+        self.sums = [name for name in spec.columns if name not in self.key + self.labels]
         self.table = layout(spark, root, spec.with_columns(last_batch=LONG)).create()
         self.staging = f"{root}/staging/{spec.name}"
-        sums = {name: F.sum for name in spec.columns if name not in spec.key}
-        self.combine = {**sums, **(combine or {})}
 
     def read(self) -> DataFrame:
         return self.table.read().drop("last_batch")
 
     def add(self, entries: DataFrame, batch_id: int) -> None:
         """Fold ``entries``, any number per key, into the partitions that they touch."""
-        key = list(self.spec.key)
-        per_key = entries.groupBy(key).agg(*[f(F.col(n)).alias(n) for n, f in self.combine.items()])
-        is_stored, has_batch = filled("last_batch"), F.max("last_batch") >= batch_id
+        summed = entries.groupBy(self.key + self.labels).agg(*[F.sum(n).alias(n) for n in self.sums])
+        watched, touched = self.table.watch(summed)
+        added = stage(self.table.spark, watched, self.staging)
+        partitions = touched.get["partitions"]
 
         def merged(name: str) -> Column:
-            combine, value = self.combine[name], F.col(name)
-            return F.when(has_batch, combine(F.when(is_stored, value))).otherwise(combine(value))
+            as_stored = F.sum(F.when(filled("last_batch"), F.col(name)))
+            return F.when(F.max("last_batch") >= batch_id, as_stored).otherwise(F.sum(name))
 
-        added = stage(self.table.spark, per_key, self.staging)
-        partitions = self.table.partitions_of(added)
         rows = (
             stack(self.table.read_partitions(partitions), added)
-            .groupBy(key)
-            .agg(*[merged(name).alias(name) for name in self.combine])
-            .withColumn("last_batch", F.lit(batch_id))
+            .groupBy(self.key)
+            .agg(
+                F.lit(batch_id).alias("last_batch"),
+                *[merged(name).alias(name) for name in self.sums],
+                *[F.max(name).alias(name) for name in self.labels],
+            )
         )
         self.table.replace_partitions(self.table.compacted(rows), partitions)
