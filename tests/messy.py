@@ -93,7 +93,8 @@ class MessyChain:
                 head = self._dent((store, sold_at.date(), sold_at))
                 heads.append((bill_id, *head, self._arrival(sold_at)))
             for line_no, line in enumerate(self.random.sample(basket, len(basket)), start=1):
-                day = self.random.choice([self._day(), None]) if self._one_in(30) else sold_at.date()
+                other_day = self.random.choice([self._day(), None])
+                day = other_day if self._one_in(30) else sold_at.date()
                 lines.append((bill_id, line_no, *line, day))
         return heads, lines
 
@@ -140,7 +141,9 @@ class MessyChain:
             if self._one_in(300):
                 row[changed_at] = None
             if self._one_in(200):
-                row[day_at] = self.random.choice([date(2021, 2, 28), date(2021, 3, 1), date(2021, 4, 1)])
+                row[day_at] = self.random.choice(
+                    [date(2021, 2, 28), date(2021, 3, 1), date(2021, 4, 1)]
+                )
             source.append(tuple(row))
         return source
 
@@ -166,7 +169,9 @@ class MessyChain:
 
 def _as_line(row: tuple) -> str:
     def field(value: object) -> str:
-        text = f"{value:%d.%m.%Y}" if isinstance(value, date) else "" if value is None else str(value)
+        if value is None:
+            return ""
+        text = f"{value:%d.%m.%Y}" if isinstance(value, date) else str(value)
         needs_quotes = '"' in text or ";" in text or text.endswith("7")
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 

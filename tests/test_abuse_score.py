@@ -31,7 +31,9 @@ def chain_with_one_offender_per_signal():
 
 
 def test_each_kind_of_misuse_is_named_and_honest_receipts_score_nothing(spark, tmp_path):
-    rows = records(coupon_abuse_score(spark, write_folder(tmp_path, chain_with_one_offender_per_signal())))
+    rows = records(
+        coupon_abuse_score(spark, write_folder(tmp_path, chain_with_one_offender_per_signal()))
+    )
     flagged = {row["bill_id"]: row["main_signal"] for row in rows if row["score"] > 0}
     assert (len(rows), flagged) == (300, dict(enumerate(SIGNALS, start=1)))
 

@@ -46,7 +46,7 @@ def test_from_a_database_and_files_to_the_report(spark, tmp_path, capsys):
     report = spark.read.parquet(str(tmp_path / "report")).where("store_code = 'S002'")
     assert texts(report, "store_name", "net_turnover") == ["Renamed 65.00", "Юг 0.00"]
 
-    run("backfill", warehouse=warehouse, first="2021-02-01", last=day, progress=tmp_path / "progress")
+    run("backfill", warehouse=warehouse, first="2021-02-01", last=day, progress=tmp_path / "done")
     run("publish", warehouse=warehouse, serving=serving)
     run("report", serving=serving, first="2021-02-01")
     assert "|S002|Renamed|92.25|15.00|77.25|" in capsys.readouterr().out.replace(" ", "")

@@ -45,7 +45,9 @@ def test_random_lines_split_as_by_hand(spark):
     for line, row in zip(lines, rows, strict=True):
         fields = split_by_hand(line)
         if fields and len(fields) == 3:
-            assert [row["reason"], row["a"], row["b"], row["c"]] == [f or None for f in ["", *fields]]
+            assert [row["reason"], row["a"], row["b"], row["c"]] == [
+                f or None for f in ["", *fields]
+            ]
         else:
             assert row["reason"] == ("field_count" if fields else "quoting")
 
@@ -70,7 +72,9 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
 
 def test_exactly_the_real_dates_from_1900_on_are_read(spark):
     years = [400, 1896, 1899, *range(1900, 2030), 2100, 2400, 9996, 9999]
-    days = [(y, m, d) for y in years for m in range(14) for d in (0, 1, 9, 10, 20, 28, 29, 30, 31, 32)]
+    days = [
+        (y, m, d) for y in years for m in range(14) for d in (0, 1, 9, 10, 20, 28, 29, 30, 31, 32)
+    ]
     lines = [f"{d:02}.{m:02}.{y:04}" for y, m, d in days]
     real = [
         date(y, m, d)
@@ -105,7 +109,9 @@ def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_pat
 
 def test_trusted_files_keep_quotes_spaces_and_cyrillic(spark, tmp_path):
     header = ";".join(PROMOS.columns)
-    (tmp_path / "promos.csv").write_text(f'{header}\n1;" Акция ""Юг""; 2 ";;3;7.5;01.02.2021;\n', "utf-8")
+    (tmp_path / "promos.csv").write_text(
+        f'{header}\n1;" Акция ""Юг""; 2 ";;3;7.5;01.02.2021;\n', "utf-8"
+    )
     expected = frame(spark, PROMOS, [(1, ' Акция "Юг"; 2 ', None, 3, "7.50", "2021-02-01")])
     assert_same_table(read_csv(spark, str(tmp_path), PROMOS), expected)
 

@@ -22,7 +22,9 @@ def test_only_receipts_with_the_same_lines_as_often_are_one_purchase(spark, coll
     tables = tables_of(
         spark,
         bills_head=[(n, "S001", None, NOON, "2021-03-01" if n == 4 else NOON) for n in RECEIPTS],
-        bills_item=[(n, no, *line) for n, lines in RECEIPTS.items() for no, line in enumerate(lines)],
+        bills_item=[
+            (n, no, *line) for n, lines in RECEIPTS.items() for no, line in enumerate(lines)
+        ],
     )
     found = double_postings(tables, F.lit(0) if colliding else None)
     assert texts(found, "bill_id", "original_bill_id") == ["2 1", "3 4", "7 6"]

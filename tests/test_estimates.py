@@ -84,7 +84,9 @@ def test_used_code_screen(spark, folder):
 
 
 def test_sampled_turnover(spark, folder):
-    exact = f"SELECT store_code, list(value::DOUBLE) AS amounts FROM ({STORE_RECEIPTS}) GROUP BY ALL"
+    exact = f"""
+    SELECT store_code, list(CAST(value AS DOUBLE)) AS amounts FROM ({STORE_RECEIPTS}) GROUP BY ALL
+    """
     estimates = queries.sampled_store_turnover(spark, folder)
     for row in side_by_side(estimates, run_sql(folder, exact), "store_code"):
         assert row["receipts"] == (count := len(row["amounts"]))

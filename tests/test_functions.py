@@ -54,7 +54,9 @@ def test_a_bound_is_cut_to_its_date(value):
     assert to_day(value) == date(2021, 1, 31)
 
 
-@pytest.mark.parametrize("value", ["", "yesterday", "2021-02-30", "2021-01-31T25:00", "31.01.2021", 5])
+@pytest.mark.parametrize(
+    "value", ["", "yesterday", "2021-02-30", "2021-01-31T25:00", "31.01.2021", 5]
+)
 def test_a_bad_bound_is_refused(value):
     with pytest.raises(ValueError, match="not a valid date"):
         to_day(value)
@@ -63,7 +65,9 @@ def test_a_bad_bound_is_refused(value):
 def test_day_series_include_both_ends_and_are_empty_when_reversed(spark):
     assert len(days_between("2021-01-01", "2021-02-28")) == 59
     assert days_between("2021-02-28", "2021-01-01") == []
-    ranges = rows_of(spark, [("2021-01-31", "2021-02-01"), ("2021-02-01", "2021-01-31")], a=DAY, b=DAY)
+    ranges = rows_of(
+        spark, [("2021-01-31", "2021-02-01"), ("2021-02-01", "2021-01-31")], a=DAY, b=DAY
+    )
     days = ranges.select(F.explode(day_series(F.col("a"), F.col("b"))))
     assert texts(days) == ["2021-01-31", "2021-02-01"]
 

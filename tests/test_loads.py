@@ -4,7 +4,13 @@ import pytest
 
 from tests.small_chain import SMALL_CHAIN
 from tests.support import FAULT, failing, file_lines, frame, tables_of, texts
-from tillhouse.jobs.loads import Sources, load_history, reload_dimensions, reload_month, reload_tables
+from tillhouse.jobs.loads import (
+    Sources,
+    load_history,
+    reload_dimensions,
+    reload_month,
+    reload_tables,
+)
 from tillhouse.jobs.merges import STORE_NAMES, merge_store_names, upsert
 from tillhouse.jobs.warehouse import ALL_TABLES, Warehouse
 from tillhouse.schemas import COUPON_FILES, COUPONS, HEADS, LINES, STORES
@@ -51,9 +57,13 @@ def test_a_full_load_also_clears_the_partitions_it_has_no_rows_for(spark, heads)
 
 def test_a_reload_replaces_its_month_and_rewrites_no_other(spark, heads):
     january = files_of(heads, "2021-01-01")
-    source = [(1, "B", "2021-01-31"), (2, "B", "2021-02-01"), (5, "B", "2021-03-01"), (6, "B", None)]
+    source = [
+        (1, "B", "2021-01-31"), (2, "B", "2021-02-01"), (5, "B", "2021-03-01"), (6, "B", None)
+    ]
     for _ in range(2):
-        assert reload_month(heads, frame(spark, HEADS, source), "calday", "2021-02-14 00:00:00") == 1
+        assert reload_month(
+            heads, frame(spark, HEADS, source), "calday", "2021-02-14 00:00:00"
+        ) == 1
         assert contents(heads) == ["1 A 2021-01-31", "2 B 2021-02-01", "4 A None"]
     assert files_of(heads, "2021-01-01") == january != []
 
@@ -112,7 +122,9 @@ def test_dimensions_wait_for_the_facts_and_a_retry_needs_no_cleaning(spark, ware
         frame(spark, COUPON_FILES, file_lines("c.csv", "8;;;;;02.02.2021;", "cut off")),
         frame(spark, COUPON_FILES, file_lines("stores.csv", "S001;New")),
     )
-    broken = Tables(lambda s: failing(relational.lines, "qty") if s == LINES else relational.read(s))
+    broken = Tables(
+        lambda s: failing(relational.lines, "qty") if s == LINES else relational.read(s)
+    )
     with pytest.raises(Exception, match=FAULT):
         reload_tables(warehouse, replace(sources, relational=broken), "2021-02-02")
     assert (texts(warehouse.lines), texts(warehouse.stores)) == (old_lines, old_stores)
@@ -128,7 +140,9 @@ def test_dimensions_wait_for_the_facts_and_a_retry_needs_no_cleaning(spark, ware
 
 def test_an_upsert_moves_redated_rows_and_rewrites_only_changed_months(spark, heads):
     february = files_of(heads, "2021-02-01")
-    source = frame(spark, HEADS, [(1, None, None), STORED[1], (4, "A", "2021-03-01"), (5, "B", None)])
+    source = frame(
+        spark, HEADS, [(1, None, None), STORED[1], (4, "A", "2021-03-01"), (5, "B", None)]
+    )
     assert texts(upsert(heads, source)) == ["1 updated", "4 updated", "5 inserted"]
     assert texts(upsert(heads, source)) == []
     assert contents(heads) == ["1 None None", *STORED_TEXTS[1:3], "4 A 2021-03-01", "5 B None"]

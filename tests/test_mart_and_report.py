@@ -17,7 +17,9 @@ def mart(spark):
 
 def test_coupons_are_priced_from_the_first_sale_line_and_capped_at_its_price(spark):
     priced = priced_coupons(tables_of(spark, **SMALL_CHAIN))
-    assert texts(priced, "coupon_id", "line_no", "discount") == ["1 1 15.00", "2 2 5.00", "3 1 12.25"]
+    assert texts(priced, "coupon_id", "line_no", "discount") == [
+        "1 1 15.00", "2 2 5.00", "3 1 12.25"
+    ]
 
 
 def test_a_first_line_without_an_amount_leaves_the_coupon_unpriced(spark):
@@ -65,7 +67,9 @@ def test_net_turnover_sums_row_differences_so_a_null_drops_its_row(spark):
 
 
 def test_ties_that_doubles_would_misplace(spark):
-    mart = frame(spark, MART, [(DAY, "A", "", 0, 0, 80, 1, 1, 23), (DAY, "B", "", 0, 0, 201, 200, 1, 0)])
+    mart = frame(
+        spark, MART, [(DAY, "A", "", 0, 0, 80, 1, 1, 23), (DAY, "B", "", 0, 0, 201, 200, 1, 0)]
+    )
     report = report_by_store(mart)
     assert texts(report, "promo_share_pct", "items_per_receipt") == ["0.0 1.01", "28.8 80.00"]
 
@@ -80,5 +84,7 @@ def test_rows_ascend_by_code_then_name_with_nulls_last(spark):
 def test_the_view_answers_sql_by_its_labels(spark, mart):
     register_report(mart, "labelled", last=DAY)
     assert spark.table("labelled").columns == list(LABELS.values())
-    answer = spark.sql("SELECT `Завод`, `Средний чек, руб.`, `Доля товаров со скидкой,%` FROM labelled")
+    answer = spark.sql(
+        "SELECT `Завод`, `Средний чек, руб.`, `Доля товаров со скидкой,%` FROM labelled"
+    )
     assert texts(answer) == ["Север 200.3 25.0"]

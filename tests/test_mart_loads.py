@@ -1,3 +1,4 @@
+from contextlib import contextmanager
 from datetime import date
 from unittest.mock import patch
 
@@ -16,6 +17,12 @@ FEBRUARY_COUPONS = file_lines("c.csv", "3;S002;4;10;1;01.02.2021;", "4;S001;99;1
 NEW_DAY = "2021-02-02 S004 Восток 0.00 0.00 0 0 5 0"
 
 
+@contextmanager
+def stopping_at(owner, step):
+    with patch.object(owner, step, side_effect=InterruptedError), pytest.raises(InterruptedError):
+        yield
+
+
 @pytest.fixture(scope="module")
 def chain(spark, tmp_path_factory):
     return read_folder(spark, write_folder(tmp_path_factory.mktemp("chain"), SMALL_CHAIN))
@@ -67,7 +74,7 @@ def test_a_resumed_backfill_builds_only_the_unrecorded_days(spark, tmp_path, cha
     root, days = str(tmp_path), ("2021-01-30", "2021-02-01")
     mart, stopping = Warehouse(spark, root).mart, BackfillProgress(spark, root)
     resume_backfill(mart, chain, stopping, "2021-01-30", "2021-01-31")
-    with patch.object(stopping, "record", side_effect=InterruptedError), pytest.raises(OSError):
+    with stopping_at(stopping, "record"):
         resume_backfill(mart, chain, stopping, *days)
 
     progress = BackfillProgress(spark, root)
@@ -91,11 +98,13 @@ def test_publishing_replaces_the_whole_edition_or_nothing(spark, tmp_path, wareh
     assert texts(serving.read()) == SMALL_MART
 
 
-def test_a_night_that_stopped_at_any_stage_can_be_run_again(spark, tmp_path, warehouse, chain, sources):
+def test_a_night_that_stopped_at_any_stage_can_be_run_again(
+    spark, tmp_path, warehouse, chain, sources
+):
     load_history(warehouse, chain)
     serving = mart_loads.serving_copy(spark, str(tmp_path / "serving"))
     for stage in ("rebuild_day", "publish"):
-        with patch.object(nightly, stage, side_effect=InterruptedError), pytest.raises(OSError):
+        with stopping_at(nightly, stage):
             nightly.run_night(warehouse, sources, serving, "2021-02-02")
     report = nightly.run_night(warehouse, sources, serving, "2021-02-02")
     assert texts(serving.read()) == [*SMALL_MART, NEW_DAY]
@@ -104,7 +113,7 @@ def test_a_night_that_stopped_at_any_stage_can_be_run_again(spark, tmp_path, war
 
 def test_changed_days_are_remembered_across_a_stop_after_the_reload(warehouse, chain, sources):
     load_history(warehouse, chain)
-    with patch.object(nightly, "rebuild_days", side_effect=InterruptedError), pytest.raises(OSError):
+    with stopping_at(nightly, "rebuild_days"):
         nightly.refresh_changed_days(warehouse, sources, "2021-02-02")
     assert nightly.refresh_changed_days(warehouse, sources, "2021-02-02") == {date(2021, 2, 2)}
     assert nightly.refresh_changed_days(warehouse, sources, "2021-02-02") == set()

@@ -69,7 +69,9 @@ def test_demand_forecast(spark, sample_folder):
     """
     forecasts = queries.product_demand_forecast(spark, sample_folder)
     rows = side_by_side(forecasts, run_sql(sample_folder, exact), "product_id")
-    assert all((row["actual"], row["baseline"]) == (row["sold"], row["week_before"]) for row in rows)
+    assert all(
+        (row["actual"], row["baseline"]) == (row["sold"], row["week_before"]) for row in rows
+    )
     assert error_against_baseline(rows) <= 0.85
 
 
@@ -131,12 +133,16 @@ def test_segments_are_tighter_than_equal_groups_of_early_to_late_stores(spark, f
     SELECT store_code, list(hour(sold_at)) AS hours FROM bills_head
     WHERE store_code IS NOT NULL AND sold_at IS NOT NULL GROUP BY ALL HAVING count(*) >= 30
     """
-    stores = side_by_side(queries.store_segments(spark, folder), run_sql(folder, exact), "store_code")
+    stores = side_by_side(
+        queries.store_segments(spark, folder), run_sql(folder, exact), "store_code"
+    )
     stores.sort(key=lambda store: (np.mean(store["hours"]), store["store_code"]))
     profiles = pd.DataFrame(np.bincount(s["hours"], minlength=24) / s["receipts"] for s in stores)
 
     def distances(groups):
-        return np.linalg.norm(profiles - profiles.groupby(np.array(groups)).transform("mean"), axis=1)
+        return np.linalg.norm(
+            profiles - profiles.groupby(np.array(groups)).transform("mean"), axis=1
+        )
 
     ours = distances([store["segment"] for store in stores])
     equal_groups = distances([4 * place // len(stores) for place in range(len(stores))])
@@ -185,12 +191,10 @@ def test_a_planted_effect_is_told_from_season_and_diverted_sales(spark, tmp_path
 
 def test_a_price_cut_during_a_promotion_is_not_taken_for_its_effect(spark, tmp_path):
     days = [date(2021, 1, 1) + timedelta(days=number) for number in range(60)]
-    cheap = [10 <= number < 20 or number >= 40 for number in range(60)]
+    sales = [(111, 9990) if 10 <= n < 20 or n >= 40 else (100, 10_000) for n in range(60)]
     chain = {
         "bills_head": [(n, "S001", day) for n, day in enumerate(days)],
-        "bills_item": [
-            (n, 1, 1, *((111, 9990) if cheap[n] else (100, 10_000)), day) for n, day in enumerate(days)
-        ],
+        "bills_item": [(n, 1, 1, *sales[n], day) for n, day in enumerate(days)],
         "promos": [(1, "", 1, 1, 10, days[40], None)],
     }
     (effect,) = queries.promo_causal_effect(spark, write_folder(tmp_path, chain)).collect()

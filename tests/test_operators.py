@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import datetime, timedelta
-from itertools import accumulate, combinations, pairwise
+from itertools import accumulate, combinations, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,9 +34,9 @@ def members_of(spark, baskets):
 
 
 def frequent_by_hand(baskets, sizes, minimum):
-    counts = Counter(
-        items for basket in baskets for size in sizes for items in combinations(sorted({*basket}), size)
-    )
+    counts = Counter()
+    for basket, size in product(baskets, sizes):
+        counts.update(combinations(sorted(set(basket)), size))
     return {items: count for items, count in counts.items() if count >= minimum}
 
 
@@ -56,9 +56,13 @@ def test_blocked_running_aggregates_equal_plain_ones(spark, chance):
         ours = [row for row in results if row["group"] == group]
         values = [value for name, _, value in rows if name == group]
         sums = list(accumulate(value or 0 for value in values))
-        assert [(row["so_far"], row["so_far_total"]) for row in ours] == [(s, sums[-1]) for s in sums]
+        assert [(row["so_far"], row["so_far_total"]) for row in ours] == [
+            (s, sums[-1]) for s in sums
+        ]
         for place, row in enumerate(ours):
-            assert row["greatest"] == max((v for v in values[:place] if v is not None), default=None)
+            assert row["greatest"] == max(
+                (v for v in values[:place] if v is not None), default=None
+            )
 
 
 def test_exact_percentiles(spark, chance):
@@ -69,7 +73,9 @@ def test_exact_percentiles(spark, chance):
     }
     rows = rows_of(spark, [(g, v) for g, values in groups.items() for v in values], g=TEXT, v=LONG)
     percents = (1, 50, 51, 99)
-    found = value_places(rows, ["g"], "v").groupBy("g").agg(*[percentile_of("v", p) for p in percents])
+    found = value_places(rows, ["g"], "v").groupBy("g").agg(
+        *[percentile_of("v", p) for p in percents]
+    )
     assert {group: values for group, *values in found.collect()} == {
         group: [sorted(values)[math.ceil(len(values) * p / 100) - 1] for p in percents]
         for group, values in groups.items()
@@ -79,7 +85,8 @@ def test_exact_percentiles(spark, chance):
 def test_as_of_join_takes_the_greatest_of_the_latest_strictly_earlier_events(spark, chance):
     def draw(count):
         times = [datetime(2021, 1, 1) + timedelta(hours=60 * step) for step in range(50)]
-        return [(chance.choice([0, 0, chance.randrange(30)]), chance.choice(times), n) for n in range(count)]
+        keys = [0] * 60 + list(range(30))
+        return [(chance.choice(keys), chance.choice(times), n) for n in range(count)]
 
     probes, events = draw(200), draw(200)
     joined = join_latest_before(
@@ -97,7 +104,9 @@ def test_as_of_join_takes_the_greatest_of_the_latest_strictly_earlier_events(spa
 
 @pytest.mark.parametrize("minimum", [1, 3, 12])
 def test_pair_counts_are_exact_with_many_wide_baskets(spark, chance, minimum):
-    baskets = [chance.choices(range(40), k=chance.choice([1, 2, 3, 4, 6, 9, 40])) for _ in range(150)]
+    baskets = [
+        chance.choices(range(40), k=chance.choice([1, 2, 3, 4, 6, 9, 40])) for _ in range(150)
+    ]
     baskets += [list(range(100, 110))] * 3 + [list(range(105, 125))] * 2
     pairs = pair_counts(members_of(spark, baskets), minimum, narrow=4)
     expected = frequent_by_hand(baskets, [2], minimum)
@@ -130,7 +139,9 @@ def test_components_of_long_chains_cycles_and_stars(spark, chance):
 
 @pytest.mark.parametrize("broadcast_nodes", [0, 1000], ids=["shuffled", "broadcast"])
 def test_page_rank(spark, chance, broadcast_nodes):
-    edges = [(a, b, chance.randint(1, 9)) for a, b in chance.sample([*combinations(range(15), 2)], 25)]
+    edges = [
+        (a, b, chance.randint(1, 9)) for a, b in chance.sample([*combinations(range(15), 2)], 25)
+    ]
     arcs = edges + [(b, a, weight) for a, b, weight in edges]
     strength = {node: sum(w for a, _, w in arcs if a == node) for node, _, _ in arcs}
     scores = dict.fromkeys(strength, 1 / len(strength))

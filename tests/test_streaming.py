@@ -69,12 +69,18 @@ def scattered(rows):
 )
 def test_any_order_and_a_crash(spark, tmp_path, messy_rows, messy_folder, job_type, expected):
     at_rest = [read_folder(spark, messy_folder)] if job_type in (PromoSpend, LiveMart) else []
-    job = deliver_with_a_crash(lambda: job_type(spark, str(tmp_path), *at_rest), scattered(messy_rows))
+    job = deliver_with_a_crash(
+        lambda: job_type(spark, str(tmp_path), *at_rest), scattered(messy_rows)
+    )
     assert_same_table(job.result(), run_sql(messy_folder, expected))
 
 
-def test_file_lines_land_once_in_the_table_or_the_quarantine(spark, tmp_path, messy_rows, messy_folder):
-    job = deliver_with_a_crash(lambda: CouponFileIngest(spark, str(tmp_path)), scattered(messy_rows))
+def test_file_lines_land_once_in_the_table_or_the_quarantine(
+    spark, tmp_path, messy_rows, messy_folder
+):
+    job = deliver_with_a_crash(
+        lambda: CouponFileIngest(spark, str(tmp_path)), scattered(messy_rows)
+    )
     assert_same_table(job.result(), run_sql(messy_folder, sql.STREAM_COUPON_FILES))
     assert_same_table(job.quarantine.read(), run_sql(messy_folder, COUPON_FILE_REJECTS))
 

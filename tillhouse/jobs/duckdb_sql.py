@@ -18,7 +18,9 @@ DAY_COLUMNS = {
     "coupons": "calday",
     "traffic": "visit_date",
 }
-GIVEN = {name: f"SELECT * FROM {name}" for name in (*DAY_COLUMNS, "stores", "promo_types", "promos")}
+GIVEN = {
+    name: f"SELECT * FROM {name}" for name in (*DAY_COLUMNS, "stores", "promo_types", "promos")
+}
 
 _FIELD = '"(?:[^"]|"")*"|[^";]*'
 # In these two, @ stands for the field.
@@ -72,7 +74,8 @@ def _dimension(table: str, key: list[str], **kinds: str) -> str:
     return f"""
     WITH file AS ({_parsed(lines, key, **kinds)}),
     outcome AS (
-        SELECT count(*) > 0 AND count(reason) = 0 AND count(DISTINCT {row_key}) = count(*) AS replaced
+        SELECT count(*) > 0 AND count(reason) = 0
+               AND count(DISTINCT {row_key}) = count(*) AS replaced
         FROM file
     )
     SELECT {listed} FROM file JOIN outcome ON replaced
@@ -181,7 +184,9 @@ MART_PUBLISH = MART_BUILD
 MART_LOAD_DAY = _with_days_rebuilt(RELOADED, "DATE '2021-03-21'")
 MART_COMBINE_DAYS = _with_days_rebuilt(SOURCES, "DATE '2021-03-22'")
 NIGHTLY_RUN = report_over(
-    _with_days_rebuilt(RELOADED, "DATE '2021-03-22'"), "calday BETWEEN '2021-03-01' AND '2021-03-22'"
+    _with_days_rebuilt(
+        RELOADED, "DATE '2021-03-22'"
+    ), "calday BETWEEN '2021-03-01' AND '2021-03-22'"
 )
 
 _CHANGED_DAYS = " UNION ".join(

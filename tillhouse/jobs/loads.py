@@ -95,7 +95,9 @@ def load_history(
 def reload_month(table: MonthlyTable, source: DataFrame, date_column: str, start: DayLike) -> int:
     """Replace the month that holds ``start`` by the source's rows of it, even if there are none."""
     if date_column != table.spec.day_column:
-        raise ValueError(f"{table.spec.name} is stored by {table.spec.day_column}, not {date_column}")
+        raise ValueError(
+            f"{table.spec.name} is stored by {table.spec.day_column}, not {date_column}"
+        )
     rows = conform(source, table.spec).where(in_month_of(date_column, start))
     return table.replace_partitions(rows, [table.partition_of_day(start)])
 
@@ -171,7 +173,9 @@ def ingest_coupon_files(
 def _refusal(parsed: DataFrame, spec: TableSpec) -> str | None:
     """Why a dimension file cannot stand in for its table, if it cannot."""
     fault = F.when(filled("reason"), F.struct("line_no", "reason"))
-    per_key = parsed.groupBy(*spec.key).agg(F.count("*").alias("lines"), F.min(fault).alias("fault"))
+    per_key = parsed.groupBy(*spec.key).agg(
+        F.count("*").alias("lines"), F.min(fault).alias("fault")
+    )
     found = per_key.agg(
         F.count("*").alias("keys"),
         F.count_if(F.col("lines") > 1).alias("repeated"),

@@ -43,7 +43,7 @@ def warehouse_first_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_create(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the tables where only the receipts exist: these keep their rows, the rest are empty."""
+    """Create the tables around stored receipts: those keep their rows, and the rest are empty."""
     warehouse = _loaded_warehouse(spark, folder, [HEADS]).create()
 
     def describe(spec: TableSpec) -> DataFrame:

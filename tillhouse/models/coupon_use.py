@@ -39,8 +39,11 @@ class CouponUseModel:
         """Add ``probability`` to rows that have the terms, a store and a promotion."""
         scored = rows.withColumn("log_odds", self.log_odds)
         for column, shifts in self.corrections.items():
-            shifted = F.col("log_odds") + F.zeroifnull("shift")
-            scored = scored.join(shifts, column, "left").withColumn("log_odds", shifted).drop("shift")
+            scored = (
+                scored.join(shifts, column, "left")
+                .withColumn("log_odds", F.col("log_odds") + F.zeroifnull("shift"))
+                .drop("shift")
+            )
         probability = F.round(1 / (1 + F.exp(-F.col("log_odds"))), 6)
         return scored.withColumn("probability", probability).drop("log_odds")
 

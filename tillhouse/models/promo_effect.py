@@ -39,7 +39,8 @@ def promotion_effects(tables: Tables) -> DataFrame:
     A day is not measured if its product has too few days without a promotion to compare with.
     """
     sales = spool(_daily_sales(tables))
-    receipts = spool(tables.heads.where(filled("calday")).groupBy("calday").count().toDF("calday", "receipts"))
+    trading_days = tables.heads.where(filled("calday")).groupBy("calday")
+    receipts = spool(trading_days.agg(F.count("*").alias("receipts")))
     days = spool(_with_expected_turnover(spool(_panel(sales, receipts, tables.promos))))
     diverted = _diverted_share(days, sales, receipts)
 

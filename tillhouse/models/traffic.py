@@ -46,6 +46,7 @@ def forecast_traffic(tables: Tables, cutoff: DayLike, horizon: int = HORIZON_DAY
         F.try_divide(F.sum(weight * F.col("root")), F.sum(weight * expected)).alias("level"),
     )
     root = F.col("level") * F.col("chain_factor") * F.col("own_factor")
+    forecast = F.round(root * root, 3).alias("forecast")
     return (
         stores.where(F.col("recent_days") >= FEWEST_RECENT_DAYS)
         .withColumn("calday", F.explode(day_series(start, start + (horizon - 1))))
@@ -54,7 +55,7 @@ def forecast_traffic(tables: Tables, cutoff: DayLike, horizon: int = HORIZON_DAY
         .join(own_pattern, ["store_code", "weekday"], "left")
         .join(observed.withColumnRenamed("traffic", "actual"), STORE_DAY, "left")
         .fillna(1.0, ["chain_factor", "own_factor"])
-        .select("store_code", "calday", "actual", "baseline", F.round(root * root, 3).alias("forecast"))
+        .select("store_code", "calday", "actual", "baseline", forecast)
     )
 
 

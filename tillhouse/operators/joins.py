@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to ``table`` on ``keys``, with null matching null, keeping the keys of ``rows``.
+    """Join ``rows`` to ``table`` on ``keys``, with null matching null.
 
     Use it also where ``table`` is an aggregate and a key may be hot. A plain join would run in the
     aggregate's own partitions, which adaptive execution cannot divide. A null-safe join gives both

@@ -14,7 +14,9 @@ MOST_ITERATIONS = 50
 CENTRE_PLACES = 12
 
 
-def refine_clusters(points: DataFrame, vector: str, most_iterations: int = MOST_ITERATIONS) -> DataFrame:
+def refine_clusters(
+    points: DataFrame, vector: str, most_iterations: int = MOST_ITERATIONS
+) -> DataFrame:
     """Improve the integer column ``cluster``, and add each point's ``distance`` to its mean.
 
     Every iteration reads ``points`` once and brings back only the centres.
@@ -45,7 +47,8 @@ def _rounded(centres: dict[int, list[float]]) -> dict[int, list[float]]:
 
 def _as_map(centres: dict[int, list[float]]) -> Column:
     entries = json.dumps([{"key": key, "value": centre} for key, centre in centres.items()])
-    return F.map_from_entries(F.from_json(F.lit(entries), "array<struct<key:int, value:array<double>>>"))
+    schema = "array<struct<key: int, value: array<double>>>"
+    return F.map_from_entries(F.from_json(F.lit(entries), schema))
 
 
 def _nearest(vector: str, centres: dict[int, list[float]]) -> Column:

@@ -25,9 +25,8 @@ def page_rank(
         "stack(2, a, b, b, a) AS (node, target)", "weight"
     )
     arcs = spool(both_ways)
-    nodes, node_count = spool_counted(
-        arcs.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
-    )
+    degrees = [F.count("*").alias("neighbours"), F.sum("weight").alias("strength")]
+    nodes, node_count = spool_counted(arcs.groupBy("node").agg(*degrees))
     even_share = 1 / max(node_count, 1)
     ranked = nodes.withColumn("score", F.lit(even_share))
     for done in range(iterations):
@@ -39,9 +38,6 @@ def page_rank(
         else:
             flows = lookup(arcs, offers, ["node"])
         received = F.sum(F.col("per_weight") * F.col("weight"))
-        ranked = flows.groupBy(F.col("target").alias("node")).agg(
-            F.count("*").alias("neighbours"),
-            F.sum("weight").alias("strength"),
-            ((1 - damping) * even_share + damping * received).alias("score"),
-        )
+        score = ((1 - damping) * even_share + damping * received).alias("score")
+        ranked = flows.groupBy(F.col("target").alias("node")).agg(*degrees, score)
     return ranked

@@ -76,6 +76,14 @@ def magnitude(value: Column | str) -> Column:
     return F.floor(F.signum(number) * F.log2(F.abs(number) + 1) * BLOCKS_PER_DOUBLING)
 
 
+def with_range_block(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Add blocks of even size for an order that offers none, from a sample of ``columns``.
+
+    Each evaluation samples anew, so store the result before reading it twice.
+    """
+    return rows.repartitionByRange(*columns).withColumn(name, F.spark_partition_id())
+
+
 def _blocks_before(by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
 

@@ -34,7 +34,8 @@ def with_terms(rows: DataFrame, tables: Tables) -> DataFrame:
     join, and would shuffle ``rows`` by promotion to be safe.
     """
     promos = tables.promos.drop("promo_name").withColumn("has_promotion", F.lit(True))
-    return rows.join(promos, PROMO_PRODUCT, "left").join(tables.promo_types, "promo_type_id", "left")
+    promoted = rows.join(promos, PROMO_PRODUCT, "left")
+    return promoted.join(tables.promo_types, "promo_type_id", "left")
 
 
 def promoted_lines(tables: Tables) -> DataFrame:

@@ -88,7 +88,7 @@ def receipts_by_till_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """Every day from each store's first receipt to its last: the days its mart rows should cover."""
+    """Every day from each store's first receipt to its last, which the mart should cover."""
     days = day_series(F.min("calday"), F.max("calday")).alias("days")
     stores = read_folder(spark, folder).heads.groupBy("store_code").agg(days)
     return stores.select("store_code", F.explode("days").alias("calday"))

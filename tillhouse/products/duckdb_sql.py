@@ -89,7 +89,9 @@ FROM (
 )
 """
 
-_BASKETS = "SELECT DISTINCT bill_id, product_id FROM bills_item WHERE qty > 0 AND product_id NOTNULL"
+_BASKETS = """
+SELECT DISTINCT bill_id, product_id FROM bills_item WHERE qty > 0 AND product_id IS NOT NULL
+"""
 
 BASKET_PAIRS = f"""
 WITH members AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS reach FROM ({_BASKETS}))

@@ -48,9 +48,8 @@ def refunds_against_sales(tables: Tables) -> DataFrame:
         .where(filled("amount", "sold_at"))
         .select("store_code", "product_id", "sold_at", "bill_id", "line_no", "qty", "amount")
     )
-    matched = join_latest_before(
-        lines.where("qty < 0"), lines.where("qty > 0"), ["store_code", "product_id"], "sold_at", "sale"
-    )
+    returns, sales = lines.where("qty < 0"), lines.where("qty > 0")
+    matched = join_latest_before(returns, sales, ["store_code", "product_id"], "sold_at", "sale")
     refund_price, sale_price = per_unit("amount", "qty"), per_unit("sale.amount", "sale.qty")
     return matched.select(
         "bill_id",

@@ -28,11 +28,13 @@ def top_products(tables: Tables, places: int = 10) -> DataFrame:
             F.count_distinct("bill_id").alias("receipts"),
         )
     )
-    ranking = Window.partitionBy("store_code", "month_start").orderBy(F.desc("turnover"), "product_id")
-    place = F.row_number().over(ranking).alias("place")
-    return products.select(
-        "store_code", "month_start", place, "product_id", "turnover", "units", "receipts"
-    ).where(F.col("place") <= places)
+    store_month = Window.partitionBy("store_code", "month_start")
+    place = F.row_number().over(store_month.orderBy(F.desc("turnover"), "product_id"))
+    return (
+        products.withColumn("place", place)
+        .where(F.col("place") <= places)
+        .select("store_code", "month_start", "place", "product_id", "turnover", "units", "receipts")
+    )
 
 
 def abc_classes(tables: Tables) -> DataFrame:

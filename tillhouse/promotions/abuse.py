@@ -70,9 +70,9 @@ def receipt_signals(tables: Tables) -> DataFrame:
         .agg(F.min("coupon_id").alias("first_use"), F.count("*").alias("uses"))
         .where("uses > 1")
     )
-    entries = stack(lookup(coupons, first_uses, ["code"], "left"), _unit_excess(coupons, tables.lines))
     counts = (
-        entries.where(filled("bill_id"))
+        stack(lookup(coupons, first_uses, ["code"], "left"), _unit_excess(coupons, tables.lines))
+        .where(filled("bill_id"))
         .groupBy("bill_id")
         .agg(
             F.count("coupon_id").alias("coupon_count"),
@@ -121,7 +121,8 @@ def _quiet_hours(heads: DataFrame) -> DataFrame:
 
 def _surprisals(receipts: DataFrame) -> DataFrame:
     """The ``bits`` for each ``level`` that a ``signal`` takes: a histogram of small counts."""
-    levels = receipts.unpivot([], list(SIGNALS), "signal", "level").groupBy("signal", "level").count()
+    findings = receipts.unpivot([], list(SIGNALS), "signal", "level")
+    levels = findings.groupBy("signal", "level").count()
     signal = Window.partitionBy("signal")
     at_least = F.sum("count").over(signal.orderBy(F.desc("level")))
     return levels.withColumn("bits", F.log2(F.sum("count").over(signal) / at_least))

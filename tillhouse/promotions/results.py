@@ -126,6 +126,7 @@ def before_and_during(promos: DataFrame, lines: DataFrame) -> DataFrame:
     phases = {"before": day < starts_on, "during": day >= starts_on}
     history = lines.select(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
     observed = (before_start >= F.col("history.first")) & (ends_on <= F.col("history.last"))
+    unit_ratio = F.when(F.col("units_before") > 0, ratio("units_during", "units_before"))
     return (
         stack(periods, sales)
         .groupBy(periods.columns)
@@ -138,11 +139,6 @@ def before_and_during(promos: DataFrame, lines: DataFrame) -> DataFrame:
             ],
         )
         .withColumn("history", history)
-        .withColumns(
-            {
-                "unit_ratio": F.when(F.col("units_before") > 0, ratio("units_during", "units_before")),
-                "fully_observed": observed.eqNullSafe(True),
-            }
-        )
+        .withColumns({"unit_ratio": unit_ratio, "fully_observed": observed.eqNullSafe(True)})
         .drop("starts_on", "ends_on", "history")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import filled
@@ -30,11 +30,8 @@ def reconcile_mart(tables: Tables, mart: DataFrame | None = None) -> DataFrame:
 
     Pass a stored ``mart`` to check that one; otherwise it is built from the tables.
     """
-    heads = tables.heads.select(
-        "bill_id", F.col("calday").alias("head_day"), F.lit(True).alias("has_head")
-    )
     amount, misdated = F.col("amount"), ~F.col("head_day").eqNullSafe(F.col("calday"))
-    lines = line_totals(tables.lines).join(heads, "bill_id", "left")
+    lines = line_totals(tables.lines).join(_head_days(tables), "bill_id", "left")
     entries = stack(
         lines.select(
             "calday",
@@ -64,34 +61,31 @@ def reconcile_mart(tables: Tables, mart: DataFrame | None = None) -> DataFrame:
 
 
 def _audit_receipts(tables: Tables) -> DataFrame:
-    """Heads and lines in one join, in which a head meets one row per day of its lines."""
-    incomplete = ~filled("product_id", "qty", "amount")
+    """Heads are counted on their own, since in the join each meets one row per day of its lines."""
     lines = tables.lines.groupBy(RECEIPT).agg(
-        F.count("*").alias("lines"), F.count_if(incomplete).alias("incomplete")
-    )
-    heads = _mark_listed(tables.heads, tables).select(
-        "bill_id", "listed", F.col("calday").alias("head_day"), F.lit(True).alias("has_head")
-    )
-    first_of_receipt = F.row_number().over(Window.partitionBy("bill_id").orderBy("calday")) == 1
-    joined = lines.join(heads, "bill_id", "full").withColumn(
-        "heads", F.when(F.col("has_head") & first_of_receipt, 1)
+        F.count("*").alias("lines"),
+        F.count_if(~filled("product_id", "qty", "amount")).alias("incomplete"),
     )
-    head_rules = _rules(
-        HEADS,
-        "heads",
-        no_day=F.isnull("head_day"),
-        unknown_store=F.isnull("listed"),
-        no_lines=F.isnull("lines"),
+    heads = _mark_listed(tables.heads, tables).withColumn("heads", F.lit(1))
+    return _findings(
+        stack(heads, lines.join(_head_days(tables), "bill_id", "full")),
+        [
+            *_rules(HEADS, "heads", no_day=F.isnull("calday"), unknown_store=F.isnull("listed")),
+            _finding(HEADS, "no_lines", "heads", F.when(F.col("has_head") & F.isnull("lines"), 1)),
+            *_rules(
+                LINES,
+                "lines",
+                no_day=F.isnull("calday"),
+                no_head=F.isnull("has_head"),
+                other_day=F.col("calday") != F.col("head_day"),
+            ),
+            _finding(LINES, "missing_value", "lines", F.col("incomplete")),
+        ],
     )
-    line_rules = _rules(
-        LINES,
-        "lines",
-        no_day=F.isnull("calday"),
-        no_head=F.isnull("has_head"),
-        other_day=F.col("calday") != F.col("head_day"),
-    )
-    missing_value = _finding(LINES, "missing_value", "lines", failed=F.col("incomplete"))
-    return _findings(joined, [*head_rules, *line_rules, missing_value])
+
+
+def _head_days(tables: Tables) -> DataFrame:
+    return tables.heads.selectExpr("bill_id", "calday AS head_day", "true AS has_head")
 
 
 def _count_copies(tables: Tables, fact: TableSpec) -> DataFrame:

@@ -19,10 +19,8 @@ COMPARED_MEASURES = ("turnover", "receipts", "traffic")
 
 def store_day_drift(stored: Tables, source: Tables) -> DataFrame:
     """The store-days whose turnover, receipts or traffic differ between warehouse and sources."""
-    sides = {"stored": stored, "source": source}
-    days = stack(
-        *[sales_and_traffic(tables).withColumn("side", F.lit(side)) for side, tables in sides.items()]
-    )
+    sides = {"stored": sales_and_traffic(stored), "source": sales_and_traffic(source)}
+    days = stack(*[rows.withColumn("side", F.lit(side)) for side, rows in sides.items()])
     compared = days.groupBy(STORE_DAY).agg(
         *[
             total(F.when(F.col("side") == side, F.col(name)))

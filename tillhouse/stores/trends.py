@@ -40,7 +40,8 @@ def weekly_change(mart: DataFrame) -> DataFrame:
 
 def running_totals(mart: DataFrame) -> DataFrame:
     """Each store's gap-free daily series, with month-to-date sums and seven-day conversion."""
-    days = fill_days(_known(mart), "store_code", ["turnover", "coupon_discount", "receipts", "traffic"])
+    measures = ["turnover", "coupon_discount", "receipts", "traffic"]
+    days = fill_days(_known(mart), "store_code", measures)
     month_so_far = Window.partitionBy("store_code", month_start()).orderBy("calday")
     week = days_back("store_code", 6, 0)
     return days.select(

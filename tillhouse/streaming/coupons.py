@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import filled
 from tillhouse.operators.joins import lookup, stack
-from tillhouse.operators.running import running_sums
+from tillhouse.operators.running import running_sums, with_range_block
 from tillhouse.plans.pricing import priced_coupons
 from tillhouse.promotions.misuse import coded_uses
 from tillhouse.schemas import (
@@ -91,14 +91,15 @@ class PromoSpend(StreamJob):
         new = self.coupons.read_batch(batch_id)
         priced = priced_coupons(Tables(lambda s: new if s == COUPONS else same_days.read(s)))
         entries = stack(
-            new.selectExpr(*PROMO_SPEND.key, "1 AS coupons", "0 AS priced_coupons", "0 AS discount"),
+            new.selectExpr(*PROMO_SPEND.key, "1 AS coupons"),
             priced.selectExpr(*PROMO_SPEND.key, "1 AS priced_coupons", "discount"),
         )
         self.spend.add(entries, batch_id)
 
     def result(self) -> DataFrame:
         unpriced = (F.col("coupons") - F.col("priced_coupons")).alias("unpriced_coupons")
-        return self.spend.read().select(*PROMO_SPEND.key, "priced_coupons", unpriced, "discount")
+        spend = self.spend.read().fillna(0)
+        return spend.select(*PROMO_SPEND.key, "priced_coupons", unpriced, "discount")
 
 
 class CodeReuseAlerts(StatefulJob):
@@ -117,8 +118,6 @@ class CodeReuseAlerts(StatefulJob):
     }
 
     USE = ["coupon_id", "code", "store_code", "calday"]
-    # A leaked code's uses are numbered in blocks of at most this many bits' worth of ids.
-    ID_BLOCK_BITS = 16
 
     def __init__(
         self, spark: SparkSession, root: str, state_partitions: int | None = None, buckets: int = 8
@@ -140,9 +139,10 @@ class CodeReuseAlerts(StatefulJob):
         reused = self.stage(_of_reused_codes(self.stage(batch, "arrived")), "reused")
         buckets = self.uses.partitions_of(reused)
         known = stack(self.uses.read_partitions(buckets), reused).select(self.USE).distinct()
-        uses = self.stage(_of_reused_codes(known), "known")
-        block = F.shiftright("coupon_id", self.ID_BLOCK_BITS)
-        numbered = running_sums(uses, ["code"], block, ["coupon_id"], use_no=F.lit(1))
+        blocked = with_range_block(_of_reused_codes(known), ["code", "coupon_id"], "block")
+        numbered = running_sums(
+            self.stage(blocked, "known"), ["code"], F.col("block"), ["coupon_id"], use_no=F.lit(1)
+        )
         self.uses.replace_partitions(self.uses.compacted(numbered), buckets)
 
     def result(self) -> DataFrame:

@@ -17,7 +17,9 @@ from tillhouse.streaming.sinks import BatchLog, RunningTable
 
 HOURLY_TRAFFIC = TableSpec(
     "hourly_traffic",
-    columns(store_code=TEXT, hour_start=WALL_CLOCK, readings=LONG, bad_readings=LONG, visitors=LONG),
+    columns(
+        store_code=TEXT, hour_start=WALL_CLOCK, readings=LONG, bad_readings=LONG, visitors=LONG
+    ),
     key=("store_code", "hour_start"),
     day_column="hour_start",
 )

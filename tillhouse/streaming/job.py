@@ -71,7 +71,7 @@ class StatefulJob(StreamJob):
         self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
 
     def start(self, streams: Tables, every: str | None = None) -> StreamingQuery:
-        # A query copies the session's settings as it starts and has no options of its own for these.
+        # These have no writer option: a query copies them from the session as it starts.
         settings = {**self.settings, "spark.sql.shuffle.partitions": str(self.state_partitions)}
         with changed_settings(self.spark, settings):
             return super().start(streams, every)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import filled
-from tillhouse.functions.clock import hour_start, hours
+from tillhouse.functions.clock import hours
 from tillhouse.operators.joins import stack
-from tillhouse.operators.running import greatest_before
+from tillhouse.operators.running import greatest_before, with_range_block
 from tillhouse.plans.sales import RECEIPT
 from tillhouse.schemas import (
     DAY,
@@ -55,6 +55,7 @@ ON_TIME_RECEIPTS = HEADS.named("on_time_receipts")
 LATE_RECEIPTS = HEADS.named("late_receipts").with_columns(newest_sold_at=WALL_CLOCK)
 NEWEST_SALES = TableSpec("newest_sales", columns(store_code=TEXT, sold_at=WALL_CLOCK))
 LATE_AFTER_HOURS = 24
+ARRIVAL = ["received_at", "bill_id"]
 
 
 class ReceiptTotals(StreamJob):
@@ -82,8 +83,8 @@ class ReceiptTotals(StreamJob):
             .otherwise("matched")
         )
         sums = ["line_count", "items", "amount"]
-        receipts = self.receipts.read().select(*RECEIPT, status.alias("status"), "store_code", *sums)
-        return receipts.fillna(0, sums)
+        receipts = self.receipts.read().withColumn("status", status).fillna(0, sums)
+        return receipts.select(*RECEIPT, "status", "store_code", *sums)
 
 
 class TradingSessions(StatefulJob):
@@ -139,14 +140,15 @@ class LateReceipts(StreamJob):
         return streams.heads
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        receipts = self.stage(with_range_block(batch, ["store_code", *ARRIVAL], "block"), "blocks")
         timed = filled("store_code", "sold_at")
         before = self.newest.read_batch(batch_id - 1)
-        after = stack(before, batch.where(timed)).groupBy("store_code")
+        after = stack(before, receipts.where(timed)).groupBy("store_code")
+        compared = self.stage(_with_newest_sale(receipts.where(timed), before), "compared")
         is_late = F.col("sold_at") < F.col("newest_sold_at") - hours(LATE_AFTER_HOURS)
-        judged = self.stage(self._with_newest_sale(batch.where(timed), before), "judged")
         outputs = {
-            self.late: judged.where(is_late),
-            self.on_time: stack(judged.where(~is_late.eqNullSafe(True)), batch.where(~timed)),
+            self.late: compared.where(is_late),
+            self.on_time: stack(compared.where(~is_late.eqNullSafe(True)), receipts.where(~timed)),
             self.newest: after.agg(F.max("sold_at").alias("sold_at")),
         }
         writes = {log.path: partial(log.write, rows, batch_id) for log, rows in outputs.items()}
@@ -155,12 +157,9 @@ class LateReceipts(StreamJob):
     def result(self) -> DataFrame:
         return self.late.read()
 
-    @staticmethod
-    def _with_newest_sale(receipts: DataFrame, before: DataFrame) -> DataFrame:
-        arrival = ["received_at", "bill_id"]
-        within_batch = greatest_before(
-            receipts, ["store_code"], hour_start("received_at"), arrival, "sold_at", "in_batch"
-        )
-        return within_batch.join(before.toDF("store_code", "earlier"), "store_code", "left").select(
-            *HEADS.columns, F.greatest("in_batch", "earlier").alias("newest_sold_at")
-        )
+
+def _with_newest_sale(receipts: DataFrame, before: DataFrame) -> DataFrame:
+    in_batch = greatest_before(receipts, ["store_code"], F.col("block"), ARRIVAL, "sold_at", "near")
+    return in_batch.join(before.toDF("store_code", "earlier"), "store_code", "left").select(
+        *HEADS.columns, F.greatest("near", "earlier").alias("newest_sold_at")
+    )

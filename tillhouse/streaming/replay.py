@@ -28,8 +28,11 @@ def replay(job: StreamJob, history: Tables, inbox: str, deliveries: int = DELIVE
     with the live files that arrive in the same inbox.
     """
     spark = job.spark
-    cutting = {s.name: partial(_cut, history.read(s), s.arrival_column, deliveries) for s in job.inputs}
-    parts = run_together(spark, cutting)
+
+    def cut(spec: TableSpec) -> list[DataFrame]:
+        return _ranges(history.read(spec), spec.arrival_column, deliveries)
+
+    parts = run_together(spark, {spec.name: partial(cut, spec) for spec in job.inputs})
 
     def deliver(spec: TableSpec, number: int) -> None:
         parts[spec.name][number].write.mode("append").parquet(spec.path_in(inbox))
@@ -39,7 +42,7 @@ def replay(job: StreamJob, history: Tables, inbox: str, deliveries: int = DELIVE
         job.start(read_inbox(spark, inbox)).awaitTermination()
 
 
-def _cut(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
+def _ranges(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
     """The rows in equal ranges of a column of ids or times."""
     lowest, highest = rows.agg(F.min(column), F.max(column)).first()
     if lowest is None:

@@ -104,7 +104,9 @@ class RunningTable:
 
     def add(self, entries: DataFrame, batch_id: int) -> None:
         """Fold ``entries``, any number per key, into the partitions that they touch."""
-        summed = entries.groupBy(self.key + self.labels).agg(*[F.sum(n).alias(n) for n in self.sums])
+        summed = entries.groupBy(self.key + self.labels).agg(
+            *[F.sum(n).alias(n) for n in self.sums]
+        )
         watched, touched = self.table.watch(summed)
         added = stage(self.table.spark, watched, self.staging)
         partitions = touched.get["partitions"]
