@@ -82,7 +82,7 @@ def test_coupon_use_model(spark, sample_folder):
     rows = pd.DataFrame(side_by_side(predicted, held_out, *held_out.column_names))
     taken, others = rows.taken.sum(), (~rows.taken).sum()
     ranks = rows.probability.rank()[rows.taken].sum()
-    assert (ranks - taken * (taken + 1) / 2) / (taken * others) >= 0.67
+    assert (ranks - taken * (taken + 1) / 2) / (taken * others) >= 0.72
     usual_share = offers.taken[offers.calday < MARCH].mean()
     assert ((rows.probability - rows.taken) ** 2).mean() < ((usual_share - rows.taken) ** 2).mean()
 

@@ -6,12 +6,13 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import all_queries
-from tillhouse.functions.dates import to_day
+from tillhouse.functions.dates import first_of_month, to_day
 from tillhouse.jobs import mart_loads, nightly
 from tillhouse.jobs.loads import Sources, load_history
 from tillhouse.jobs.warehouse import Warehouse
@@ -53,18 +54,26 @@ def first_load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def night(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reload the month and the dimensions, build the day's mart, publish it and report."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse, sources = Warehouse(spark, args.warehouse), _sources(spark, args, args.run_date)
     serving = mart_loads.serving_copy(spark, args.serving)
-    _deliver(nightly.run_night(warehouse, _sources(spark, args), serving, args.run_date), args.out)
+    _deliver(nightly.run_night(warehouse, sources, serving, args.run_date), args.out)
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reload the month's facts and rebuild every mart day whose facts changed."""
-    warehouse = Warehouse(spark, args.warehouse)
-    days = nightly.refresh_changed_days(warehouse, _sources(spark, args), args.run_date)
+    warehouse, sources = Warehouse(spark, args.warehouse), _sources(spark, args, args.run_date)
+    days = nightly.refresh_changed_days(warehouse, sources, args.run_date)
     log.info("rebuilt %s", ", ".join(map(str, sorted(days))) or "no days")
 
 
+def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Reload some days of one closed month that the sources still hold, and rebuild them."""
+    if first_of_month(args.first) != first_of_month(args.last):
+        raise SystemExit("--first and --last must lie in one month")
+    sources = _sources(spark, args, args.first)
+    nightly.catch_up(Warehouse(spark, args.warehouse), sources, args.first, args.last)
+
+
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild a range of mart days."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -108,6 +117,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     add(first_load, ["tables", "warehouse"])
     add(night, ["warehouse", "serving", "run-date"], [*SOURCE_OPTIONS, "out"])
     add(refresh, ["warehouse", "run-date"], SOURCE_OPTIONS)
+    add(catch_up, ["warehouse", "first", "last"], SOURCE_OPTIONS)
     add(backfill, ["warehouse", "first", "last"], ["progress"])
     add(publish, ["warehouse", "serving"])
     add(report, ["serving"], ["first", "last", "labels", "out"])
@@ -119,16 +129,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(SparkSession.getActiveSession() or build_session("tillhouse"), args)
 
 
-def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
+def _sources(spark: SparkSession, args: argparse.Namespace, day: date) -> Sources:
     if args.extracts:
         return Sources.from_folder(spark, args.extracts)
     if not (args.jdbc_url and args.coupon_files and args.dimension_files):
         raise SystemExit("give --extracts, or --jdbc-url with --coupon-files and --dimension-files")
     options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
     database = Database(args.jdbc_url, options)
-    return Sources.from_systems(
-        spark, database, args.coupon_files, args.dimension_files, args.run_date
-    )
+    return Sources.from_systems(spark, database, args.coupon_files, args.dimension_files, day)
 
 
 def _deliver(rows: DataFrame, out: str | None) -> None:

@@ -183,6 +183,9 @@ MART_SCAN = MART_FROM
 MART_PUBLISH = MART_BUILD
 MART_LOAD_DAY = _with_days_rebuilt(RELOADED, "DATE '2021-03-21'")
 MART_COMBINE_DAYS = _with_days_rebuilt(SOURCES, "DATE '2021-03-22'")
+CLOSED_MONTH_CATCH_UP = _with_days_rebuilt(
+    SOURCES, ", ".join(f"DATE '2021-02-{day}'" for day in range(22, 29))
+)
 NIGHTLY_RUN = report_over(
     _with_days_rebuilt(
         RELOADED, "DATE '2021-03-22'"

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DayLike, first_of_month, in_month_of
+from tillhouse.functions.dates import DayLike, days_between, first_of_month, in_month_of
 from tillhouse.jobs.loads import Sources, reload_facts, reload_tables, set_bad_lines_aside
 from tillhouse.jobs.mart_loads import publish, rebuild_day, rebuild_days
 from tillhouse.jobs.warehouse import Warehouse
@@ -20,6 +21,8 @@ from tillhouse.session import run_together
 from tillhouse.sources.stored import StoredTable, distinct_values
 from tillhouse.sources.tables import Tables, no_rows
 
+log = logging.getLogger(__name__)
+
 STALE_DAYS = TableSpec("mart_stale_days", columns(calday=DAY))
 
 
@@ -27,7 +30,7 @@ def run_night(
     warehouse: Warehouse, sources: Sources, serving: StoredTable, run_date: DayLike
 ) -> DataFrame:
     """Load the tables, build and publish the day's mart, and report the month so far."""
-    reload_tables(warehouse, sources, run_date)
+    log.info("loaded %s", reload_tables(warehouse, sources, run_date).rows)
     rebuild_day(warehouse.mart, warehouse, run_date)
     publish(warehouse.mart, serving)
     return report_by_store(serving.read(), first_of_month(run_date), run_date)
@@ -39,7 +42,7 @@ def refresh_changed_days(warehouse: Warehouse, sources: Sources, run_date: DayLi
     The reload destroys the evidence of what changed, so the days are noted in a table before it
     and struck off only once the mart has them. A run that follows a stop picks them up from there.
     """
-    incoming = _extract_month(warehouse, sources, run_date)
+    incoming = _stage_month(warehouse, sources, run_date)
     stale = warehouse.table(STALE_DAYS)
     stale.append(_changed_days(warehouse, incoming, first_of_month(run_date)))
     reload_facts(warehouse, incoming, run_date)
@@ -49,7 +52,21 @@ def refresh_changed_days(warehouse: Warehouse, sources: Sources, run_date: DayLi
     return days
 
 
-def _extract_month(warehouse: Warehouse, sources: Sources, run_date: DayLike) -> Tables:
+def catch_up(warehouse: Warehouse, sources: Sources, first: DayLike, last: DayLike) -> None:
+    """Take late rows and corrections for days of a closed month, and rebuild those mart days.
+
+    The sources must still hold every day of the range in full: a day they lack is emptied.
+    """
+    days = days_between(first, last)
+
+    def reload(fact: TableSpec) -> None:
+        warehouse.monthly(fact).replace_days(sources.expose(fact), days)
+
+    run_together(warehouse.spark, {fact.name: partial(reload, fact) for fact in FACTS})
+    rebuild_days(warehouse.mart, warehouse, days)
+
+
+def _stage_month(warehouse: Warehouse, sources: Sources, run_date: DayLike) -> Tables:
     """Read each source once, so that the rows compared are the rows loaded."""
 
     def staged(fact: TableSpec) -> StoredTable:

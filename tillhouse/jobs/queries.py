@@ -12,7 +12,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.defaults import FIRST_REPORTED_DAY, LAST_LOADED_DAY, LAST_REPORTED_DAY, RUN_DATE
+from tillhouse.defaults import (
+    FIRST_REPORTED_DAY,
+    LAST_CLOSED_DAY,
+    LAST_LOADED_DAY,
+    LAST_REPORTED_DAY,
+    RUN_DATE,
+    SOURCES_KEEP_FROM,
+)
 from tillhouse.functions import one_of
 from tillhouse.functions.dates import DayLike
 from tillhouse.jobs import loads, mart_loads, merges, nightly
@@ -206,6 +213,18 @@ def mart_refresh_changed_days(
     return warehouse.mart.read().withColumn("rebuilt", one_of("calday", days))
 
 
+def closed_month_catch_up(
+    spark: SparkSession,
+    folder: str,
+    first: DayLike = SOURCES_KEEP_FROM,
+    last: DayLike = LAST_CLOSED_DAY,
+) -> DataFrame:
+    """The stored mart after the closed days that the sources still hold were loaded again."""
+    warehouse = _warehouse_with_mart(spark, folder)
+    nightly.catch_up(warehouse, Sources.from_folder(spark, folder), first, last)
+    return warehouse.mart.read()
+
+
 def receipts_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored receipts after the source's were merged in by key, each with its outcome."""
     table = _loaded_warehouse(spark, folder, [HEADS]).monthly(HEADS)

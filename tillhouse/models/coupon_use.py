@@ -1,8 +1,9 @@
 """Whether the buyer of a promoted product will use a coupon.
 
-A logistic regression on the promotion's terms and the units bought gives odds for any offer, also
-of a promotion never seen. Stores and promotions that have a history then correct those odds, the
-more strongly the longer that history is. Training reads counts per cell, not single offers.
+A logistic regression gives odds for any offer, also of a promotion never seen, from the coupon's
+worth, the lines that sell the product, and how many promotions compete for the purchase. Stores and
+promotions that have a history then correct those odds, the more strongly the longer that history
+is. Training reads counts per cell, not single offers.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DayLike, day_literal
-from tillhouse.plans.pricing import PRICED_KINDS, with_terms
-from tillhouse.promotions.offers import offers
+from tillhouse.plans.pricing import PRICED_KINDS, promoted_lines, with_terms
+from tillhouse.promotions.offers import offers, with_promotion_count
 from tillhouse.scratch import checkpoint, spool
 from tillhouse.sources.tables import Tables
 
-TERMS = ["kind", "discount_value", "units"]
+TERMS = ["kind", "discount_value", "line_count", "promotions"]
 CORRECTED_BY = ("store_code", "promo_id")
 # Every correction starts as if the regression had been right about this many taken offers.
 PRIOR_OFFERS = 10
@@ -63,7 +64,9 @@ def fit_coupon_use(training: DataFrame) -> CouponUseModel:
 
 def predict_coupon_use(tables: Tables, cutoff: DayLike) -> DataFrame:
     """Every offer from ``cutoff`` on, with whether it was taken and how likely that was."""
-    described = with_terms(offers(tables), tables)
+    product_days = promoted_lines(tables).select("product_id", "calday").distinct()
+    competition = spool(with_promotion_count(product_days, tables.promos))
+    described = with_terms(offers(tables), tables).join(competition, product_days.columns)
     past = F.col("calday") < day_literal(cutoff)
     predicted = fit_coupon_use(described.where(past)).predict(described.where(~past))
     return predicted.select(
@@ -72,7 +75,7 @@ def predict_coupon_use(tables: Tables, cutoff: DayLike) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    features = {"log_units": F.log("units")}
+    features = {"log_lines": F.log("line_count"), "log_promotions": F.log("promotions")}
     for kind in PRICED_KINDS:
         worth_something = (F.col("kind") == kind) & (F.col("discount_value") > 0)
         features[f"is_{kind}"] = F.when(worth_something, 1.0).otherwise(0.0)

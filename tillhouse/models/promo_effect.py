@@ -7,8 +7,8 @@ product's days without any promotion:
 
 Receipts carry the season and the weekday, and the last factor the changes of shelf price.
 Promotions that overlap share a day's surplus equally. What the surplus took from other products
-is estimated for the chain as a whole, from how the spending per receipt on products that are never
-promoted falls on days with more surplus.
+is estimated for the chain as a whole, from how the spending per receipt on them falls on days with
+more promotions.
 
 These are estimates from observation. They are causal only as far as promotions were not timed to
 meet demand that would have come anyway.
@@ -37,6 +37,7 @@ def promotion_effects(tables: Tables) -> DataFrame:
     """One row per promotion. Sums cover the ``measured_days`` of its ``product_days``.
 
     A day is not measured if its product has too few days without a promotion to compare with.
+    The ``standard_error`` takes the elasticity and the diverted share as known.
     """
     sales = spool(_daily_sales(tables))
     trading_days = tables.heads.where(filled("calday")).groupBy("calday")
@@ -140,14 +141,26 @@ def _elasticity(plain_days: DataFrame) -> float:
 
 
 def _diverted_share(days: DataFrame, sales: DataFrame, receipts: DataFrame) -> float:
-    """The part of a rouble of surplus that other products lose."""
-    surplus = days.where("promotions > 0").selectExpr("calday", "turnover - expected AS surplus")
-    others = sales.where(F.isnull("product_id")).selectExpr("calday", "turnover AS others")
-    per_receipt = stack(surplus, others, receipts).groupBy("calday").agg(
-        *[(total(name) / F.sum("receipts")).alias(name) for name in ("surplus", "others")]
+    """The part of a rouble of surplus that products without a promotion lose.
+
+    A day of large baskets raises both and would hide the loss. So both are related to how much of
+    the range is on offer that day, which the calendar fixes in advance: an instrumental variable.
+    """
+    entries = stack(
+        days.where("promotions > 0").selectExpr(
+            "calday", "expected AS on_offer", "turnover - expected AS surplus"
+        ),
+        days.where("promotions = 0").selectExpr("calday", "turnover - expected AS others"),
+        sales.where("product_id IS NULL").selectExpr("calday", "turnover AS others"),
+        receipts,
+    )
+    per_receipt = entries.groupBy("calday").agg(
+        *[(total(n) / F.sum("receipts")).alias(n) for n in ("on_offer", "surplus", "others")]
     )
-    slope = per_receipt.agg(F.try_divide(F.covar_pop("others", "surplus"), F.var_pop("surplus")))
-    return _clip(-(slope.first()[0] or 0.0), 0.0, 1.0)
+    others, surplus = per_receipt.agg(
+        F.covar_pop("others", "on_offer"), F.covar_pop("surplus", "on_offer")
+    ).first()
+    return _clip(-others / surplus, 0.0, 1.0) if surplus and surplus > 0 else 0.0
 
 
 def _clip(value: float, lowest: float, highest: float) -> float:

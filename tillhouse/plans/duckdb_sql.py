@@ -92,6 +92,14 @@ SELECT calday, store_code, store_name, m.* EXCLUDE (calday, store_code)
 FROM ({DAILY_MEASURES}) m LEFT JOIN stores USING (store_code)
 """
 
+MART_VIEW = f"""
+SELECT calday AS "дата", store_code AS "Код завода", store_name AS "Завод", turnover AS "Оборот",
+       coupon_discount AS "Скидки по купонам", items_sold AS "Кол-во проданных товаров",
+       receipts AS "Количество чеков", m.traffic AS "Трафик",
+       promo_items AS "Кол-во товаров по акции"
+FROM ({MART_BUILD}) m
+"""
+
 REPORT_MEASURES = f"""
 {money("m.turnover")} AS turnover,
 {money("m.coupon_discount")} AS coupon_discount,

@@ -16,6 +16,7 @@ from tillhouse.plans.mart import build_mart, store_days
 from tillhouse.plans.pricing import priced_coupons
 from tillhouse.sources.tables import read_folder
 
+MART_VIEW = "store_day_mart"
 REPORT_VIEW = "store_report"
 
 # Every form in which a dashboard's date filter arrives.
@@ -48,6 +49,12 @@ def mart_build(spark: SparkSession, folder: str) -> DataFrame:
     return build_mart(read_folder(spark, folder))
 
 
+def mart_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart as dashboard SQL sees it: a named view with display labels."""
+    report.register_mart(mart_build(spark, folder), MART_VIEW)
+    return spark.table(MART_VIEW)
+
+
 def store_report(
     spark: SparkSession, folder: str, first: DayLike | None = None, last: DayLike | None = None
 ) -> DataFrame:

@@ -32,6 +32,7 @@ LABELS = {
     "avg_receipt": "Средний чек, руб.",
     "revenue_per_visitor": "Средняя выручка на одного посетителя, руб",
 }
+DAY_LABEL = "дата"
 MEASURES = [name for name in LABELS if name not in STORE]
 
 
@@ -80,8 +81,14 @@ def report_by_request(mart: DataFrame, requests: Mapping[str, Bounds]) -> DataFr
     )
 
 
-def with_labels(report: DataFrame) -> DataFrame:
-    return report.select([F.col(name).alias(label) for name, label in LABELS.items()])
+def with_labels(rows: DataFrame) -> DataFrame:
+    """The report, or the mart, under the display labels."""
+    return rows.withColumnsRenamed({"calday": DAY_LABEL, **LABELS})
+
+
+def register_mart(mart: DataFrame, view: str) -> None:
+    """Offer the labelled mart to dashboard SQL that groups and filters it in its own way."""
+    with_labels(mart).createOrReplaceTempView(view)
 
 
 def register_report(

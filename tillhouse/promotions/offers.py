@@ -30,19 +30,15 @@ def with_promotion_count(product_days: DataFrame, promos: DataFrame) -> DataFram
 def offers(tables: Tables) -> DataFrame:
     """One row per promotion, receipt and product, with the store and whether it was ``taken``.
 
-    ``units`` and ``amount`` sum the receipt's lines that sell the product.
+    ``line_count`` counts the receipt's lines that sell the product.
     """
     periods = tables.promos.select("promo_id", "product_id", "starts_on", "ends_on")
     lines = tables.lines.where("qty > 0").join(periods, "product_id").where(promotion_runs())
     purchases = (
-        stack(lines.select(*OFFER, "qty", "amount"), tables.coupons.select(*OFFER, "coupon_id"))
+        stack(lines.select(*OFFER, "qty"), tables.coupons.select(*OFFER, "coupon_id"))
         .groupBy(OFFER)
-        .agg(
-            F.sum("qty").alias("units"),
-            F.sum("amount").alias("amount"),
-            (F.count("coupon_id") > 0).alias("taken"),
-        )
-        .where(filled("units"))
+        .agg(F.count("qty").alias("line_count"), (F.count("coupon_id") > 0).alias("taken"))
+        .where("line_count > 0")
     )
     heads = tables.heads.select(*RECEIPT, "store_code").where(filled("store_code"))
     return purchases.join(heads, RECEIPT)

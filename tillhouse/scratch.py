@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """Make a new folder under ``spark.checkpoint.dir``. It is removed when the application ends."""
+    folder = f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = path.getFileSystem(context._jsc.hadoopConfiguration())
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
