@@ -1,4 +1,6 @@
+import shutil
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -96,6 +98,17 @@ def test_failed_writes_leave_the_old_rows_readable(spark, warehouse, heads):
     assert texts(stores.read()) == ["S001 Old"]
 
 
+def test_only_a_finished_write_is_taken_from_staging_and_only_into_a_gap(heads):
+    table = Path(heads.path)
+    finished, unfinished = table / ".spark-staging-a", table / ".spark-staging-b"
+    shutil.copytree(table / "part_month=2021-01-01", unfinished / "part_month=2021-05-01")
+    shutil.copytree(table / "part_month=2021-02-01", finished / "part_month=2021-01-01")
+    (table / "part_month=2021-02-01").rename(finished / "part_month=2021-02-01")
+    (finished / "_SUCCESS").touch()
+    assert contents(heads) == [STORED_TEXTS[0], STORED_TEXTS[3]]
+    assert contents(heads.create()) == STORED_TEXTS
+
+
 @pytest.mark.parametrize(
     ("lines", "reason"),
     [

@@ -1,5 +1,6 @@
 """Every query with a fixed output against its independent statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -8,24 +9,36 @@ import pytest
 from tests.support import assert_same_table, run_sql
 from tillhouse.catalog import all_queries
 
+QUERIES = all_queries()
 
-def stated_queries(*skipped_modules: str) -> list:
-    cases = []
-    for name, query in all_queries().items():
-        package, _, module = query.__module__.rpartition(".")
-        if module not in skipped_modules and find_spec(f"{package}.duckdb_sql"):
-            if sql := getattr(import_module(f"{package}.duckdb_sql"), name.upper(), None):
-                cases.append(pytest.param(query, sql, id=name))
-    return cases
 
-
-@pytest.mark.parametrize(("query", "sql"), stated_queries())
-def test_on_messy_tables(spark, messy_folder, query, sql):
-    expected = run_sql(messy_folder, sql)
-    assert expected.num_rows > 0
-    assert_same_table(query(spark, messy_folder), expected)
+def sql_of(name):
+    module = QUERIES[name].__module__.rpartition(".")[0] + ".duckdb_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-@pytest.mark.parametrize(("query", "sql"), stated_queries("steps"))
-def test_on_sample_tables(spark, sample_folder, query, sql):
-    assert_same_table(query(spark, sample_folder), run_sql(sample_folder, sql))
+def compare(spark, name, folder):
+    expected = run_sql(folder, sql_of(name))
+    assert expected.num_rows > 0
+    assert_same_table(QUERIES[name](spark, folder), expected)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, messy_folder, sample_folder):
+    """The selected cases, started a few at a time: on small tables each leaves most cores idle."""
+    folders = {"messy": messy_folder, "sample": sample_folder}
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(compare, spark, name, folders[tables])
+        for name, tables in ((case["name"], case["tables"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", list(filter(sql_of, QUERIES)))
+@pytest.mark.parametrize("tables", ["messy", "sample"])
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

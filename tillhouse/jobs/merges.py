@@ -33,7 +33,7 @@ def upsert(table: MonthlyTable, source: DataFrame) -> DataFrame:
     leaves its old month as it enters the new one.
     """
     key, names = list(table.spec.key), table.spec.columns
-    stored = table.read().select(*key, F.struct(*names).alias("old"))
+    stored = table.create().read().select(*key, F.struct(*names).alias("old"))
     changes = spool(
         source.select(*key, F.struct(*names).alias("new"))
         .join(stored, key, "left")

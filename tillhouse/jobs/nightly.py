@@ -60,7 +60,7 @@ def catch_up(warehouse: Warehouse, sources: Sources, first: DayLike, last: DayLi
     days = days_between(first, last)
 
     def reload(fact: TableSpec) -> None:
-        warehouse.monthly(fact).replace_days(sources.expose(fact), days)
+        warehouse.monthly(fact).create().replace_days(sources.expose(fact), days)
 
     run_together(warehouse.spark, {fact.name: partial(reload, fact) for fact in FACTS})
     rebuild_days(warehouse.mart, warehouse, days)
@@ -83,7 +83,7 @@ def _stage_month(warehouse: Warehouse, sources: Sources, run_date: DayLike) -> T
 
 def _changed_days(warehouse: Warehouse, incoming: Tables, month: date) -> DataFrame:
     def days_of(fact: TableSpec) -> DataFrame:
-        stored = warehouse.monthly(fact).read_partitions([month])
+        stored = warehouse.monthly(fact).create().read_partitions([month])
         changed = symmetric_difference(stored, incoming.read(fact))
         return changed.select(F.col(fact.day_column).alias("calday"))
 

@@ -15,7 +15,7 @@ from tillhouse.sources.tables import read_folder
 
 
 def fact_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing values, broken references and repeats in the four facts, counted rule by rule."""
+    """Missing values, broken links and repeats in the four facts, counted rule by rule."""
     return audit_facts(read_folder(spark, folder))
 
 

@@ -8,13 +8,13 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import hadoop_path
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir``. It is removed when the application ends."""
     folder = f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(context._jsc.hadoopConfiguration())
+    file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder

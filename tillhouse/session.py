@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import RLock
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SETTINGS_LOCK = RLock()
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master and sizing are left to the launcher."""
@@ -32,18 +36,22 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change runtime settings for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Change runtime settings for the length of a ``with`` block, one thread at a time."""
+    with _SETTINGS_LOCK, ExitStack() as undo:
         for key, value in settings.items():
+            if (before := spark.conf.get(key, None)) is None:
+                undo.callback(spark.conf.unset, key)
+            else:
+                undo.callback(spark.conf.set, key, before)
             spark.conf.set(key, value)
         yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The file system and path through which Spark itself would reach ``location``."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
 def run_together(

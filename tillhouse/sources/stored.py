@@ -20,6 +20,7 @@ from tillhouse.functions import one_of
 from tillhouse.functions.clock import day_of
 from tillhouse.functions.dates import DayLike, first_of_month, to_day, within
 from tillhouse.schemas import DAY, INT, TEXT, TableSpec
+from tillhouse.session import hadoop_path
 from tillhouse.sources.tables import conform, no_rows
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -39,9 +40,10 @@ class StoredTable:
         return F.lit("all")
 
     def create(self) -> Self:
-        """Make the table readable. One that exists keeps its rows."""
+        """Make the table ready for its writer. One that exists keeps its rows."""
         empty = self._with_partition(no_rows(self.spark, self.spec))
         empty.write.mode("ignore").partitionBy(self.partition.name).parquet(self.path)
+        self._finish_interrupted_move()
         return self
 
     def read(self) -> DataFrame:
@@ -95,6 +97,18 @@ class StoredTable:
         folder = f"{self.path}/{self.partition.name}={NULL_PARTITION if value is None else value}"
         no_rows(self.spark, self.spec).write.mode("overwrite").parquet(folder)
 
+    def _finish_interrupted_move(self) -> None:
+        """Spark drops an old partition just before it moves the new one in from staging.
+
+        If the application was killed between the two, the complete new one is still there.
+        """
+        file_system, markers = hadoop_path(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS")
+        for marker in file_system.globStatus(markers):
+            for staged in file_system.listStatus(marker.getPath().getParent()):
+                _, target = hadoop_path(self.spark, f"{self.path}/{staged.getPath().getName()}")
+                if staged.isDirectory() and not file_system.exists(target):
+                    file_system.rename(staged.getPath(), target)
+
     def _stored_partitions(self) -> set:
         return {"all"}
 
