@@ -7,6 +7,7 @@ import pytest
 from tests.small_chain import SMALL_CHAIN
 from tests.support import FAULT, failing, file_lines, frame, tables_of, texts
 from tillhouse.jobs.loads import (
+    LoadReport,
     Sources,
     load_history,
     reload_dimensions,
@@ -121,8 +122,8 @@ def test_only_a_finished_write_is_taken_from_staging_and_only_into_a_gap(heads):
 def test_a_refused_dimension_file_is_reported_and_stops_no_other(spark, warehouse, lines, reason):
     warehouse.table(STORES).replace_all(frame(spark, STORES, [("S009", "Old")]))
     files = file_lines("stores.csv", *lines) + file_lines("promo_types.csv", "7;fixed")
-    report = reload_dimensions(warehouse, frame(spark, COUPON_FILES, files))
-    assert (report.refused["stores"], report.rows) == (reason, {"promo_types": 1})
+    refused = reload_dimensions(warehouse, frame(spark, COUPON_FILES, files))
+    assert refused == {"stores": reason, "promos": "no data lines"}
     assert texts(warehouse.stores) + texts(warehouse.promo_types) == ["S009 Old", "7 fixed"]
 
 
@@ -142,9 +143,11 @@ def test_dimensions_wait_for_the_facts_and_a_retry_needs_no_cleaning(spark, ware
         reload_tables(warehouse, replace(sources, relational=broken), "2021-02-02")
     assert (texts(warehouse.lines), texts(warehouse.stores)) == (old_lines, old_stores)
 
-    report = reload_tables(warehouse, sources, "2021-02-02")
-    loaded = {name for name, rows in report.rows.items() if rows == 1}
-    assert loaded == {"bills_item", "coupons", "coupon_quarantine", "stores"}
+    assert reload_tables(warehouse, sources, "2021-02-02") == LoadReport(
+        month_rows={"bills_head": 0, "bills_item": 1, "coupons": 1, "traffic": 0},
+        bad_coupon_lines=1,
+        refused_files={"promo_types": "no data lines", "promos": "no data lines"},
+    )
     assert texts(warehouse.lines, "bill_id") == ["1", "1", "1", "2", "7"]
     assert texts(warehouse.stores) == ["S001 New"]
     assert texts(warehouse.quarantine.read()) == ["c.csv 3 field_count cut off"]

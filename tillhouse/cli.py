@@ -48,8 +48,9 @@ SOURCE_OPTIONS = ["extracts", "jdbc-url", "jdbc-options", "coupon-files", "dimen
 def first_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the warehouse, copy the whole history into it and build the mart."""
     warehouse = Warehouse(spark, args.warehouse)
-    log.info("loaded %s", load_history(warehouse, read_folder(spark, args.tables)))
+    load_history(warehouse, read_folder(spark, args.tables))
     mart_loads.rebuild_all(warehouse.mart, warehouse)
+    _deliver(warehouse.summary().orderBy("table_name", "load_period"), args.out)
 
 
 def night(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -87,8 +88,7 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the serving copy by the stored mart."""
     mart = Warehouse(spark, args.warehouse).mart
-    rows = mart_loads.publish(mart, mart_loads.serving_copy(spark, args.serving))
-    log.info("published %d rows", rows)
+    mart_loads.publish(mart, mart_loads.serving_copy(spark, args.serving))
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -114,7 +114,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for option in (*required, *optional):
             command.add_argument(f"--{option}", required=option in required, **OPTIONS[option])
 
-    add(first_load, ["tables", "warehouse"])
+    add(first_load, ["tables", "warehouse"], ["out"])
     add(night, ["warehouse", "serving", "run-date"], [*SOURCE_OPTIONS, "out"])
     add(refresh, ["warehouse", "run-date"], SOURCE_OPTIONS)
     add(catch_up, ["warehouse", "first", "last"], SOURCE_OPTIONS)

@@ -19,7 +19,6 @@ from tillhouse.schemas import (
     DIMENSION_FILES,
     DIMENSIONS,
     FACTS,
-    QUARANTINE,
     TableSpec,
 )
 from tillhouse.session import run_together
@@ -75,31 +74,34 @@ class Sources:
 
 @dataclass(frozen=True)
 class LoadReport:
-    """Rows written per table, and the reason for each dimension file that was refused."""
+    """The rows that each fact's month now holds, and what the load would not take."""
 
-    rows: dict[str, int]
-    refused: dict[str, str]
+    month_rows: dict[str, int]
+    bad_coupon_lines: int
+    refused_files: dict[str, str]
 
 
 def load_history(
     warehouse: Warehouse, history: Tables, specs: Sequence[TableSpec] = ALL_TABLES
-) -> dict[str, int]:
+) -> None:
     """The first load: create the tables and copy every row unchanged."""
 
-    def copy(spec: TableSpec) -> int:
-        return warehouse.table(spec).create().replace_all(history.read(spec))
+    def copy(spec: TableSpec) -> None:
+        warehouse.table(spec).create().replace_all(history.read(spec))
 
-    return run_together(warehouse.spark, {spec.name: partial(copy, spec) for spec in specs})
+    run_together(warehouse.spark, {spec.name: partial(copy, spec) for spec in specs})
 
 
 def reload_month(table: MonthlyTable, source: DataFrame, date_column: str, start: DayLike) -> int:
-    """Replace the month that holds ``start`` by the source's rows of it, even if there are none."""
-    if date_column != table.spec.day_column:
-        raise ValueError(
-            f"{table.spec.name} is stored by {table.spec.day_column}, not {date_column}"
-        )
-    rows = conform(source, table.spec).where(in_month_of(date_column, start))
-    return table.replace_partitions(rows, [table.partition_of_day(start)])
+    """Replace the month that holds ``start`` by the source's rows of it, even if there are none.
+
+    Returns the number of rows read back from the stored month.
+    """
+    spec, month = table.spec, [table.partition_of_day(start)]
+    if date_column != spec.day_column:
+        raise ValueError(f"{spec.name} is stored by {spec.day_column}, not {date_column}")
+    table.replace_partitions(conform(source, spec).where(in_month_of(date_column, start)), month)
+    return table.read_partitions(month).count()
 
 
 def extract_month(
@@ -120,26 +122,29 @@ def reload_facts(warehouse: Warehouse, external: Tables, run_date: DayLike) -> d
 
 
 def set_bad_lines_aside(warehouse: Warehouse, sources: Sources) -> int:
-    return warehouse.quarantine.replace_all(rejected_lines(sources.parsed_coupons))
+    warehouse.quarantine.replace_all(rejected_lines(sources.parsed_coupons))
+    return warehouse.quarantine.read().count()
 
 
 def reload_dimensions(
     warehouse: Warehouse, lines: DataFrame, specs: Sequence[TableSpec] = DIMENSIONS
-) -> LoadReport:
-    """Replace each dimension by its file ``<table>.csv``. A refused file leaves its table as is."""
-    report = LoadReport(rows={}, refused={})
+) -> dict[str, str]:
+    """Replace each dimension by its file ``<table>.csv``.
+
+    Returns the tables whose file was refused, with the reason. They stay as they were.
+    """
 
-    def reload(spec: TableSpec) -> None:
+    def reload(spec: TableSpec) -> str | None:
         parsed = parse_lines(lines.where(F.col("file_name") == f"{spec.name}.csv"), spec)
         if reason := _refusal(parsed, spec):
             log.warning("refused %s.csv: %s", spec.name, reason)
-            report.refused[spec.name] = reason
             warehouse.table(spec).create()
         else:
-            report.rows[spec.name] = warehouse.table(spec).replace_all(good_records(parsed))
+            warehouse.table(spec).replace_all(good_records(parsed))
+        return reason
 
-    run_together(warehouse.spark, {spec.name: partial(reload, spec) for spec in specs})
-    return report
+    reasons = run_together(warehouse.spark, {spec.name: partial(reload, spec) for spec in specs})
+    return {name: reason for name, reason in reasons.items() if reason}
 
 
 def reload_tables(warehouse: Warehouse, sources: Sources, run_date: DayLike) -> LoadReport:
@@ -151,23 +156,18 @@ def reload_tables(warehouse: Warehouse, sources: Sources, run_date: DayLike) ->
             "bad_lines": partial(set_bad_lines_aside, warehouse, sources),
         },
     )
-    dimensions = reload_dimensions(warehouse, sources.dimension_lines)
-    rows = {**loaded["facts"], QUARANTINE.name: loaded["bad_lines"], **dimensions.rows}
-    return LoadReport(rows, dimensions.refused)
+    refused = reload_dimensions(warehouse, sources.dimension_lines)
+    return LoadReport(loaded["facts"], loaded["bad_lines"], refused)
 
 
-def ingest_coupon_files(
-    lines: DataFrame, records: StoredTable, quarantine: StoredTable
-) -> dict[str, int]:
+def ingest_coupon_files(lines: DataFrame, records: StoredTable, quarantine: StoredTable) -> None:
     """Store every good line, typed and with its file and line number, and set the others aside."""
     parsed = parse_lines(lines, COUPONS)
-    return run_together(
-        lines.sparkSession,
-        {
-            records.spec.name: partial(records.create().replace_all, good_records(parsed)),
-            quarantine.spec.name: partial(quarantine.replace_all, rejected_lines(parsed)),
-        },
-    )
+    writes = {
+        "good": partial(records.replace_all, good_records(parsed)),
+        "bad": partial(quarantine.replace_all, rejected_lines(parsed)),
+    }
+    run_together(lines.sparkSession, writes)
 
 
 def _refusal(parsed: DataFrame, spec: TableSpec) -> str | None:

@@ -90,6 +90,6 @@ def serving_copy(spark: SparkSession, root: str) -> StoredTable:
     return StoredTable(spark, root, MART)
 
 
-def publish(mart: MonthlyTable, serving: StoredTable) -> int:
+def publish(mart: MonthlyTable, serving: StoredTable) -> None:
     """Replace the serving copy by the whole stored mart."""
-    return serving.replace_all(mart.read())
+    serving.replace_all(mart.read())

@@ -30,7 +30,7 @@ def run_night(
     warehouse: Warehouse, sources: Sources, serving: StoredTable, run_date: DayLike
 ) -> DataFrame:
     """Load the tables, build and publish the day's mart, and report the month so far."""
-    log.info("loaded %s", reload_tables(warehouse, sources, run_date).rows)
+    log.info("%s", reload_tables(warehouse, sources, run_date))
     rebuild_day(warehouse.mart, warehouse, run_date)
     publish(warehouse.mart, serving)
     return report_by_store(serving.read(), first_of_month(run_date), run_date)

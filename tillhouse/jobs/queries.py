@@ -102,13 +102,13 @@ def load_facts(spark: SparkSession, folder: str, run_date: DayLike = RUN_DATE) -
 def load_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of the three dimensions after their reload, and whether its file was accepted."""
     warehouse = _loaded_warehouse(spark, folder, DIMENSIONS)
-    report = loads.reload_dimensions(warehouse, Sources.from_folder(spark, folder).dimension_lines)
+    refused = loads.reload_dimensions(warehouse, Sources.from_folder(spark, folder).dimension_lines)
 
     def listing(spec: TableSpec) -> DataFrame:
         return warehouse.read(spec).select(
             F.lit(spec.name).alias("table_name"),
             F.concat_ws("/", *spec.key).alias("row_key"),
-            F.lit(spec.name not in report.refused).alias("replaced"),
+            F.lit(spec.name not in refused).alias("replaced"),
             "*",
         )
 

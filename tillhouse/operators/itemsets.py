@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, stack
-from tillhouse.scratch import checkpoint, spool, spool_counted
+from tillhouse.scratch import checkpoint, spool
 
 
 def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -31,9 +31,9 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     levels = []
     while True:
         baskets = checkpoint(_extend_prefixes(baskets))
-        extensions, found = spool_counted(_frequent_extensions(baskets, min_baskets))
+        extensions = spool(_frequent_extensions(baskets, min_baskets))
         levels.append(extensions)
-        if not found:
+        if extensions.isEmpty():
             return stack(*levels).select(
                 F.array_append("prefix", F.col("item")).alias("items"), "baskets"
             )

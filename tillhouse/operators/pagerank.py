@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.scratch import checkpoint, spool, spool_counted
+from tillhouse.scratch import checkpoint, spool
 
 # A score takes two numbers, so this many broadcast in a few tens of megabytes.
 BROADCAST_NODES = 1_000_000
@@ -26,7 +26,8 @@ def page_rank(
     )
     arcs = spool(both_ways)
     degrees = [F.count("*").alias("neighbours"), F.sum("weight").alias("strength")]
-    nodes, node_count = spool_counted(arcs.groupBy("node").agg(*degrees))
+    nodes = checkpoint(arcs.groupBy("node").agg(*degrees))
+    node_count = nodes.count()
     even_share = 1 / max(node_count, 1)
     ranked = nodes.withColumn("score", F.lit(even_share))
     for done in range(iterations):

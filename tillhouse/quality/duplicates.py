@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import line_total
 from tillhouse.operators.joins import lookup, stack
-from tillhouse.scratch import spool, spool_counted
+from tillhouse.scratch import spool
 from tillhouse.sources.tables import Tables
 
 CONTENT = ["product_id", "qty", "amount"]
@@ -35,9 +35,9 @@ def double_postings(tables: Tables, fingerprint: Column | None = None) -> DataFr
     confirmed = []
     while True:
         suspects = spool(_with_earliest_lookalike(receipts))
-        unlike, unlike_count = spool_counted(_unlike_their_original(suspects, tables.lines))
+        unlike = spool(_unlike_their_original(suspects, tables.lines))
         confirmed.append(suspects.join(unlike, "bill_id", "left_anti"))
-        if not unlike_count:
+        if unlike.isEmpty():
             return stack(*confirmed).select(
                 "bill_id", "original_bill_id", "store_code", "sold_at", "line_count", "amount"
             )

@@ -8,11 +8,12 @@ takes one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from datetime import date
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -56,61 +57,61 @@ class StoredTable:
         """The partitions into which ``rows`` fall."""
         return distinct_values(rows, self.partition_of_row())
 
-    def watch(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
-        """Have the next action on ``rows`` note their number and their partitions on its way."""
-        seen = Observation()
-        partitions = F.collect_set(F.struct(self.partition_of_row().alias("value")))["value"]
-        return rows.observe(seen, F.count("*").alias("rows"), partitions.alias("partitions")), seen
-
     def append(self, rows: DataFrame) -> None:
         writer = self._with_partition(conform(rows, self.spec)).write.mode("append")
         writer.partitionBy(self.partition.name).parquet(self.path)
 
-    def replace_all(self, rows: DataFrame) -> int:
-        """Make the table hold exactly ``rows``; returns how many that is."""
-        return self.replace_partitions(rows, self._stored_partitions())
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make the table hold exactly ``rows``."""
+        self._replace(rows, self._partition_folders())
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection = ()) -> None:
+        """Replace the partitions that ``rows`` fall into, and empty the rest of ``partitions``."""
+        values = [NULL_PARTITION if value is None else value for value in partitions]
+        self._replace(rows, [f"{self.partition.name}={value}" for value in values])
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection) -> int:
-        """Replace the partitions that ``rows`` fall into, and empty the rest of ``partitions``.
+    def _replace(self, rows: DataFrame, folders: Collection[str]) -> None:
+        """Rows are written without a shuffle, sorted by day so that readers can skip other days.
 
-        Rows are written where they lie, without a shuffle, sorted by day so that Parquet's
-        statistics let readers skip other days.
+        A dynamic overwrite passes over a partition for which it has no rows. Such a partition is
+        known by an old file that is still there, and is then overwritten with nothing.
         """
-        name = self.partition.name
-        order = [name, self.spec.day_column] if self.spec.day_column else [name]
-        watched, written = self.watch(conform(rows, self.spec))
+        file_system, _ = hadoop_path(self.spark, self.path)
+        old_files = {folder: self._any_file(folder) for folder in folders}
+        order = filter(None, [self.partition.name, self.spec.day_column])
         (
-            self._with_partition(watched)
+            self._with_partition(conform(rows, self.spec))
             .sortWithinPartitions(*order)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(name)
+            .partitionBy(self.partition.name)
             .parquet(self.path)
         )
-        metrics = written.get
-        for value in set(partitions) - set(metrics["partitions"]):
-            self._empty_partition(value)
-        return metrics["rows"]
-
-    def _empty_partition(self, value: object) -> None:
-        """A dynamic overwrite leaves a partition alone when it has no new rows for it."""
-        folder = f"{self.path}/{self.partition.name}={NULL_PARTITION if value is None else value}"
-        no_rows(self.spark, self.spec).write.mode("overwrite").parquet(folder)
+        for folder, old_file in old_files.items():
+            if old_file is not None and file_system.exists(old_file):
+                nothing = no_rows(self.spark, self.spec)
+                nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
     def _finish_interrupted_move(self) -> None:
         """Spark drops an old partition just before it moves the new one in from staging.
 
         If the application was killed between the two, the complete new one is still there.
         """
-        file_system, markers = hadoop_path(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS")
-        for marker in file_system.globStatus(markers):
-            for staged in file_system.listStatus(marker.getPath().getParent()):
-                _, target = hadoop_path(self.spark, f"{self.path}/{staged.getPath().getName()}")
-                if staged.isDirectory() and not file_system.exists(target):
-                    file_system.rename(staged.getPath(), target)
+        for marker in self._matching(".spark-staging-*/_SUCCESS"):
+            for staged in self._matching(f"{marker.getParent().getName()}/{self.partition.name}=*"):
+                file_system, target = hadoop_path(self.spark, f"{self.path}/{staged.getName()}")
+                if not file_system.exists(target):
+                    file_system.rename(staged, target)
 
-    def _stored_partitions(self) -> set:
-        return {"all"}
+    def _partition_folders(self) -> list[str]:
+        return [folder.getName() for folder in self._matching(f"{self.partition.name}=*")]
+
+    def _any_file(self, folder: str) -> JavaObject | None:
+        return next(self._matching(f"{folder}/[^_.]*"), None)
+
+    def _matching(self, pattern: str) -> Iterator[JavaObject]:
+        file_system, path = hadoop_path(self.spark, f"{self.path}/{pattern}")
+        return (status.getPath() for status in file_system.globStatus(path))
 
     def _scan(self) -> DataFrame:
         schema = StructType([*self.spec.schema, self.partition])
@@ -128,9 +129,6 @@ class PartitionedTable(StoredTable):
         name = self.partition.name
         return self._with_partition(rows).hint("rebalance", name).drop(name)
 
-    def _stored_partitions(self) -> set:
-        return distinct_values(self._scan(), F.col(self.partition.name))
-
 
 class MonthlyTable(PartitionedTable):
     """A table partitioned by the month of its day column. Undated rows have their own partition."""

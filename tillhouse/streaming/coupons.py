@@ -87,7 +87,8 @@ class PromoSpend(StreamJob):
         return streams.coupons.where(filled("promo_id", "calday"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        same_days = self.at_rest.on_days(self.coupons.write_unseen(batch, batch_id))
+        self.coupons.write_unseen(batch, batch_id)
+        same_days = self.at_rest.on_days(self.coupons.days_of_batch(batch_id))
         new = self.coupons.read_batch(batch_id)
         priced = priced_coupons(Tables(lambda s: new if s == COUPONS else same_days.read(s)))
         entries = stack(
@@ -143,7 +144,7 @@ class CodeReuseAlerts(StatefulJob):
         numbered = running_sums(
             self.stage(blocked, "known"), ["code"], F.col("block"), ["coupon_id"], use_no=F.lit(1)
         )
-        self.uses.replace_partitions(self.uses.compacted(numbered), buckets)
+        self.uses.replace_partitions(self.uses.compacted(numbered))
 
     def result(self) -> DataFrame:
         return self.uses.read().where("use_no > 1")

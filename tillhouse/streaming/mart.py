@@ -45,7 +45,8 @@ class LiveMart(StreamJob):
         return stack(*map(tagged, FACTS)).where(filled("day"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.facts.write(batch, batch_id)
+        self.facts.write(batch, batch_id)
+        days = self.facts.days_of_batch(batch_id)
         logged = self.facts.read_days(days)
         tables = self.dimensions.with_facts(
             lambda fact: logged.where(F.col("fact") == fact.name).select(fact.columns)

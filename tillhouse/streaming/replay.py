@@ -35,7 +35,9 @@ def replay(job: StreamJob, history: Tables, inbox: str, deliveries: int = DELIVE
     parts = run_together(spark, {spec.name: partial(cut, spec) for spec in job.inputs})
 
     def deliver(spec: TableSpec, number: int) -> None:
-        parts[spec.name][number].write.mode("append").parquet(spec.path_in(inbox))
+        # One range lies in few of the stored files, and would keep only as many cores busy.
+        spread = parts[spec.name][number].hint("rebalance", spec.arrival_column)
+        spread.write.mode("append").parquet(spec.path_in(inbox))
 
     for number in range(deliveries):
         run_together(spark, {spec.name: partial(deliver, spec, number) for spec in job.inputs})

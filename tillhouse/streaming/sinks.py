@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import filled, one_of, typed_literal
@@ -13,7 +13,7 @@ from tillhouse.functions.dates import first_of_month
 from tillhouse.operators.joins import stack
 from tillhouse.schemas import DAY, LONG, TableSpec
 from tillhouse.scratch import stage
-from tillhouse.sources.stored import MonthlyTable
+from tillhouse.sources.stored import MonthlyTable, distinct_values
 from tillhouse.sources.tables import conform, no_rows
 
 
@@ -37,13 +37,13 @@ class BatchLog:
     def read_days(self, days: Collection[date | None]) -> DataFrame:
         return self._read(self._on_days(days))
 
-    def write(self, rows: DataFrame, batch_id: int) -> set[date]:
-        """Store one batch's rows and return the days among them."""
+    def days_of_batch(self, batch_id: int) -> set[date]:
+        return distinct_values(self.read_batch(batch_id), F.col(self.spec.day_column))
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
         day = F.col(self.spec.day_column) if self.spec.day_column else F.lit(None).cast(DAY)
-        written = Observation()
         (
             conform(rows, self.spec)
-            .observe(written, F.collect_set(day).alias("days"))
             .withColumns({"part_month": F.trunc(day, "month"), "batch_id": F.lit(batch_id)})
             .sortWithinPartitions("part_month", "batch_id", day)
             .write.mode("overwrite")
@@ -51,10 +51,9 @@ class BatchLog:
             .partitionBy("part_month", "batch_id")
             .parquet(self.path)
         )
-        return set(written.get["days"])
 
-    def write_unseen(self, rows: DataFrame, batch_id: int) -> set[date]:
-        """Store, once each, the rows that no earlier batch brought, and return their days.
+    def write_unseen(self, rows: DataFrame, batch_id: int) -> None:
+        """Store, once each, the rows that no earlier batch brought.
 
         A copy equals its original in every column, so only the batch's own days and its own range
         of the arrival column are searched.
@@ -67,7 +66,7 @@ class BatchLog:
         bounds = [typed_literal(bound, arrival_type) for bound in (lowest, highest)]
         earlier = (F.col("batch_id") < batch_id) & arrival.between(*bounds)
         seen = self._read(earlier & self._on_days([day for (day,) in days]))
-        return self.write(rows.select(self.spec.columns).subtract(seen), batch_id)
+        self.write(rows.select(self.spec.columns).subtract(seen), batch_id)
 
     def _on_days(self, days: Collection[date | None]) -> Column:
         months = {day and first_of_month(day) for day in days}
@@ -104,19 +103,17 @@ class RunningTable:
 
     def add(self, entries: DataFrame, batch_id: int) -> None:
         """Fold ``entries``, any number per key, into the partitions that they touch."""
-        summed = entries.groupBy(self.key + self.labels).agg(
-            *[F.sum(n).alias(n) for n in self.sums]
-        )
-        watched, touched = self.table.watch(summed)
-        added = stage(self.table.spark, watched, self.staging)
-        partitions = touched.get["partitions"]
+        sums = [F.sum(name).alias(name) for name in self.sums]
+        summed = entries.groupBy(self.key + self.labels).agg(*sums)
+        added = stage(self.table.spark, summed, self.staging)
+        stored = self.table.read_partitions(self.table.partitions_of(added))
 
         def merged(name: str) -> Column:
             as_stored = F.sum(F.when(filled("last_batch"), F.col(name)))
             return F.when(F.max("last_batch") >= batch_id, as_stored).otherwise(F.sum(name))
 
         rows = (
-            stack(self.table.read_partitions(partitions), added)
+            stack(stored, added)
             .groupBy(self.key)
             .agg(
                 F.lit(batch_id).alias("last_batch"),
@@ -124,4 +121,4 @@ class RunningTable:
                 *[F.max(name).alias(name) for name in self.labels],
             )
         )
-        self.table.replace_partitions(self.table.compacted(rows), partitions)
+        self.table.replace_partitions(self.table.compacted(rows))
