@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         "tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "2m",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
             "spark.checkpoint.dir": str(folder / "scratch"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),

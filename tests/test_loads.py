@@ -1,5 +1,6 @@
+"""The faulty rows and files in this module are made up for the tests."""
+
 import shutil
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,7 @@ from tillhouse.jobs.loads import (
 from tillhouse.jobs.merges import STORE_NAMES, merge_store_names, upsert
 from tillhouse.jobs.warehouse import ALL_TABLES, Warehouse
 from tillhouse.schemas import COUPON_FILES, COUPONS, HEADS, LINES, STORES
-from tillhouse.sources.tables import SchemaMismatch, Tables
+from tillhouse.sources.tables import SchemaMismatch
 
 STORED = [(1, "A", "2021-01-31"), (2, "A", "2021-02-01"), (3, "A", "2021-02-28"), (4, "A", None)]
 STORED_TEXTS = ["1 A 2021-01-31", "2 A 2021-02-01", "3 A 2021-02-28", "4 A None"]
@@ -40,7 +41,7 @@ def contents(table):
 
 
 def files_of(table, month):
-    return [path for path in table.read().inputFiles() if f"part_month={month}" in path]
+    return {path for path in table.read().inputFiles() if f"part_month={month}" in path}
 
 
 def test_new_tables_are_typed_and_readable_and_existing_ones_keep_their_rows(warehouse, heads):
@@ -68,7 +69,7 @@ def test_a_reload_replaces_its_month_and_rewrites_no_other(spark, heads):
             heads, frame(spark, HEADS, source), "calday", "2021-02-14 00:00:00"
         ) == 1
         assert contents(heads) == ["1 A 2021-01-31", "2 B 2021-02-01", "4 A None"]
-    assert files_of(heads, "2021-01-01") == january != []
+    assert files_of(heads, "2021-01-01") == january != set()
 
 
 def test_a_source_without_the_month_clears_it(spark, heads):
@@ -130,20 +131,18 @@ def test_a_refused_dimension_file_is_reported_and_stops_no_other(spark, warehous
 def test_dimensions_wait_for_the_facts_and_a_retry_needs_no_cleaning(spark, warehouse):
     load_history(warehouse, tables_of(spark, **SMALL_CHAIN))
     old_lines, old_stores = texts(warehouse.lines), texts(warehouse.stores)
-    relational = tables_of(spark, bills_item=[(7, 1, 10, 1, "5.00", "2021-02-02")])
-    sources = Sources(
-        relational,
-        frame(spark, COUPON_FILES, file_lines("c.csv", "8;;;;;02.02.2021;", "cut off")),
-        frame(spark, COUPON_FILES, file_lines("stores.csv", "S001;New")),
-    )
-    broken = Tables(
-        lambda s: failing(relational.lines, "qty") if s == LINES else relational.read(s)
+    feeds = tables_of(
+        spark,
+        bills_item_ext=[(7, 1, 10, 1, "5.00", "2021-02-02")],
+        coupons_csv=file_lines("c.csv", "8;;;;;02.02.2021;", "cut off"),
+        dimensions_csv=file_lines("stores.csv", "S001;New"),
     )
+    broken = feeds.replacing(LINES.external, failing(feeds.external().lines, "qty"))
     with pytest.raises(Exception, match=FAULT):
-        reload_tables(warehouse, replace(sources, relational=broken), "2021-02-02")
+        reload_tables(warehouse, Sources(broken), "2021-02-02")
     assert (texts(warehouse.lines), texts(warehouse.stores)) == (old_lines, old_stores)
 
-    assert reload_tables(warehouse, sources, "2021-02-02") == LoadReport(
+    assert reload_tables(warehouse, Sources(feeds), "2021-02-02") == LoadReport(
         month_rows={"bills_head": 0, "bills_item": 1, "coupons": 1, "traffic": 0},
         bad_coupon_lines=1,
         refused_files={"promo_types": "no data lines", "promos": "no data lines"},
@@ -162,7 +161,7 @@ def test_an_upsert_moves_redated_rows_and_rewrites_only_changed_months(spark, he
     assert texts(upsert(heads, source)) == ["1 updated", "4 updated", "5 inserted"]
     assert texts(upsert(heads, source)) == []
     assert contents(heads) == ["1 None None", *STORED_TEXTS[1:3], "4 A 2021-03-01", "5 B None"]
-    assert files_of(heads, "2021-02-01") == february
+    assert files_of(heads, "2021-02-01") == february != set()
 
 
 def test_an_upsert_repairs_a_row_that_a_stop_left_in_two_months(spark, heads):

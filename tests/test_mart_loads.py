@@ -10,7 +10,7 @@ from tillhouse.jobs import mart_loads, nightly
 from tillhouse.jobs.loads import Sources, load_history
 from tillhouse.jobs.mart_loads import BackfillProgress, backfill, rebuild_day, resume_backfill
 from tillhouse.jobs.warehouse import Warehouse
-from tillhouse.schemas import COUPON_FILES, MART
+from tillhouse.schemas import MART
 from tillhouse.sources.tables import read_folder
 
 FEBRUARY_COUPONS = file_lines("c.csv", "3;S002;4;10;1;01.02.2021;", "4;S001;99;10;1;01.02.2021;")
@@ -40,11 +40,8 @@ def warehouse(spark, tmp_path):
 def sources(spark):
     """The small chain again, with a resent reading on 1 February and a new one on the 2nd."""
     traffic = [*SMALL_CHAIN["traffic"], SMALL_CHAIN["traffic"][-1], ("S004", 5, "2021-02-02")]
-    return Sources(
-        tables_of(spark, **{**SMALL_CHAIN, "traffic": traffic}),
-        frame(spark, COUPON_FILES, FEBRUARY_COUPONS),
-        frame(spark, COUPON_FILES, []),
-    )
+    feeds = {f"{name}_ext": rows for name, rows in {**SMALL_CHAIN, "traffic": traffic}.items()}
+    return Sources(tables_of(spark, **feeds, coupons_csv=FEBRUARY_COUPONS))
 
 
 def test_single_days_in_any_order_equal_a_backfill(spark, tmp_path, chain):

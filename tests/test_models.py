@@ -27,7 +27,7 @@ from tillhouse.models.traffic import forecast_traffic
 from tillhouse.plans.duckdb_sql import DAILY_TRAFFIC
 from tillhouse.promotions.duckdb_sql import OFFERS
 from tillhouse.schemas import COUPONS
-from tillhouse.sources.tables import Tables, read_folder
+from tillhouse.sources.tables import read_folder
 
 MARCH = date(2021, 3, 1)
 
@@ -116,7 +116,7 @@ def test_recommendations(spark, sample_folder):
 def test_held_out_rows_change_no_prediction(spark, messy_folder):
     tables = read_folder(spark, messy_folder)
     past = tables.between(None, MARCH - timedelta(days=1))
-    past_coupons = Tables(lambda spec: (past if spec == COUPONS else tables).read(spec))
+    past_coupons = tables.replacing(COUPONS, past.coupons)
     for predict, blinded, outcome in [
         (lambda t: forecast_traffic(t, MARCH), past, "actual"),
         (lambda t: forecast_demand(t.lines, t.promos, MARCH), past, "actual"),

@@ -1,8 +1,8 @@
 """Sums and quotients of money and counts.
 
-A double misplaces ties (23/80 becomes 28.7%), and decimal division rounds once by itself before
-``round`` rounds again. The rounded quotients here cut the exact quotient off one place further
-than wanted, which keeps it on its side of every tie, and then round halves away from zero.
+A double misplaces ties (23/80 becomes 28.7%), and a decimal quotient has been rounded once before
+it is rounded again. The rounded quotients here cut the exact quotient off one place further than
+wanted, which keeps it on its side of every tie, and then take halves away from zero.
 """
 
 from __future__ import annotations

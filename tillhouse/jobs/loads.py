@@ -34,15 +34,12 @@ log = logging.getLogger(__name__)
 class Sources:
     """What a load reads: receipts and door counts as tables, coupons and dimensions as lines."""
 
-    relational: Tables
-    coupon_lines: DataFrame
-    dimension_lines: DataFrame
+    feeds: Tables
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
         """Sources that have already been extracted to Parquet."""
-        tables = read_folder(spark, folder)
-        return cls(tables.external(), tables.read(COUPON_FILES), tables.read(DIMENSION_FILES))
+        return cls(read_folder(spark, folder))
 
     @classmethod
     def from_systems(
@@ -54,11 +51,23 @@ class Sources:
         run_date: DayLike,
     ) -> Sources:
         """The run date's month from the tills' database, and two folders of delimited files."""
-        return cls(
-            Tables(lambda spec: database.read_month(spark, spec.name, spec, run_date)),
-            read_lines(spark, coupon_folder),
-            read_lines(spark, dimension_folder),
-        )
+        folders = {COUPON_FILES: coupon_folder, DIMENSION_FILES: dimension_folder}
+        source_tables = {fact.external: fact.name for fact in FACTS}
+
+        def read(feed: TableSpec) -> DataFrame:
+            if feed in folders:
+                return read_lines(spark, folders[feed])
+            return database.read_month(spark, source_tables[feed], feed, run_date)
+
+        return cls(Tables(read))
+
+    @property
+    def coupon_lines(self) -> DataFrame:
+        return self.feeds.read(COUPON_FILES)
+
+    @property
+    def dimension_lines(self) -> DataFrame:
+        return self.feeds.read(DIMENSION_FILES)
 
     @cached_property
     def parsed_coupons(self) -> DataFrame:
@@ -66,7 +75,8 @@ class Sources:
 
     def expose(self, fact: TableSpec) -> DataFrame:
         """A fact's source in the fact's own schema, also offered to SQL as ``<table>_ext``."""
-        rows = good_records(self.parsed_coupons) if fact == COUPONS else self.relational.read(fact)
+        from_files = fact == COUPONS
+        rows = good_records(self.parsed_coupons) if from_files else self.feeds.read(fact.external)
         source = conform(rows, fact)
         source.createOrReplaceTempView(fact.external.name)
         return source

@@ -31,6 +31,8 @@ CONTROL_COLUMNS = {LINES.name: "amount", TRAFFIC.name: "visitors"}
 
 
 class Warehouse(Tables):
+    """Tables that can also be written, and whose facts are pruned by month when cut to days."""
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(lambda spec: self.table(spec).read())
         self.spark = spark
@@ -75,7 +77,7 @@ class Warehouse(Tables):
 
     def _daily_counts(self, spec: TableSpec) -> DataFrame:
         day = F.col(spec.day_column) if spec.day_column else F.lit(None).cast(DAY)
-        groups = self.table(spec).read().groupBy(
+        groups = self.read(spec).groupBy(
             F.lit(spec.name).alias("table_name"),
             F.lit("undated" if spec.day_column else "all").alias("period_without_day"),
             day.alias("day"),

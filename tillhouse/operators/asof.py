@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import day_of
 from tillhouse.functions.dates import week_start
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import having_match, lookup, stack
 from tillhouse.operators.running import greatest_before
 from tillhouse.scratch import checkpoint, spool
 
@@ -25,7 +25,7 @@ def join_latest_before(
     """
     probes = spool(probes)
     details = [column for column in events.columns if column not in (*keys, time)]
-    wanted = lookup(events, probes.select(*keys).distinct(), keys, "left_semi")
+    wanted = having_match(events, probes, keys)
     instants = (
         stack(
             wanted.select(*keys, time, F.struct(time, *details).alias("event")),

@@ -21,6 +21,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(theirs), same_keys, how).drop(*theirs.values())
 
 
+def having_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys occur in ``others``.
+
+    Only the left side of a semi join can be spread, so a key's repeats on the right go first.
+    """
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames; a column that a frame lacks is null.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import per_unit
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import having_match, lookup
 from tillhouse.sources.tables import Tables
 
 RECEIPT_PRODUCT = ["bill_id", "calday", "product_id"]
@@ -48,8 +48,8 @@ def coupon_lines(coupons: DataFrame, lines: DataFrame) -> DataFrame:
 
     Reducing to one line before coupons are joined keeps a recurring product from multiplying them.
     """
-    sold = lines.where(F.col("qty") > 0).where(filled(*RECEIPT_PRODUCT))
-    named = lookup(sold, coupons.select(RECEIPT_PRODUCT), RECEIPT_PRODUCT, "left_semi")
+    sold = lines.where(filled(*RECEIPT_PRODUCT) & (F.col("qty") > 0))
+    named = having_match(sold, coupons, RECEIPT_PRODUCT)
     return named.groupBy(RECEIPT_PRODUCT).agg(
         F.min("line_no").alias("line_no"),
         F.min_by("qty", "line_no").alias("qty"),

@@ -19,7 +19,7 @@ def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_periods(spark: SparkSession, folder: str) -> DataFrame:
-    """Each product's shelf price history, the base against which discounts are judged."""
+    """Each product's shelf price history, the base against which to measure discounts."""
     return prices.shelf_price_periods(read_folder(spark, folder).lines)
 
 

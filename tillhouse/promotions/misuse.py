@@ -9,7 +9,7 @@ from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import money_total, total
 from tillhouse.functions.codes import has_code, normal_code
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import having_match, lookup, stack
 from tillhouse.plans.pricing import (
     PRICED_KINDS,
     RECEIPT_PRODUCT,
@@ -61,8 +61,7 @@ def stacking(tables: Tables) -> DataFrame:
         .groupBy(*RECEIPT_PRODUCT, "promo_id")
         .agg(F.count("*").alias("coupons"), F.sum("discount").alias("discount"))
     )
-    named = tables.coupons.select(RECEIPT_PRODUCT)
-    lines = lookup(promoted_lines(tables), named, RECEIPT_PRODUCT, "left_semi")
+    lines = having_match(promoted_lines(tables), tables.coupons, RECEIPT_PRODUCT)
     return (
         stack(by_promotion, lines)
         .groupBy("calday", "bill_id", "product_id")

@@ -30,13 +30,20 @@ def spool(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a table tells the optimizer its true size and can be read by column.
     """
-    return stage(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "spool"))
+    return Staging(rows.sparkSession).put(rows, "rows")
 
 
-def stage(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """:func:`spool` to a fixed place, so that a stream leaves one copy and not one per batch."""
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+class Staging:
+    """Named scratch tables for a job that repeats: it keeps one copy of each, not one per batch."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = scratch_folder(spark, "staging")
+
+    def put(self, rows: DataFrame, name: str) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -52,6 +52,9 @@ class Tables:
     def promos(self) -> DataFrame:
         return self.read(schemas.PROMOS)
 
+    def replacing(self, table: TableSpec, rows: DataFrame) -> Tables:
+        return Tables(lambda spec: rows if spec == table else self.read(spec))
+
     def with_facts(self, read_fact: Callable[[TableSpec], DataFrame]) -> Tables:
         """These dimensions with other facts."""
         return Tables(lambda spec: read_fact(spec) if spec.day_column else self.read(spec))

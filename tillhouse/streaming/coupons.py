@@ -32,7 +32,9 @@ from tillhouse.streaming.sinks import BatchLog, RunningTable
 
 PROMO_SPEND = TableSpec(
     "promo_spend",
-    columns(promo_id=LONG, calday=DAY, coupons=LONG, priced_coupons=LONG, discount=MONEY_TOTAL),
+    columns(
+        promo_id=LONG, calday=DAY, priced_coupons=LONG, unpriced_coupons=LONG, discount=MONEY_TOTAL
+    ),
     key=("promo_id", "calday"),
     day_column="calday",
 )
@@ -61,7 +63,7 @@ class CouponFileIngest(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch if "line_no" in batch.columns else number_lines(batch)
-        parsed = self.stage(parse_lines(lines, COUPONS), "parsed_lines")
+        parsed = self.staging.put(parse_lines(lines, COUPONS), "parsed_lines")
         writes = {
             "good": partial(self.coupons.write_unseen, good_records(parsed), batch_id),
             "bad": partial(self.quarantine.write, rejected_lines(parsed), batch_id),
@@ -90,17 +92,17 @@ class PromoSpend(StreamJob):
         self.coupons.write_unseen(batch, batch_id)
         same_days = self.at_rest.on_days(self.coupons.days_of_batch(batch_id))
         new = self.coupons.read_batch(batch_id)
-        priced = priced_coupons(Tables(lambda s: new if s == COUPONS else same_days.read(s)))
-        entries = stack(
-            new.selectExpr(*PROMO_SPEND.key, "1 AS coupons"),
-            priced.selectExpr(*PROMO_SPEND.key, "1 AS priced_coupons", "discount"),
+        priced = priced_coupons(same_days.replacing(COUPONS, new))
+        entries = new.join(priced.select("coupon_id", "discount"), "coupon_id", "left").selectExpr(
+            *PROMO_SPEND.key,
+            "int(discount IS NOT NULL) AS priced_coupons",
+            "int(discount IS NULL) AS unpriced_coupons",
+            "discount",
         )
         self.spend.add(entries, batch_id)
 
     def result(self) -> DataFrame:
-        unpriced = (F.col("coupons") - F.col("priced_coupons")).alias("unpriced_coupons")
-        spend = self.spend.read().fillna(0)
-        return spend.select(*PROMO_SPEND.key, "priced_coupons", unpriced, "discount")
+        return self.spend.read()
 
 
 class CodeReuseAlerts(StatefulJob):
@@ -116,6 +118,7 @@ class CodeReuseAlerts(StatefulJob):
     settings = {
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
 
     USE = ["coupon_id", "code", "store_code", "calday"]
@@ -137,13 +140,12 @@ class CodeReuseAlerts(StatefulJob):
         return stack(uses, remembered.select("use.*"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        reused = self.stage(_of_reused_codes(self.stage(batch, "arrived")), "reused")
-        buckets = self.uses.partitions_of(reused)
-        known = stack(self.uses.read_partitions(buckets), reused).select(self.USE).distinct()
-        blocked = with_range_block(_of_reused_codes(known), ["code", "coupon_id"], "block")
-        numbered = running_sums(
-            self.stage(blocked, "known"), ["code"], F.col("block"), ["coupon_id"], use_no=F.lit(1)
-        )
+        arrived = self.staging.put(batch, "arrived")
+        reused = self.staging.put(_of_reused_codes(arrived), "reused")
+        stored = self.uses.read_partitions(self.uses.partitions_of(reused))
+        known = _of_reused_codes(stack(stored, reused).select(self.USE).distinct())
+        blocked = self.staging.put(with_range_block(known, ["code", "coupon_id"], "block"), "known")
+        numbered = running_sums(blocked, ["code"], F.col("block"), ["coupon_id"], use_no=F.lit(1))
         self.uses.replace_partitions(self.uses.compacted(numbered))
 
     def result(self) -> DataFrame:

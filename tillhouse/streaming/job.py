@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.schemas import TableSpec
-from tillhouse.scratch import stage
+from tillhouse.scratch import Staging
 from tillhouse.session import changed_settings
 from tillhouse.sources.delimited import with_origin
 from tillhouse.sources.tables import Tables
@@ -31,6 +31,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.staging = Staging(spark)
 
     @abstractmethod
     def transform(self, streams: Tables) -> DataFrame:
@@ -56,10 +57,6 @@ class StreamJob(ABC):
             .start()
         )
 
-    def stage(self, rows: DataFrame, name: str) -> DataFrame:
-        """Compute rows that one batch uses several times."""
-        return stage(self.spark, rows, f"{self.root}/staging/{name}")
-
 
 class StatefulJob(StreamJob):
     """A job that uses Spark's state store. ``state_partitions`` is fixed by its first start."""

@@ -78,13 +78,12 @@ class ReceiptTotals(StreamJob):
 
     def result(self) -> DataFrame:
         status = (
-            F.when(F.isnull("heads"), "no_head")
-            .when(F.isnull("line_count"), "no_lines")
+            F.when(F.col("heads") == 0, "no_head")
+            .when(F.col("line_count") == 0, "no_lines")
             .otherwise("matched")
         )
-        sums = ["line_count", "items", "amount"]
-        receipts = self.receipts.read().withColumn("status", status).fillna(0, sums)
-        return receipts.select(*RECEIPT, "status", "store_code", *sums)
+        receipts = self.receipts.read().withColumn("status", status)
+        return receipts.select(*RECEIPT, "status", "store_code", "line_count", "items", "amount")
 
 
 class TradingSessions(StatefulJob):
@@ -140,11 +139,12 @@ class LateReceipts(StreamJob):
         return streams.heads
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        receipts = self.stage(with_range_block(batch, ["store_code", *ARRIVAL], "block"), "blocks")
+        blocked = with_range_block(batch, ["store_code", *ARRIVAL], "block")
+        receipts = self.staging.put(blocked, "receipts")
         timed = filled("store_code", "sold_at")
         before = self.newest.read_batch(batch_id - 1)
         after = stack(before, receipts.where(timed)).groupBy("store_code")
-        compared = self.stage(_with_newest_sale(receipts.where(timed), before), "compared")
+        compared = self.staging.put(_with_newest_sale(receipts.where(timed), before), "compared")
         is_late = F.col("sold_at") < F.col("newest_sold_at") - hours(LATE_AFTER_HOURS)
         outputs = {
             self.late: compared.where(is_late),

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import filled, one_of, typed_literal
+from tillhouse.functions.arithmetic import total
 from tillhouse.functions.dates import first_of_month
 from tillhouse.operators.joins import stack
 from tillhouse.schemas import DAY, LONG, TableSpec
-from tillhouse.scratch import stage
+from tillhouse.scratch import Staging
 from tillhouse.sources.stored import MonthlyTable, distinct_values
 from tillhouse.sources.tables import conform, no_rows
 
@@ -96,16 +97,16 @@ class RunningTable:
         self.key, self.labels = list(spec.key), list(labels)
         self.sums = [name for name in spec.columns if name not in self.key + self.labels]
         self.table = layout(spark, root, spec.with_columns(last_batch=LONG)).create()
-        self.staging = f"{root}/staging/{spec.name}"
+        self.staging = Staging(spark)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("last_batch")
 
     def add(self, entries: DataFrame, batch_id: int) -> None:
         """Fold ``entries``, any number per key, into the partitions that they touch."""
-        sums = [F.sum(name).alias(name) for name in self.sums]
+        sums = [total(name).alias(name) for name in self.sums]
         summed = entries.groupBy(self.key + self.labels).agg(*sums)
-        added = stage(self.table.spark, summed, self.staging)
+        added = self.staging.put(summed, "added")
         stored = self.table.read_partitions(self.table.partitions_of(added))
 
         def merged(name: str) -> Column:
