@@ -1,6 +1,7 @@
 """Column expressions shared by all jobs. Every one is built from Spark's own functions."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ def filled(*columns: str) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
-def one_of(column: str, values: Collection) -> Column:
-    """``isin`` for values that may include ``None``."""
-    listed = F.col(column).isin(sorted(value for value in values if value is not None))
+def one_of(column: str, values: Collection[date | int | None]) -> Column:
+    """``isin`` for days or numbers that may include ``None``."""
+    known = sorted(value for value in values if value is not None)
+    literals = ", ".join(f"DATE '{v}'" if isinstance(v, date) else f"{v:d}" for v in known)
+    listed = F.expr(f"{column} IN ({literals})" if known else "false")
     return listed | F.col(column).isNull() if None in values else listed

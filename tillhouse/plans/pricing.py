@@ -6,6 +6,8 @@ Identical coupon rows are one redemption that was delivered more than once.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +24,9 @@ PRICED_KINDS = ("fixed", "percent")
 def coupon_discount() -> Column:
     """The pricing rule: roubles off one unit but at most its price, or a percentage of it."""
     value, kind = F.col("discount_value"), F.col("kind")
-    return F.when(kind == "fixed", F.least(value, per_unit("amount", "qty"))).when(
-        kind == "percent", per_unit(F.col("amount") * value, F.col("qty") * 100)
-    )
+    fixed = F.least(value, per_unit("amount", "qty"))
+    percent = per_unit(F.col("amount") * value * F.lit(Decimal("0.01")), "qty")
+    return F.when(kind == "fixed", fixed).when(kind == "percent", percent)
 
 
 def with_terms(rows: DataFrame, tables: Tables) -> DataFrame:
