@@ -4,8 +4,10 @@ import uuid
 import pytest
 
 from tests.small_chain import SMALL_CHAIN, SMALL_MART
-from tests.support import frame, texts, write_folder
+from tests.support import frame, tables_of, texts, write_folder
 from tillhouse.cli import main
+from tillhouse.jobs.loads import load_history
+from tillhouse.jobs.warehouse import Warehouse
 from tillhouse.schemas import HEADS, LINES, TRAFFIC
 
 
@@ -52,6 +54,25 @@ def test_from_a_database_and_files_to_the_report(spark, tmp_path, capsys):
     assert "|S002|Renamed|92.25|15.00|77.25|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_refresh_takes_the_open_month_and_catch_up_the_closed_one(spark, tmp_path):
+    late = [("S001", 5, "2021-01-31"), ("S001", 7, "2021-02-01")]
+    extracts = write_folder(tmp_path / "extracts", {"traffic_ext": late})
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse")).create()
+    places = {"warehouse": warehouse.root, "extracts": extracts}
+
+    run("refresh", **places, run_date="2021-02-02")
+    assert texts(warehouse.mart.read(), "calday", "traffic") == ["2021-02-01 7"]
+    run("catch-up", **places, first="2021-01-25", last="2021-01-31")
+    assert texts(warehouse.mart.read(), "calday", "traffic") == ["2021-01-31 5", "2021-02-01 7"]
+
+
+def test_the_live_mart_can_stream_the_files_of_a_warehouse(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    load_history(warehouse, tables_of(spark, **SMALL_CHAIN))
+    run("stream", job="mart", inbox=warehouse.root, warehouse=warehouse.root, root=tmp_path)
+    assert texts(Warehouse(spark, str(tmp_path)).mart.read()) == SMALL_MART
+
+
 def test_a_night_without_sources_is_refused(spark, tmp_path):
     with pytest.raises(SystemExit, match="give --extracts"):
         run("night", warehouse=tmp_path, serving=tmp_path, run_date="2021-02-02")

@@ -15,6 +15,7 @@ from tests.support import (
     records,
     run_sql,
     side_by_side,
+    tables_of,
     texts,
     write_folder,
 )
@@ -87,6 +88,21 @@ def test_coupon_use_model(spark, sample_folder):
     assert ((rows.probability - rows.taken) ** 2).mean() < ((usual_share - rows.taken) ** 2).mean()
 
 
+@pytest.mark.parametrize("taken_every", [1, 3, 1000], ids=["always", "sometimes", "never"])
+def test_coupon_use_is_learnt_from_a_single_promotion(spark, taken_every):
+    days = {n: "2021-02-01" if n < 90 else "2021-03-01" for n in range(1, 92)}
+    tables = tables_of(
+        spark,
+        promos=[(1, "", 1, 10, 5), (2, "unseen", None, 10, None, "2021-03-01")],
+        promo_types=[(1, "fixed")],
+        bills_head=[(n, "NEW" if n == 91 else "S001", day) for n, day in days.items()],
+        bills_item=[(n, 1, 10, 1, 9, day) for n, day in days.items()],
+        coupons=[(n, "S001", n, 10, 1, day) for n, day in days.items() if n % taken_every == 0],
+    )
+    chances = [row.probability for row in predict_coupon_use(tables, MARCH).collect()]
+    assert chances == pytest.approx([1 / taken_every] * 4, abs=0.05)
+
+
 def test_recommendations(spark, sample_folder):
     exact = """
     SELECT calday, list(DISTINCT product_id) AS items FROM bills_item

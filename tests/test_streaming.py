@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests.small_chain import SMALL_CHAIN
 from tests.support import assert_same_table, frame, run_sql, tables_of, texts
 from tillhouse.jobs.duckdb_sql import COUPON_FILE_REJECTS
-from tillhouse.schemas import HEADS
+from tillhouse.schemas import HEADS, TRAFFIC
 from tillhouse.sources.tables import read_folder
 from tillhouse.streaming import duckdb_sql as sql
 from tillhouse.streaming.coupons import CodeReuseAlerts, CouponFileIngest, PromoSpend
@@ -104,6 +104,18 @@ def test_every_receipt_is_either_late_or_on_time(spark, tmp_path, messy_rows, me
     assert_same_table(routed, frame(spark, HEADS, heads))
 
 
+def test_a_running_job_takes_one_file_per_batch(spark, tmp_path):
+    inbox, job = str(tmp_path / "inbox"), HourlyTraffic(spark, str(tmp_path))
+    for visitors in (3, 3, 4):
+        reading = frame(spark, TRAFFIC, [("S001", visitors, DAY, f"{DAY} 10:30:00", DAY)])
+        reading.coalesce(1).write.mode("append").parquet(TRAFFIC.path_in(inbox))
+    running = job.start(read_inbox(spark, inbox, maxFilesPerTrigger="1"), every="1 second")
+    running.processAllAvailable()
+    running.stop()
+    assert running.lastProgress.batchId >= 2
+    assert texts(job.result()) == [f"S001 {DAY} 10:00:00 2 0 7"]
+
+
 def test_a_late_receipt_joins_two_sessions_at_exactly_thirty_minutes(spark, tmp_path):
     job = TradingSessions(spark, str(tmp_path), state_partitions=2)
     for times in (["10:00:00", "11:00:00", "11:30:00.000001"], ["10:30:00"]):

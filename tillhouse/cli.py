@@ -20,11 +20,28 @@ from tillhouse.plans.report import report_by_store, with_labels
 from tillhouse.session import build_session
 from tillhouse.sources.database import Database
 from tillhouse.sources.tables import read_folder
+from tillhouse.streaming.coupons import CodeReuseAlerts, CouponFileIngest, PromoSpend
+from tillhouse.streaming.footfall import HourlyTraffic, SlidingConversion
+from tillhouse.streaming.job import read_inbox, read_text_inbox
+from tillhouse.streaming.mart import LiveMart
+from tillhouse.streaming.receipts import LateReceipts, ReceiptTotals, TradingSessions
 
 log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 50
 
+STREAM_JOBS = {
+    "mart": LiveMart,
+    "coupon-files": CouponFileIngest,
+    "promo-spend": PromoSpend,
+    "code-reuse": CodeReuseAlerts,
+    "hourly-traffic": HourlyTraffic,
+    "conversion": SlidingConversion,
+    "receipt-totals": ReceiptTotals,
+    "sessions": TradingSessions,
+    "late-receipts": LateReceipts,
+}
+
 OPTIONS = {
     "warehouse": {"help": "the folder of the stored tables"},
     "serving": {"help": "the folder of the published mart"},
@@ -38,6 +55,10 @@ OPTIONS = {
     "jdbc-options": {"type": Path, "help": "a JSON file of JDBC options, such as the login"},
     "coupon-files": {"help": "the folder of coupon files"},
     "dimension-files": {"help": "the folder of stores.csv, promo_types.csv and promos.csv"},
+    "job": {"choices": STREAM_JOBS},
+    "inbox": {"help": "the folder where files arrive: coupon files, or Parquet by table"},
+    "root": {"help": "the folder of the job's tables and checkpoint"},
+    "every": {"help": "keep running at this interval, such as '5 minutes'"},
     "labels": {"action": "store_true", "help": "name the columns by their display labels"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     "out": {"help": "a new folder for the whole result as Parquet; otherwise its top is printed"},
@@ -98,6 +119,19 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(with_labels(rows) if args.labels else rows, args.out)
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a stream job until it has caught up with its inbox, or for good with --every."""
+    job_type = STREAM_JOBS[args.job]
+    if job_type not in (LiveMart, PromoSpend):
+        job = job_type(spark, args.root)
+    elif args.warehouse:
+        job = job_type(spark, args.root, Warehouse(spark, args.warehouse))
+    else:
+        raise SystemExit(f"the {args.job} job prices coupons and needs --warehouse")
+    read = read_text_inbox if job_type is CouponFileIngest else read_inbox
+    job.start(read(spark, args.inbox), args.every).awaitTermination()
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made queries."""
     _deliver(all_queries()[args.name](spark, args.tables), args.out)
@@ -121,6 +155,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     add(backfill, ["warehouse", "first", "last"], ["progress"])
     add(publish, ["warehouse", "serving"])
     add(report, ["serving"], ["first", "last", "labels", "out"])
+    add(stream, ["job", "inbox", "root"], ["warehouse", "every"])
     add(query, ["name", "tables"], ["out"])
 
     args = parser.parse_args(argv)
