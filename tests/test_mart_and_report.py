@@ -4,8 +4,15 @@ from tests.small_chain import SMALL_CHAIN, SMALL_MART
 from tests.support import frame, tables_of, texts
 from tillhouse.plans.mart import build_mart
 from tillhouse.plans.pricing import priced_coupons
-from tillhouse.plans.report import LABELS, register_report, report_by_request, report_by_store
+from tillhouse.plans.report import (
+    LABELS,
+    register_mart,
+    register_report,
+    report_by_request,
+    report_by_store,
+)
 from tillhouse.schemas import MART
+from tillhouse.session import changed_settings
 
 DAY = "2021-01-31"
 
@@ -88,3 +95,10 @@ def test_the_view_answers_sql_by_its_labels(spark, mart):
         "SELECT `Завод`, `Средний чек, руб.`, `Доля товаров со скидкой,%` FROM labelled"
     )
     assert texts(answer) == ["Север 200.3 25.0"]
+
+
+def test_dashboard_sql_with_double_quoted_labels_runs_on_the_mart_view(spark, mart):
+    register_mart(mart, "labelled_mart")
+    with changed_settings(spark, {"spark.sql.ansi.doubleQuotedIdentifiers": "true"}):
+        answer = spark.sql('SELECT "дата", max("Трафик") FROM labelled_mart GROUP BY "дата"')
+    assert texts(answer) == ["2021-01-31 10", "2021-02-01 22"]

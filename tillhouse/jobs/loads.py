@@ -21,6 +21,7 @@ from tillhouse.schemas import (
     FACTS,
     TableSpec,
 )
+from tillhouse.scratch import checkpoint
 from tillhouse.session import run_together
 from tillhouse.sources.database import Database
 from tillhouse.sources.delimited import good_records, parse_lines, read_lines, rejected_lines
@@ -145,7 +146,9 @@ def reload_dimensions(
     """
 
     def reload(spec: TableSpec) -> str | None:
-        parsed = parse_lines(lines.where(F.col("file_name") == f"{spec.name}.csv"), spec)
+        # Read once, so that the rows that were checked are the rows that are stored.
+        own_lines = lines.where(F.col("file_name") == f"{spec.name}.csv")
+        parsed = checkpoint(parse_lines(own_lines, spec))
         if reason := _refusal(parsed, spec):
             log.warning("refused %s.csv: %s", spec.name, reason)
             warehouse.table(spec).create()
