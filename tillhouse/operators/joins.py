@@ -21,6 +21,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(theirs), same_keys, how).drop(*theirs.values())
 
 
+def lookup_filled(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`lookup` in a ``table`` without null keys, which lets filters cross the join.
+
+    One null-safe key, the first, is enough to spread a hot one. Spark carries a filter on any of
+    the others, such as a dashboard's dates, from one side to the other.
+    """
+    theirs = {key: f"_their_{key}" for key in keys}
+    same_keys = [F.col(keys[0]).eqNullSafe(F.col(theirs[keys[0]]))]
+    same_keys += [F.col(key) == F.col(theirs[key]) for key in keys[1:]]
+    return rows.join(table.withColumnsRenamed(theirs), same_keys, how).drop(*theirs.values())
+
+
 def having_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys occur in ``others``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import per_unit
-from tillhouse.operators.joins import having_match, lookup
+from tillhouse.operators.joins import lookup_filled
 from tillhouse.sources.tables import Tables
 
 RECEIPT_PRODUCT = ["bill_id", "calday", "product_id"]
@@ -45,14 +45,13 @@ def promoted_lines(tables: Tables) -> DataFrame:
     return tables.lines.join(tables.promos, "product_id", "left_semi")
 
 
-def coupon_lines(coupons: DataFrame, lines: DataFrame) -> DataFrame:
-    """The line to discount for each receipt and product that some coupon names.
+def coupon_lines(lines: DataFrame) -> DataFrame:
+    """The line that a coupon would discount, for each receipt and product.
 
     Reducing to one line before coupons are joined keeps a recurring product from multiplying them.
     """
     sold = lines.where(filled(*RECEIPT_PRODUCT) & (F.col("qty") > 0))
-    named = having_match(sold, coupons, RECEIPT_PRODUCT)
-    return named.groupBy(RECEIPT_PRODUCT).agg(
+    return sold.groupBy(RECEIPT_PRODUCT).agg(
         F.min("line_no").alias("line_no"),
         F.min_by("qty", "line_no").alias("qty"),
         F.min_by("amount", "line_no").alias("amount"),
@@ -68,5 +67,6 @@ def priced_coupons(tables: Tables) -> DataFrame:
     priceable = with_terms(coupons.distinct(), tables).where(
         F.col("kind").isin(*PRICED_KINDS) & filled("discount_value")
     )
-    lines = coupon_lines(coupons, promoted_lines(tables)).where(filled("amount"))
-    return lookup(priceable, lines, RECEIPT_PRODUCT).withColumn("discount", coupon_discount())
+    lines = coupon_lines(promoted_lines(tables)).where(filled("amount"))
+    matched = lookup_filled(priceable, lines, RECEIPT_PRODUCT)
+    return matched.withColumn("discount", coupon_discount())

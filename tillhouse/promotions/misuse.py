@@ -9,7 +9,7 @@ from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import money_total, total
 from tillhouse.functions.codes import has_code, normal_code
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import having_match, lookup, stack
+from tillhouse.operators.joins import having_match, lookup, lookup_filled, stack
 from tillhouse.plans.pricing import (
     PRICED_KINDS,
     RECEIPT_PRODUCT,
@@ -32,8 +32,8 @@ def checked_coupons(tables: Tables) -> DataFrame:
         *RECEIPT, F.col("store_code").alias("head_store"), F.lit(True).alias("has_head")
     )
     coupons = with_terms(tables.coupons.distinct(), tables)
-    lines = coupon_lines(tables.coupons, tables.lines)
-    matched = lookup(coupons, lines, RECEIPT_PRODUCT, "left").join(heads, RECEIPT, "left")
+    lines = coupon_lines(tables.lines)
+    matched = lookup_filled(coupons, lines, RECEIPT_PRODUCT, "left").join(heads, RECEIPT, "left")
     reason = (
         F.when(~filled(*RECEIPT_PRODUCT, "promo_id"), "incomplete")
         .when(F.isnull("line_no"), "no_line")
