@@ -64,6 +64,11 @@ def write_folder(folder: Path, rows: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+def files_in(folder: str | Path) -> set[str]:
+    """Spark names the files of each write anew, so equal sets mean that nothing was rewritten."""
+    return {str(file.relative_to(folder)) for file in Path(folder).rglob("part-*.parquet")}
+
+
 def file_lines(file_name: str, *texts: str | None) -> list[tuple]:
     return [(file_name, no, text) for no, text in enumerate(("header", *texts), start=1)]
 

@@ -95,6 +95,22 @@ def test_publishing_replaces_the_whole_edition_or_nothing(spark, tmp_path, wareh
     assert texts(serving.read()) == SMALL_MART
 
 
+def test_a_publish_stopped_in_its_commit_leaves_the_previous_edition(spark, tmp_path):
+    serving = mart_loads.serving_copy(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no complete edition"):
+        serving.read()
+    serving.replace_all(frame(spark, MART, [(None, 0)]))
+    for edition in range(1, 5):
+        being_read, rows = serving.read(), frame(spark, MART, [(None, edition)])
+        with stopping_at(serving, "_seal"):
+            serving.replace_all(rows)
+        assert texts(serving.read(), "store_code") == [str(edition - 1)]
+        serving.replace_all(rows)
+        assert texts(being_read, "store_code") == [str(edition - 1)]
+    assert texts(serving.read(), "store_code") == ["4"]
+    assert len(list(tmp_path.glob("*/slot-*"))) == 3
+
+
 def test_a_night_that_stopped_at_any_stage_can_be_run_again(
     spark, tmp_path, warehouse, chain, sources
 ):

@@ -7,10 +7,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of
+from tests.small_chain import SMALL_CHAIN
+from tests.support import assert_same_table, plan_of, write_folder
+from tillhouse.jobs import mart_loads
 from tillhouse.jobs.loads import load_history
 from tillhouse.jobs.warehouse import Warehouse
 from tillhouse.operators.joins import lookup
+from tillhouse.plans import queries
 from tillhouse.plans.mart import build_mart
 from tillhouse.plans.pricing import priced_coupons
 from tillhouse.plans.queries import store_report
@@ -19,15 +22,31 @@ from tillhouse.scratch import scratch_folder
 from tillhouse.session import changed_settings
 from tillhouse.sources.tables import read_folder
 
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+}
+
 
 def fact_scans(rows):
     scans = [part for part in plan_of(rows).split("\n\n") if "PushedFilters" in part]
     return [scan for scan in scans if re.search(r"ReadSchema: .*(calday|visit_date)", scan)]
 
 
-def test_report_bounds_reach_every_fact_scan(spark, sample_folder):
-    scans = fact_scans(store_report(spark, sample_folder, "2021-01-05", "2021-01-06"))
-    assert len(scans) == 6
+def filtered_by_dashboard_sql(spark, folder, first, last):
+    queries.mart_view(spark, folder)
+    bounds = f"`дата` >= date('{first}') AND `дата` <= date('{last}')"
+    return spark.sql(f"SELECT * FROM {queries.MART_VIEW} WHERE {bounds}")
+
+
+@pytest.mark.parametrize("bounded", [store_report, filtered_by_dashboard_sql])
+def test_report_bounds_reach_every_fact_scan(spark, sample_folder, bounded):
+    scans = fact_scans(bounded(spark, sample_folder, "2021-01-05", "2021-01-06"))
+    assert len(scans) == 5
     for scan in scans:
         assert re.search(r"GreaterThanOrEqual\(\w+,2021-01-05\)", scan)
         assert re.search(r"LessThanOrEqual\(\w+,2021-01-06\)", scan)
@@ -41,10 +60,47 @@ def test_the_report_has_no_python_and_no_product_of_tables(spark, sample_folder)
 def test_stored_facts_are_pruned_to_the_months_asked_for(spark, tmp_path, messy_folder):
     warehouse = Warehouse(spark, str(tmp_path))
     load_history(warehouse, read_folder(spark, messy_folder))
-    for tables in (warehouse.on_days([date(2021, 2, 9)]), warehouse.between("2021-02-09", None)):
-        scans = fact_scans(build_mart(tables))
-        assert len(scans) == 6
-        assert all(re.search("PartitionFilters: .*2021-02-01", scan) for scan in scans)
+    for opened in (warehouse, read_folder(spark, warehouse.root)):
+        for tables in (opened.on_days([date(2021, 2, 9)]), opened.between("2021-02-09", None)):
+            scans = fact_scans(build_mart(tables))
+            assert len(scans) == 5
+            assert all(re.search("PartitionFilters: .*2021-02-01", scan) for scan in scans)
+
+
+def test_dashboards_read_only_the_stored_mart_where_there_is_one(spark, tmp_path, messy_folder):
+    warehouse, serving = Warehouse(spark, str(tmp_path / "warehouse")), str(tmp_path / "serving")
+    load_history(warehouse, read_folder(spark, messy_folder))
+    mart_loads.rebuild_all(warehouse.mart, warehouse)
+    mart_loads.publish(warehouse.mart, mart_loads.serving_copy(spark, serving))
+    views = (queries.mart_view, queries.report_view, queries.dashboard_charts)
+    for query in (*views, store_report, queries.report_subtotals, queries.report_daily_trend):
+        from_facts = query(spark, messy_folder, "2021-01-05", "2021-02-09").toArrow()
+        for folder in (warehouse.root, serving):
+            served = query(spark, folder, "2021-01-05", "2021-02-09")
+            assert all("store_day_mart" in file for file in served.inputFiles())
+            assert_same_table(served, from_facts)
+
+
+def test_pricing_takes_four_shuffles_and_splits_a_hot_receipt(spark, tmp_path):
+    hot = spark.range(90_000, numPartitions=8).selectExpr(
+        "id AS coupon_id",
+        "if(id % 3 = 0, 0, id) AS bill_id",
+        "int(id) AS line_no",
+        "1L AS promo_id",
+        "10L AS product_id",
+        "1L AS qty",
+        "DATE '2021-01-31' AS calday",
+        "CAST(20 AS DECIMAL(17, 2)) AS amount",
+    )
+    hot.write.parquet(path := str(tmp_path / "hot"))
+    dimensions = read_folder(spark, write_folder(tmp_path, SMALL_CHAIN))
+    tables = dimensions.with_facts(lambda fact: spark.read.schema(fact.schema).parquet(path))
+    only_dimensions = {"spark.sql.autoBroadcastJoinThreshold": "20k"}
+    with changed_settings(spark, AS_ON_A_CLUSTER | only_dimensions):
+        priced = priced_coupons(tables).select("coupon_id", "discount")
+        assert plan_of(priced).count("hashpartitioning") <= 4
+        assert priced.toArrow().num_rows == 90_000
+    assert "skew=true" in plan_of(priced)
 
 
 def test_coupons_and_lines_are_never_shuffled_by_product_alone(spark, sample_folder):
@@ -60,14 +116,7 @@ def test_top_products_are_cut_before_they_are_shuffled_by_store(spark, sample_fo
 
 def test_a_hot_key_is_split_when_looked_up_in_an_aggregate(spark):
     rows = spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    as_on_a_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    }
-    with changed_settings(spark, as_on_a_cluster):
+    with changed_settings(spark, AS_ON_A_CLUSTER):
         joined = lookup(rows, rows.groupBy("key").count(), ["key"])
         regrouped = joined.groupBy("key").agg(F.sum(F.col("id") * F.col("count")))
         regrouped.collect()

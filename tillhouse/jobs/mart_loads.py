@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import DayLike, days_between, first_of_month, to_day
 from tillhouse.plans.mart import build_mart
 from tillhouse.schemas import DAY, INT, MART, TableSpec, columns
+from tillhouse.sources.slots import Editions
 from tillhouse.sources.stored import MonthlyTable, StoredTable, distinct_values
 from tillhouse.sources.tables import Tables
 
@@ -85,11 +86,11 @@ def backfill_status(mart: MonthlyTable, progress: BackfillProgress) -> DataFrame
     return progress.table.read().join(stored, "calday", "left").fillna(0)
 
 
-def serving_copy(spark: SparkSession, root: str) -> StoredTable:
-    """The copy that dashboards read. It has one partition, so months of two editions never mix."""
-    return StoredTable(spark, root, MART)
+def serving_copy(spark: SparkSession, root: str) -> Editions:
+    """The copy that dashboards read. They always find one complete edition of it."""
+    return Editions(spark, root, MART)
 
 
-def publish(mart: MonthlyTable, serving: StoredTable) -> None:
+def publish(mart: MonthlyTable, serving: Editions) -> None:
     """Replace the serving copy by the whole stored mart."""
     serving.replace_all(mart.read())

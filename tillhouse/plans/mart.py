@@ -6,16 +6,21 @@ to dirty codes. Every day depends only on that day's facts and can be rebuilt al
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import total
+from tillhouse.functions.dates import DayLike, within
 from tillhouse.operators.joins import stack
 from tillhouse.plans.pricing import priced_coupons
 from tillhouse.plans.sales import receipt_totals
 from tillhouse.schemas import MART
-from tillhouse.sources.tables import Tables
+from tillhouse.sources.slots import Editions
+from tillhouse.sources.stored import MonthlyTable
+from tillhouse.sources.tables import Tables, read_folder
 
 STORE_DAY = list(MART.key)
 
@@ -24,6 +29,7 @@ def sale_entries(tables: Tables) -> DataFrame:
     """What each receipt adds to its store's day."""
     return receipt_totals(tables).select(
         *STORE_DAY,
+        "bill_id",
         F.col("amount").alias("turnover"),
         F.col("items").alias("items_sold"),
         F.lit(1).alias("receipts"),
@@ -33,7 +39,10 @@ def sale_entries(tables: Tables) -> DataFrame:
 def discount_entries(tables: Tables) -> DataFrame:
     """What each priced coupon adds, under the coupon's own store and day."""
     return priced_coupons(tables).select(
-        *STORE_DAY, F.col("discount").alias("coupon_discount"), F.lit(1).alias("promo_items")
+        *STORE_DAY,
+        "bill_id",
+        F.col("discount").alias("coupon_discount"),
+        F.lit(1).alias("promo_items"),
     )
 
 
@@ -70,3 +79,25 @@ def with_store_names(rows: DataFrame, stores: DataFrame) -> DataFrame:
 
 def build_mart(tables: Tables) -> DataFrame:
     return with_store_names(store_days(tables), tables.stores).select(MART.columns)
+
+
+def stored_mart(
+    spark: SparkSession, folder: str, first: DayLike | None = None, last: DayLike | None = None
+) -> DataFrame | None:
+    """The mart that ``folder`` holds as a serving copy or a warehouse, if it holds one."""
+    if (published := Editions(spark, folder, MART)).sealed_slots():
+        return published.read().where(within("calday", first, last))
+    monthly = MonthlyTable(spark, folder, MART)
+    return monthly.read_between(first, last) if monthly.has_partitions() else None
+
+
+def open_mart(
+    spark: SparkSession,
+    folder: str,
+    first: DayLike | None = None,
+    last: DayLike | None = None,
+    build: Callable[[Tables], DataFrame] = build_mart,
+) -> DataFrame:
+    """Some days of the folder's stored mart, or else of what ``build`` makes of its facts."""
+    stored = stored_mart(spark, folder, first, last)
+    return build(read_folder(spark, folder).between(first, last)) if stored is None else stored

@@ -1,4 +1,8 @@
-"""Coupon prices, the mart and the store report over a folder of Parquet tables."""
+"""Coupon prices, the mart and the store report over a folder of Parquet tables.
+
+The views, reports and charts read the stored mart where the folder is a warehouse or a serving
+copy, and build it from the facts otherwise.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +16,7 @@ from tillhouse.functions import filled
 from tillhouse.functions.dates import DayLike, month_start
 from tillhouse.plans import report
 from tillhouse.plans.dashboard import chart_points
-from tillhouse.plans.mart import build_mart, store_days
+from tillhouse.plans.mart import build_mart, open_mart, store_days
 from tillhouse.plans.pricing import priced_coupons
 from tillhouse.sources.tables import read_folder
 
@@ -49,9 +53,11 @@ def mart_build(spark: SparkSession, folder: str) -> DataFrame:
     return build_mart(read_folder(spark, folder))
 
 
-def mart_view(spark: SparkSession, folder: str) -> DataFrame:
+def mart_view(
+    spark: SparkSession, folder: str, first: DayLike | None = None, last: DayLike | None = None
+) -> DataFrame:
     """The mart as dashboard SQL sees it: a named view with display labels."""
-    report.register_mart(mart_build(spark, folder), MART_VIEW)
+    report.register_mart(open_mart(spark, folder, first, last), MART_VIEW)
     return spark.table(MART_VIEW)
 
 
@@ -59,7 +65,7 @@ def store_report(
     spark: SparkSession, folder: str, first: DayLike | None = None, last: DayLike | None = None
 ) -> DataFrame:
     """Turnover, coupon discounts, traffic and five ratios per store, in store code order."""
-    return report.report_by_store(build_mart(read_folder(spark, folder).between(first, last)))
+    return report.report_by_store(open_mart(spark, folder, first, last))
 
 
 def report_view(
@@ -69,7 +75,7 @@ def report_view(
     last: DayLike | None = LAST_REPORTED_DAY,
 ) -> DataFrame:
     """The labelled report, registered as a view and read through SQL as one row per measure."""
-    report.register_report(build_mart(read_folder(spark, folder).between(first, last)), REPORT_VIEW)
+    report.register_report(open_mart(spark, folder, first, last), REPORT_VIEW)
     code, name, *measures = report.LABELS.values()
     cells = ", ".join(
         f"{place}, '{label}', CAST(`{label}` AS DECIMAL(27, 2))"
@@ -85,21 +91,25 @@ def report_date_bounds(
     spark: SparkSession, folder: str, requests: Mapping[str, report.Bounds] = DATE_FILTERS
 ) -> DataFrame:
     """The store report for several date filters at once."""
-    return report.report_by_request(mart_build(spark, folder), requests)
+    return report.report_by_request(open_mart(spark, folder), requests)
 
 
-def report_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+def report_subtotals(
+    spark: SparkSession, folder: str, first: DayLike | None = None, last: DayLike | None = None
+) -> DataFrame:
     """The twelve measures by store and month, with store, month and chain totals."""
-    monthly = store_days(read_folder(spark, folder)).select("*", month_start())
+    monthly = open_mart(spark, folder, first, last, store_days).select("*", month_start())
     cube = report.measure(monthly.cube("store_code", "month_start"), report.grouping_level())
     return cube.select("grouping_level", "store_code", "month_start", *report.MEASURES)
 
 
-def report_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+def report_daily_trend(
+    spark: SparkSession, folder: str, first: DayLike | None = None, last: DayLike | None = None
+) -> DataFrame:
     """The twelve measures for the whole chain by day, and how many stores sold and took coupons."""
     known = filled("store_code")
     return report.measure(
-        store_days(read_folder(spark, folder)).groupBy("calday"),
+        open_mart(spark, folder, first, last, store_days).groupBy("calday"),
         F.count_if(known & (F.col("receipts") > 0)).alias("selling_stores"),
         F.count_if(known & (F.col("promo_items") > 0)).alias("coupon_stores"),
     )
@@ -109,4 +119,4 @@ def dashboard_charts(
     spark: SparkSession, folder: str, first: DayLike | None = None, last: DayLike | None = None
 ) -> DataFrame:
     """The points of every chart on the sales, coupon and traffic dashboard."""
-    return chart_points(build_mart(read_folder(spark, folder).between(first, last)))
+    return chart_points(open_mart(spark, folder, first, last))

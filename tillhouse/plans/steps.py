@@ -14,7 +14,7 @@ from tillhouse.functions.clock import day_of
 from tillhouse.functions.dates import DayLike, day_series, in_month_of, month_start
 from tillhouse.plans import mart, report, sales
 from tillhouse.plans.pricing import priced_coupons
-from tillhouse.plans.queries import mart_build, store_report
+from tillhouse.plans.queries import store_report
 from tillhouse.sources.tables import read_folder
 
 
@@ -116,7 +116,8 @@ def mart_until(spark: SparkSession, folder: str, last: DayLike = LAST_REPORTED_D
 
 def reported_stores(spark: SparkSession, folder: str) -> DataFrame:
     """The report's groups, each a code with a name, and the mart days in each."""
-    return mart_build(spark, folder).groupBy(report.STORE).agg(F.count("*").alias("day_count"))
+    stores = mart.open_mart(spark, folder).groupBy(report.STORE)
+    return stores.agg(F.count("*").alias("day_count"))
 
 
 def reported_stores_in_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,5 +192,5 @@ def revenue_per_visitor_by_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def _measure_by_store(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the report's measures. The optimizer drops the sums that it does not need."""
-    stores = mart_build(spark, folder).groupBy(report.STORE)
+    stores = mart.open_mart(spark, folder).groupBy(report.STORE)
     return report.measure(stores).select(*report.STORE, name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import money_total, total
 from tillhouse.operators.joins import stack
-from tillhouse.plans.mart import store_days
+from tillhouse.plans.mart import discount_entries, traffic_entries
 from tillhouse.plans.sales import RECEIPT, line_totals
 from tillhouse.schemas import COUPONS, HEADS, LINES, TRAFFIC, TableSpec
 from tillhouse.sources.tables import Tables
@@ -28,7 +28,7 @@ def audit_facts(tables: Tables) -> DataFrame:
 def reconcile_mart(tables: Tables, mart: DataFrame | None = None) -> DataFrame:
     """Each day's raw fact totals beside the mart's, with the line amounts that explain the gap.
 
-    Pass a stored ``mart`` to check that one; otherwise it is built from the tables.
+    Pass a stored ``mart`` to check that one; otherwise its totals come from the tables.
     """
     amount, misdated = F.col("amount"), ~F.col("head_day").eqNullSafe(F.col("calday"))
     lines = line_totals(tables.lines).join(_head_days(tables), "bill_id", "left")
@@ -38,10 +38,11 @@ def reconcile_mart(tables: Tables, mart: DataFrame | None = None) -> DataFrame:
             amount,
             F.when(F.isnull("has_head"), amount).alias("headless"),
             F.when(F.col("has_head") & misdated, amount).alias("misdated"),
+            F.when(~misdated & (mart is None), amount).alias("turnover"),
         ),
         tables.coupons.groupBy("calday", "coupon_id").agg(F.count("*").alias("copies")),
         tables.traffic.select(F.col("visit_date").alias("calday"), "visitors"),
-        store_days(tables) if mart is None else mart,
+        stack(discount_entries(tables), traffic_entries(tables)) if mart is None else mart,
     )
     return (
         entries.where(filled("calday"))

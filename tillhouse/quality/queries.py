@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.defaults import LAST_CLOSED_DAY, SOURCES_KEEP_FROM
 from tillhouse.functions.dates import DayLike
 from tillhouse.operators.diff import diff_by_key
+from tillhouse.plans.mart import stored_mart
 from tillhouse.quality.audit import audit_facts, reconcile_mart
 from tillhouse.quality.drift import receipt_delays, store_day_drift
 from tillhouse.quality.duplicates import double_postings
@@ -21,7 +22,7 @@ def fact_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's mart totals against the loaded facts, with the difference accounted for."""
-    return reconcile_mart(read_folder(spark, folder))
+    return reconcile_mart(read_folder(spark, folder), stored_mart(spark, folder))
 
 
 def double_posted_receipts(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,11 +54,16 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> Iterator[JavaObject]:
+    file_system, path = hadoop_path(spark, pattern)
+    return (status.getPath() for status in file_system.globStatus(path) or ())
+
+
 def run_together(
     spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:
     """Submit independent actions at once. A failure is raised only after all have ended."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         futures = {
             name: pool.submit(inheritable_thread_target(spark)(action))
             for name, action in actions.items()

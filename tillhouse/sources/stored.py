@@ -19,10 +19,10 @@ from pyspark.sql.types import StructField, StructType
 
 from tillhouse.functions import one_of
 from tillhouse.functions.clock import day_of
-from tillhouse.functions.dates import DayLike, first_of_month, to_day, within
-from tillhouse.schemas import DAY, INT, TEXT, TableSpec
-from tillhouse.session import hadoop_path
-from tillhouse.sources.tables import conform, no_rows
+from tillhouse.functions.dates import DayLike, first_of_month, within
+from tillhouse.schemas import DAY, TEXT, TableSpec
+from tillhouse.session import hadoop_path, matching_paths
+from tillhouse.sources.tables import MONTH, conform, no_rows
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -47,6 +47,9 @@ class StoredTable:
         self._finish_interrupted_move()
         return self
 
+    def has_partitions(self) -> bool:
+        return bool(self._partition_folders())
+
     def read(self) -> DataFrame:
         return self._scan().drop(self.partition.name)
 
@@ -110,8 +113,7 @@ class StoredTable:
         return next(self._matching(f"{folder}/[^_.]*"), None)
 
     def _matching(self, pattern: str) -> Iterator[JavaObject]:
-        file_system, path = hadoop_path(self.spark, f"{self.path}/{pattern}")
-        return (status.getPath() for status in file_system.globStatus(path))
+        return matching_paths(self.spark, f"{self.path}/{pattern}")
 
     def _scan(self) -> DataFrame:
         schema = StructType([*self.spec.schema, self.partition])
@@ -121,19 +123,10 @@ class StoredTable:
         return rows.withColumn(self.partition.name, self.partition_of_row())
 
 
-class PartitionedTable(StoredTable):
-    """A table of many partitions, of which a write replaces only some."""
-
-    def compacted(self, rows: DataFrame) -> DataFrame:
-        """Regroup rows into full-sized files. A large partition is still split over many tasks."""
-        name = self.partition.name
-        return self._with_partition(rows).hint("rebalance", name).drop(name)
-
-
-class MonthlyTable(PartitionedTable):
+class MonthlyTable(StoredTable):
     """A table partitioned by the month of its day column. Undated rows have their own partition."""
 
-    partition = StructField("part_month", DAY)
+    partition = StructField(MONTH, DAY)
 
     def partition_of_row(self) -> Column:
         return F.trunc(day_of(self.spec.day_column), "month")
@@ -160,33 +153,12 @@ class MonthlyTable(PartitionedTable):
         kept = self.read_partitions(partitions).where(~replaced.eqNullSafe(True))
         self.replace_partitions(self.compacted(kept.unionByName(rows.where(replaced))), partitions)
 
-
-class DailyTable(MonthlyTable):
-    """A table partitioned by day, for one so large that rewriting a month would cost too much."""
-
-    partition = StructField("part_day", DAY)
-
-    def partition_of_row(self) -> Column:
-        return day_of(self.spec.day_column)
-
-    def partition_of_day(self, day: DayLike) -> date:
-        return to_day(day)
-
-
-class HashedTable(PartitionedTable):
-    """A table partitioned by the hash of one column, for rows that no date keeps together."""
-
-    partition = StructField("part_hash", INT)
-
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, column: str, buckets: int):
-        super().__init__(spark, root, spec)
-        self.column = column
-        self.buckets = buckets
-
-    def partition_of_row(self) -> Column:
-        return F.pmod(F.hash(self.column), F.lit(self.buckets))
+    def compacted(self, rows: DataFrame) -> DataFrame:
+        """Regroup rows into full-sized files. A large partition is still split over many tasks."""
+        name = self.partition.name
+        return self._with_partition(rows).hint("rebalance", name).drop(name)
 
 
 def distinct_values(rows: DataFrame, column: Column) -> set:
-    """The values of a column that has few by nature, such as days, months or hash buckets."""
+    """The values of a column that has few by nature, such as days or months."""
     return {row[0] for row in rows.select(column).distinct().collect()}

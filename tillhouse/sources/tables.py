@@ -6,13 +6,15 @@ from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.functions import one_of
-from tillhouse.functions.dates import DayLike, within
+from tillhouse.functions.dates import DayLike, first_of_month, within
 from tillhouse.schemas import TableSpec
 
+MONTH = "part_month"
+
 
 class SchemaMismatch(ValueError):
     """Rows lack a column of their target table or hold it in a type that cannot be stored."""
@@ -73,13 +75,32 @@ class Tables:
         return Tables(lambda spec: self.read(spec.external))
 
 
-def read_folder(spark: SparkSession, folder: str) -> Tables:
-    """Tables kept as ``<folder>/<table>.parquet``: plain extracts, or a warehouse's own folder."""
+class _Folder(Tables):
+    """Parquet tables in one folder. Facts that are stored by month are pruned when cut to days."""
 
-    def read(spec: TableSpec) -> DataFrame:
-        return spark.read.schema(spec.schema).parquet(spec.path_in(folder)).selectExpr(spec.columns)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(self._read)
+        self.spark = spark
+        self.folder = folder
 
-    return Tables(read)
+    def between(self, first: DayLike | None, last: DayLike | None) -> Tables:
+        months = within(MONTH, *[None if d is None else first_of_month(d) for d in (first, last)])
+        return self.with_facts(lambda fact: self._read(fact, months)).between(first, last)
+
+    def on_days(self, days: Collection[date]) -> Tables:
+        months = one_of(MONTH, set(map(first_of_month, days)))
+        return self.with_facts(lambda fact: self._read(fact, months)).on_days(days)
+
+    def _read(self, spec: TableSpec, months: Column | None = None) -> DataFrame:
+        rows = self.spark.read.schema(spec.schema).parquet(spec.path_in(self.folder))
+        if months is not None and MONTH in rows.columns:
+            rows = rows.where(months)
+        return rows.selectExpr(spec.columns)
+
+
+def read_folder(spark: SparkSession, folder: str) -> Tables:
+    """Tables kept as ``<folder>/<table>.parquet``: plain extracts, or a warehouse's own folder."""
+    return _Folder(spark, folder)
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:

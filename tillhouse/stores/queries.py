@@ -1,37 +1,44 @@
-"""The store analyses over a folder of Parquet tables."""
+"""The store analyses over a folder of Parquet tables, from its stored mart where it has one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.mart import sale_entries, sales_and_traffic, store_days, sum_by_store_day
+from tillhouse.plans.mart import (
+    open_mart,
+    sale_entries,
+    sales_and_traffic,
+    store_days,
+    sum_by_store_day,
+)
 from tillhouse.sources.tables import read_folder
 from tillhouse.stores import footfall, trends
 
 
 def report_weekly_change(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's weekly net turnover, coupon discounts and traffic against the week before."""
-    return trends.weekly_change(store_days(read_folder(spark, folder)))
+    return trends.weekly_change(open_mart(spark, folder, build=store_days))
 
 
 def report_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's gap-free daily series with month-to-date totals and seven-day conversion."""
-    return trends.running_totals(store_days(read_folder(spark, folder)))
+    return trends.running_totals(open_mart(spark, folder, build=store_days))
 
 
 def store_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly league table by net turnover and by conversion, and who moved up."""
-    return trends.monthly_ranking(store_days(read_folder(spark, folder)))
+    return trends.monthly_ranking(open_mart(spark, folder, build=store_days))
 
 
 def like_for_like_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's growth on comparable days, as traffic times conversion times average receipt."""
-    return trends.like_for_like(sales_and_traffic(read_folder(spark, folder)))
+    return trends.like_for_like(open_mart(spark, folder, build=sales_and_traffic))
 
 
 def store_day_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Days on which a store's turnover is far from its usual level for that weekday."""
-    return trends.turnover_anomalies(sum_by_store_day(sale_entries(read_folder(spark, folder))))
+    days = open_mart(spark, folder, build=lambda tables: sum_by_store_day(sale_entries(tables)))
+    return trends.turnover_anomalies(days.where("receipts > 0"))
 
 
 def hourly_conversion(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,9 +54,9 @@ def peak_traffic_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def counter_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of days with sales but no visitors, which distort a store's conversion."""
-    return footfall.outages(sales_and_traffic(read_folder(spark, folder)))
+    return footfall.outages(open_mart(spark, folder, build=sales_and_traffic))
 
 
 def traffic_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated visitors for the days on which a store's counters failed."""
-    return footfall.estimate_missing_traffic(sales_and_traffic(read_folder(spark, folder)))
+    return footfall.estimate_missing_traffic(open_mart(spark, folder, build=sales_and_traffic))
