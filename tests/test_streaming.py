@@ -3,15 +3,17 @@
 import random
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.small_chain import SMALL_CHAIN
-from tests.support import assert_same_table, frame, run_sql, tables_of, texts
+from tests.support import assert_same_table, files_in, frame, run_sql, tables_of, texts
 from tillhouse.jobs.duckdb_sql import COUPON_FILE_REJECTS
 from tillhouse.schemas import HEADS, TRAFFIC
 from tillhouse.sources.tables import read_folder
 from tillhouse.streaming import duckdb_sql as sql
+from tillhouse.streaming import mart, sinks
 from tillhouse.streaming.coupons import CodeReuseAlerts, CouponFileIngest, PromoSpend
 from tillhouse.streaming.footfall import HourlyTraffic, SlidingConversion
 from tillhouse.streaming.job import read_inbox, read_text_inbox
@@ -21,6 +23,11 @@ from tillhouse.streaming.receipts import LateReceipts, ReceiptTotals, TradingSes
 DAY = "2021-01-31"
 
 
+@pytest.fixture(autouse=True)
+def merging_logs_early(monkeypatch):
+    monkeypatch.setattr(sinks, "SEGMENTS_PER_MERGE", 2)
+
+
 def deliver(job, **rows):
     inbox = f"{job.root}/inbox"
     for spec in job.inputs:
@@ -140,3 +147,38 @@ def test_a_late_lower_line_can_take_a_store_day_out_of_the_live_mart(spark, tmp_
     assert texts(job.result(), "coupon_discount") == ["9.00"]
     deliver(job, bills_item=[(1, 1, 10, 1, None, DAY)])
     assert texts(job.result()) == []
+
+
+BUSY_DAY = {
+    "bills_head": [(n, "S001", DAY) for n in range(500)],
+    "bills_item": [(n, 2, 10, 1, "20.00", DAY) for n in range(500)],
+    "coupons": [(n, "S001", n, 10, 1, DAY, f"code-{n // 2}") for n in range(500)],
+    "traffic": [("S001", n, DAY, None, DAY) for n in range(500)],
+}
+LATE_ROWS = {
+    "bills_item": [(7, 1, 10, 1, "9.00", DAY)],
+    "coupons": [(900, "S001", 7, 10, 1, DAY, "code-3")],
+}
+
+
+@pytest.mark.parametrize("job_type", [ReceiptTotals, CodeReuseAlerts, LiveMart])
+def test_a_late_row_neither_recomputes_nor_rewrites_its_day(spark, tmp_path, job_type):
+    at_rest = [tables_of(spark, **SMALL_CHAIN)] if job_type is LiveMart else []
+    job = job_type(spark, str(tmp_path), *at_rest)
+    deliver(job, **BUSY_DAY)
+    before = files_in(tmp_path)
+    with patch.object(mart, "sale_entries", wraps=mart.sale_entries) as worked_out:
+        deliver(job, **LATE_ROWS)
+    written = [pq.read_metadata(tmp_path / file).num_rows for file in files_in(tmp_path) - before]
+    assert 2 <= sum(written) <= 6
+    if job_type is LiveMart:
+        assert texts(worked_out.call_args.args[0].lines, "bill_id") == ["7", "7"]
+        assert texts(job.result(), "turnover", "coupon_discount") == ["10009.00 7503.00"]
+
+
+def test_the_live_mart_takes_back_what_it_booked_under_earlier_terms(spark, tmp_path):
+    for value, line_no in ((15, 2), (4, 1)):
+        terms = tables_of(spark, promo_types=[(1, "fixed")], promos=[(1, "", 1, 10, value)])
+        job, line = LiveMart(spark, str(tmp_path), terms), (1, line_no, 10, 1, "50.00", DAY)
+        deliver(job, coupons=SMALL_CHAIN["coupons"][:1], bills_item=[line])
+        assert texts(job.result(), "coupon_discount", "promo_items") == [f"{value}.00 1"]

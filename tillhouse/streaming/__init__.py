@@ -2,5 +2,6 @@
 
 Rows can be weeks late or come again at any time, and none may be lost or counted twice, so no
 watermark can bound a state store. Most jobs therefore keep their memory in Parquet tables and read
-only the dates that a batch touches. The state store serves the two jobs that no date divides.
+only the days and ranges that a batch touches. The state store serves the two jobs that no date
+divides.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import filled
-from tillhouse.operators.joins import lookup, stack
+from tillhouse.operators.joins import having_match, lookup, stack
 from tillhouse.operators.running import running_sums, with_range_block
 from tillhouse.plans.pricing import priced_coupons
 from tillhouse.promotions.misuse import coded_uses
@@ -25,8 +25,8 @@ from tillhouse.schemas import (
 )
 from tillhouse.session import run_together
 from tillhouse.sources.delimited import good_records, number_lines, parse_lines, rejected_lines
-from tillhouse.sources.stored import HashedTable
-from tillhouse.sources.tables import Tables
+from tillhouse.sources.stored import distinct_values
+from tillhouse.sources.tables import Tables, no_rows
 from tillhouse.streaming.job import ROCKSDB, StatefulJob, StreamJob
 from tillhouse.streaming.sinks import BatchLog, RunningTable
 
@@ -39,6 +39,11 @@ PROMO_SPEND = TableSpec(
     day_column="calday",
 )
 
+CODE_USES = TableSpec(
+    "code_uses", columns(coupon_id=LONG, code=TEXT, store_code=TEXT, calday=DAY), key=("coupon_id",)
+)
+USE = CODE_USES.columns
+
 REUSED_CODES = TableSpec(
     "reused_code_uses",
     columns(
@@ -90,8 +95,8 @@ class PromoSpend(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.coupons.write_unseen(batch, batch_id)
-        same_days = self.at_rest.on_days(self.coupons.days_of_batch(batch_id))
-        new = self.coupons.read_batch(batch_id)
+        new = self.coupons.read_latest_batch()
+        same_days = self.at_rest.on_days(distinct_values(new, F.col("calday")))
         priced = priced_coupons(same_days.replacing(COUPONS, new))
         entries = new.join(priced.select("coupon_id", "discount"), "coupon_id", "left").selectExpr(
             *PROMO_SPEND.key,
@@ -108,9 +113,9 @@ class PromoSpend(StreamJob):
 class CodeReuseAlerts(StatefulJob):
     """Raises an alert for each use of a code but its first, the one with the lowest ``coupon_id``.
 
-    Nearly all codes are used once. For those the state store remembers that one use, and nothing
-    is written. Each batch is handed the remembered use of its codes along with its own rows; only
-    codes with several uses go to the table, where they are renumbered when a lower id turns up.
+    The state store keeps each code's lowest and highest use, which no order of arrival can change.
+    Nearly all codes are used once and need nothing more. A batch numbers only the reused codes that
+    it holds, and writes only the uses that are new or whose numbers have changed.
     """
 
     inputs = (COUPONS,)
@@ -121,40 +126,56 @@ class CodeReuseAlerts(StatefulJob):
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
 
-    USE = ["coupon_id", "code", "store_code", "calday"]
-
-    def __init__(
-        self, spark: SparkSession, root: str, state_partitions: int | None = None, buckets: int = 8
-    ):
+    def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None):
         super().__init__(spark, root, state_partitions)
-        self.uses = HashedTable(spark, root, REUSED_CODES, "code", buckets).create()
+        self.all_uses = BatchLog(spark, root, CODE_USES)
+        self.numbered = BatchLog(spark, root, REUSED_CODES, _latest_numbers)
 
     def transform(self, streams: Tables) -> DataFrame:
-        uses = coded_uses(streams.coupons).select(self.USE)
-        # In a stream, current_timestamp is the batch's time and stays the same when it is replayed.
-        remembered = (
-            uses.withColumn("arrived_at", F.current_timestamp())
-            .groupBy("code")
-            .agg(F.min_by(F.struct(*self.USE), "arrived_at").alias("use"))
-        )
-        return stack(uses, remembered.select("use.*"))
+        uses = coded_uses(streams.coupons).select(USE)
+        return stack(uses, _extremes(uses))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.staging.put(batch, "arrived")
-        reused = self.staging.put(_of_reused_codes(arrived), "reused")
-        stored = self.uses.read_partitions(self.uses.partitions_of(reused))
-        known = _of_reused_codes(stack(stored, reused).select(self.USE).distinct())
-        blocked = self.staging.put(with_range_block(known, ["code", "coupon_id"], "block"), "known")
-        numbered = running_sums(blocked, ["code"], F.col("block"), ["coupon_id"], use_no=F.lit(1))
-        self.uses.replace_partitions(self.uses.compacted(numbered))
+        staged = self.staging.put(batch, "arrived")
+        arrived, reused = staged.where(filled("coupon_id")), staged.where("lowest < highest")
+        self.all_uses.write(arrived, batch_id)
+        own = having_match(arrived, reused, ["code"])
+        logged = _latest_numbers(having_match(self.numbered.read(), reused, ["code"]))
+        before = self.staging.put(logged, "before")
+        remembered = reused.select(F.inline(F.array("lowest", "highest")))
+        known = stack(own, before, remembered, self._hidden_uses(reused, own, before))
+        blocked = with_range_block(known.select(USE).distinct(), ["code", "coupon_id"], "block")
+        uses = self.staging.put(blocked, "known")
+        firsts = uses.groupBy("code").agg(F.min("coupon_id").alias("first_coupon_id"))
+        counted = running_sums(uses, ["code"], F.col("block"), ["coupon_id"], use_no=F.lit(1))
+        after = lookup(counted, firsts, ["code"])
+        self.numbered.write(after.join(before, ["coupon_id", "use_no"], "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.uses.read().where("use_no > 1")
+        return _latest_numbers(self.numbered.read().where("use_no > 1"))
+
+    def _hidden_uses(self, reused: DataFrame, own: DataFrame, before: DataFrame) -> DataFrame:
+        """A code's only earlier use leaves the state if one batch brings ids on both sides of it.
+
+        That is rare, and the only case in which the log of all uses is searched.
+        """
+        in_batch = _extremes(own).withColumnRenamed("deliveries", "new_deliveries")
+        enclosing = reused.join(in_batch, ["code", "lowest", "highest"])
+        hiding = enclosing.where("deliveries > new_deliveries").select("code")
+        unnumbered = hiding.join(before.where("use_no = 1"), "code", "left_anti")
+        if unnumbered.isEmpty():
+            return no_rows(self.spark, CODE_USES)
+        return having_match(self.all_uses.read(), unnumbered, ["code"])
+
+
+def _extremes(uses: DataFrame) -> DataFrame:
+    use = F.struct(*USE)
+    return uses.groupBy("code").agg(
+        F.min(use).alias("lowest"), F.max(use).alias("highest"), F.count("*").alias("deliveries")
+    )
 
 
-def _of_reused_codes(uses: DataFrame) -> DataFrame:
-    """The uses whose code has several ids, with the lowest as ``first_coupon_id``."""
-    ids = uses.groupBy("code").agg(
-        F.min("coupon_id").alias("first_coupon_id"), F.max("coupon_id").alias("last_id")
-    )
-    return lookup(uses, ids.where("first_coupon_id < last_id").drop("last_id"), ["code"])
+def _latest_numbers(numbered: DataFrame) -> DataFrame:
+    """Renumbering can only raise a use's number and lower its code's first id."""
+    latest = F.min("first_coupon_id").alias("first_coupon_id"), F.max("use_no").alias("use_no")
+    return numbered.groupBy(USE).agg(*latest).select(REUSED_CODES.columns)

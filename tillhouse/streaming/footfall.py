@@ -49,7 +49,7 @@ class HourlyTraffic(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.readings.write_unseen(batch, batch_id)
         usable = F.col("visitors") >= 0
-        entries = self.readings.read_batch(batch_id).select(
+        entries = self.readings.read_latest_batch().select(
             "store_code",
             hour_start("read_at").alias("hour_start"),
             F.lit(1).alias("readings"),
@@ -78,7 +78,7 @@ class SlidingConversion(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.readings.write_unseen(batch.where(filled("store_code", "read_at")), batch_id)
         hourly = (
-            visits_and_sales(batch, self.readings.read_batch(batch_id))
+            visits_and_sales(batch, self.readings.read_latest_batch())
             .groupBy("store_code", hour_start("time").alias("hour"))
             .agg(total("receipts").alias("receipts"), total("visitors").alias("visitors"))
         )

@@ -2,31 +2,56 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import filled
-from tillhouse.jobs.mart_loads import rebuild_days
-from tillhouse.operators.joins import stack
-from tillhouse.schemas import DAY, FACTS, MART, TEXT, TableSpec, columns
-from tillhouse.sources.stored import MonthlyTable
+from tillhouse.functions.arithmetic import total
+from tillhouse.operators.joins import having_match, stack
+from tillhouse.plans.mart import STORE_DAY, discount_entries, sale_entries, with_store_names
+from tillhouse.plans.sales import RECEIPT
+from tillhouse.schemas import (
+    COUPONS,
+    FACTS,
+    HEADS,
+    LINES,
+    LONG,
+    MART,
+    TEXT,
+    TRAFFIC,
+    TableSpec,
+    columns,
+)
+from tillhouse.session import run_together
 from tillhouse.sources.tables import Tables
 from tillhouse.streaming.job import StreamJob
-from tillhouse.streaming.sinks import BatchLog
+from tillhouse.streaming.sinks import BatchLog, RunningTable
+
+RECEIPT_FACTS = TableSpec(
+    "receipt_facts",
+    columns(fact=TEXT, **{f.name: f.dataType for s in (HEADS, LINES, COUPONS) for f in s.schema}),
+    day_column="calday",
+    arrival_column="bill_id",
+)
 
-ARRIVED_FACTS = TableSpec(
-    "arrived_facts",
-    columns(fact=TEXT, day=DAY, **{f.name: f.dataType for spec in FACTS for f in spec.schema}),
-    day_column="day",
+RECEIPT_MEASURES = ["turnover", "items_sold", "receipts", "coupon_discount", "promo_items"]
+BOOKINGS = TableSpec(
+    "receipt_bookings",
+    columns(bill_id=LONG, **{n: MART.schema[n].dataType for n in STORE_DAY + RECEIPT_MEASURES}),
+    day_column="calday",
+    arrival_column="bill_id",
 )
 
 
 class LiveMart(StreamJob):
-    """Logs every arriving fact row and rebuilds the days that a batch touched from that log.
+    """Works out the receipts that a batch touches anew, and books the differences to the mart.
 
-    Adding to the mart would not do: a late head brings lines that came long ago into it, and a
-    late line can reprice a coupon. Rebuilding uses the nightly job's own plan, so the two agree.
-    All four streams feed one query, which keeps the mart to a single writer.
+    Adding the batch's own rows would not do: a late head brings in lines that came long ago, and a
+    late line can reprice a coupon. So the facts are logged, as is what has been booked for each
+    receipt. The receipts go through the nightly job's own plan, so the two marts agree. All four
+    streams feed one query, which keeps the mart to a single writer.
     """
 
     inputs = FACTS
@@ -34,24 +59,54 @@ class LiveMart(StreamJob):
     def __init__(self, spark: SparkSession, root: str, dimensions: Tables):
         super().__init__(spark, root)
         self.dimensions = dimensions
-        self.facts = BatchLog(spark, root, ARRIVED_FACTS)
-        self.mart = MonthlyTable(spark, root, MART).create()
+        self.facts = BatchLog(spark, root, RECEIPT_FACTS)
+        self.bookings = BatchLog(spark, root, BOOKINGS, _net_bookings)
+        self.readings = BatchLog(spark, root, TRAFFIC.named("readings"))
+        self.mart = RunningTable(spark, root, MART.with_columns(readings=LONG), self._mart_rows)
 
     def transform(self, streams: Tables) -> DataFrame:
         def tagged(fact: TableSpec) -> DataFrame:
-            tags = {"fact": F.lit(fact.name), "day": F.col(fact.day_column)}
-            return streams.read(fact).withColumns(tags)
+            dated = streams.read(fact).where(filled(fact.day_column))
+            return dated.withColumn("fact", F.lit(fact.name))
 
-        return stack(*map(tagged, FACTS)).where(filled("day"))
+        return stack(*map(tagged, FACTS))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.facts.write(batch, batch_id)
-        days = self.facts.days_of_batch(batch_id)
-        logged = self.facts.read_days(days)
-        tables = self.dimensions.with_facts(
-            lambda fact: logged.where(F.col("fact") == fact.name).select(fact.columns)
+        readings = batch.where(F.col("fact") == TRAFFIC.name)
+        logs = {
+            "receipts": partial(self._book_receipts, batch.where(filled("bill_id")), batch_id),
+            "readings": partial(self.readings.write_unseen, readings, batch_id),
+        }
+        run_together(self.spark, logs)
+        visits = self.readings.read_latest_batch().selectExpr(
+            "visit_date AS calday", "store_code", "visitors AS traffic", "1 AS readings"
         )
-        rebuild_days(self.mart, tables, days)
+        self.mart.add(stack(self.bookings.read_latest_batch(), visits), batch_id)
 
     def result(self) -> DataFrame:
-        return self.mart.read()
+        return self.mart.read().select(MART.columns)
+
+    def _book_receipts(self, arrived: DataFrame, batch_id: int) -> None:
+        self.facts.write(arrived, batch_id)
+        touched = self.facts.read_latest_batch()
+        logged, booked = (
+            having_match(log.read_near(touched), touched, RECEIPT)
+            for log in (self.facts, self.bookings)
+        )
+        known = self.staging.put(logged, "known")
+        tables = self.dimensions.with_facts(
+            lambda fact: known.where(F.col("fact") == fact.name).select(fact.columns)
+        )
+        reversed_bookings = booked.withColumns({name: -F.col(name) for name in RECEIPT_MEASURES})
+        entries = stack(sale_entries(tables), discount_entries(tables), reversed_bookings)
+        self.bookings.write(_net_bookings(entries), batch_id)
+
+    def _mart_rows(self, sums: DataFrame) -> DataFrame:
+        founded = sums.where("receipts > 0 OR promo_items > 0 OR readings > 0")
+        return with_store_names(founded, self.dimensions.stores)
+
+
+def _net_bookings(entries: DataFrame) -> DataFrame:
+    sums = [total(name).alias(name) for name in RECEIPT_MEASURES]
+    changes = " OR ".join(f"{name} <> 0" for name in RECEIPT_MEASURES)
+    return entries.groupBy("bill_id", *STORE_DAY).agg(*sums).where(changes)

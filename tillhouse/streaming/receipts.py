@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import filled
+from tillhouse.functions.arithmetic import money_total, total
 from tillhouse.functions.clock import hours
 from tillhouse.operators.joins import stack
 from tillhouse.operators.running import greatest_before, with_range_block
@@ -24,10 +25,11 @@ from tillhouse.schemas import (
     columns,
 )
 from tillhouse.session import run_together
-from tillhouse.sources.stored import DailyTable, StoredTable
+from tillhouse.sources.slots import Editions
+from tillhouse.sources.stored import StoredTable
 from tillhouse.sources.tables import Tables
 from tillhouse.streaming.job import StatefulJob, StreamJob
-from tillhouse.streaming.sinks import BatchLog, RunningTable
+from tillhouse.streaming.sinks import BatchLog
 
 RECEIPT_TOTALS = TableSpec(
     "receipt_totals",
@@ -42,6 +44,7 @@ RECEIPT_TOTALS = TableSpec(
     ),
     key=tuple(RECEIPT),
     day_column="calday",
+    arrival_column="bill_id",
 )
 
 SESSIONS = TableSpec(
@@ -59,13 +62,17 @@ ARRIVAL = ["received_at", "bill_id"]
 
 
 class ReceiptTotals(StreamJob):
-    """Assembles receipts from heads and lines, whichever comes first and however far apart."""
+    """Assembles receipts from heads and lines, whichever comes first and however far apart.
+
+    A batch writes only its own sums per receipt. The few receipts that span batches are added up
+    when the table is read, and for good when its segments are merged.
+    """
 
     inputs = (HEADS, LINES)
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.receipts = RunningTable(spark, root, RECEIPT_TOTALS, DailyTable, ["store_code"])
+        self.receipts = BatchLog(spark, root, RECEIPT_TOTALS, _sum_receipts)
 
     def transform(self, streams: Tables) -> DataFrame:
         return stack(
@@ -74,7 +81,7 @@ class ReceiptTotals(StreamJob):
         ).where(filled("calday"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.receipts.add(batch, batch_id)
+        self.receipts.write(_sum_receipts(batch), batch_id)
 
     def result(self) -> DataFrame:
         status = (
@@ -82,7 +89,7 @@ class ReceiptTotals(StreamJob):
             .when(F.col("line_count") == 0, "no_lines")
             .otherwise("matched")
         )
-        receipts = self.receipts.read().withColumn("status", status)
+        receipts = _sum_receipts(self.receipts.read()).withColumn("status", status)
         return receipts.select(*RECEIPT, "status", "store_code", "line_count", "items", "amount")
 
 
@@ -133,7 +140,7 @@ class LateReceipts(StreamJob):
         super().__init__(spark, root)
         self.on_time = BatchLog(spark, root, ON_TIME_RECEIPTS)
         self.late = BatchLog(spark, root, LATE_RECEIPTS)
-        self.newest = BatchLog(spark, root, NEWEST_SALES)
+        self.newest = Editions(spark, root, NEWEST_SALES)
 
     def transform(self, streams: Tables) -> DataFrame:
         return streams.heads
@@ -142,7 +149,7 @@ class LateReceipts(StreamJob):
         blocked = with_range_block(batch, ["store_code", *ARRIVAL], "block")
         receipts = self.staging.put(blocked, "receipts")
         timed = filled("store_code", "sold_at")
-        before = self.newest.read_batch(batch_id - 1)
+        before = self.newest.read_before(batch_id)
         after = stack(before, receipts.where(timed)).groupBy("store_code")
         compared = self.staging.put(_with_newest_sale(receipts.where(timed), before), "compared")
         is_late = F.col("sold_at") < F.col("newest_sold_at") - hours(LATE_AFTER_HOURS)
@@ -158,6 +165,14 @@ class LateReceipts(StreamJob):
         return self.late.read()
 
 
+def _sum_receipts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(RECEIPT).agg(
+        F.max("store_code").alias("store_code"),
+        *[total(name).alias(name) for name in ("heads", "line_count", "items")],
+        money_total("amount").alias("amount"),
+    )
+
+
 def _with_newest_sale(receipts: DataFrame, before: DataFrame) -> DataFrame:
     in_batch = greatest_before(receipts, ["store_code"], F.col("block"), ARRIVAL, "sold_at", "near")
     return in_batch.join(before.toDF("store_code", "earlier"), "store_code", "left").select(

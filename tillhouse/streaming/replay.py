@@ -45,10 +45,10 @@ def replay(job: StreamJob, history: Tables, inbox: str, deliveries: int = DELIVE
 
 
 def _ranges(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
-    """The rows in equal ranges of a column of ids or times."""
-    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
-    if lowest is None:
-        return [rows] * parts
-    cuts = [lowest + (highest - lowest) * part // parts for part in range(1, parts)]
+    """The rows in ranges of a column of ids or times, with about equally many in each."""
+    shares = F.lit([part / parts for part in range(1, parts)]).cast("array<double>")
+    cuts = rows.agg(F.percentile_approx(column, shares, 100)).first()[0]
+    if cuts is None:
+        return [rows] + [rows.limit(0)] * (parts - 1)
     beyond = [F.col(column) > typed_literal(cut, rows.schema[column].dataType) for cut in cuts]
     return [rows.where(a & ~b) for a, b in pairwise([F.lit(True), *beyond, F.lit(False)])]

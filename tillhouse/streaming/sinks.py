@@ -2,124 +2,141 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from datetime import date
+from collections.abc import Callable, Collection, Sequence
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions import filled, one_of, typed_literal
+from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import total
 from tillhouse.functions.dates import first_of_month
 from tillhouse.operators.joins import stack
 from tillhouse.schemas import DAY, LONG, TableSpec
 from tillhouse.scratch import Staging
-from tillhouse.sources.stored import MonthlyTable, distinct_values
-from tillhouse.sources.tables import conform, no_rows
+from tillhouse.session import matching_paths
+from tillhouse.sources.slots import Slot, SlottedTable
+from tillhouse.sources.stored import NULL_PARTITION, MonthlyTable
+from tillhouse.sources.tables import MONTH, conform
 
+Step = Callable[[DataFrame], DataFrame]
 
-class BatchLog:
-    """An append-only table, partitioned by month and batch: a batch overwrites only itself."""
+SEGMENTS_PER_MERGE = 8
+LARGEST_SEGMENT_BATCHES = 4096
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
-        self.spark = spark
-        self.spec = spec
-        self.path = spec.path_in(root)
-        self.layout = spec.with_columns(part_month=DAY, batch_id=LONG)
-        empty = no_rows(spark, self.layout)
-        empty.write.mode("ignore").partitionBy("part_month", "batch_id").parquet(self.path)
 
-    def read(self) -> DataFrame:
-        return self._read(F.lit(True))
+class BatchLog(SlottedTable):
+    """An append-only table in which each batch writes one segment, partitioned by month.
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        return self._read(F.col("batch_id") == batch_id)
+    Segments of equally many batches are merged eight at a time, so a year of five-minute batches
+    lies in about fifty and a row is rewritten four times. ``combine`` may reduce the merged rows.
+    """
 
-    def read_days(self, days: Collection[date | None]) -> DataFrame:
-        return self._read(self._on_days(days))
+    def __init__(
+        self, spark: SparkSession, root: str, spec: TableSpec, combine: Step | None = None
+    ):
+        super().__init__(spark, root, spec)
+        self.combine = combine or (lambda rows: rows)
+        self.order = [name for name in (spec.day_column, spec.arrival_column) if name]
+
+    def segments(self) -> list[Slot]:
+        """The slots in use, oldest first: those that no merged one covers."""
+        used: list[Slot] = []
+        for slot in sorted(self.sealed_slots(), key=lambda slot: (slot.first, -slot.last)):
+            if not used or slot.first > used[-1].last:
+                used.append(slot)
+        return used
 
-    def days_of_batch(self, batch_id: int) -> set[date]:
-        return distinct_values(self.read_batch(batch_id), F.col(self.spec.day_column))
+    def read(self) -> DataFrame:
+        return self._read(self.segments())
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        day = F.col(self.spec.day_column) if self.spec.day_column else F.lit(None).cast(DAY)
-        (
-            conform(rows, self.spec)
-            .withColumns({"part_month": F.trunc(day, "month"), "batch_id": F.lit(batch_id)})
-            .sortWithinPartitions("part_month", "batch_id", day)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("part_month", "batch_id")
-            .parquet(self.path)
-        )
+    def read_latest_batch(self) -> DataFrame:
+        return self._read(self.segments()[-1:])
 
-    def write_unseen(self, rows: DataFrame, batch_id: int) -> None:
-        """Store, once each, the rows that no earlier batch brought.
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """What is logged for the days of ``rows``, within each day's range of the arrival column.
 
-        A copy equals its original in every column, so only the batch's own days and its own range
-        of the arrival column are searched.
+        Other months are not even listed, and other days and ranges are skipped inside the files.
         """
-        arrival = F.col(self.spec.arrival_column)
-        days, lowest, highest = rows.agg(
-            F.collect_set(F.struct(self.spec.day_column)), F.min(arrival), F.max(arrival)
-        ).first()
-        arrival_type = self.spec.schema[self.spec.arrival_column].dataType
-        bounds = [typed_literal(bound, arrival_type) for bound in (lowest, highest)]
-        earlier = (F.col("batch_id") < batch_id) & arrival.between(*bounds)
-        seen = self._read(earlier & self._on_days([day for (day,) in days]))
-        self.write(rows.select(self.spec.columns).subtract(seen), batch_id)
+        day, arrival = self.spec.day_column, self.spec.arrival_column
+        ranges = rows.groupBy(day).agg(F.min(arrival), F.max(arrival)).collect()
+        kind = self.spec.schema[arrival].dataType.simpleString()
+        conditions = [
+            (f"{day} = DATE '{value}'" if value else f"{day} IS NULL")
+            + f" AND {arrival} >= CAST('{low}' AS {kind}) AND {arrival} <= CAST('{high}' AS {kind})"
+            for value, low, high in ranges
+            if low is not None
+        ]
+        months = {str(first_of_month(value)) if value else NULL_PARTITION for value, *_ in ranges}
+        near = " OR ".join([f"{arrival} IS NULL", *conditions])
+        return self._read(self.segments(), months).where(near)
 
-    def _on_days(self, days: Collection[date | None]) -> Column:
-        months = {day and first_of_month(day) for day in days}
-        return one_of("part_month", months) & one_of(self.spec.day_column, days)
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, unless it is there already, and merge earlier ones if that is due."""
+        used = self.segments()
+        if not used or used[-1].last < batch_id:
+            self._fill(self._writer(rows), batch_id, batch_id, used)
+        if len(used) >= SEGMENTS_PER_MERGE:
+            self._merge_once()
 
-    def _read(self, condition: Column) -> DataFrame:
-        rows = self.spark.read.schema(self.layout.schema).parquet(self.path)
-        return rows.where(condition).select(self.spec.columns)
+    def write_unseen(self, rows: DataFrame, batch_id: int) -> None:
+        """Store, once each, the rows that no earlier batch brought."""
+        self.write(rows.select(self.spec.columns).subtract(self.read_near(rows)), batch_id)
+
+    def _merge_once(self) -> None:
+        used = self.segments()
+        for batches, alike in groupby(used[:-1], key=lambda slot: slot.last - slot.first + 1):
+            run = list(alike)[:SEGMENTS_PER_MERGE]
+            if len(run) == SEGMENTS_PER_MERGE and batches < LARGEST_SEGMENT_BATCHES:
+                clustering = self.order or self.spec.key
+                rows = self.combine(self._read(run)).repartitionByRange(*clustering)
+                self._fill(self._writer(rows), run[0].first, run[-1].last, used)
+                return
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        day = F.col(self.spec.day_column) if self.spec.day_column else F.lit(None).cast(DAY)
+        dated = conform(rows, self.spec).withColumn(MONTH, F.trunc(day, "month"))
+        return dated.sortWithinPartitions(MONTH, *self.order).write.partitionBy(MONTH)
+
+    def _read(self, segments: Sequence[Slot], months: Collection[str] = ("*",)) -> DataFrame:
+        if not segments or not months:
+            return self._read_folders()
+        any_slot, any_month = ",".join(slot.name for slot in segments), ",".join(months)
+        found = matching_paths(self.spark, f"{self.path}/{{{any_slot}}}/{MONTH}={{{any_month}}}")
+        return self._read_folders(*[folder.toString() for folder in found])
 
 
 class RunningTable:
-    """A keyed table of aggregates to which every batch adds its own.
+    """A keyed table of sums, with few rows a day, to which every batch adds its own.
 
     Each row carries the last batch that went into it, so a batch that is delivered again is
     recognised row by row, even if only some partitions had been written before a stop.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        spec: TableSpec,
-        layout: type[MonthlyTable] = MonthlyTable,
-        labels: Sequence[str] = (),
-    ):
-        """Columns outside the key are summed, except ``labels``, which keep their one value."""
-        self.key, self.labels = list(spec.key), list(labels)
-        self.sums = [name for name in spec.columns if name not in self.key + self.labels]
-        self.table = layout(spark, root, spec.with_columns(last_batch=LONG)).create()
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, finish: Step | None = None):
+        """``finish`` may drop rows from the sums, and adds the columns that are not summed."""
+        self.key = list(spec.key)
+        self.finish = finish or (lambda rows: rows)
+        self.table = MonthlyTable(spark, root, spec.with_columns(last_batch=LONG)).create()
         self.staging = Staging(spark)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("last_batch")
 
     def add(self, entries: DataFrame, batch_id: int) -> None:
-        """Fold ``entries``, any number per key, into the partitions that they touch."""
-        sums = [total(name).alias(name) for name in self.sums]
-        summed = entries.groupBy(self.key + self.labels).agg(*sums)
+        """Fold ``entries``, any number per key, into the months that they touch."""
+        sums = [n for n in self.table.spec.columns if n in entries.columns and n not in self.key]
+        summed = entries.groupBy(self.key).agg(*[total(name).alias(name) for name in sums])
         added = self.staging.put(summed, "added")
-        stored = self.table.read_partitions(self.table.partitions_of(added))
+        months = self.table.partitions_of(added)
 
         def merged(name: str) -> Column:
             as_stored = F.sum(F.when(filled("last_batch"), F.col(name)))
             return F.when(F.max("last_batch") >= batch_id, as_stored).otherwise(F.sum(name))
 
         rows = (
-            stack(stored, added)
+            stack(self.table.read_partitions(months), added)
             .groupBy(self.key)
-            .agg(
-                F.lit(batch_id).alias("last_batch"),
-                *[merged(name).alias(name) for name in self.sums],
-                *[F.max(name).alias(name) for name in self.labels],
-            )
+            .agg(F.lit(batch_id).alias("last_batch"), *[merged(name).alias(name) for name in sums])
         )
-        self.table.replace_partitions(self.table.compacted(rows))
+        self.table.replace_partitions(self.table.compacted(self.finish(rows)), months)
