@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import count
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,8 @@ from tillhouse.models.coupon_use import predict_coupon_use
 from tillhouse.models.demand import forecast_demand
 from tillhouse.models.recommendations import recommend
 from tillhouse.models.traffic import forecast_traffic
-from tillhouse.plans.duckdb_sql import DAILY_TRAFFIC
+from tillhouse.operators import pairs
+from tillhouse.plans.duckdb_sql import COUPON_PRICING, DAILY_TRAFFIC
 from tillhouse.promotions.duckdb_sql import OFFERS
 from tillhouse.schemas import COUPONS
 from tillhouse.sources.tables import read_folder
@@ -214,5 +217,74 @@ def test_a_price_cut_during_a_promotion_is_not_taken_for_its_effect(spark, tmp_p
         "promos": [(1, "", 1, 1, 10, days[40], None)],
     }
     (effect,) = queries.promo_causal_effect(spark, write_folder(tmp_path, chain)).collect()
-    assert effect.measured_days == 20
+    assert effect.product_days == 20
     assert abs(effect.extra_net_turnover) < effect.actual_turnover / 100
+
+
+def noisy_chain(seed):
+    """Made-up sales at 100 roubles a unit, by chance, of which a tenth is returned.
+
+    Promotions 0 to 19 each raise their product's sales by 60% for four weeks, and promotion 20 does
+    so from the first day to the last. Three tenths of the extra units are taken from product 99.
+    """
+    chance, ids = np.random.default_rng(seed), count()
+    days = [date(2021, 1, 4) + timedelta(days=number) for number in range(140)]
+    starts = chance.choice([14, 21, 70, 77, 84], 20)
+    periods = [*(days[start : start + 28] for start in starts), days]
+    heads, lines, effects = [], [], np.zeros(21)
+    for day in days:
+        receipts = [next(ids) for _ in range(chance.integers(20, 40))]
+        heads += [(bill_id, "S001", day) for bill_id in receipts]
+        extra = np.array([0.6 * len(receipts) * (day in period) for period in periods])
+        effects += extra * 100 * 0.9 * 0.7
+        rates = dict(enumerate(len(receipts) + extra))
+        rates[99] = 20 * len(receipts) - 0.3 * sum(extra)
+        for product, rate in rates.items():
+            sold = chance.poisson(rate)
+            for qty in (sold, -chance.binomial(sold, 0.1)):
+                lines.append((receipts[0], next(ids), product, qty, 100 * qty, day))
+    promos = [(n, "", 1, n, 10, period[0], period[-1]) for n, period in enumerate(periods)]
+    return {"bills_head": heads, "bills_item": lines, "promos": promos}, effects
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_effects_planted_in_noise_are_found_within_their_stated_errors(spark, tmp_path, seed):
+    chain, planted = noisy_chain(seed)
+    found = sorted(queries.promo_causal_effect(spark, write_folder(tmp_path, chain)).collect())
+    errors = np.array([row.standard_error for row in found], float)
+    misses = (np.array([row.extra_net_turnover for row in found], float) - planted) / errors
+    assert np.abs(misses).max() < 3.5
+    assert 0.4 < np.sqrt(np.mean(misses**2)) < 1.6
+    assert (errors[:20] < planted[:20] / 4).all()
+    assert abs(found[0].diverted_share - 0.3) < 3 * found[0].diverted_share_error < 0.2
+    assert found[0].borrowed_share < 0.01 and found[20].borrowed_share == 1
+
+
+def test_every_coupon_is_charged_and_every_estimate_has_an_error(spark, folder):
+    costs = f"""
+    SELECT promo_id, coalesce(sum(discount), 0) AS cost
+    FROM (SELECT DISTINCT promo_id FROM promos) LEFT JOIN ({COUPON_PRICING}) USING (promo_id)
+    GROUP BY promo_id
+    """
+    effects = queries.promo_causal_effect(spark, folder)
+    for row in side_by_side(effects, run_sql(folder, costs), "promo_id"):
+        assert row["discount"] == row["cost"]
+        assert row["diverted_share_error"] > 0
+        if row["cost"] or row["actual_turnover"]:
+            assert row["extra_net_turnover"] is not None
+        if row["product_days"]:
+            assert row["standard_error"] > 0
+
+
+def test_wide_receipts_of_rare_products_add_no_pairs(spark):
+    day = "2021-02-01"
+    usual = [(n, item, item, 1, 1, day) for n in range(25) for item in (1, 2)]
+    wide = [(n, item, item, 1, 1, day) for n in (100, 101) for item in range(1000, 3000)]
+    mixed = [(n, item, item, 1, 1, day) for n in (200, 201) for item in (1, *range(5000, 5100))]
+    with patch.object(pairs, "_add_held_back", wraps=pairs._add_held_back) as counted:
+        suggested = recommend(tables_of(spark, bills_item=usual + wide + mixed).lines, MARCH)
+    assert counted.call_args.args[0].count() == 1 + 100
+    assert texts(suggested.where("product_id = 1"), "place", "suggested_product_id") == [
+        "1 2",
+        *[f"{place} {4998 + place}" for place in range(2, 6)],
+    ]

@@ -18,7 +18,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.arithmetic import total
 from tillhouse.functions.dates import DayLike, day_literal
+from tillhouse.operators.joins import stack
 from tillhouse.plans.pricing import PRICED_KINDS, promoted_lines, with_terms
 from tillhouse.promotions.offers import offers, with_promotion_count
 from tillhouse.scratch import checkpoint, spool
@@ -84,16 +86,22 @@ def _features() -> dict[str, Column]:
 
 
 def _fit_terms(cells: DataFrame) -> Column:
-    """Weighting by the root of the offers keeps a few huge promotions from deciding the fit."""
+    """Weighting by the root of the offers keeps a few huge promotions from deciding the fit.
+
+    Every group has one more offer, taken at the overall rate, and one such offer stands alone. The
+    odds then stay finite where offers are few or none, or all have the same outcome.
+    """
     features = _features()
-    groups = checkpoint(
-        cells.groupBy("promo_id", *TERMS)
-        .agg(F.sum("offers").alias("offers"), F.sum("taken").alias("taken"))
-        .withColumns({"share": F.expr("taken / offers"), "weight": F.sqrt("offers"), **features})
+    taken, offered = cells.agg(total("taken"), total("offers")).first()
+    usual = (taken + 1) / (offered + 2)
+    counted = cells.groupBy("promo_id", *TERMS).agg(
+        ((F.sum("taken") + usual) / (F.sum("offers") + 1)).alias("share"),
+        F.sqrt(F.sum("offers") + 1).alias("weight"),
+    )
+    alone = cells.sparkSession.range(1, numPartitions=1).withColumns(
+        {"share": F.lit(usual), "weight": F.lit(1.0), **dict.fromkeys(features, F.lit(0.0))}
     )
-    taken, offered = groups.agg(F.zeroifnull(F.sum("taken")), F.zeroifnull(F.sum("offers"))).first()
-    if min(taken, offered - taken) < PRIOR_OFFERS:
-        return F.lit(math.log((taken + 1) / (offered - taken + 1)))
+    groups = checkpoint(stack(counted.withColumns(features), alone))
     regression = GeneralizedLinearRegression(
         family="binomial", labelCol="share", weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-3
     )

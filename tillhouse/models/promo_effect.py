@@ -1,14 +1,14 @@
 """The extra net turnover that each promotion caused.
 
-For every promoted product and day, the units that would have sold anyway are imputed from the
-product's days without any promotion:
+For every promoted product and trading day, the units that would have sold anyway are imputed as
 
-    its units per receipt  x  the chain's receipts that day  x  relative price ** elasticity
+    its usual units per receipt  x  the chain's receipts that day  x  price ** elasticity
 
-Receipts carry the season and the weekday, and the last factor the changes of shelf price.
-Promotions that overlap share a day's surplus equally. What the surplus took from other products
-is estimated for the chain as a whole, from how the spending per receipt on them falls on days with
-more promotions.
+Receipts carry the season and the weekday, and the last factor the changes of shelf price. The usual
+rate comes from the product's days without a promotion. Where those say little, its promoted days
+fill in, less the lift that promotions have across the chain. Returns net off on both sides, and
+promotions that overlap share a day's surplus equally. What the surplus took from other products is
+estimated for the chain as a whole, together with how uncertain that is.
 
 These are estimates from observation. They are causal only as far as promotions were not timed to
 meet demand that would have come anyway.
@@ -16,119 +16,142 @@ meet demand that would have come anyway.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import money_total, total
+from tillhouse.functions.dates import day_series, week_start
 from tillhouse.operators.joins import stack
-from tillhouse.operators.series import fill_days
 from tillhouse.plans.pricing import PROMO_PRODUCT, priced_coupons
 from tillhouse.promotions.offers import promotion_runs, with_promotion_count
-from tillhouse.schemas import MONEY_TOTAL
+from tillhouse.schemas import DAY, MONEY_TOTAL
 from tillhouse.scratch import spool
 from tillhouse.sources.tables import Tables
 
-FEWEST_PLAIN_DAYS = 7
-ELASTICITY_RANGE = (-4.0, 0.0)
+# How many sold units' worth of evidence a prior counts for. Four means that a product's lift is
+# expected to differ from the chain's by about a half.
+PRIOR_UNITS = 4
+
+# Before the data are seen, the diverted share has the mean and variance of any share from 0 to 1.
+PRIOR_SHARE, PRIOR_SHARE_VARIANCE = 0.5, 1 / 12
 
 
 def promotion_effects(tables: Tables) -> DataFrame:
-    """One row per promotion. Sums cover the ``measured_days`` of its ``product_days``.
+    """One row per promotion, charged with every priced coupon, also one used outside its dates.
 
-    A day is not measured if its product has too few days without a promotion to compare with.
-    The ``standard_error`` takes the elasticity and the diverted share as known.
+    ``borrowed_share`` is the part of the expectation that rests on the chain's lift rather than on
+    the products' own plain days. The ``standard_error`` covers chance in the sales, the expectation
+    and the ``diverted_share``. A promotion whose products never sold has no estimate.
     """
     sales = spool(_daily_sales(tables))
     trading_days = tables.heads.where(filled("calday")).groupBy("calday")
     receipts = spool(trading_days.agg(F.count("*").alias("receipts")))
     days = spool(_with_expected_turnover(spool(_panel(sales, receipts, tables.promos))))
-    diverted = _diverted_share(days, sales, receipts)
-
-    periods = tables.promos.select(*PROMO_PRODUCT, "starts_on", "ends_on")
-    promo_day = [*PROMO_PRODUCT, "calday"]
-    costs = priced_coupons(tables).groupBy(promo_day).agg(F.sum("discount").alias("discount"))
-    measured, share = filled("expected"), 1 / F.col("promotions")
-    expected = F.sum(F.col("expected") * share)
-    # Chance in the promoted days themselves, and in the plain days that set their expectation.
-    variance = F.max("dispersion") * (
-        F.sum(F.col("expected") * share * share) + expected * expected / F.max("plain_expected")
-    )
-    products = (
-        days.join(periods, "product_id")
-        .where(promotion_runs())
-        .join(costs, promo_day, "left")
-        .groupBy(PROMO_PRODUCT)
-        .agg(
-            F.count("*").alias("product_days"),
-            F.count_if(measured).alias("measured_days"),
-            F.sum(F.when(measured, F.col("turnover") * share)).alias("actual"),
-            expected.alias("expected"),
-            F.sum(F.when(measured, F.col("discount"))).alias("discount"),
-            variance.alias("variance"),
-        )
-    )
-    surplus = F.sum("actual") - F.sum("expected")
-    estimates = {
-        "actual_turnover": F.sum("actual"),
-        "expected_turnover": F.sum("expected"),
+    diverted, diverted_error = _diverted_share(days, sales, receipts)
+
+    surplus, variance = total("actual") - total("expected"), total("variance")
+    spread = (1 - diverted) ** 2 * variance + diverted_error**2 * (variance + surplus * surplus)
+    has_evidence = F.count("actual") + F.count("discount") > 0
+    amounts = {
+        "actual_turnover": total("actual"),
+        "expected_turnover": total("expected"),
         "taken_from_others": surplus * diverted,
         "discount": money_total("discount"),
-        "extra_net_turnover": surplus * (1 - diverted) - total("discount"),
-        "standard_error": F.sqrt(F.sum("variance")) * (1 - diverted),
+        "extra_net_turnover": F.when(has_evidence, surplus * (1 - diverted) - total("discount")),
+        "standard_error": F.when(has_evidence, F.sqrt(spread)),
     }
-    return (
-        stack(products, tables.promos.select("promo_id"))
-        .groupBy("promo_id")
-        .agg(
-            total("product_days").alias("product_days"),
-            total("measured_days").alias("measured_days"),
-            *[value.cast(MONEY_TOTAL).alias(name) for name, value in estimates.items()],
-        )
+    entries = stack(
+        _promoted_products(days, tables.promos),
+        priced_coupons(tables).select("promo_id", "discount"),
+        tables.promos.select("promo_id"),
+    )
+    return entries.groupBy("promo_id").agg(
+        total("product_days").alias("product_days"),
+        *[value.cast(MONEY_TOTAL).alias(name) for name, value in amounts.items()],
+        F.round(F.try_divide(F.sum("borrowed"), F.sum("expected")), 6).alias("borrowed_share"),
+        F.lit(diverted).alias("diverted_share"),
+        F.lit(diverted_error).alias("diverted_share_error"),
     )
 
 
 def _daily_sales(tables: Tables) -> DataFrame:
-    """Units and turnover per promoted product and day; all other products share a null id."""
-    sold = tables.lines.where(filled("product_id", "calday")).where("qty > 0 AND amount > 0")
+    """Per promoted product and day, what was sold and the ``turnover`` net of returns.
+
+    All other products share a null id.
+    """
+    is_sale, amount = F.expr("qty > 0 AND amount > 0"), F.col("amount").cast("double")
     promoted = tables.promos.selectExpr("product_id", "product_id AS promoted_id").distinct()
     return (
-        sold.join(promoted, "product_id", "left")
+        tables.lines.where(filled("product_id", "calday"))
+        .join(promoted, "product_id", "left")
         .groupBy(F.col("promoted_id").alias("product_id"), "calday")
-        .agg(F.sum("qty").alias("units"), F.sum("amount").cast("double").alias("turnover"))
+        .agg(
+            total(F.when(is_sale, F.col("qty"))).alias("units"),
+            total(F.when(is_sale, F.col("amount"))).cast("double").alias("sold"),
+            total(amount * amount).alias("squared_amounts"),
+            total("amount").cast("double").alias("turnover"),
+        )
     )
 
 
 def _panel(sales: DataFrame, receipts: DataFrame, promos: DataFrame) -> DataFrame:
-    """Each promoted product on every trading day since its first sale, at its latest price."""
-    last_day = F.lit(receipts.agg(F.max("calday")).first()[0]).cast("date")
-    promoted = sales.where(filled("product_id"))
+    """Each promoted product that ever sold on every trading day, at its latest or first price."""
+    span = [F.lit(day).cast(DAY) for day in receipts.agg(F.min("calday"), F.max("calday")).first()]
+    price = F.try_divide("sold", "units")
+    products = sales.where(filled("product_id")).where("units > 0").groupBy("product_id")
+    grid = products.agg(F.min_by(price, "calday").alias("price"))
     so_far = Window.partitionBy("product_id").orderBy("calday")
-    days = fill_days(promoted, "product_id", ["units", "turnover"], until=last_day).withColumn(
-        "price", F.last(F.try_divide("turnover", "units"), ignorenulls=True).over(so_far)
+    days = (
+        grid.withColumn("calday", F.explode(day_series(*span)))
+        .join(receipts, "calday")
+        .join(sales, ["product_id", "calday"], "left")
+        .fillna(0)
+        .withColumn("price", F.coalesce(F.last(price, ignorenulls=True).over(so_far), "price"))
     )
-    return with_promotion_count(days, promos).join(receipts, "calday")
+    return with_promotion_count(days, promos)
 
 
 def _with_expected_turnover(panel: DataFrame) -> DataFrame:
+    """Add the ``expected`` turnover without a promotion, and what its uncertainty depends on.
+
+    ``dispersion`` is the variance per rouble of turnover. It starts from that of independent lines
+    and moves to the one seen on plain days.
+    """
     plain, product = F.col("promotions") == 0, Window.partitionBy("product_id")
 
-    def over_plain_days(value: Column) -> Column:
-        return F.sum(F.when(plain, value)).over(product)
-
-    exposure = F.col("receipts") * F.pow("price", _elasticity(panel.where(plain)))
-    plain_units, plain_days = over_plain_days(F.col("units")), over_plain_days(F.lit(1))
-    expected = plain_units / over_plain_days(exposure) * exposure * F.col("price")
-    comparable = (plain_days >= FEWEST_PLAIN_DAYS) & (plain_units > 0)
-    plain_expected = over_plain_days(F.col("expected"))
-    squared_errors = over_plain_days(F.pow(F.col("turnover") - F.col("expected"), 2))
-    return panel.withColumn("expected", F.when(comparable, expected)).withColumns(
-        {"plain_expected": plain_expected, "dispersion": squared_errors / plain_expected}
-    )
+    def summed(value: str, days: Column) -> Column:
+        return F.sum(days.cast("int") * F.expr(value)).over(product)
+
+    def per_rouble_sold(name: str) -> Column:
+        return F.try_divide(F.sum(name).over(product), F.sum("sold").over(product))
+
+    elasticity = _elasticity(panel.where(plain))
+    exposed = panel.withColumn("exposure", F.col("receipts") * F.pow("price", elasticity))
+    weight = PRIOR_UNITS / (PRIOR_UNITS + summed("units", ~plain))
+    evidence = summed("units", plain) + weight * summed("units", ~plain)
+    borrowed = weight * _pooled_lift(exposed) * summed("exposure", ~plain)
+    exposure = summed("exposure", plain) + borrowed
+    usual = exposed.withColumns(
+        {
+            "usual_sold": evidence / exposure * F.col("exposure") * F.col("price"),
+            "evidence": evidence,
+            "borrowed_share": borrowed / exposure,
+        }
+    ).withColumn("expected", F.col("usual_sold") * per_rouble_sold("turnover"))
+
+    prior = PRIOR_UNITS * F.avg("price").over(product)
+    squares = summed("pow(turnover - expected, 2)", plain)
+    squares += prior * per_rouble_sold("squared_amounts")
+    return usual.withColumn("dispersion", squares / (summed("usual_sold", plain) + prior))
 
 
 def _elasticity(plain_days: DataFrame) -> float:
-    """One Newton step of a Poisson regression of units on log price, with a level per product."""
+    """One Newton step of a Poisson regression of units on log price, with a level per product.
+
+    A standard normal prior draws it towards 0 where prices hardly vary.
+    """
     product, receipts = Window.partitionBy("product_id"), F.col("receipts")
     all_receipts = F.sum(receipts).over(product)
     centred = plain_days.select(
@@ -137,14 +160,54 @@ def _elasticity(plain_days: DataFrame) -> float:
         (F.log("price") - F.sum(receipts * F.log("price")).over(product) / all_receipts).alias("x"),
     )
     slope = centred.selectExpr("sum(x * (units - usual)) / (1 + sum(usual * x * x))").first()[0]
-    return _clip(slope or 0.0, *ELASTICITY_RANGE)
+    return round(slope or 0.0, 6)
 
 
-def _diverted_share(days: DataFrame, sales: DataFrame, receipts: DataFrame) -> float:
-    """The part of a rouble of surplus that products without a promotion lose.
+def _pooled_lift(days: DataFrame) -> float:
+    """The Mantel-Haenszel ratio of promoted to plain rates of sale, drawn towards 1."""
+    promoted = (F.col("promotions") > 0).cast("int")
+    products = days.groupBy("product_id").agg(
+        F.sum(promoted * F.col("units")).alias("during"),
+        F.sum((1 - promoted) * F.col("units")).alias("outside"),
+        (F.sum(promoted * F.col("exposure")) / F.sum("exposure")).alias("covered"),
+    )
+    during, outside = products.agg(
+        total(F.expr("during * (1 - covered)")), total(F.expr("outside * covered"))
+    ).first()
+    return round((during + PRIOR_UNITS) / (outside + PRIOR_UNITS), 6)
+
 
-    A day of large baskets raises both and would hide the loss. So both are related to how much of
-    the range is on offer that day, which the calendar fixes in advance: an instrumental variable.
+def _promoted_products(days: DataFrame, promos: DataFrame) -> DataFrame:
+    """Each promotion's share of its products' days."""
+    share = 1 / F.col("promotions")
+    usual_sold = F.sum(F.col("usual_sold") * share)
+    # Chance in the promoted days themselves, and in the units that set their expectation.
+    variance = F.max("dispersion") * (
+        F.sum(F.col("usual_sold") * share * share)
+        + F.try_divide(usual_sold * usual_sold, F.max("evidence") * F.avg("price"))
+    )
+    return (
+        days.join(promos.select(*PROMO_PRODUCT, "starts_on", "ends_on"), "product_id")
+        .where(promotion_runs())
+        .groupBy(PROMO_PRODUCT)
+        .agg(
+            F.count("*").alias("product_days"),
+            F.sum(F.col("turnover") * share).alias("actual"),
+            F.sum(F.col("expected") * share).alias("expected"),
+            F.sum(F.col("expected") * share * F.col("borrowed_share")).alias("borrowed"),
+            variance.alias("variance"),
+        )
+    )
+
+
+def _diverted_share(days: DataFrame, sales: DataFrame, receipts: DataFrame) -> tuple[float, float]:
+    """The part of a rouble of surplus that products without a promotion lose, and its error.
+
+    A week of large baskets raises both and would hide the loss. How much of the range is on offer,
+    though, is fixed by the calendar in advance: an instrumental variable. At the true share, the
+    others' sales plus their loss do not correlate with it (Anderson and Rubin, 1949). Each possible
+    share is weighted by that likelihood and by its prior. Weeks are compared rather than days,
+    whose errors run together.
     """
     entries = stack(
         days.where("promotions > 0").selectExpr(
@@ -154,14 +217,19 @@ def _diverted_share(days: DataFrame, sales: DataFrame, receipts: DataFrame) -> f
         sales.where("product_id IS NULL").selectExpr("calday", "turnover AS others"),
         receipts,
     )
-    per_receipt = entries.groupBy("calday").agg(
-        *[(total(n) / F.sum("receipts")).alias(n) for n in ("on_offer", "surplus", "others")]
-    )
-    others, surplus = per_receipt.agg(
-        F.covar_pop("others", "on_offer"), F.covar_pop("surplus", "on_offer")
-    ).first()
-    return _clip(-others / surplus, 0.0, 1.0) if surplus and surplus > 0 else 0.0
-
-
-def _clip(value: float, lowest: float, highest: float) -> float:
-    return round(min(max(value, lowest), highest), 6)
+    series = ("on_offer", "surplus", "others")
+    per_receipt = [F.try_divide(total(name), F.sum("receipts")).alias(name) for name in series]
+    weekly = entries.groupBy(week_start()).agg(*per_receipt).dropna().collect()
+    weeks = np.array([row[1:] for row in sorted(weekly)], float).reshape(-1, 3)
+    on_offer, surplus, others = (weeks - weeks.sum(axis=0) / max(len(weeks), 1)).T
+
+    deviations = np.linspace(-8, 8, 4001)
+    shares = PRIOR_SHARE + deviations * PRIOR_SHARE_VARIANCE**0.5
+    restored = others + np.outer(shares, surplus)
+    scale = np.square(restored).sum(axis=1) * (on_offer @ on_offer) + np.finfo(float).tiny
+    unexplained = np.abs(1 - np.square(restored @ on_offer) / scale) + np.finfo(float).eps
+    log_weights = (max(len(weeks) - 2, 0) * np.log(unexplained) - deviations**2) / 2
+    weights = np.exp(log_weights - log_weights.max())
+    mean = np.average(shares, weights=weights)
+    error = np.average(np.square(shares - mean), weights=weights) ** 0.5
+    return round(float(mean), 6), round(float(error), 6)

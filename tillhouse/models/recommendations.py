@@ -33,11 +33,13 @@ def recommend(lines: DataFrame, cutoff: DayLike) -> DataFrame:
 
 def suggest(members: DataFrame) -> DataFrame:
     """Each common item's most frequent companions, topped up with the best sellers."""
-    reach = spool(members.groupBy("item").agg(F.count_distinct("basket").alias("reach")))
-    common = reach.where(F.col("reach") >= FEWEST_BASKETS).select("item")
+    members = spool(members.distinct())
+    reach = spool(members.groupBy("item").agg(F.count("*").alias("reach")))
+    wanted = reach.select("item", (F.col("reach") >= FEWEST_BASKETS).alias("wanted"))
+    common = wanted.where("wanted").select("item")
     best_sellers = reach.orderBy(F.desc("reach"), "item").limit(SUGGESTIONS + 1)
     fillers = F.lit([row.item for row in best_sellers.collect()]).cast("array<bigint>")
-    companions = pair_counts(members, FEWEST_SHARED_BASKETS).selectExpr(
+    companions = pair_counts(spool(members.join(wanted, "item")), FEWEST_SHARED_BASKETS).selectExpr(
         "stack(2, item_a, item_b, item_b, item_a) AS (item, other)", "baskets"
     )
     candidates = (

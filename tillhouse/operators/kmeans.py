@@ -10,24 +10,20 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MOST_ITERATIONS = 50
 CENTRE_PLACES = 12
 
 
-def refine_clusters(
-    points: DataFrame, vector: str, most_iterations: int = MOST_ITERATIONS
-) -> DataFrame:
+def refine_clusters(points: DataFrame, vector: str) -> DataFrame:
     """Improve the integer column ``cluster``, and add each point's ``distance`` to its mean.
 
-    Every iteration reads ``points`` once and brings back only the centres.
+    Every iteration reads ``points`` once and brings back only the centres. It runs until they
+    recur, which they must, since there are only so many ways to assign the points.
     """
-    assigned, centres = points, _centres(points, vector)
-    for _ in range(most_iterations):
-        previous = _rounded(centres)
-        assigned = points.withColumn("cluster", _nearest(vector, previous))
+    assigned, centres, tried = points, _centres(points, vector), []
+    while (current := _rounded(centres)) not in tried:
+        tried.append(current)
+        assigned = points.withColumn("cluster", _nearest(vector, current))
         centres = _centres(assigned, vector)
-        if _rounded(centres) == previous:
-            break
     own_centre = _as_map(centres)[F.col("cluster")]
     return assigned.withColumn("distance", F.sqrt(_squared_distance(vector, own_centre)))
 

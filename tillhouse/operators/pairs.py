@@ -24,7 +24,10 @@ def pair_counts(members: DataFrame, min_baskets: int, narrow: int = NARROW_BASKE
     """``item_a < item_b`` with their shared ``baskets``, for all that share at least the minimum.
 
     ``members`` has the non-null columns ``basket`` and ``item``; a repeated row changes nothing.
+    If it also says which items are ``wanted``, no pair of two others is ever formed.
     """
+    if "wanted" not in members.columns:
+        members = members.withColumn("wanted", F.lit(True))
     wide_baskets = spool(members.groupBy("basket").count().where(F.col("count") > narrow))
     narrow_members = lookup(members, wide_baskets, ["basket"], "left_anti")
     wide_members = spool(lookup(members, wide_baskets, ["basket"], "left_semi").distinct())
@@ -37,15 +40,24 @@ def pair_counts(members: DataFrame, min_baskets: int, narrow: int = NARROW_BASKE
 
     found = stack(_narrow_pairs(narrow_members), _tiled_pairs(expanded, narrow))
     counts = found.groupBy(PAIR).agg(F.count("*").alias("baskets"))
-    return _add_held_back(counts, held_back, wide_members, min_baskets)
+    return _add_held_back(counts, held_back, wide_members.drop("wanted"), min_baskets)
 
 
 def _narrow_pairs(members: DataFrame) -> DataFrame:
-    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
-    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
-    return baskets.select("items", F.posexplode("items").alias("place", "item_a")).select(
-        "item_a", F.explode(later_items).alias("item_b")
+    """With a basket's wanted items first, each of those meets the items after it."""
+    item, wanted = F.col("item"), F.col("wanted")
+    baskets = members.groupBy("basket").agg(
+        F.collect_set(F.when(wanted, item)).alias("firsts"),
+        F.collect_set(F.when(~wanted, item)).alias("others"),
     )
+    listed = baskets.withColumn("items", F.concat("firsts", "others"))
+    placed = listed.select("items", F.posexplode("firsts").alias("place", "first"))
+    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
+    return _ordered(placed.select("first", F.explode(later_items).alias("item")))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("first", "item"), F.greatest("first", "item")).toDF(*PAIR)
 
 
 def _widest_per_item(sized: DataFrame, count: int) -> DataFrame:
@@ -59,12 +71,9 @@ def _tiled_pairs(sized: DataFrame, tile_size: int) -> DataFrame:
     tiles = F.ceil(F.col("width") / tile_size)
     own_tile = F.pmod(F.xxhash64("item"), tiles).alias("tile")
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
-    return (
-        sized.select("basket", own_tile, F.col("item").alias("item_a"))
-        .join(sized.select("basket", every_tile, F.col("item").alias("item_b")), ["basket", "tile"])
-        .where(F.col("item_a") < F.col("item_b"))
-        .select(PAIR)
-    )
+    firsts = sized.where("wanted").select("basket", every_tile, F.col("item").alias("first"))
+    met = sized.select("basket", own_tile, "item", "wanted").join(firsts, ["basket", "tile"])
+    return _ordered(met.where("first < item OR NOT wanted"))
 
 
 def _add_held_back(

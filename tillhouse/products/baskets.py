@@ -28,8 +28,8 @@ def basket_members(lines: DataFrame, basket: Column | str = "bill_id") -> DataFr
 
 def product_pairs(lines: DataFrame, min_baskets: int = FEWEST_BASKETS_FOR_PAIR) -> DataFrame:
     """Pairs that share enough baskets, with the confidence in each direction and the lift."""
-    members = basket_members(lines)
-    reach = spool(members.groupBy("item").agg(F.count_distinct("basket").alias("baskets")))
+    members = spool(basket_members(lines).distinct())
+    reach = spool(members.groupBy("item").agg(F.count("*").alias("baskets")))
     pairs = pair_counts(members, min_baskets).toDF("product_a", "product_b", "baskets")
     for side in "ab":
         pairs = lookup(pairs, reach.toDF(f"product_{side}", f"baskets_{side}"), [f"product_{side}"])
