@@ -10,7 +10,7 @@ DAY = "2021-03-01"
 
 
 def chain_with_one_offender_per_signal():
-    """Made-up receipts: 1 to 6 each show one signal, and the other 294 are honest."""
+    """Made-up receipts: 1 to 8 each show one signal, 9 shows two, and the others are honest."""
     receipts = range(1, 301)
     heads = {n: (n, "S001", DAY, f"{DAY} 12:00:00") for n in receipts}
     lines = [(n, 1, 10, 1, "50.00", DAY) for n in receipts]
@@ -21,10 +21,15 @@ def chain_with_one_offender_per_signal():
     coupons[4] = (996, "S001", 4, 10, 2, DAY, None)
     coupons[5] = (995, "S002", 5, 10, 1, DAY, None)
     heads[6] = (6, "S001", DAY, f"{DAY} 03:00:00")
+    coupons[7] = (993, "S001", 7, 11, 1, DAY, None)
+    del heads[8]
+    coupons[9] = (991, "S002", 9, 10, 2, DAY, None)
+    for n, misspelt in {10: "s001 ", 11: None, 12: ""}.items():
+        coupons[n] = (1000 - n, misspelt, *coupons[n][2:])
     return {
         "bills_head": heads.values(),
         "bills_item": lines,
-        "coupons": [*coupons.values(), coupons[7]],
+        "coupons": [*coupons.values(), coupons[20]],
         "promo_types": [(1, "fixed")],
         "promos": [(1, "", 1, 10, 5), (2, "over", 1, 10, 5, None, "2021-02-28")],
     }
@@ -35,7 +40,10 @@ def test_each_kind_of_misuse_is_named_and_honest_receipts_score_nothing(spark, t
         coupon_abuse_score(spark, write_folder(tmp_path, chain_with_one_offender_per_signal()))
     )
     flagged = {row["bill_id"]: row["main_signal"] for row in rows if row["score"] > 0}
+    assert flagged.pop(9) in ("out_of_period", "other_store")
     assert (len(rows), flagged) == (300, dict(enumerate(SIGNALS, start=1)))
+    scores = {row["bill_id"]: row["score"] for row in rows}
+    assert scores[9] == pytest.approx(scores[4] + scores[5])
 
 
 def test_a_score_is_the_sum_of_its_signals_surprisals(spark, messy_folder):

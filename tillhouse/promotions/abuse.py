@@ -17,8 +17,10 @@ from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import money_total, total
 from tillhouse.functions.codes import has_code, normal_code
 from tillhouse.operators.joins import having_match, lookup, stack
-from tillhouse.plans.pricing import coupon_discount
+from tillhouse.plans.pricing import RECEIPT_PRODUCT, coupon_discount
+from tillhouse.plans.sales import RECEIPT
 from tillhouse.promotions.misuse import PRICED_DESPITE, checked_coupons
+from tillhouse.promotions.offers import promotion_runs
 from tillhouse.scratch import spool
 from tillhouse.sources.tables import Tables
 
@@ -28,8 +30,10 @@ SIGNALS = (
     "stacked",  # exceed the units bought
     "returned",  # were covered only by units that went back on the same receipt
     "out_of_period",  # were used outside their promotion's dates
-    "other_store",  # name another store than the receipt
+    "other_store",  # name another store than the receipt, spelling aside
     "quiet_hour",  # were used in an hour of the day in which the store hardly sells
+    "not_bought",  # are for a product that the receipt does not sell
+    "no_receipt",  # name a receipt that no till recorded on that day
 )
 QUIET_HOUR_SHARE = 0.005
 
@@ -54,12 +58,13 @@ def receipt_signals(tables: Tables) -> DataFrame:
     """One row per ``bill_id`` that some coupon names, with the counts in ``SIGNALS``."""
     reason = F.col("reason")
     priced = reason.isNull() | reason.isin(*PRICED_DESPITE)
+    faults = _coupon_faults()
     coupons = spool(
         checked_coupons(tables).select(
             "coupon_id",
             "bill_id",
             "product_id",
-            "reason",
+            *[fault.alias(name) for name, fault in faults.items()],
             F.when(has_code(), normal_code()).alias("code"),
             F.when(priced, coupon_discount()).alias("discount"),
         )
@@ -80,8 +85,7 @@ def receipt_signals(tables: Tables) -> DataFrame:
             F.count_if(F.col("coupon_id") > F.col("first_use")).alias("reused"),
             total("stacked").alias("stacked"),
             total("returned").alias("returned"),
-            F.count_if(reason == "outside_period").alias("out_of_period"),
-            F.count_if(reason == "other_store").alias("other_store"),
+            *[F.count_if(name).alias(name) for name in faults],
         )
     )
     heads = tables.heads.select("bill_id", "store_code", "calday", F.hour("sold_at").alias("hour"))
@@ -93,6 +97,17 @@ def receipt_signals(tables: Tables) -> DataFrame:
     )
 
 
+def _coupon_faults() -> dict[str, Column]:
+    """The signals of a single checked coupon. None hides another, and a missing value is none."""
+    store, head_store = (F.nullif(normal_code(c), F.lit("")) for c in ("store_code", "head_store"))
+    return {
+        "out_of_period": ~promotion_runs(),
+        "other_store": store != head_store,
+        "not_bought": filled(*RECEIPT_PRODUCT) & F.isnull("line_no"),
+        "no_receipt": filled(*RECEIPT) & F.isnull("has_head"),
+    }
+
+
 def _unit_excess(coupons: DataFrame, lines: DataFrame) -> DataFrame:
     """Per receipt and product sold, the coupons beyond the units bought and the units kept."""
     keys = ["bill_id", "product_id"]
