@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, texts
-from tillhouse.functions.arithmetic import per_unit, rounded_percent, rounded_ratio
+from tillhouse.functions.arithmetic import line_total, per_unit, rounded_percent, rounded_ratio
 from tillhouse.functions.clock import hour_start, seconds_between
 from tillhouse.functions.codes import has_code, normal_code
 from tillhouse.functions.dates import day_series, days_between, to_day, week_start
@@ -96,3 +96,9 @@ def test_wall_clock_arithmetic_ignores_the_hour_that_daylight_saving_skips(spark
 def test_codes_lose_only_outer_spaces_and_ascii_case(spark):
     codes = rows_of(spark, [(" a b ",), ("\tßé-я",), ("  ",), ("",), (None,)], coupon_code=TEXT)
     assert texts(codes.where(has_code()).select(normal_code())) == ["\tßé-я", "A B"]
+
+
+@pytest.mark.parametrize("amount", ["999999999999999.99", "-10000000.01", "0.07"])
+def test_line_totals_hold_whatever_their_type_holds(spark, amount):
+    lines = spark.range(1000).selectExpr(f"CAST({amount} AS DECIMAL(17, 2)) AS amount")
+    assert lines.agg(line_total()).first()[0] == 1000 * Decimal(amount)

@@ -30,10 +30,14 @@ def money_total(amounts: Column | str) -> Column:
 def line_total(amount: str = "amount") -> Column:
     """:func:`money_total` for the lines of one receipt or product, added as 64-bit kopecks.
 
-    That saves a third of the time of the largest aggregations, and holds up to 9e16 roubles.
+    That saves a third of the time of the largest aggregations. Whole billions are added apart, so
+    that no sum overflows before its decimal type would.
     """
-    kopecks = f"coalesce(sum(CAST({amount} * 100 AS BIGINT)), 0)"
-    return F.expr(f"{kopecks} * 0.01").cast(MONEY_TOTAL)
+    kopecks, billion = f"CAST({amount} * 100 AS BIGINT)", 10**9
+    billions, rest = (f"coalesce(sum({kopecks} {part} {billion}), 0)" for part in ("DIV", "%"))
+    large = f"(CAST({billions} AS DECIMAL(19, 0)) * {billion} + {rest}) * 0.01"
+    small, large = (F.expr(roubles).cast(MONEY_TOTAL) for roubles in (f"{rest} * 0.01", large))
+    return F.when(F.expr(billions) == 0, small).otherwise(large)
 
 
 def whole_quotient(numerator: Column, denominator: Column | int) -> Column:
