@@ -4,15 +4,17 @@ import uuid
 import pytest
 
 from tests.small_chain import SMALL_CHAIN, SMALL_MART
-from tests.support import frame, tables_of, texts, write_folder
+from tests.support import assert_same_table, files_in, frame, tables_of, texts, write_folder
 from tillhouse.cli import main
-from tillhouse.jobs.loads import load_history
-from tillhouse.jobs.warehouse import Warehouse
-from tillhouse.schemas import HEADS, LINES, TRAFFIC
+from tillhouse.jobs.loads import load_history, load_tables
+from tillhouse.jobs.mart_loads import serving_copy
+from tillhouse.jobs.warehouse import ALL_TABLES, Warehouse
+from tillhouse.schemas import HEADS, LINES, MART, STORES, TRAFFIC
+from tillhouse.sources.delimited import CSV_DIALECT, TableExports
 
 
-def run(command, **options):
-    main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+def run(*words, **options):
+    main([*words, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
 
 def test_from_a_database_and_files_to_the_report(spark, tmp_path, capsys):
@@ -76,3 +78,55 @@ def test_the_live_mart_can_stream_the_files_of_a_warehouse(spark, tmp_path):
 def test_a_night_without_sources_is_refused(spark, tmp_path):
     with pytest.raises(SystemExit, match="give --extracts"):
         run("night", warehouse=tmp_path, serving=tmp_path, run_date="2021-02-02")
+
+
+def export(spark, folder, spec, rows):
+    frame(spark, spec, rows).write.options(**CSV_DIALECT).csv(f"{folder}/{spec.name}.csv")
+
+
+def test_named_tables_are_loaded_exactly_and_the_others_keep_their_files(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    load_history(warehouse, tables_of(spark, **SMALL_CHAIN))
+    before, url = files_in(warehouse.root), f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
+    codes, stores = ["", None, ' я;"1" ', ' я;"1" '], [("S009", ""), ("s009 ", None)]
+    traffic = [(code, 2**63 - 1, "2021-02-02", "2021-03-14 02:30:00.000001") for code in codes]
+    export(spark, tmp_path, TRAFFIC, [*traffic, ("S001", 1, "2021-01-31")])
+    frame(spark, STORES, stores).write.jdbc(url, STORES.name)
+
+    places = {"warehouse": warehouse.root, "exports": tmp_path, "jdbc_url": url, "connections": 2}
+    run("load", **places, run_date="2021-02-02", from_files="traffic", from_database="stores")
+    january = SMALL_CHAIN["traffic"][:2]
+    assert_same_table(warehouse.traffic, frame(spark, TRAFFIC, january + traffic))
+    assert_same_table(warehouse.stores, frame(spark, STORES, stores))
+    changed = {file.rpartition("/")[0] for file in files_in(warehouse.root) ^ before}
+    assert changed == {"traffic.parquet/part_month=2021-02-01", "stores.parquet/part=all"}
+
+
+def test_a_source_that_names_no_table_gives_all_seven(spark, tmp_path):
+    for spec in ALL_TABLES:
+        export(spark, tmp_path, spec, SMALL_CHAIN[spec.name])
+    run("load", "--from-files", warehouse=tmp_path / "new", exports=tmp_path, run_date="2021-02-02")
+    summary = Warehouse(spark, str(tmp_path / "new")).summary()
+    assert texts(summary, "table_name") == sorted(SMALL_CHAIN)
+
+
+def test_an_unknown_table_or_a_repeated_key_is_refused_before_any_write(spark, tmp_path):
+    export(spark, tmp_path, TRAFFIC, SMALL_CHAIN["traffic"])
+    export(spark, tmp_path, STORES, SMALL_CHAIN["stores"] * 2)
+    warehouse, files = Warehouse(spark, str(tmp_path / "warehouse")), TableExports(str(tmp_path))
+    for name, complaint in (("shops", "no table shops"), ("stores", "repeated keys")):
+        with pytest.raises(ValueError, match=complaint):
+            load_tables(warehouse, {"traffic": files, name: files}, "2021-02-02")
+    assert not files_in(warehouse.root)
+
+
+def test_the_report_prints_every_store_and_queries_take_dates(spark, tmp_path, capsys):
+    mart = [(f"2021-02-0{1 + n % 2}", f"S{n}", "", 1, 0, 1, 1, 1, 0) for n in range(300)]
+    serving_copy(spark, str(tmp_path)).replace_all(frame(spark, MART, mart))
+    run("report", serving=tmp_path)
+    assert capsys.readouterr().out.replace(" ", "").count("|S") == 300
+    run("query", name="report_daily_trend", tables=tmp_path, first="2021-02-02")
+    printed = capsys.readouterr().out
+    assert "2021-02-02" in printed and "2021-02-01" not in printed
+    with pytest.raises(SystemExit, match="takes no --first"):
+        run("query", name="basket_pairs", tables=tmp_path, first="2021-02-02")

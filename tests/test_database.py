@@ -3,6 +3,7 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, frame, plan_of, texts
 from tillhouse.jobs.loads import extract_month
@@ -55,3 +56,11 @@ def test_the_database_filters_the_month_on_several_connections(spark, url):
 def test_a_whole_table_keeps_its_repeats_and_undated_rows(spark, url, spec, rows):
     frame(spark, spec, rows).write.jdbc(url, spec.name)
     assert_same_table(Database(url).read(spark, spec.name, spec), frame(spark, spec, rows))
+
+
+def test_a_stray_id_leaves_the_connections_evenly_loaded(spark, url):
+    heads = [(n, "S001", f"2021-03-{1 + n // 20:02}") for n in range(400)]
+    frame(spark, HEADS, [*heads, (2**62, "S001", "2021-03-03")]).write.jdbc(url, "receipts")
+    month = Database(url, connections=4).read_month(spark, "receipts", HEADS, "2021-03-22")
+    loads = month.groupBy(F.spark_partition_id()).count().collect()
+    assert len(loads) == 4 and all(row["count"] < 401 / 3 for row in loads)

@@ -11,6 +11,7 @@ from tillhouse.plans.duckdb_sql import (
     money,
     report_over,
 )
+from tillhouse.quality.duckdb_sql import DOUBLE_POSTED_RECEIPTS
 
 DAY_COLUMNS = {
     "bills_head": "calday",
@@ -206,6 +207,48 @@ SELECT *, calday IN (SELECT * FROM changed) AS rebuilt
 FROM ({_with_days_rebuilt(RELOADED_FACTS, "SELECT * FROM changed")})
 """
 
+_MENDED_STORE = """
+if(store_code IN (SELECT store_code FROM stores), store_code, NULLIF(translate(
+    trim(store_code, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'
+), '')) AS store_code
+"""
+_CLEAN_HEADS = f"""
+SELECT * FROM (
+    SELECT * REPLACE ({_MENDED_STORE}, coalesce(calday, CAST(sold_at AS DATE)) AS calday)
+    FROM bills_head ANTI JOIN ({DOUBLE_POSTED_RECEIPTS}) USING (bill_id)
+) WHERE store_code IS NOT NULL AND calday IS NOT NULL
+"""
+CLEAN_FACTS = {
+    "bills_head": _CLEAN_HEADS,
+    "bills_item": f"""
+    SELECT DISTINCT i.* REPLACE (h.calday AS calday)
+    FROM bills_item i JOIN ({_CLEAN_HEADS}) h ON h.bill_id = i.bill_id
+    """,
+    "coupons": f"""
+    SELECT DISTINCT c.* REPLACE (h.calday AS calday, h.store_code AS store_code)
+    FROM coupons c JOIN ({_CLEAN_HEADS}) h ON h.bill_id = c.bill_id
+    """,
+    "traffic": f"""
+    SELECT DISTINCT * FROM (
+        SELECT * REPLACE ({_MENDED_STORE}, coalesce(visit_date, read_at::DATE) AS visit_date)
+        FROM traffic
+    ) WHERE store_code IS NOT NULL AND visit_date IS NOT NULL AND visitors >= 0
+    """,
+}
+WAREHOUSE_CLEANSE = _over(CLEAN_FACTS, MART_BUILD)
+
+MART_RESTATEMENT = f"""
+SELECT coalesce(o.calday, n.calday) AS calday, coalesce(o.store_code, n.store_code) AS store_code,
+       if(o.calday IS NULL, 'insert', if(n.calday IS NULL, 'delete', 'update')) AS change_type,
+       o.store_name AS old_store_name, n.store_name AS new_store_name,
+       o.coupon_discount AS old_coupon_discount, n.coupon_discount AS new_coupon_discount,
+       o.promo_items AS old_promo_items, n.promo_items AS new_promo_items
+FROM ({MART_BUILD}) o
+FULL JOIN ({_over({name: RELOADED[name] for name in _DIMENSION_LISTINGS}, MART_BUILD)}) n
+  ON o.calday = n.calday AND o.store_code IS NOT DISTINCT FROM n.store_code
+WHERE o IS DISTINCT FROM n
+"""
+
 RECEIPTS_UPSERT = """
 SELECT *, 'kept' AS outcome FROM bills_head ANTI JOIN bills_head_ext USING (bill_id)
 UNION ALL SELECT *, 'kept' FROM (FROM bills_head_ext INTERSECT FROM bills_head)

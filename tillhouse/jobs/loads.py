@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
+from threading import Lock
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from tillhouse.schemas import (
     FACTS,
     TableSpec,
 )
-from tillhouse.scratch import checkpoint
+from tillhouse.scratch import checkpoint, spool
 from tillhouse.session import run_together
 from tillhouse.sources.database import Database
 from tillhouse.sources.delimited import good_records, parse_lines, read_lines, rejected_lines
@@ -31,11 +33,20 @@ from tillhouse.sources.tables import Tables, conform, read_folder
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
+class Source(Protocol):
+    """A system that holds tables under their warehouse names."""
+
+    def extract(self, spark: SparkSession, spec: TableSpec, run_date: DayLike) -> DataFrame:
+        """A whole dimension, or at least the run date's month of a fact."""
+
+
 class Sources:
     """What a load reads: receipts and door counts as tables, coupons and dimensions as lines."""
 
-    feeds: Tables
+    def __init__(self, feeds: Tables):
+        self.feeds = feeds
+        self._parsed_coupons: DataFrame | None = None
+        self._parsing = Lock()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
@@ -70,9 +81,15 @@ class Sources:
     def dimension_lines(self) -> DataFrame:
         return self.feeds.read(DIMENSION_FILES)
 
-    @cached_property
+    @property
     def parsed_coupons(self) -> DataFrame:
-        return parse_lines(self.coupon_lines, COUPONS)
+        """Read and parsed once for the table and the quarantine. Only bad lines keep their text."""
+        with self._parsing:
+            if self._parsed_coupons is None:
+                parsed = parse_lines(self.coupon_lines, COUPONS)
+                bad_text = F.when(filled("reason"), F.col("line_text"))
+                self._parsed_coupons = spool(parsed.withColumn("line_text", bad_text))
+        return self._parsed_coupons
 
     def expose(self, fact: TableSpec) -> DataFrame:
         """A fact's source in the fact's own schema, also offered to SQL as ``<table>_ext``."""
@@ -173,6 +190,30 @@ def reload_tables(warehouse: Warehouse, sources: Sources, run_date: DayLike) ->
     return LoadReport(loaded["facts"], loaded["bad_lines"], refused)
 
 
+def load_tables(warehouse: Warehouse, chosen: Mapping[str, Source], run_date: DayLike) -> None:
+    """Reload the named tables, each from its own source, and touch nothing else.
+
+    Facts have the run date's month replaced, and after them dimensions their whole contents. An
+    unknown name, or a dimension with a missing or repeated key, is refused before any write.
+    """
+    if unknown := sorted(set(chosen) - {spec.name for spec in ALL_TABLES}):
+        raise ValueError(f"the warehouse has no table {', '.join(unknown)}")
+
+    def extract(spec: TableSpec) -> DataFrame:
+        return chosen[spec.name].extract(warehouse.spark, spec, run_date)
+
+    def reload(fact: TableSpec) -> None:
+        reload_month(warehouse.monthly(fact), extract(fact), fact.day_column, run_date)
+
+    dimensions = {spec: checkpoint(extract(spec)) for spec in DIMENSIONS if spec.name in chosen}
+    for spec, rows in dimensions.items():
+        if rows.agg(F.count("*") > F.count_distinct(*spec.key)).first()[0]:
+            raise ValueError(f"the source of {spec.name} has missing or repeated keys")
+    run_together(warehouse.spark, {f.name: partial(reload, f) for f in FACTS if f.name in chosen})
+    for spec, rows in dimensions.items():
+        warehouse.table(spec).replace_all(rows)
+
+
 def ingest_coupon_files(lines: DataFrame, records: StoredTable, quarantine: StoredTable) -> None:
     """Store every good line, typed and with its file and line number, and set the others aside."""
     parsed = parse_lines(lines, COUPONS)

@@ -9,7 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DayLike, days_between, first_of_month, in_month_of
+from tillhouse.functions import filled
+from tillhouse.functions.arithmetic import total
+from tillhouse.functions.dates import DayLike, days_between, first_of_month, in_month_of, within
 from tillhouse.jobs.loads import Sources, reload_facts, reload_tables, set_bad_lines_aside
 from tillhouse.jobs.mart_loads import publish, rebuild_day, rebuild_days
 from tillhouse.jobs.warehouse import Warehouse
@@ -17,17 +19,24 @@ from tillhouse.operators.diff import symmetric_difference
 from tillhouse.operators.joins import stack
 from tillhouse.plans.report import report_by_store
 from tillhouse.schemas import DAY, FACTS, QUARANTINE, TableSpec, columns
+from tillhouse.scratch import spool
 from tillhouse.session import run_together
+from tillhouse.sources.slots import Editions
 from tillhouse.sources.stored import StoredTable, distinct_values
 from tillhouse.sources.tables import Tables, no_rows
 
 log = logging.getLogger(__name__)
 
 STALE_DAYS = TableSpec("mart_stale_days", columns(calday=DAY))
+FEW_VOIDED_ROWS = 10
+
+
+class DaysNotHeld(ValueError):
+    """A reload would erase stored days that the sources have forgotten."""
 
 
 def run_night(
-    warehouse: Warehouse, sources: Sources, serving: StoredTable, run_date: DayLike
+    warehouse: Warehouse, sources: Sources, serving: Editions, run_date: DayLike
 ) -> DataFrame:
     """Load the tables, build and publish the day's mart, and report the month so far."""
     log.info("%s", reload_tables(warehouse, sources, run_date))
@@ -52,18 +61,51 @@ def refresh_changed_days(warehouse: Warehouse, sources: Sources, run_date: DayLi
     return days
 
 
-def catch_up(warehouse: Warehouse, sources: Sources, first: DayLike, last: DayLike) -> None:
+def catch_up(
+    warehouse: Warehouse, sources: Sources, first: DayLike, last: DayLike, force: bool = False
+) -> int:
     """Take late rows and corrections for days of a closed month, and rebuild those mart days.
 
-    The sources must still hold every day of the range in full: a day they lack is emptied.
+    Sources forget old days, and nothing could restore one that was emptied here. So the range is
+    refused, before any write, if a day would lose most of its rows. ``force`` takes it anyway.
+    Returns the number of bad coupon lines, which go to the quarantine.
     """
-    days = days_between(first, last)
+    if not (days := days_between(first, last)):
+        return 0
+
+    def extract(fact: TableSpec) -> DataFrame:
+        warehouse.monthly(fact).create()
+        return spool(sources.expose(fact).where(within(fact.day_column, first, last)))
 
     def reload(fact: TableSpec) -> None:
-        warehouse.monthly(fact).create().replace_days(sources.expose(fact), days)
+        warehouse.monthly(fact).replace_days(incoming[fact.name], days)
 
+    incoming = run_together(warehouse.spark, {fact.name: partial(extract, fact) for fact in FACTS})
+    lost = _days_not_held(warehouse.between(first, last), Tables(lambda fact: incoming[fact.name]))
+    if lost and not force:
+        raise DaysNotHeld(f"the sources no longer hold {', '.join(map(str, lost))}")
+    bad_lines = set_bad_lines_aside(warehouse, sources)
     run_together(warehouse.spark, {fact.name: partial(reload, fact) for fact in FACTS})
     rebuild_days(warehouse.mart, warehouse, days)
+    return bad_lines
+
+
+def _days_not_held(stored: Tables, incoming: Tables) -> list[date]:
+    """Days that would lose over half of all their rows, or of one fact's beyond a few voided ones.
+
+    A source's earliest day would be no test, since a single redated row can lie long before it.
+    """
+
+    def counted(tables: Tables, fact: TableSpec, side: str) -> DataFrame:
+        day, name = F.col(fact.day_column).alias("day"), F.lit(fact.name).alias("fact")
+        return tables.read(fact).select(day, name, F.lit(1).alias(side))
+
+    sides = {"stored": stored, "held": incoming}
+    rows = stack(*[counted(tables, fact, side) for side, tables in sides.items() for fact in FACTS])
+    counts = rows.rollup("day", "fact").agg(*[total(side).alias(side) for side in sides])
+    beyond_voids = F.isnull("fact") | (F.col("stored") - F.col("held") > FEW_VOIDED_ROWS)
+    lost = counts.where(filled("day") & (F.col("stored") > 2 * F.col("held")) & beyond_voids)
+    return sorted(distinct_values(lost, F.col("day")))
 
 
 def _stage_month(warehouse: Warehouse, sources: Sources, run_date: DayLike) -> Tables:

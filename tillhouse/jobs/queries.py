@@ -22,7 +22,7 @@ from tillhouse.defaults import (
 )
 from tillhouse.functions import one_of
 from tillhouse.functions.dates import DayLike
-from tillhouse.jobs import loads, mart_loads, merges, nightly
+from tillhouse.jobs import cleansing, loads, mart_loads, merges, nightly, restatement
 from tillhouse.jobs.loads import Sources
 from tillhouse.jobs.warehouse import ALL_TABLES, Warehouse, scratch_warehouse
 from tillhouse.operators.joins import stack
@@ -40,7 +40,7 @@ from tillhouse.schemas import (
 )
 from tillhouse.scratch import scratch_folder
 from tillhouse.session import run_together
-from tillhouse.sources.stored import StoredTable
+from tillhouse.sources.slots import Editions
 from tillhouse.sources.tables import Tables, read_folder
 
 
@@ -225,6 +225,20 @@ def closed_month_catch_up(
     return warehouse.mart.read()
 
 
+def warehouse_cleanse(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart of the repaired facts, without double postings and unusable rows."""
+    clean = scratch_warehouse(spark)
+    cleansing.cleanse(read_folder(spark, folder), clean)
+    return clean.mart.read()
+
+
+def mart_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Every figure of the mart's history that a reload of the dimensions changed."""
+    warehouse = _warehouse_with_mart(spark, folder)
+    restatement.restate_mart(warehouse, Sources.from_folder(spark, folder).dimension_lines)
+    return warehouse.read(restatement.RESTATEMENTS)
+
+
 def receipts_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored receipts after the source's were merged in by key, each with its outcome."""
     table = _loaded_warehouse(spark, folder, [HEADS]).monthly(HEADS)
@@ -249,7 +263,7 @@ def net_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-def _serving_copy(spark: SparkSession) -> StoredTable:
+def _serving_copy(spark: SparkSession) -> Editions:
     return mart_loads.serving_copy(spark, scratch_folder(spark, "serving"))
 
 

@@ -34,24 +34,33 @@ class Database:
         rows = self._read_in_ranges(spark, table, spec, where)
         return rows.where(in_month_of(spec.day_column, any_day))
 
+    def extract(self, spark: SparkSession, spec: TableSpec, run_date: DayLike) -> DataFrame:
+        """What a load takes from the table of the same name."""
+        if spec.day_column:
+            return self.read_month(spark, spec.name, spec, run_date)
+        return self.read(spark, spec.name, spec)
+
     def _read_in_ranges(
         self, spark: SparkSession, table: str, spec: TableSpec, where: str
     ) -> DataFrame:
         """Give each connection a range of a fact's ids, or of its days if it has no id.
 
         The outer ranges are open-ended and the first takes nulls, so the bounds only balance the
-        work: no row is lost if the table changes after they were asked for.
+        work: no row is lost if the table changes after they were asked for. They pass over the
+        days with the most extreme ids, so that a stray id does not put all others in one range.
         """
         reader = self._reader(spark).option("dbtable", table)
         if spec.day_column:
             column = spec.key[0] if spec.key else spec.day_column
             bounds = f'SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {table} {where}'
-            low, high = self._reader(spark).option("query", bounds).load().first()
-            if low is not None:
+            daily = self._reader(spark).option("query", f'{bounds} GROUP BY "{spec.day_column}"')
+            if days := daily.load().dropna().collect():
+                lows, highs = map(sorted, zip(*days))
+                passed_over = (len(days) + 12) // 16
                 reader = reader.options(
                     partitionColumn=column,
-                    lowerBound=str(low),
-                    upperBound=str(high),
+                    lowerBound=str(lows[passed_over]),
+                    upperBound=str(highs[-1 - passed_over]),
                     numPartitions=self.connections,
                 )
         return conform(reader.load(), spec)

@@ -10,13 +10,15 @@ number or fault, so the lines are checked against patterns built from the schema
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, LongType, StringType
 
 from tillhouse.functions import filled
+from tillhouse.functions.dates import DayLike
 from tillhouse.operators.running import running_sums
 from tillhouse.schemas import QUARANTINE, TableSpec
 
@@ -52,6 +54,23 @@ def read_csv(spark: SparkSession, path: str, spec: TableSpec, **dialect: str) ->
     return spark.read.schema(spec.schema).options(**options).csv(path)
 
 
+@dataclass(frozen=True)
+class TableExports:
+    """A folder with a trusted export ``<table>.csv`` of each table: a file, or a folder of files.
+
+    A quoted empty field is an empty text here, as it was in the table. The ``dialect`` needs
+    ``multiLine`` if texts hold line breaks; a file is then read by a single task.
+    """
+
+    folder: str
+    dialect: Mapping[str, str] | None = None
+
+    def extract(self, spark: SparkSession, spec: TableSpec, run_date: DayLike) -> DataFrame:
+        # Spark takes a quoted empty field for null unless null has another spelling.
+        dialect = {"nullValue": "\0", **(self.dialect or {})}
+        return read_csv(spark, f"{self.folder}/{spec.name}.csv", spec, **dialect)
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's text files as ``file_name, line_no, line_text``; a file may span many tasks."""
     return number_lines(with_origin(spark.read.text(folder)))
