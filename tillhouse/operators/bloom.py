@@ -20,9 +20,13 @@ VALUES_PER_WORD = 3
 BITS_PER_VALUE = 6
 
 
-def build_filter(rows: DataFrame, column: str) -> DataFrame:
-    """The filter of a column's values, sized by an estimate of how many distinct ones it has."""
+def build_filter(rows: DataFrame, column: str, most_words: int | None = None) -> DataFrame:
+    """The filter of a column's values, sized by an estimate of how many distinct ones it has.
+
+    A filter that ``most_words`` keeps smaller still holds every value, with more false positives.
+    """
     word_count = rows.agg(F.approx_count_distinct(column)).first()[0] // VALUES_PER_WORD + 1
+    word_count = min(word_count, most_words or word_count)
     return (
         rows.groupBy(_word_no(column, word_count).alias("word_no"))
         .agg(F.bit_or(_mask(column)).alias("bits"))
