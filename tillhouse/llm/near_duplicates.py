@@ -128,8 +128,8 @@ def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     """Links between the components that meet in each ``tile`` of a ``pivot``."""
 
     def link(tile: pa.Table) -> pa.Table:
-        components = tile["component"].combine_chunks()
-        shingles = [shingles_of(text, similarity.shingle_words) for text in tile["text"].to_pylist()]
+        components, contents = tile["component"].combine_chunks(), tile["text"].to_pylist()
+        shingles = [shingles_of(text, similarity.shingle_words) for text in contents]
         classes = components.dictionary_encode().indices.to_numpy()
         pairs = np.array([*spanning_links(shingles, classes, similarity.threshold)], np.int64)
         ends = [components.take(end) for end in pairs.reshape(-1, 2).T]

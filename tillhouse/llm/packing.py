@@ -85,8 +85,8 @@ def sequences(pieces: DataFrame) -> DataFrame:
     """Each ``sequence_id`` with its unpadded ``ids`` and the ``offsets`` at which pieces start."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
-    grouped = pieces.groupBy("sequence_id").agg(ordered)
-    return grouped.select("sequence_id", joined.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    grouped = pieces.groupBy("sequence_id").agg(ordered).withColumn("ids", joined)
+    return grouped.select("sequence_id", "ids", F.col("pieces.offset").alias("offsets"))
 
 
 def _cut(tokens: DataFrame, capacity: int) -> DataFrame:
@@ -106,7 +106,7 @@ class OpenWindows:
     """Windows that still have room, under a segment tree indexed by that room.
 
     A leaf holds its own index while some window has exactly that much room, and otherwise 0. Inner
-    nodes hold the maximum below them, so the leftmost leaf that is large enough is one descent away.
+    nodes hold the maximum below them, so one descent finds the leftmost leaf that is large enough.
     """
 
     def __init__(self, capacity: int):

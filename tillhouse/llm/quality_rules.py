@@ -110,11 +110,13 @@ class RuleProfile:
 
         while waiting := [name for name in self.seconds if name not in order]:
             order.append(max(waiting, key=merit))
-            reaching = {failed: rows for failed, rows in reaching.items() if order[-1] not in failed}
+            reaching = {failed: n for failed, n in reaching.items() if order[-1] not in failed}
         return order
 
 
-def profile_rules(documents: DataFrame, rules: Rules, sample_rows: int = SAMPLE_ROWS) -> RuleProfile:
+def profile_rules(
+    documents: DataFrame, rules: Rules, sample_rows: int = SAMPLE_ROWS
+) -> RuleProfile:
     """Try the rules on at most ``sample_rows`` documents, drawn by hash from the whole table."""
     stride = documents.count() // sample_rows + 1
     drawn = documents.where(F.xxhash64("doc_id", "text") % stride == 0)

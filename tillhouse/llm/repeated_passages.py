@@ -31,7 +31,7 @@ from tillhouse.operators.joins import lookup
 # ``digest`` finds the units that may be equal, and ``check`` widens it to 96 bits.
 _UNIT = np.dtype([("digest", "<i8"), ("check", "<i4"), ("start", "<i4"), ("end", "<i4")])
 _SPAN = pa.struct(
-    {"start": pa.int32(), "end": pa.int32(), "source_doc_id": pa.int64(), "source_start": pa.int32()}
+    dict(start=pa.int32(), end=pa.int32(), source_doc_id=pa.int64(), source_start=pa.int32())
 )
 _CUT = pa.struct({"text": pa.string(), "removed": pa.list_(_SPAN)})
 
@@ -117,7 +117,7 @@ def _later_occurrences(documents: DataFrame, units: Units) -> DataFrame:
     def hashed(texts: pa.Array) -> list[pa.Array]:
         per_text = [units.of(text) for text in texts.to_pylist()]
         joined = np.concatenate(per_text)
-        fields = pa.StructArray.from_arrays([joined[name].copy() for name in _UNIT.names], _UNIT.names)
+        fields = pa.StructArray.from_arrays([joined[n].copy() for n in _UNIT.names], _UNIT.names)
         return [lists_of(fields, offsets_of([len(some) for some in per_text]))]
 
     schema = "units array<struct<digest long, check int, start int, end int>>"

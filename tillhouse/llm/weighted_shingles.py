@@ -1,4 +1,4 @@
-"""Texts as weighted shingles: their probability Jaccard similarity, and signatures that estimate it.
+"""Weighted shingles: their probability Jaccard similarity, and signatures that estimate it.
 
 The similarity (Moulton and Jiang, 2018) is the plain Jaccard index where no shingle repeats.
 """
