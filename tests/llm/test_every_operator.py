@@ -72,7 +72,7 @@ def test_no_step_of_the_built_in_operators_runs_python(monkeypatch, documents, b
     assert not re.search("Python|InArrow|Pandas|Cartesian|NestedLoop", "".join(plans))
 
 
-@pytest.mark.parametrize("query", [queries.exact_duplicate_groups, queries.rule_verdicts])
+@pytest.mark.parametrize("query", [queries.exact_duplicate_groups, queries.rule_outcomes])
 def test_query_matches_its_sql(spark, sample_folder, query):
     with duckdb.connect() as connection:
         connection.sql(f"CREATE VIEW documents AS FROM '{sample_folder}/documents.parquet'")

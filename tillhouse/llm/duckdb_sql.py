@@ -10,7 +10,7 @@ SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
 FROM lowered WINDOW same AS (PARTITION BY text)
 """
 
-RULE_VERDICTS = r"""
+RULE_OUTCOMES = r"""
 WITH split AS (
     SELECT doc_id, text, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
            list_filter(string_split(text, chr(10)),

@@ -2,7 +2,7 @@
 
 A document leaves the cascade at the first rule that it fails. Each rule is timed on a sample, and
 the rules are ordered by how many of the remaining documents they reject per second. The sample
-decides only that order: the verdict on a document is the same in any.
+decides only that order: the outcome for a document is the same in any.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def check_rules(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFra
     """Each row's ``doc_id``, its ``base_measures``, ``base_failed`` and ``kept``.
 
     ``base_failed`` means too short or repetitive, so an empty text fails, with all counts 0.
-    ``kept`` means that no standard rule fails. Repeated rows are each judged.
+    ``kept`` means that no standard rule fails. Repeated rows are each checked.
     """
     text = F.col("text")
     measures = base_measures(text, F.col("words"))

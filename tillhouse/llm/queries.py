@@ -102,7 +102,7 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def rule_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, and whether it passes the standard quality rules."""
     return check_rules(read_documents(spark, folder))
 
