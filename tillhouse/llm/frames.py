@@ -7,12 +7,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.bloom import build_filter, probe_filter
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import spool
 from tillhouse.session import changed_settings
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Eight megabytes, which keep up to some thirty million keys apart from most others.
+_FILTER_WORDS = 1 << 20
+
 
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a table in the shared folder, and let Spark free the shuffles behind them.
@@ -32,6 +36,16 @@ def sharing(rows: DataFrame, key: str) -> DataFrame:
     return lookup(rows, repeated, [key], "left_semi")
 
 
+def fetch(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Join wide ``rows`` to the few that are ``wanted``, a stored table.
+
+    A Bloom filter of bounded size holds back most other rows before the shuffle.
+    """
+    words = store(build_filter(wanted, key, _FILTER_WORDS))
+    probed = probe_filter(rows, key, F.broadcast(words), "is_likely")
+    return probed.where("is_likely").drop("is_likely").join(wanted, key)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if ``body`` uses it inside a lambda."""
     return F.transform(F.array(value), body)[0]

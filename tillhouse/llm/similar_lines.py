@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import texts_by_key
-from tillhouse.llm.frames import let, sharing, store
+from tillhouse.llm.frames import fetch, let, sharing, store
 from tillhouse.operators.joins import lookup, stack
 
 
@@ -71,19 +71,21 @@ def within_edits(one: Column, other: Column, edits: int) -> Column:
     return let(first_difference, lambda at: F.when(at == 0, True).otherwise(after_an_edit(at)))
 
 
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(r"\S+"), 0)
+def _with_words(lines: DataFrame) -> DataFrame:
+    words = F.regexp_extract_all(F.lower("content"), F.lit(r"\S+"), 0)
+    return lines.select("line", words.alias("words"))
 
 
-def _place() -> Column:
-    return F.struct("doc", "line_no").alias("line")
+def _lines(texts: DataFrame) -> DataFrame:
+    """The ``content`` of each ``line`` that has a word."""
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
+    place = F.struct("doc", "line_no").alias("line")
+    return lines.where(F.col("content").rlike(r"\S")).select(place, "content")
 
 
 def _fingerprints(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
-    """Each ``line`` that has a word, with its ``digest`` and the ``probes`` of its segments."""
-    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
-    content, words = F.col("content"), F.col("words")
-    worded = lines.where(content.rlike(r"\S")).select(_place(), _words(content).alias("words"))
+    """Each ``line`` with its ``digest`` and the ``probes`` of its segments."""
+    words, worded = F.col("words"), _with_words(_lines(texts))
     return worded.select(
         "line",
         F.substring(F.unhex(F.sha2(F.array_join(words, " "), 256)), 1, 16).alias("digest"),
@@ -113,15 +115,8 @@ def _probes(words: Column, max_edits: int, min_words: int) -> Column:
 def _suspects(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """The ``words`` of each distinct ``line`` that shares a probe with another."""
     probed = sharing(distinct.select("line", F.explode("probes").alias("probe")), "probe")
-    wanted = store(probed.groupBy("line.doc").agg(F.collect_set("line.line_no").alias("numbers")))
-
-    def picked(lines: Column) -> Column:
-        return F.transform(
-            "numbers", lambda no: F.struct(no.alias("line_no"), _words(lines[no]).alias("words"))
-        )
-
-    found = texts.join(wanted, "doc").select("doc", F.inline(let(F.split("text", "\n"), picked)))
-    return found.select(_place(), "words")
+    found = fetch(_lines(texts), store(probed.select("line").distinct()), "line")
+    return _with_words(found.distinct())
 
 
 def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
