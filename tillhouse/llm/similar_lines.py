@@ -72,8 +72,8 @@ def within_edits(one: Column, other: Column, edits: int) -> Column:
 
 
 def _with_words(lines: DataFrame) -> DataFrame:
-    words = F.regexp_extract_all(F.lower("content"), F.lit(r"\S+"), 0)
-    return lines.select("line", words.alias("words"))
+    spaced = F.regexp_replace(F.lower("content"), r"[\t-\r]", " ")
+    return lines.select("line", F.array_remove(F.split(spaced, " "), "").alias("words"))
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -106,10 +106,10 @@ def _probes(words: Column, max_edits: int, min_words: int) -> Column:
             start, end = (F.floor(length * cut / segments) for cut in (segment, segment + 1))
             behind = max_edits - segment
             for shift in range(max(-segment, shorter - behind), min(segment, shorter + behind) + 1):
-                stretch = F.slice(words, start + shift + 1, end - start)
+                stretch = F.concat_ws(" ", F.slice(words, start + shift + 1, end - start))
                 probe = F.xxhash64(length, F.lit(segment), stretch)
                 probes.append(F.when(length >= min_words, probe))
-    return F.array_distinct(F.array_compact(F.array(*probes)))
+    return F.array_except(F.array(*probes), F.array(F.lit(None)))
 
 
 def _suspects(texts: DataFrame, distinct: DataFrame) -> DataFrame:
