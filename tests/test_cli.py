@@ -130,3 +130,15 @@ def test_the_report_prints_every_store_and_queries_take_dates(spark, tmp_path, c
     assert "2021-02-02" in printed and "2021-02-01" not in printed
     with pytest.raises(SystemExit, match="takes no --first"):
         run("query", name="basket_pairs", tables=tmp_path, first="2021-02-02")
+
+
+def test_a_cleansed_copy_is_a_warehouse_whose_history_can_be_restated(spark, tmp_path):
+    history, clean = write_folder(tmp_path / "history", SMALL_CHAIN), tmp_path / "clean"
+    with pytest.raises(SystemExit, match="another folder"):
+        run("cleanse", tables=history, clean=f"{history}/")
+    run("cleanse", tables=history, clean=clean)
+    (files := tmp_path / "dimensions").mkdir()
+    (files / "stores.csv").write_text("header\nS001;Renamed\n")
+    run("restate", warehouse=clean, dimension_files=files)
+    names = texts(Warehouse(spark, str(clean)).mart.read(), "store_name")
+    assert names == ["None", "None", "Renamed", "Renamed"]

@@ -167,6 +167,9 @@ def test_segments_are_tighter_than_equal_groups_of_early_to_late_stores(spark, f
     equal_groups = distances([4 * place // len(stores) for place in range(len(stores))])
     assert [store["distance"] for store in stores] == pytest.approx(ours)
     assert (ours**2).sum() <= (equal_groups**2).sum() + 1e-12
+    centres = profiles.groupby(np.array([store["segment"] for store in stores])).mean().to_numpy()
+    to_every_centre = np.linalg.norm(profiles.to_numpy()[:, None] - centres, axis=2)
+    assert to_every_centre.min(axis=1) == pytest.approx(ours)
     by_code = [store["segment"] for store in sorted(stores, key=lambda store: store["store_code"])]
     assert list(dict.fromkeys(by_code)) == list(range(1, max(by_code) + 1))
 

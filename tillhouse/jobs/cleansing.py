@@ -36,11 +36,11 @@ def cleanse(given: Tables, clean: Warehouse) -> dict[str, int]:
     ``double_posted``, ``no_head`` for a line or coupon whose head was not kept, and ``repeated``.
     """
 
-    def store_together(judged: dict[TableSpec, DataFrame]) -> dict[str, int]:
-        stores = {f.name: partial(_store, rows, f, given, clean) for f, rows in judged.items()}
+    def store_together(checked: dict[TableSpec, DataFrame]) -> dict[str, int]:
+        stores = {f.name: partial(_store, rows, f, given, clean) for f, rows in checked.items()}
         return run_together(clean.spark, stores)
 
-    set_aside = store_together({HEADS: _judge_heads(given), TRAFFIC: _judge_readings(given)})
+    set_aside = store_together({HEADS: _check_heads(given), TRAFFIC: _check_readings(given)})
     lines = _follow_heads(given.lines, clean.heads, "calday")
     coupons = _mark_repeats(_follow_heads(given.coupons, clean.heads, "calday", "store_code"))
     set_aside |= store_together({LINES: lines, COUPONS: coupons})
@@ -54,13 +54,13 @@ def quarantine_of(clean: Warehouse, fact: TableSpec) -> StoredTable:
     return clean.table(fact.named(f"{fact.name}_quarantine").with_columns(reason=TEXT))
 
 
-def _judge_heads(given: Tables) -> DataFrame:
+def _check_heads(given: Tables) -> DataFrame:
     doubles = double_postings(given).select("bill_id", "original_bill_id")
     heads = _placed(given, HEADS, "sold_at").join(doubles, "bill_id", "left")
     return _with_reason(heads, filled("original_bill_id"), "double_posted")
 
 
-def _judge_readings(given: Tables) -> DataFrame:
+def _check_readings(given: Tables) -> DataFrame:
     uncounted = F.isnull("visitors") | (F.col("visitors") < 0)
     return _mark_repeats(_with_reason(_placed(given, TRAFFIC, "read_at"), uncounted, "bad_count"))
 
@@ -92,10 +92,10 @@ def _with_reason(rows: DataFrame, faulty: Column, reason: str) -> DataFrame:
     return rows.withColumn("reason", F.coalesce("reason", F.when(faulty, reason)))
 
 
-def _store(judged: DataFrame, fact: TableSpec, given: Tables, clean: Warehouse) -> int:
-    judged, table, quarantine = spool(judged), clean.table(fact), quarantine_of(clean, fact)
-    table.create().replace_all(judged.where(F.isnull("reason")))
-    quarantine.create().replace_all(judged.where(filled("reason")).select("given.*", "reason"))
+def _store(checked: DataFrame, fact: TableSpec, given: Tables, clean: Warehouse) -> int:
+    checked, table, quarantine = spool(checked), clean.table(fact), quarantine_of(clean, fact)
+    table.create().replace_all(checked.where(F.isnull("reason")))
+    quarantine.create().replace_all(checked.where(filled("reason")).select("given.*", "reason"))
     kept, set_aside = table.read().count(), quarantine.read().count()
     if kept + set_aside != (expected := given.read(fact).count()):
         raise RowsUnaccounted(f"{fact.name}: {kept} clean and {set_aside} set aside of {expected}")

@@ -8,7 +8,6 @@ is. Training reads counts per cell, not single offers.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import reduce
 from operator import add

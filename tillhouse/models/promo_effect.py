@@ -84,7 +84,7 @@ def _daily_sales(tables: Tables) -> DataFrame:
     is_sale, amount = F.expr("qty > 0 AND amount > 0"), F.col("amount").cast("double")
     promoted = tables.promos.selectExpr("product_id", "product_id AS promoted_id").distinct()
     return (
-        tables.lines.where(filled("product_id", "calday"))
+        tables.lines.where(filled("calday"))
         .join(promoted, "product_id", "left")
         .groupBy(F.col("promoted_id").alias("product_id"), "calday")
         .agg(

@@ -54,7 +54,7 @@ class SlottedTable:
 
 
 class Editions(SlottedTable):
-    """A table that is replaced as a whole. An edition stays readable until the next but two."""
+    """A table that is replaced as a whole. An edition stays readable through the next two."""
 
     def read(self) -> DataFrame:
         if not (slots := self.sealed_slots()):
