@@ -1,18 +1,20 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import edited, prose, table, words
 from tests.support import texts as lines_of
+from tillhouse.llm import near_duplicates as near
 from tillhouse.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicates
 from tillhouse.llm.weighted_shingles import (
+    merge_classes,
     probability_jaccard,
     shingles_of,
     signature,
-    spanning_links,
 )
 
 
@@ -59,12 +61,10 @@ def test_the_similarity_is_exact_and_signatures_estimate_it():
         assert np.mean(signature(x, 4096) == signature(y, 4096)) == pytest.approx(exact, abs=0.035)
 
 
-def test_the_bound_on_similarity_loses_no_link_and_only_a_forest_is_emitted():
+def test_the_bound_on_similarity_loses_no_link():
     texts = bags_of_words(13, 80)
-    links = list(spanning_links([shingles_of(text, 1) for text in texts], np.arange(80), 0.8))
-    expected = classes_by_comparing_all_pairs(texts, width=1)
-    assert lowest_linked(80, links) == expected
-    assert len(links) == 80 - len(set(expected))
+    classes = merge_classes([shingles_of(text, 1) for text in texts], np.arange(80), 0.8)
+    assert list(classes) == classes_by_comparing_all_pairs(texts, width=1)
 
 
 @pytest.mark.parametrize("block_texts", [128, 2])
@@ -119,3 +119,13 @@ def test_the_threshold_itself_counts_and_odd_rows_have_their_classes(spark):
     ]
     kept = drop_near_duplicates(table(spark, rows))
     assert lines_of(kept, "doc_id") == ["1", "3", "4", "5", "7", "8", "9", "None"]
+
+
+def test_large_classes_that_only_resemble_each_other_are_never_tiled(spark):
+    common = " ".join(f"w{n}" for n in range(850))
+    forms = [common + "".join(f" {kind}{n}" for n in range(150)) for kind in "ab"]
+    documents = table(spark, ((n, f"{forms[n % 2]} {n}") for n in range(300)))
+    with patch.object(near, "_verify", wraps=near._verify) as verify:
+        found = near_duplicates(documents, Similarity(block_texts=16)).collect()
+    assert {row.doc_id: row.class_id for row in found} == {n: n % 2 for n in range(300)}
+    assert verify.call_count == 2 and verify.call_args.args[0].isEmpty()

@@ -3,7 +3,7 @@
 Documents with the same shingles are one node. Nodes that share a band are candidates, and the
 buckets with the same lowest node form a neighbourhood, so a text travels once per neighbourhood and
 not once per band or pair. A neighbourhood is verified in blocks of bounded size, each of which
-emits a spanning forest of its links. Most have one block and are then settled.
+emits one link per node at most. Most have one block and are then settled.
 
 In a larger one each node joins two blocks, which connects a group of copies in linear work. Only
 the strays left outside its largest class are then compared with all its nodes, tile by tile, so no
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import lists_of, map_column, offsets_of
 from tillhouse.llm.documents import only_kept, texts_by_key
-from tillhouse.llm.frames import sharing, store
-from tillhouse.llm.weighted_shingles import band_keys, shingles_of, signature, spanning_links
+from tillhouse.llm.frames import fetch, sharing, store
+from tillhouse.llm.weighted_shingles import band_keys, merge_classes, shingles_of, signature
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import having_match, lookup, stack
 
@@ -65,16 +65,16 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = store(_sketches(documents, similarity))
     members = store(_neighbourhoods(sketches, similarity))
     candidates = having_match(sketches, members, ["node"]).groupBy("node").agg(F.min("doc"))
-    found = texts_by_key(documents).join(candidates.toDF("node", "doc"), "doc")
+    found = fetch(texts_by_key(documents), store(candidates.toDF("node", "doc")), "doc")
     texts = store(found.select("node", "text").dropDuplicates(["node"]))
 
     two_blocks = F.array_distinct(F.array(_block(0, "blocks"), _block(1, "blocks")))
     blocks = members.select("pivot", "node", F.explode(two_blocks).alias("tile"))
     links = _verify(blocks.withColumn("component", F.col("node")), texts, similarity)
     components = connected_components(links)
-    crowded = store(_with_components(members.where("blocks > 1"), components))
-    if not crowded.isEmpty():
-        tiles = _stray_tiles(store(_within_reach(crowded, texts, similarity)), similarity)
+    unsettled = store(_unsettled(_with_components(members.where("blocks > 1"), components)))
+    if not unsettled.isEmpty():
+        tiles = _stray_tiles(store(_within_reach(unsettled, texts, similarity)), similarity)
         more_links = store(_verify(tiles, texts, similarity))
         if not more_links.isEmpty():
             components = connected_components(stack(components, more_links))
@@ -125,24 +125,34 @@ def _with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the components that meet in each ``tile`` of a ``pivot``."""
+    """Link each component to the lowest that it joins within a ``tile`` of a ``pivot``."""
+    width = similarity.shingle_words
 
     def link(tile: pa.Table) -> pa.Table:
-        components, contents = tile["component"].combine_chunks(), tile["text"].to_pylist()
-        shingles = [shingles_of(text, similarity.shingle_words) for text in contents]
-        classes = components.dictionary_encode().indices.to_numpy()
-        pairs = np.array([*spanning_links(shingles, classes, similarity.threshold)], np.int64)
-        ends = [components.take(end) for end in pairs.reshape(-1, 2).T]
+        names, classes = np.unique(tile["component"].to_numpy(), return_inverse=True)
+        shingles = [shingles_of(text, width) for text in tile["text"].to_pylist()]
+        lowest = np.arange(len(names))
+        lowest[classes] = merge_classes(shingles, classes, similarity.threshold)
+        moved = lowest < np.arange(len(names))
+        ends = [pa.array(end, pa.binary()) for end in (names[moved], names[lowest[moved]])]
         return pa.table(ends, names=["node", "component"])
 
     grouped = lookup(tiles, texts, ["node"]).drop("node").groupBy("pivot", "tile")
     return grouped.applyInArrow(link, "node binary, component binary")
 
 
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of the neighbourhoods that still hold several components."""
+    mixed = members.groupBy("pivot").agg((F.min("component") < F.max("component")).alias("mixed"))
+    return lookup(members, mixed.where("mixed"), ["pivot"], "left_semi")
+
+
 def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that share enough shingles with all others together to match a single one.
+    """The members that could still match a node of another component, found in linear work.
 
-    This clears, in linear work, the crowds that only a common passage has brought together.
+    A node's reach is the share of its shingles that other components hold. No pair shares more, so
+    its reach and the best in its neighbourhood bound its similarity. That clears the crowds that
+    only a common passage has brought together, and large classes that merely resemble each other.
     """
 
     def weigh(batch: pa.Array) -> list[pa.Array]:
@@ -152,14 +162,16 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity)
         return [lists_of(fields, offsets_of([len(shingles.hashes) for shingles in each]))]
 
     schema = "shingles array<struct<shingle long, share double>>"
-    listed = map_column(having_match(texts, members, ["node"]), "text", weigh, schema)
-    holders = listed.select("node", F.inline("shingles")).groupBy("shingle")
-    unshared = holders.agg(
-        F.count("*").alias("holders"), F.first("node").alias("node"), F.sum("share").alias("share")
-    ).where("holders = 1")
-    own = unshared.groupBy("node").agg(F.round(1 - F.sum("share"), 6).alias("shared"))
-    beyond = own.where(F.col("shared") < similarity.threshold)
-    return lookup(members, beyond, ["node"], "left_anti")
+    nodes = members.select("node", F.xxhash64("component").alias("owner")).distinct()
+    listed = store(map_column(texts.join(nodes, "node"), "text", weigh, schema))
+    held = listed.select("node", "owner", F.inline("shingles"))
+    crossing = held.groupBy("shingle").agg((F.min("owner") < F.max("owner")).alias("crosses"))
+    shared = lookup(held, crossing.where("crosses"), ["shingle"], "left_semi")
+    reaches = shared.groupBy("node").agg(F.sum("share").alias("p"))
+    reaching = store(members.join(reaches, "node"))
+    best = reaching.groupBy("pivot").agg(F.max("p").alias("q"))
+    at_most = F.round(F.expr("p * q / (p + q - p * q)"), 6)
+    return lookup(reaching, best, ["pivot"]).where(at_most >= similarity.threshold)
 
 
 def _stray_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:

@@ -6,7 +6,7 @@ The similarity (Moulton and Jiang, 2018) is the plain Jaccard index where no shi
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -94,10 +94,8 @@ def probability_jaccard(one: Shingles, other: Shingles) -> float:
     return float(np.sum(1 / ((1 - x.cumsum()) / x + (1 - y.sum() + y.cumsum()) / y)))
 
 
-def spanning_links(
-    texts: Sequence[Shingles], classes: np.ndarray, threshold: float
-) -> Iterator[tuple[int, int]]:
-    """Just enough similar pairs to join all ``classes`` that any similar pair of ``texts`` joins.
+def merge_classes(texts: Sequence[Shingles], classes: np.ndarray, threshold: float) -> np.ndarray:
+    """For each text, the lowest of the ``classes`` that a chain of similar pairs joins to its own.
 
     If the shared shingles make up ``p`` of one text and ``q`` of the other, the similarity is at
     most ``pq / (p + q - pq)``. That bound is taken for all of a text's partners at once, and only
@@ -121,8 +119,9 @@ def spanning_links(
             if classes[other] == classes[later]:
                 continue
             if probability_jaccard(texts[other], texts[later]) >= least:
-                classes[classes == classes[later]] = classes[other]
-                yield other, later
+                low, high = sorted(classes[[other, later]])
+                classes[classes == high] = low
+    return classes
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
