@@ -67,8 +67,8 @@ def test_the_bound_on_similarity_loses_no_link():
     assert list(classes) == classes_by_comparing_all_pairs(texts, width=1)
 
 
-@pytest.mark.parametrize("block_texts", [128, 2])
-def test_classes_are_those_of_all_pairs_however_small_the_blocks(spark, block_texts):
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(block_texts=2, stray_blocks=4)])
+def test_classes_are_those_of_all_pairs_however_small_the_blocks(spark, similarity):
     chance = random.Random(14)
     original, passage, chain = prose(chance, 5), prose(chance, 3), [prose(chance, 5)]
     texts = [edited(chance, original, chance.randint(0, 7)) for _ in range(60)]
@@ -78,7 +78,7 @@ def test_classes_are_those_of_all_pairs_however_small_the_blocks(spark, block_te
         chain.append(edited(chance, chain[-1], 3))
     texts = chance.sample(texts + chain, len(texts + chain))
     expected = classes_by_comparing_all_pairs(texts)
-    found = near_duplicates(table(spark, enumerate(texts)), Similarity(block_texts=block_texts))
+    found = near_duplicates(table(spark, enumerate(texts)), similarity)
     assert sorted(found.collect()) == [
         (doc_id, lowest, expected.count(lowest), doc_id == lowest)
         for doc_id, lowest in enumerate(expected)
@@ -126,6 +126,6 @@ def test_large_classes_that_only_resemble_each_other_are_never_tiled(spark):
     forms = [common + "".join(f" {kind}{n}" for n in range(150)) for kind in "ab"]
     documents = table(spark, ((n, f"{forms[n % 2]} {n}") for n in range(300)))
     with patch.object(near, "_verify", wraps=near._verify) as verify:
-        found = near_duplicates(documents, Similarity(block_texts=16)).collect()
+        found = near_duplicates(documents, Similarity(block_texts=16, stray_blocks=0)).collect()
     assert {row.doc_id: row.class_id for row in found} == {n: n % 2 for n in range(300)}
     assert verify.call_count == 2 and verify.call_args.args[0].isEmpty()

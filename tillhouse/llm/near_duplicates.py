@@ -32,7 +32,7 @@ class Similarity:
     """What counts as near, and how it is searched for.
 
     The bands miss a pair exactly at the default threshold once in 17,000 times, and one at 0.85
-    once in four million. The size of blocks bounds a task's memory and never changes the result.
+    once in four million. The settings for blocks shape the work and never change the result.
     """
 
     threshold: float = 0.8
@@ -41,6 +41,7 @@ class Similarity:
     band_slots: int = 6
     block_texts: int = 128
     block_bytes: int = 4 << 20
+    stray_blocks: int = 16
 
 
 def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -72,10 +73,9 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     blocks = members.select("pivot", "node", F.explode(two_blocks).alias("tile"))
     links = _verify(blocks.withColumn("component", F.col("node")), texts, similarity)
     components = connected_components(links)
-    unsettled = store(_unsettled(_with_components(members.where("blocks > 1"), components)))
-    if not unsettled.isEmpty():
-        tiles = _stray_tiles(store(_within_reach(unsettled, texts, similarity)), similarity)
-        more_links = store(_verify(tiles, texts, similarity))
+    crowded = store(_with_components(members.where("blocks > 1"), components))
+    if not crowded.isEmpty():
+        more_links = store(_verify(_stray_tiles(crowded, texts, similarity), texts, similarity))
         if not more_links.isEmpty():
             components = connected_components(stack(components, more_links))
 
@@ -141,12 +141,6 @@ def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     return grouped.applyInArrow(link, "node binary, component binary")
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of the neighbourhoods that still hold several components."""
-    mixed = members.groupBy("pivot").agg((F.min("component") < F.max("component")).alias("mixed"))
-    return lookup(members, mixed.where("mixed"), ["pivot"], "left_semi")
-
-
 def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that could still match a node of another component, found in linear work.
 
@@ -174,12 +168,25 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity)
     return lookup(reaching, best, ["pivot"]).where(at_most >= similarity.threshold)
 
 
-def _stray_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which each block of a neighbourhood's strays meets each block of its members."""
+def _strays(members: DataFrame) -> DataFrame:
+    """The members outside the largest component of their neighbourhood."""
     sizes = members.groupBy("pivot", "component").count()
     largest = F.max(F.struct("count", "component"))["component"].alias("component")
-    strays = lookup(members, sizes.groupBy("pivot").agg(largest), ["pivot", "component"], "anti")
-    strays = store(strays)
+    return lookup(members, sizes.groupBy("pivot").agg(largest), ["pivot", "component"], "anti")
+
+
+def _stray_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles in which each block of a neighbourhood's strays meets each block of its members.
+
+    Each block of strays costs a copy of the neighbourhood's texts. Beyond ``stray_blocks`` of them,
+    it is cheaper to shuffle its shingles first and tile only the members that are within reach.
+    """
+    strays = store(_strays(members))
+    costly = _count_blocks(strays, similarity, "rows").where(f"rows > {similarity.stray_blocks}")
+    if not costly.isEmpty():
+        bounded = _within_reach(lookup(members, costly, ["pivot"], "semi"), texts, similarity)
+        members = store(stack(lookup(members, costly, ["pivot"], "anti"), bounded))
+        strays = store(_strays(members))
     rows = _count_blocks(strays, similarity, "rows")
     shapes = store(rows.join(_count_blocks(members, similarity, "columns"), "pivot"))
 
