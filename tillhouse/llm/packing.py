@@ -73,9 +73,10 @@ def pack_tokens(tokens: DataFrame, capacity: int, pools: int) -> DataFrame:
             yield placed.append_column("offset", pa.array(offsets, pa.int64()))
 
     pieces = _cut(tokens, capacity)
+    tasks = min(pools, int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
         pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)))
-        .repartition("pool")
+        .repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
         .sortWithinPartitions("pool", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
         .mapInArrow(place, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
     )
