@@ -71,9 +71,12 @@ def within_edits(one: Column, other: Column, edits: int) -> Column:
     return let(first_difference, lambda at: F.when(at == 0, True).otherwise(after_an_edit(at)))
 
 
-def _with_words(lines: DataFrame) -> DataFrame:
-    spaced = F.regexp_replace(F.lower("content"), r"[\t-\r]", " ")
-    return lines.select("line", F.array_remove(F.split(spaced, " "), "").alias("words"))
+def _normalised() -> Column:
+    """The ``content`` in lower case with single spaces, which most lines have already."""
+    content = F.col("content")
+    irregular = content.contains("  ") | content.rlike(r"[\t-\r]")
+    spaced = F.when(irregular, F.regexp_replace(content, r"\s+", " ")).otherwise(content)
+    return F.lower(F.trim(spaced))
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -85,15 +88,18 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 def _fingerprints(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     """Each ``line`` with its ``digest`` and the ``probes`` of its segments."""
-    words, worded = F.col("words"), _with_words(_lines(texts))
-    return worded.select(
+    content, n_words = F.col("content"), F.col("n_words")
+    spaces = F.octet_length(content) - F.octet_length(F.replace(content, F.lit(" ")))
+    lines = _lines(texts).withColumn("content", _normalised()).withColumn("n_words", spaces + 1)
+    probes = _probes(content, n_words, max_edits, min_words)
+    return lines.select(
         "line",
-        F.substring(F.unhex(F.sha2(F.array_join(words, " "), 256)), 1, 16).alias("digest"),
-        F.when(F.size(words) >= min_words, _probes(words, max_edits, min_words)).alias("probes"),
+        F.substring(F.unhex(F.sha2(content, 256)), 1, 16).alias("digest"),
+        F.when(n_words >= min_words, probes).alias("probes"),
     )
 
 
-def _probes(words: Column, max_edits: int, min_words: int) -> Column:
+def _probes(content: Column, n_words: Column, max_edits: int, min_words: int) -> Column:
     """Hashes of a line's own segments, and of the stretches where a shorter match's could lie.
 
     Some whole segment has as many edits before it as segments, at most, and likewise after it,
@@ -101,22 +107,27 @@ def _probes(words: Column, max_edits: int, min_words: int) -> Column:
     """
     segments, probes = max_edits + 1, []
     for shorter in range(segments):
-        length = F.size(words) - shorter
+        length = n_words - shorter
         for segment in range(segments):
             start, end = (F.floor(length * cut / segments) for cut in (segment, segment + 1))
             behind = max_edits - segment
             for shift in range(max(-segment, shorter - behind), min(segment, shorter + behind) + 1):
-                stretch = F.concat_ws(" ", F.slice(words, start + shift + 1, end - start))
+                stretch = _outer_words(_outer_words(content, end + shift), start - end)
                 probe = F.xxhash64(length, F.lit(segment), stretch)
                 probes.append(F.when(length >= min_words, probe))
     return F.array_except(F.array(*probes), F.array(F.lit(None)))
 
 
+def _outer_words(content: Column, count: Column) -> Column:
+    """The first ``count`` words, or the last ones if it is negative."""
+    return F.call_function("substring_index", content, F.lit(" "), count.cast("int"))
+
+
 def _suspects(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """The ``words`` of each distinct ``line`` that shares a probe with another."""
     probed = sharing(distinct.select("line", F.explode("probes").alias("probe")), "probe")
     found = fetch(_lines(texts), store(probed.select("line").distinct()), "line")
-    return _with_words(found.distinct())
+    return found.distinct().select("line", F.split(_normalised(), " ").alias("words"))
 
 
 def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
