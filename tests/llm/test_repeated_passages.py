@@ -47,20 +47,59 @@ def test_passages_inside_and_across_lines_go_and_nothing_else(spark):
             assert row["removed"] == []
         else:
             opening, ending = hosts[doc_id]
-            assert row["text"].startswith(opening) and row["text"].endswith(ending)
-            assert row["text"].count("_") <= min(20, doc_id % 30 + 10)
+            assert row["text"] == f"{opening} {ending}"
             (span,) = row["removed"]
             source = documents[span["source_doc_id"]][span["source_start"] :]
             assert span["source_doc_id"] < doc_id
             assert source.split()[:40] == documents[doc_id][span["start"] :].split()[:40]
 
 
+def words_never_repeated(documents, width):
+    """By brute force, each text's words outside all stretches of ``width`` that came before."""
+    seen, left = set(), {}
+    for doc_id, text in sorted(documents.items()):
+        each, repeated = text.split(), set()
+        for start in range(len(each) - width + 1):
+            stretch = " ".join(each[start : start + width]).lower()
+            if stretch in seen:
+                repeated.update(range(start, start + width))
+            seen.add(stretch)
+        left[doc_id] = [word for place, word in enumerate(each) if place not in repeated]
+    return left
+
+
+def test_excerpts_go_to_their_last_word_whatever_their_case_and_spacing(spark):
+    chance, original = random.Random(12), numbered("wörd", 2000).split()
+    documents = {0: " ".join(original)}
+    for n in range(1, 60):
+        parts = []
+        for start in chance.sample(range(1900), 3):
+            excerpt = original[start : start + chance.randint(50, 100)]
+            parts += [*words(chance, chance.randint(0, 3)), *map(str.upper, excerpt)]
+        gaps = chance.choices([" ", "  ", "\t", "\n", "\x1c", "\u3000"], k=len(parts))
+        documents[n] = "".join(word + gap for word, gap in zip(parts, gaps))
+    rows = cleaned_by_id(spark, documents)
+    left = {doc_id: row["text"].split() for doc_id, row in rows.items()}
+    assert left == words_never_repeated(documents, 50)
+    for doc_id, row in rows.items():
+        for span in row["removed"]:
+            source = documents[span["source_doc_id"]][span["source_start"] :]
+            cut = documents[doc_id][span["start"] :]
+            assert source.lower().split()[:40] == cut.lower().split()[:40]
+
+
+def test_a_repeated_line_takes_no_words_of_its_neighbours(spark):
+    line = numbered("same", 25)
+    documents = {n: f"{numbered(f'a{n}_', 30)} end\n{line}\nThe z{n}" for n in range(2)}
+    assert cleaned_by_id(spark, documents)[1]["text"] == documents[1].replace(f"{line}\n", "")
+
+
 def test_a_hot_passage_a_text_that_repeats_itself_and_odd_texts(spark):
     long = prose(random.Random(11), 3000)
     documents = {100 + n: f"own{n}\n{numbered('hot', 60)}" for n in range(500)}
     documents |= {50: long, 51: f"{long}\nmore", 60: "so " * 5000, **dict(enumerate(ODD_TEXTS))}
     expected = {doc_id: text or "" for doc_id, text in documents.items()}
-    expected |= {100 + n: f"own{n}\n" for n in range(1, 500)} | {51: "more", 60: "so " * (40 + 10)}
+    expected |= {100 + n: f"own{n}\n" for n in range(1, 500)} | {51: "more", 60: "so " * 40}
     assert {n: row["text"] for n, row in cleaned_by_id(spark, documents).items()} == expected
 
 

@@ -14,7 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from tillhouse.scratch import scratch_folder
@@ -46,6 +48,17 @@ def map_column(
     return rows.mapInArrow(convert, schema)
 
 
+def text_function(compute: Callable[..., object], result: pa.DataType) -> Callable[..., Column]:
+    """``compute`` of a text and further values, as a function of the columns that hold them."""
+
+    def convert(*columns: pa.Array) -> pa.Array:
+        parts = ([column[part].to_pylist() for column in columns] for part in slices(columns[0]))
+        results = [pa.array(map(compute, *part), result) for part in parts]
+        return pa.chunked_array(results, result).combine_chunks()
+
+    return F.arrow_udf(convert, from_arrow_type(result))
+
+
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     """Even runs of texts or lists, each at most ``limit`` long without its last value."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length

@@ -6,30 +6,33 @@ whole corpus, and all occurrences but the earliest are cut out at their original
 Every long line is a unit. A passage pasted into the middle of a line changes that line's digest,
 though, so the text is also read as floating lines: stretches of a fixed number of words that start
 where the words themselves say (Schleimer and others, 2003), regardless of line breaks. Both kinds
-of unit are treated alike from there on.
+of unit are grouped alike. A run of repeated floating lines is then followed word by word to the
+ends of its passage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_128_digest
 
-from tillhouse.llm.batches import lists_of, map_column, offsets_of, slices
+from tillhouse.llm.batches import lists_of, map_column, offsets_of, text_function
 from tillhouse.llm.documents import document_key, texts_by_key, whole_text
-from tillhouse.llm.frames import sharing, store
+from tillhouse.llm.frames import let, sharing, store
+from tillhouse.llm.passage_edges import extensions, with_flanks
 from tillhouse.llm.words import code_points, word_hashes
 from tillhouse.operators.joins import lookup
 
 # ``digest`` finds the units that may be equal, and ``check`` widens it to 96 bits.
-_UNIT = np.dtype([("digest", "<i8"), ("check", "<i4"), ("start", "<i4"), ("end", "<i4")])
+_UNIT = np.dtype(
+    [("digest", "<i8"), ("check", "<i4"), ("start", "<i4"), ("end", "<i4"), ("floats", "?")]
+)
 _SPAN = pa.struct(
     dict(start=pa.int32(), end=pa.int32(), source_doc_id=pa.int64(), source_start=pa.int32())
 )
@@ -44,8 +47,8 @@ class Units:
     """Which parts of a text are hashed. Case and the kind of white space make no difference.
 
     Lines count from ``line_words`` on. Floating lines have ``floating_words`` and lie so densely
-    that any passage of ``passage_words`` holds one. Of such a passage, no more than the difference
-    of the two numbers can be left over at either end.
+    that any passage of ``passage_words`` holds one, within ``margin`` words of either end. The
+    margin goes too, as far as it agrees with the earliest occurrence of that floating line.
     """
 
     line_words: int = 20
@@ -56,16 +59,22 @@ class Units:
         if self.line_words < 1 or not 1 <= self.floating_words <= self.passage_words:
             raise ValueError("units need a word at least, and a floating line must fit a passage")
 
+    @property
+    def margin(self) -> int:
+        return self.passage_words - self.floating_words
+
     def of(self, text: str) -> np.ndarray:
         hashes, characters = word_hashes(text), code_points(text)
         in_word = np.concatenate([[False], _IN_WORD.take(characters, mode="clip"), [False]])
         starts, ends = (in_word[1:] != in_word[:-1]).nonzero()[0].reshape(-1, 2).T
         breaks = starts.searchsorted((characters == ord("\n")).nonzero()[0]).tolist()
         lines = zip([0, *breaks], [*breaks, len(hashes)])
-        ranges = {(first, end) for first, end in lines if end - first >= self.line_words}
-        ranges.update((first, first + self.floating_words) for first in self._anchors(hashes))
+        fixed = {(first, end) for first, end in lines if end - first >= self.line_words}
+        floating = {(first, first + self.floating_words) for first in self._anchors(hashes)}
+        ranges = sorted(floating) + sorted(fixed - floating)
 
-        ranges, units = sorted(ranges), np.empty(len(ranges), _UNIT)
+        units = np.empty(len(ranges), _UNIT)
+        units["floats"] = np.arange(len(ranges)) < len(floating)
         words, width = hashes.tobytes(), hashes.itemsize
         digests = b"".join([xxh3_128_digest(words[a * width : b * width]) for a, b in ranges])
         units["digest"], units["check"] = np.frombuffer(digests, "<i8").reshape(-1, 2).T
@@ -106,13 +115,16 @@ def strip_repeated_passages(documents: DataFrame, units: Units = Units()) -> Dat
 
 
 def _with_cuts(documents: DataFrame, rows: DataFrame, units: Units) -> DataFrame:
-    repeats = store(_later_occurrences(documents, units))
-    cut = F.arrow_udf(_cut_batch, from_arrow_type(_CUT))
-    return rows.join(repeats, "doc", "left").withColumn("cut", cut("text", "spans"))
+    repeats = store(_spans_and_edges(_later_occurrences(documents, units)))
+    edges = repeats.select("doc", F.inline("edges"))
+    flanked = with_flanks(edges, texts_by_key(documents), units.margin)
+    cuts = store(repeats.drop("edges").join(flanked, "doc", "left"))
+    cut = text_function(_cut, _CUT)("text", "spans", "edges")
+    return rows.join(cuts, "doc", "left").withColumn("cut", cut)
 
 
 def _later_occurrences(documents: DataFrame, units: Units) -> DataFrame:
-    """For each ``doc``, the ``spans`` of its units that occurred earlier, in order."""
+    """Each ``unit`` of a ``doc`` that occurred earlier, less any overlap with its ``first``."""
 
     def hashed(texts: pa.Array) -> list[pa.Array]:
         per_text = [units.of(text) for text in texts.to_pylist()]
@@ -120,35 +132,65 @@ def _later_occurrences(documents: DataFrame, units: Units) -> DataFrame:
         fields = pa.StructArray.from_arrays([joined[n].copy() for n in _UNIT.names], _UNIT.names)
         return [lists_of(fields, offsets_of([len(some) for some in per_text]))]
 
-    schema = "units array<struct<digest long, check int, start int, end int>>"
+    schema = "units array<struct<digest long, check int, start int, end int, floats boolean>>"
     listed = store(map_column(texts_by_key(documents), "text", hashed, schema))
     shared = store(sharing(listed.select("doc", F.inline("units")), "digest"))
 
     occurrence, first = F.struct("doc", "start", "end"), F.col("first")
     earliest = shared.groupBy("digest", "check").agg(F.min(occurrence).alias("first"))
     later = lookup(shared, earliest, ["digest", "check"]).where(occurrence > first)
-    past_first = F.greatest("start", F.when(F.col("doc") == first.doc, first.end))
-    span = F.struct(
-        past_first.alias("start"),
-        "end",
-        first.doc.doc_id.alias("source_doc_id"),
-        first.start.alias("source_start"),
+    start = F.greatest("start", F.when(F.col("doc") == first.doc, first.end))
+    floats = F.col("floats") & (start == F.col("start"))
+    unit = F.struct(start.alias("start"), "end", floats.alias("floats"), first)
+    return later.select("doc", unit.alias("unit"))
+
+
+def _spans_and_edges(later: DataFrame) -> DataFrame:
+    """For each ``doc``, the ``spans`` of its repeats and the ``edges`` of those that float."""
+
+    def span(opening: Column, closing: Column) -> Column:
+        values = opening.start, closing.end, opening.first.doc.doc_id, opening.first.start
+        return F.struct(*[value.alias(name) for value, name in zip(values, _SPAN.names)])
+
+    def edge(unit: Column, side: str) -> Column:
+        return F.struct(
+            unit[side].alias("at"),
+            F.lit(side == "end").alias("forward"),
+            unit.first.doc.alias("source"),
+            unit.first[side].alias("source_at"),
+        )
+
+    def runs(floating: Column) -> Column:
+        openings = F.filter(floating, lambda unit, at: ~_continues(F.get(floating, at - 1), unit))
+        closings = F.filter(floating, lambda unit, at: ~_continues(unit, F.get(floating, at + 1)))
+        return F.struct(openings.alias("openings"), closings.alias("closings"))
+
+    listed = later.groupBy("doc").agg(F.sort_array(F.collect_set("unit")).alias("units"))
+    joined = listed.withColumn("runs", let(F.filter("units", lambda unit: unit.floats), runs))
+    fixed = F.transform(F.filter("units", lambda unit: ~unit.floats), lambda unit: span(unit, unit))
+    spans = F.concat(fixed, F.zip_with("runs.openings", "runs.closings", span))
+    edges = F.concat(
+        F.transform("runs.openings", lambda unit: edge(unit, "start")),
+        F.transform("runs.closings", lambda unit: edge(unit, "end")),
     )
-    return later.groupBy("doc").agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    return joined.select("doc", spans.alias("spans"), edges.alias("edges"))
 
 
-def _cut_batch(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    parts = (map(_cut, texts[part].to_pylist(), spans[part].to_pylist()) for part in slices(texts))
-    return pa.chunked_array([pa.array(part, _CUT) for part in parts], _CUT).combine_chunks()
+def _continues(one: Column, following: Column) -> Column:
+    """Whether two units overlap, and their earliest occurrences do too. False if one is null."""
+    here = following.start < one.end
+    there = following.first.start.between(one.first.start, one.first.end)
+    return (here & there & (following.first.doc == one.first.doc)).eqNullSafe(True)
 
 
-def _cut(text: str, spans: Iterable[dict] | None) -> tuple[str, list[dict]]:
+def _cut(text: str, spans: list[dict] | None, edges: list[dict] | None) -> tuple[str, list[dict]]:
     """Join spans that no word separates, and cut them out with the separator that follows.
 
     A line break goes only with a span that starts a line, so no two lines are joined.
     """
     removed: list[dict] = []
-    for span in spans or ():
+    repeats = [*(spans or ()), *extensions(text, edges or ())]
+    for span in sorted(repeats, key=itemgetter("start", "end")):
         if removed and not text[removed[-1]["end"] : span["start"]].strip():
             removed[-1]["end"] = max(removed[-1]["end"], span["end"])
         else:
