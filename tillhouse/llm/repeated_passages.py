@@ -18,7 +18,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -29,10 +29,10 @@ from tillhouse.llm.passage_edges import extensions, with_flanks
 from tillhouse.llm.words import code_points, word_hashes
 from tillhouse.operators.joins import lookup
 
-# ``digest`` finds the units that may be equal, and ``check`` widens it to 96 bits.
-_UNIT = np.dtype(
-    [("digest", "<i8"), ("check", "<i4"), ("start", "<i4"), ("end", "<i4"), ("floats", "?")]
-)
+# ``digest`` finds the units that may be equal, and ``check`` widens it to 96 bits. A unit has so
+# many ``words`` from the text's ``word`` of that number on.
+_NUMBERS = "check", "start", "end", "word", "words"
+_UNIT = np.dtype([("digest", "<i8"), *[(name, "<i4") for name in _NUMBERS], ("floats", "?")])
 _SPAN = pa.struct(
     dict(start=pa.int32(), end=pa.int32(), source_doc_id=pa.int64(), source_start=pa.int32())
 )
@@ -78,8 +78,12 @@ class Units:
         words, width = hashes.tobytes(), hashes.itemsize
         digests = b"".join([xxh3_128_digest(words[a * width : b * width]) for a, b in ranges])
         units["digest"], units["check"] = np.frombuffer(digests, "<i8").reshape(-1, 2).T
-        units["start"] = starts[[first for first, _ in ranges]]
-        units["end"] = ends[[end - 1 for _, end in ranges]]
+        firsts, stops = np.array(ranges, np.int64).reshape(-1, 2).T
+        units["start"], units["end"] = starts[firsts], ends[stops - 1]
+        # Beyond the ends of the text there is nothing to cut, so a unit there covers its margin.
+        firsts[firsts == 0] -= self.margin
+        stops[stops == len(hashes)] += self.margin
+        units["word"], units["words"] = firsts, stops - firsts
         return units
 
     def _anchors(self, hashes: np.ndarray) -> set[int]:
@@ -132,7 +136,8 @@ def _later_occurrences(documents: DataFrame, units: Units) -> DataFrame:
         fields = pa.StructArray.from_arrays([joined[n].copy() for n in _UNIT.names], _UNIT.names)
         return [lists_of(fields, offsets_of([len(some) for some in per_text]))]
 
-    schema = "units array<struct<digest long, check int, start int, end int, floats boolean>>"
+    numbers = ", ".join(f"{name} int" for name in _NUMBERS)
+    schema = f"units array<struct<digest long, {numbers}, floats boolean>>"
     listed = store(map_column(texts_by_key(documents), "text", hashed, schema))
     shared = store(sharing(listed.select("doc", F.inline("units")), "digest"))
 
@@ -140,13 +145,28 @@ def _later_occurrences(documents: DataFrame, units: Units) -> DataFrame:
     earliest = shared.groupBy("digest", "check").agg(F.min(occurrence).alias("first"))
     later = lookup(shared, earliest, ["digest", "check"]).where(occurrence > first)
     start = F.greatest("start", F.when(F.col("doc") == first.doc, first.end))
-    floats = F.col("floats") & (start == F.col("start"))
-    unit = F.struct(start.alias("start"), "end", floats.alias("floats"), first)
-    return later.select("doc", unit.alias("unit"))
+    marked = _with_bare_margins(later.withColumn("whole", start == F.col("start")), units.margin)
+    floats = (F.col("floats") & F.col("whole")).alias("floats")
+    unit = F.struct(start.alias("start"), "end", floats, "bare_before", "bare_after", first)
+    return marked.select("doc", unit.alias("unit"))
+
+
+def _with_bare_margins(later: DataFrame, margin: int) -> DataFrame:
+    """Mark the sides of each unit on which no unit that goes ``whole`` takes the margin along."""
+
+    def is_bare(near: Column, far: Column) -> Column:
+        outer = Window.partitionBy("doc").orderBy(near)
+        outer = outer.rangeBetween(Window.unboundedPreceding, -margin)
+        return F.coalesce(F.max(F.when(F.col("whole"), far)).over(outer) < near, F.lit(True))
+
+    first, stop = F.col("word"), F.col("word") + F.col("words")
+    return later.withColumns(
+        {"bare_before": is_bare(first, stop), "bare_after": is_bare(-stop, -first)}
+    )
 
 
 def _spans_and_edges(later: DataFrame) -> DataFrame:
-    """For each ``doc``, the ``spans`` of its repeats and the ``edges`` of those that float."""
+    """For each ``doc``, the ``spans`` of its repeats and the ``edges`` at which they may go on."""
 
     def span(opening: Column, closing: Column) -> Column:
         values = opening.start, closing.end, opening.first.doc.doc_id, opening.first.start
@@ -169,9 +189,11 @@ def _spans_and_edges(later: DataFrame) -> DataFrame:
     joined = listed.withColumn("runs", let(F.filter("units", lambda unit: unit.floats), runs))
     fixed = F.transform(F.filter("units", lambda unit: ~unit.floats), lambda unit: span(unit, unit))
     spans = F.concat(fixed, F.zip_with("runs.openings", "runs.closings", span))
+    bare_openings = F.filter("runs.openings", lambda unit: unit.bare_before)
+    bare_closings = F.filter("runs.closings", lambda unit: unit.bare_after)
     edges = F.concat(
-        F.transform("runs.openings", lambda unit: edge(unit, "start")),
-        F.transform("runs.closings", lambda unit: edge(unit, "end")),
+        F.transform(bare_openings, lambda unit: edge(unit, "start")),
+        F.transform(bare_closings, lambda unit: edge(unit, "end")),
     )
     return joined.select("doc", spans.alias("spans"), edges.alias("edges"))
 
