@@ -40,6 +40,7 @@ def map_column(
     names = schema.names
 
     def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _share_allocator()
         for batch in batches:
             for part in slices(batch[column], slice_bytes):
                 others = batch[part].drop_columns(column).columns
@@ -52,6 +53,7 @@ def text_function(compute: Callable[..., object], result: pa.DataType) -> Callab
     """``compute`` of a text and further values, as a function of the columns that hold them."""
 
     def convert(*columns: pa.Array) -> pa.Array:
+        _share_allocator()
         parts = ([column[part].to_pylist() for column in columns] for part in slices(columns[0]))
         results = [pa.array(map(compute, *part), result) for part in parts]
         return pa.chunked_array(results, result).combine_chunks()
@@ -59,6 +61,11 @@ def text_function(compute: Callable[..., object], result: pa.DataType) -> Callab
     return F.arrow_udf(convert, from_arrow_type(result))
 
 
+def _share_allocator() -> None:
+    """Let Arrow allocate as NumPy does. Its own pool keeps freed memory, even in an idle worker."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     """Even runs of texts or lists, each at most ``limit`` long without its last value."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
