@@ -2,7 +2,7 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import frame, texts
+from tests.support import frame, plan_of, texts
 from tillhouse.schemas import LINES
 from tillhouse.streaming import sinks
 from tillhouse.streaming.sinks import BatchLog
@@ -46,3 +46,14 @@ def test_a_read_lists_only_its_months_and_takes_each_day_in_its_own_range(spark,
         "4 2021-02-06",
     ]
     assert not any("2021-01" in file for file in near.inputFiles())
+
+
+def test_a_read_of_many_days_tests_few_ranges_and_loses_no_row(spark, tmp_path):
+    days = [None, *[f"2021-0{month}-{day:02}" for month in (1, 2, 3) for day in range(1, 29)]]
+    wanted = lines(spark, *enumerate(days))
+    log = BatchLog(spark, str(tmp_path), LINES)
+    log.write(wanted.union(lines(spark, (1000, days[1]), (30, "2021-01-30"))), 0)
+    near = log.read_near(wanted)
+    assert texts(near) == texts(wanted)
+    condition = next(line for line in plan_of(near).splitlines() if line.startswith("Condition"))
+    assert 1 <= condition.count(">=") <= 8

@@ -182,3 +182,13 @@ def test_the_live_mart_takes_back_what_it_booked_under_earlier_terms(spark, tmp_
         job, line = LiveMart(spark, str(tmp_path), terms), (1, line_no, 10, 1, "50.00", DAY)
         deliver(job, coupons=SMALL_CHAIN["coupons"][:1], bills_item=[line])
         assert texts(job.result(), "coupon_discount", "promo_items") == [f"{value}.00 1"]
+
+
+def test_the_live_mart_copies_only_the_earlier_rows_of_reopened_receipts(spark, tmp_path):
+    job = LiveMart(spark, str(tmp_path), tables_of(spark, **SMALL_CHAIN))
+    deliver(job, **BUSY_DAY)
+    fresh = [(n, 1, 10, 1, "1.00", DAY) for n in range(500, 900)]
+    deliver(job, bills_item=fresh + LATE_ROWS["bills_item"], coupons=LATE_ROWS["coupons"])
+    staged = job.staging.folder
+    assert sum(pq.read_metadata(f"{staged}/{file}").num_rows for file in files_in(staged)) == 4
+    assert texts(job.result(), "turnover", "coupon_discount") == ["10009.00 7503.00"]

@@ -29,9 +29,15 @@ from tillhouse.sources.tables import Tables
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.sinks import BatchLog, RunningTable
 
+LOGGED_COLUMNS = {
+    field.name: field.dataType
+    for fact in (HEADS, LINES, COUPONS)
+    for field in fact.schema
+    if field.name not in ("sold_at", "received_at")
+}
 RECEIPT_FACTS = TableSpec(
     "receipt_facts",
-    columns(fact=TEXT, **{f.name: f.dataType for s in (HEADS, LINES, COUPONS) for f in s.schema}),
+    columns(fact=TEXT, **LOGGED_COLUMNS),
     day_column="calday",
     arrival_column="bill_id",
 )
@@ -88,24 +94,34 @@ class LiveMart(StreamJob):
 
     def _book_receipts(self, arrived: DataFrame, batch_id: int) -> None:
         self.facts.write(arrived, batch_id)
-        touched = self.facts.read_latest_batch()
+        new = self.facts.read_latest_batch()
+        reopened = self._reopened_receipts(new, batch_id)
         logged, booked = (
-            having_match(log.read_near(touched), touched, RECEIPT)
+            having_match(log.read_near(reopened, before_batch=batch_id), reopened, RECEIPT)
             for log in (self.facts, self.bookings)
         )
-        known = self.staging.put(logged, "known")
-        tables = self.dimensions.with_facts(
-            lambda fact: known.where(F.col("fact") == fact.name).select(fact.columns)
-        )
+        known = stack(new, self.staging.put(logged, "earlier"))
+        tables = self.dimensions.with_facts(partial(_rows_of_fact, known))
         reversed_bookings = booked.withColumns({name: -F.col(name) for name in RECEIPT_MEASURES})
         entries = stack(sale_entries(tables), discount_entries(tables), reversed_bookings)
         self.bookings.write(_net_bookings(entries), batch_id)
 
+    def _reopened_receipts(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """The few receipts of a batch that earlier ones have begun, found by their keys alone."""
+        near = self.facts.read_near(new, before_batch=batch_id)
+        begun, touched = (rows.select(RECEIPT).distinct() for rows in (near, new))
+        return self.staging.put(touched.join(begun, RECEIPT), "reopened")
+
     def _mart_rows(self, sums: DataFrame) -> DataFrame:
         founded = sums.where("receipts > 0 OR promo_items > 0 OR readings > 0")
         return with_store_names(founded, self.dimensions.stores)
 
 
+def _rows_of_fact(logged: DataFrame, fact: TableSpec) -> DataFrame:
+    names = [name for name in fact.columns if name in LOGGED_COLUMNS]
+    return logged.where(F.col("fact") == fact.name).select(names)
+
+
 def _net_bookings(entries: DataFrame) -> DataFrame:
     sums = [total(name).alias(name) for name in RECEIPT_MEASURES]
     changes = " OR ".join(f"{name} <> 0" for name in RECEIPT_MEASURES)

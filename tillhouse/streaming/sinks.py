@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from itertools import groupby
+from itertools import batched, groupby
+from math import ceil, inf
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions import filled
+from tillhouse.functions import filled, one_of, typed_literal
 from tillhouse.functions.arithmetic import total
 from tillhouse.functions.dates import first_of_month
 from tillhouse.operators.joins import stack
@@ -23,6 +24,7 @@ Step = Callable[[DataFrame], DataFrame]
 
 SEGMENTS_PER_MERGE = 8
 LARGEST_SEGMENT_BATCHES = 4096
+RANGES_PER_READ = 8
 
 
 class BatchLog(SlottedTable):
@@ -53,23 +55,25 @@ class BatchLog(SlottedTable):
     def read_latest_batch(self) -> DataFrame:
         return self._read(self.segments()[-1:])
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
+    def read_near(self, rows: DataFrame, before_batch: float = inf) -> DataFrame:
         """What is logged for the days of ``rows``, within each day's range of the arrival column.
 
         Other months are not even listed, and other days and ranges are skipped inside the files.
+        Every row read is tested against every range, so beyond eight days neighbours share one.
         """
+        segments = [slot for slot in self.segments() if slot.last < before_batch]
+        if not segments:
+            return self._read_folders()
         day, arrival = self.spec.day_column, self.spec.arrival_column
         ranges = rows.groupBy(day).agg(F.min(arrival), F.max(arrival)).collect()
-        kind = self.spec.schema[arrival].dataType.simpleString()
-        conditions = [
-            (f"{day} = DATE '{value}'" if value else f"{day} IS NULL")
-            + f" AND {arrival} >= CAST('{low}' AS {kind}) AND {arrival} <= CAST('{high}' AS {kind})"
-            for value, low, high in ranges
-            if low is not None
-        ]
         months = {str(first_of_month(value)) if value else NULL_PARTITION for value, *_ in ranges}
-        near = " OR ".join([f"{arrival} IS NULL", *conditions])
-        return self._read(self.segments(), months).where(near)
+        bounded = sorted((row for row in ranges if row[1] is not None), key=lambda row: str(row[0]))
+        kind, near = self.spec.schema[arrival].dataType, F.isnull(arrival)
+        for neighbours in batched(bounded, ceil(len(bounded) / RANGES_PER_READ) or 1):
+            days, lows, highs = zip(*neighbours)
+            low, high = typed_literal(min(lows), kind), typed_literal(max(highs), kind)
+            near |= one_of(day, days) & F.col(arrival).between(low, high)
+        return self._read(segments, months).where(near)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless it is there already, and merge earlier ones if that is due."""
@@ -81,7 +85,8 @@ class BatchLog(SlottedTable):
 
     def write_unseen(self, rows: DataFrame, batch_id: int) -> None:
         """Store, once each, the rows that no earlier batch brought."""
-        self.write(rows.select(self.spec.columns).subtract(self.read_near(rows)), batch_id)
+        seen = self.read_near(rows, before_batch=batch_id)
+        self.write(rows.select(self.spec.columns).subtract(seen), batch_id)
 
     def _merge_once(self) -> None:
         used = self.segments()
