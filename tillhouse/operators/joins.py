@@ -43,6 +43,15 @@ def having_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def having_rare_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`having_match` for two large tables, where few of the ``rows`` have a match.
+
+    A task holds only its share of the distinct keys of ``others`` and lets the rows pass by. A
+    merge join would hold all its rows to sort them, only to drop most.
+    """
+    return having_match(rows, others.hint("shuffle_hash"), keys)
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames; a column that a frame lacks is null.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import money_total, total
 from tillhouse.functions.codes import has_code, normal_code
-from tillhouse.operators.joins import having_match, lookup, stack
+from tillhouse.operators.joins import having_rare_match, lookup, stack
 from tillhouse.plans.pricing import RECEIPT_PRODUCT, coupon_discount
 from tillhouse.plans.sales import RECEIPT
 from tillhouse.promotions.misuse import PRICED_DESPITE, checked_coupons
@@ -113,7 +113,7 @@ def _unit_excess(coupons: DataFrame, lines: DataFrame) -> DataFrame:
     keys = ["bill_id", "product_id"]
     named = coupons.select(*keys, "coupon_id").where(filled(*keys))
     products = (
-        stack(named, having_match(lines, named, keys))
+        stack(named, having_rare_match(lines, named, keys))
         .groupBy(keys)
         .agg(
             F.count("coupon_id").alias("coupons"),

@@ -9,7 +9,7 @@ from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import money_total, total
 from tillhouse.functions.codes import has_code, normal_code
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import having_match, lookup, lookup_filled, stack
+from tillhouse.operators.joins import having_rare_match, lookup, lookup_filled, stack
 from tillhouse.plans.pricing import (
     PRICED_KINDS,
     RECEIPT_PRODUCT,
@@ -20,6 +20,7 @@ from tillhouse.plans.pricing import (
 )
 from tillhouse.plans.sales import RECEIPT
 from tillhouse.promotions.offers import promotion_runs
+from tillhouse.schemas import LINES
 from tillhouse.scratch import spool
 from tillhouse.sources.tables import Tables
 
@@ -56,12 +57,12 @@ def exceptions(tables: Tables) -> DataFrame:
 
 def stacking(tables: Tables) -> DataFrame:
     """Products of a receipt with more priced coupons than units, net of that receipt's returns."""
+    lines = spool(having_rare_match(promoted_lines(tables), tables.coupons, RECEIPT_PRODUCT))
     by_promotion = (
-        priced_coupons(tables)
+        priced_coupons(tables.replacing(LINES, lines))
         .groupBy(*RECEIPT_PRODUCT, "promo_id")
         .agg(F.count("*").alias("coupons"), F.sum("discount").alias("discount"))
     )
-    lines = having_match(promoted_lines(tables), tables.coupons, RECEIPT_PRODUCT)
     return (
         stack(by_promotion, lines)
         .groupBy("calday", "bill_id", "product_id")
