@@ -1,7 +1,9 @@
 """Jobs that change closed days: the catch-up, the restatement and the cleansed copy."""
 
+from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.small_chain import SMALL_CHAIN, SMALL_MART
@@ -120,3 +122,22 @@ def test_cleansing_again_leaves_the_same_facts_and_lost_rows_are_noticed(
     cleansing.cleanse(given, warehouse)
     for fact in FACTS:
         assert_same_table(warehouse.read(fact), run_sql(messy_folder, CLEAN_FACTS[fact.name]))
+
+
+def test_cleansing_keeps_no_scratch_copy_of_the_lines(spark, warehouse):
+    regular = [(n, no, 10, 1, "1.00", DAY) for n in range(20) for no in range(50)]
+    misdated = [(0, 50, 10, 1, "1.00", None), (0, 51, 10, 1, "1.00", "2020-01-01")]
+    headless = [(99, 1, 10, 1, "1.00", DAY), (99, 2, 10, 1, "1.00"), (None, 1, 10, 1, "1.00", DAY)]
+    heads = [(n, "S1", DAY) for n in range(20)]
+    given = tables_of(spark, bills_head=heads, bills_item=regular + misdated + headless)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = files_in(scratch)
+    cleansing.cleanse(given, warehouse)
+    written = [pq.read_metadata(scratch / file).num_rows for file in files_in(scratch) - before]
+    assert sum(written) < 10
+    assert texts(warehouse.lines, "calday") == [DAY] * 1002
+    assert texts(cleansing.quarantine_of(warehouse, LINES).read(), "bill_id", "calday") == [
+        f"99 {DAY}",
+        "99 None",
+        f"None {DAY}",
+    ]

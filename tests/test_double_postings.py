@@ -1,7 +1,10 @@
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tables_of, texts
+from tillhouse.quality import duplicates
 from tillhouse.quality.duplicates import double_postings
 
 NOON = "2021-03-01 12:00:00"
@@ -28,3 +31,14 @@ def test_only_receipts_with_the_same_lines_as_often_are_one_purchase(spark, coll
     )
     found = double_postings(tables, F.lit(0) if colliding else None)
     assert texts(found, "bill_id", "original_bill_id") == ["2 1", "3 4", "7 6"]
+
+
+def test_receipts_that_are_like_no_other_are_not_compared_in_full(spark):
+    tables = tables_of(
+        spark,
+        bills_head=[(n, "S001", None, NOON, NOON) for n in range(100)],
+        bills_item=[(n, 1, n or 1, 1, "5.00") for n in range(100)],
+    )
+    with patch.object(duplicates, "lookup", wraps=duplicates.lookup) as compared:
+        assert texts(double_postings(tables), "bill_id", "original_bill_id") == ["1 0"]
+    assert texts(compared.call_args.args[0], "bill_id") == ["0", "1"]

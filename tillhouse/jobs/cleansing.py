@@ -7,6 +7,7 @@ lines and coupons follow their receipt's head, and what cannot be used is set as
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from tillhouse.functions.codes import normal_code
 from tillhouse.jobs.loads import load_history
 from tillhouse.jobs.mart_loads import rebuild_all
 from tillhouse.jobs.warehouse import Warehouse
+from tillhouse.operators.joins import stack
+from tillhouse.plans.sales import RECEIPT
 from tillhouse.quality.duplicates import double_postings
 from tillhouse.schemas import COUPONS, DIMENSIONS, HEADS, LINES, TEXT, TRAFFIC, TableSpec
 from tillhouse.scratch import spool
@@ -29,6 +32,13 @@ class RowsUnaccounted(RuntimeError):
     """The clean and the quarantined rows of a fact do not add up to the rows given."""
 
 
+class _Checked(NamedTuple):
+    """A fact's mended rows, and the others with their given values and a ``reason``."""
+
+    kept: DataFrame
+    set_aside: DataFrame
+
+
 def cleanse(given: Tables, clean: Warehouse) -> dict[str, int]:
     """Fill the warehouse ``clean`` from ``given``, and return each fact's quarantined rows.
 
@@ -36,13 +46,12 @@ def cleanse(given: Tables, clean: Warehouse) -> dict[str, int]:
     ``double_posted``, ``no_head`` for a line or coupon whose head was not kept, and ``repeated``.
     """
 
-    def store_together(checked: dict[TableSpec, DataFrame]) -> dict[str, int]:
+    def store_together(checked: dict[TableSpec, _Checked]) -> dict[str, int]:
         stores = {f.name: partial(_store, rows, f, given, clean) for f, rows in checked.items()}
         return run_together(clean.spark, stores)
 
     set_aside = store_together({HEADS: _check_heads(given), TRAFFIC: _check_readings(given)})
-    lines = _follow_heads(given.lines, clean.heads, "calday")
-    coupons = _mark_repeats(_follow_heads(given.coupons, clean.heads, "calday", "store_code"))
+    lines, coupons = _check_lines(given, clean.heads), _check_coupons(given, clean.heads)
     set_aside |= store_together({LINES: lines, COUPONS: coupons})
     load_history(clean, given, DIMENSIONS)
     rebuild_all(clean.mart, clean)
@@ -54,33 +63,58 @@ def quarantine_of(clean: Warehouse, fact: TableSpec) -> StoredTable:
     return clean.table(fact.named(f"{fact.name}_quarantine").with_columns(reason=TEXT))
 
 
-def _check_heads(given: Tables) -> DataFrame:
-    doubles = double_postings(given).select("bill_id", "original_bill_id")
+def _check_heads(given: Tables) -> _Checked:
+    doubles = spool(double_postings(given).select("bill_id", F.lit(True).alias("doubled")))
     heads = _placed(given, HEADS, "sold_at").join(doubles, "bill_id", "left")
-    return _with_reason(heads, filled("original_bill_id"), "double_posted")
+    return _by_reason(_with_reason(heads, F.col("doubled"), "double_posted"))
 
 
-def _check_readings(given: Tables) -> DataFrame:
+def _check_readings(given: Tables) -> _Checked:
     uncounted = F.isnull("visitors") | (F.col("visitors") < 0)
-    return _mark_repeats(_with_reason(_placed(given, TRAFFIC, "read_at"), uncounted, "bad_count"))
+    readings = _with_reason(_placed(given, TRAFFIC, "read_at"), uncounted, "bad_count")
+    return _by_reason(spool(_mark_repeats(readings)))
+
+
+def _check_lines(given: Tables, heads: DataFrame) -> _Checked:
+    """Nearly all lines have a head and its day, so they meet only the receipts where one has not.
+
+    While those are few enough to broadcast, the largest table is written without a shuffle.
+    """
+    lines = given.lines.where(filled("bill_id"))
+    head_days = heads.select("bill_id", F.col("calday").alias("head_day"))
+    compared = lines.select(RECEIPT).distinct().join(head_days, "bill_id", "left")
+    agrees = (F.col("calday") == F.col("head_day")).eqNullSafe(True)
+    irregular = spool(compared.where(~agrees).select("bill_id", "head_day").distinct())
+    headless = spool(irregular.where(F.isnull("head_day")).select("bill_id"))
+
+    headed = lines.join(headless, "bill_id", "left_anti").join(irregular, "bill_id", "left")
+    unnumbered = given.lines.where(F.isnull("bill_id"))
+    orphans = stack(lines.join(headless, "bill_id", "left_semi"), unnumbered)
+    return _Checked(
+        headed.withColumn("calday", F.coalesce("head_day", "calday")),
+        orphans.withColumn("reason", F.lit("no_head")),
+    )
+
+
+def _check_coupons(given: Tables, heads: DataFrame) -> _Checked:
+    taken = ["store_code", "calday"]
+    bare = given.coupons.withColumn("given", F.struct(*taken)).drop(*taken)
+    headed = bare.join(heads.select("bill_id", *taken), "bill_id", "left")
+    coupons = headed.withColumn("reason", F.when(F.isnull("calday"), "no_head"))
+    return _by_reason(spool(_mark_repeats(coupons)))
 
 
 def _placed(given: Tables, fact: TableSpec, time: str) -> DataFrame:
     """Mend a store code that is not listed, and take a missing day from the row's own clock."""
-    listed = given.stores.select("store_code", F.col("store_code").alias("listed"))
-    rows = given.read(fact).withColumn("given", F.struct("*")).join(listed, "store_code", "left")
     mended = {
         "store_code": F.coalesce("listed", F.nullif(normal_code("store_code"), F.lit(""))),
         fact.day_column: F.coalesce(fact.day_column, day_of(time)),
     }
+    listed = given.stores.select("store_code", F.col("store_code").alias("listed"))
+    rows = given.read(fact).withColumn("given", F.struct(*mended))
+    placed = rows.join(listed, "store_code", "left").withColumns(mended).drop("listed")
     reason = F.when(F.isnull("store_code"), "no_store").when(F.isnull(fact.day_column), "no_day")
-    return rows.withColumns(mended).drop("listed").withColumn("reason", reason)
-
-
-def _follow_heads(rows: DataFrame, heads: DataFrame, *taken: str) -> DataFrame:
-    bare = rows.withColumn("given", F.struct("*")).drop(*taken)
-    headed = bare.join(heads.select("bill_id", *taken), "bill_id", "left")
-    return headed.withColumn("reason", F.when(F.isnull("calday"), "no_head"))
+    return placed.withColumn("reason", reason)
 
 
 def _mark_repeats(rows: DataFrame) -> DataFrame:
@@ -92,10 +126,17 @@ def _with_reason(rows: DataFrame, faulty: Column, reason: str) -> DataFrame:
     return rows.withColumn("reason", F.coalesce("reason", F.when(faulty, reason)))
 
 
-def _store(checked: DataFrame, fact: TableSpec, given: Tables, clean: Warehouse) -> int:
-    checked, table, quarantine = spool(checked), clean.table(fact), quarantine_of(clean, fact)
-    table.create().replace_all(checked.where(F.isnull("reason")))
-    quarantine.create().replace_all(checked.where(filled("reason")).select("given.*", "reason"))
+def _by_reason(rows: DataFrame) -> _Checked:
+    """Part the rows. ``given`` holds the former values of just the columns that get mended."""
+    as_given = {name: F.col("given")[name] for name in rows.schema["given"].dataType.names}
+    faulty = rows.where(filled("reason"))
+    return _Checked(rows.where(F.isnull("reason")), faulty.withColumns(as_given))
+
+
+def _store(checked: _Checked, fact: TableSpec, given: Tables, clean: Warehouse) -> int:
+    table, quarantine = clean.table(fact), quarantine_of(clean, fact)
+    table.create().replace_all(checked.kept)
+    quarantine.create().replace_all(checked.set_aside)
     kept, set_aside = table.read().count(), quarantine.read().count()
     if kept + set_aside != (expected := given.read(fact).count()):
         raise RowsUnaccounted(f"{fact.name}: {kept} clean and {set_aside} set aside of {expected}")

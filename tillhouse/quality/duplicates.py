@@ -45,7 +45,7 @@ def double_postings(tables: Tables, fingerprint: Column | None = None) -> DataFr
 
 
 def _with_earliest_lookalike(receipts: DataFrame) -> DataFrame:
-    receipts = spool(receipts.select("bill_id", "received_at", *LOOKALIKE))
+    receipts = _possible_lookalikes(receipts.select("bill_id", "received_at", *LOOKALIKE))
     originals = (
         receipts.groupBy(LOOKALIKE)
         .agg(F.min(F.struct("received_at", "bill_id")).alias("first"), F.count("*").alias("n"))
@@ -55,6 +55,13 @@ def _with_earliest_lookalike(receipts: DataFrame) -> DataFrame:
     return lookup(receipts, originals, LOOKALIKE).where("bill_id <> original_bill_id")
 
 
+def _possible_lookalikes(receipts: DataFrame) -> DataFrame:
+    """Nearly all receipts are like no other, which a shuffle of one hash for each can show."""
+    hashed = spool(receipts).withColumn("look", F.xxhash64(*LOOKALIKE))
+    shared = spool(hashed.groupBy("look").count().where("count > 1").select("look"))
+    return spool(hashed.join(shared, "look", "left_semi").drop("look"))
+
+
 def _unlike_their_original(suspects: DataFrame, lines: DataFrame) -> DataFrame:
     """Count a suspect's lines up and its original's down: equal receipts leave nothing."""
     signed = suspects.selectExpr(
