@@ -33,7 +33,9 @@ def deliver(job, **rows):
     for spec in job.inputs:
         arriving = frame(job.spark, spec, rows.get(spec.name, []))
         arriving.coalesce(2).write.mode("append").parquet(spec.path_in(inbox))
-    job.start(read_inbox(job.spark, inbox)).awaitTermination()
+    query = job.start(read_inbox(job.spark, inbox))
+    query.awaitTermination()
+    return query.lastProgress
 
 
 def deliver_with_a_crash(new_job, deliveries):
@@ -192,3 +194,27 @@ def test_the_live_mart_copies_only_the_earlier_rows_of_reopened_receipts(spark,
     staged = job.staging.folder
     assert sum(pq.read_metadata(f"{staged}/{file}").num_rows for file in files_in(staged)) == 4
     assert texts(job.result(), "turnover", "coupon_discount") == ["10009.00 7503.00"]
+
+
+def test_the_live_mart_finds_the_ranges_of_a_batch_and_of_reopened_receipts_once(spark, tmp_path):
+    job = LiveMart(spark, str(tmp_path), tables_of(spark, **SMALL_CHAIN))
+    assert deliver(job, **BUSY_DAY).numInputRows == 2 * 2000
+    frames = type(spark.range(0))
+    with patch.object(frames, "collect", autospec=True, side_effect=frames.collect) as collected:
+        assert deliver(job, **LATE_ROWS, traffic=BUSY_DAY["traffic"][:1]).numInputRows <= 3 * 3
+    assert sum("min(bill_id)" in call.args[0].columns for call in collected.call_args_list) == 2
+    assert texts(job.result(), "turnover", "traffic") == [f"10009.00 {sum(range(500))}"]
+
+
+def test_the_live_mart_takes_missing_keys_repeats_and_an_empty_batch(spark, tmp_path):
+    job = LiveMart(spark, str(tmp_path), tables_of(spark, **SMALL_CHAIN))
+    repeated = {
+        "traffic": [(None, 3, DAY), (None, 4, DAY, None, DAY), ("S001", 5, None, None, DAY)] * 2,
+        "coupons": [(1, None, 1, 10, 1, DAY), (2, None, None, 10, 1, DAY)] * 2,
+    }
+    lines = [(1, 1, 10, 1, "20.00", DAY), (1, 2, 10, 1, "7.00"), (None, 1, 10, 1, "8.00", DAY)]
+    deliver(job, **repeated, bills_item=lines)
+    deliver(job)
+    assert texts(job.result()) == [f"{DAY} None None 0.00 15.00 0 0 7 1"]
+    deliver(job, **repeated, bills_head=[(1, None, DAY), (None, "S001", DAY)])
+    assert texts(job.result()) == [f"{DAY} None None 20.00 15.00 1 1 7 1"]

@@ -27,7 +27,7 @@ from tillhouse.schemas import (
 from tillhouse.session import run_together
 from tillhouse.sources.tables import Tables
 from tillhouse.streaming.job import StreamJob
-from tillhouse.streaming.sinks import BatchLog, RunningTable
+from tillhouse.streaming.sinks import BatchLog, DayRanges, RunningTable
 
 LOGGED_COLUMNS = {
     field.name: field.dataType
@@ -78,10 +78,13 @@ class LiveMart(StreamJob):
         return stack(*map(tagged, FACTS))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        receipts = batch.where(filled("bill_id"))
         readings = batch.where(F.col("fact") == TRAFFIC.name)
+        # The first batch has nothing to look back at.
+        receipt_ranges, reading_ranges = _look_back_ranges(batch) if batch_id else ([], [])
         logs = {
-            "receipts": partial(self._book_receipts, batch.where(filled("bill_id")), batch_id),
-            "readings": partial(self.readings.write_unseen, readings, batch_id),
+            "receipts": partial(self._book_receipts, receipts, batch_id, receipt_ranges),
+            "readings": partial(self.readings.write_unseen, readings, batch_id, reading_ranges),
         }
         run_together(self.spark, logs)
         visits = self.readings.read_latest_batch().selectExpr(
@@ -92,12 +95,13 @@ class LiveMart(StreamJob):
     def result(self) -> DataFrame:
         return self.mart.read().select(MART.columns)
 
-    def _book_receipts(self, arrived: DataFrame, batch_id: int) -> None:
+    def _book_receipts(self, arrived: DataFrame, batch_id: int, ranges: DayRanges) -> None:
         self.facts.write(arrived, batch_id)
         new = self.facts.read_latest_batch()
-        reopened = self._reopened_receipts(new, batch_id)
+        reopened = self._reopened_receipts(new, batch_id, ranges)
+        reopened_ranges = self.facts.ranges_of(reopened) if ranges else []
         logged, booked = (
-            having_match(log.read_near(reopened, before_batch=batch_id), reopened, RECEIPT)
+            having_match(log.read_near(reopened_ranges, before_batch=batch_id), reopened, RECEIPT)
             for log in (self.facts, self.bookings)
         )
         known = stack(new, self.staging.put(logged, "earlier"))
@@ -106,9 +110,9 @@ class LiveMart(StreamJob):
         entries = stack(sale_entries(tables), discount_entries(tables), reversed_bookings)
         self.bookings.write(_net_bookings(entries), batch_id)
 
-    def _reopened_receipts(self, new: DataFrame, batch_id: int) -> DataFrame:
+    def _reopened_receipts(self, new: DataFrame, batch_id: int, ranges: DayRanges) -> DataFrame:
         """The few receipts of a batch that earlier ones have begun, found by their keys alone."""
-        near = self.facts.read_near(new, before_batch=batch_id)
+        near = self.facts.read_near(ranges, before_batch=batch_id)
         begun, touched = (rows.select(RECEIPT).distinct() for rows in (near, new))
         return self.staging.put(touched.join(begun, RECEIPT), "reopened")
 
@@ -117,6 +121,22 @@ class LiveMart(StreamJob):
         return with_store_names(founded, self.dimensions.stores)
 
 
+def _look_back_ranges(batch: DataFrame) -> tuple[DayRanges, DayRanges]:
+    """The ranges of a batch's receipts and those of its readings.
+
+    Spark pushes no filter into a batch, so the scan that finds either reads the rows of both.
+    """
+    bounds = [bound(name) for name in ("bill_id", "received_at") for bound in (F.min, F.max)]
+    days = batch.groupBy("calday", "visit_date").agg(*bounds).collect()
+    receipts, readings = [], []
+    for calday, visit_date, first_bill, last_bill, first_received, last_received in days:
+        if visit_date is not None:
+            readings.append((visit_date, first_received, last_received))
+        elif first_bill is not None:
+            receipts.append((calday, first_bill, last_bill))
+    return receipts, readings
+
+
 def _rows_of_fact(logged: DataFrame, fact: TableSpec) -> DataFrame:
     names = [name for name in fact.columns if name in LOGGED_COLUMNS]
     return logged.where(F.col("fact") == fact.name).select(names)

@@ -21,6 +21,7 @@ from tillhouse.sources.stored import NULL_PARTITION, MonthlyTable
 from tillhouse.sources.tables import MONTH, conform
 
 Step = Callable[[DataFrame], DataFrame]
+DayRanges = Sequence[tuple]
 
 SEGMENTS_PER_MERGE = 8
 LARGEST_SEGMENT_BATCHES = 4096
@@ -55,17 +56,23 @@ class BatchLog(SlottedTable):
     def read_latest_batch(self) -> DataFrame:
         return self._read(self.segments()[-1:])
 
-    def read_near(self, rows: DataFrame, before_batch: float = inf) -> DataFrame:
+    def ranges_of(self, rows: DataFrame) -> DayRanges:
+        """Each day of ``rows``, with its lowest and its highest value of the arrival column."""
+        day, arrival = self.spec.day_column, self.spec.arrival_column
+        return rows.groupBy(day).agg(F.min(arrival), F.max(arrival)).collect()
+
+    def read_near(self, rows: DataFrame | DayRanges, before_batch: float = inf) -> DataFrame:
         """What is logged for the days of ``rows``, within each day's range of the arrival column.
 
         Other months are not even listed, and other days and ranges are skipped inside the files.
         Every row read is tested against every range, so beyond eight days neighbours share one.
+        A caller that already knows the rows' ranges passes those instead, and saves a scan.
         """
         segments = [slot for slot in self.segments() if slot.last < before_batch]
         if not segments:
             return self._read_folders()
         day, arrival = self.spec.day_column, self.spec.arrival_column
-        ranges = rows.groupBy(day).agg(F.min(arrival), F.max(arrival)).collect()
+        ranges = self.ranges_of(rows) if isinstance(rows, DataFrame) else rows
         months = {str(first_of_month(value)) if value else NULL_PARTITION for value, *_ in ranges}
         bounded = sorted((row for row in ranges if row[1] is not None), key=lambda row: str(row[0]))
         kind, near = self.spec.schema[arrival].dataType, F.isnull(arrival)
@@ -83,9 +90,9 @@ class BatchLog(SlottedTable):
         if len(used) >= SEGMENTS_PER_MERGE:
             self._merge_once()
 
-    def write_unseen(self, rows: DataFrame, batch_id: int) -> None:
-        """Store, once each, the rows that no earlier batch brought."""
-        seen = self.read_near(rows, before_batch=batch_id)
+    def write_unseen(self, rows: DataFrame, batch_id: int, ranges: DayRanges | None = None) -> None:
+        """Store, once each, the rows that no earlier batch brought. Give their ranges if known."""
+        seen = self.read_near(rows if ranges is None else ranges, before_batch=batch_id)
         self.write(rows.select(self.spec.columns).subtract(seen), batch_id)
 
     def _merge_once(self) -> None:
