@@ -10,6 +10,7 @@ from tillhouse.jobs import mart_loads, nightly
 from tillhouse.jobs.loads import Sources, load_history
 from tillhouse.jobs.mart_loads import BackfillProgress, backfill, rebuild_day, resume_backfill
 from tillhouse.jobs.warehouse import Warehouse
+from tillhouse.plans.mart import build_mart
 from tillhouse.schemas import MART
 from tillhouse.sources.tables import read_folder
 
@@ -131,3 +132,55 @@ def test_changed_days_are_remembered_across_a_stop_after_the_reload(warehouse, c
     assert nightly.refresh_changed_days(warehouse, sources, "2021-02-02") == {date(2021, 2, 2)}
     assert nightly.refresh_changed_days(warehouse, sources, "2021-02-02") == set()
     assert texts(warehouse.mart.read()) == [*SMALL_MART, NEW_DAY]
+
+
+def march(day):
+    return date(2021, 3, day)
+
+
+def refreshed(spark, root, stored, **feeds):
+    """The days that a refresh of March rebuilds, and the rows that it compared to find them."""
+    warehouse = Warehouse(spark, str(root))
+    load_history(warehouse, tables_of(spark, **stored))
+    mart_loads.rebuild_all(warehouse.mart, warehouse)
+    compared, compare = [], nightly.symmetric_difference
+
+    def noting_rows(old, new):
+        compared.extend(texts(old.union(new)))
+        return compare(old, new)
+
+    with patch.object(nightly, "symmetric_difference", noting_rows):
+        days = nightly.refresh_changed_days(warehouse, Sources(tables_of(spark, **feeds)), march(9))
+    assert texts(warehouse.mart.read()) == texts(build_mart(warehouse))
+    return sorted(day.day for day in days), compared
+
+
+@pytest.mark.parametrize("new_heads", [[1, 2, 5, 30], list(range(1, 32))])
+def test_days_whose_heads_changed_are_not_compared_again(spark, tmp_path, new_heads):
+    lines = [(n, 1, 10, 1, "5.00", march(n)) for n in range(1, 32)]
+    heads = [(n, "S001", march(n)) for n in new_heads]
+    days, compared = refreshed(
+        spark, tmp_path, {"bills_item": lines}, bills_head_ext=heads, bills_item_ext=lines
+    )
+    assert days == new_heads
+    assert len(compared) == len(heads) + 2 * (len(lines) - len(heads))
+
+
+def test_any_fact_alone_changes_a_day_but_nulls_and_repeats_do_not(spark, tmp_path):
+    heads = [(1, None, march(1)), (2, None, march(2))]
+    line, reading = (2, 1, None, None, None, march(2)), (None, None, march(3))
+    stored = {
+        "bills_head": heads,
+        "bills_item": [(1, 1, 10, 1, "5.00", march(1)), line],
+        "traffic": [reading, reading, ("S001", 4, march(31))],
+    }
+    days, _ = refreshed(
+        spark,
+        tmp_path,
+        stored,
+        bills_head_ext=[*heads, (3, "S001", None)],
+        bills_item_ext=[(1, 1, 10, 1, None, march(1)), line, line],
+        traffic_ext=[reading],
+        coupons_csv=file_lines("c.csv", "7;;;;;15.03.2021;"),
+    )
+    assert days == [1, 15, 31]

mart_refresh_changed_days: stop comparing days already known to have changed

Symptom: Finding the changed days read and shuffled the whole month of all four facts, stored and incoming.
Evidence: That step read 4.6M rows and shuffled 97 MB, though one differing row is enough to settle a day.
Fix: Compare the receipt heads first, and the other facts only on the days that remain, given as ranges so that scans skip the rest.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1765 -> 1577 s, shuffle 4.15 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.06 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 806 -> 806 MB; at 6 GB of input CPU 7000 -> 5368 s, shuffle 26.20 -> 22.63 GB, spill 1.36 -> 0.00 GB, read 20.10 -> 18.79 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 872 -> 806 MB; with hot keys, at 1 GB of input CPU 1751 -> 1580 s, shuffle 4.31 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.90 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 806 -> 806 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Set
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -65,6 +66,19 @@ def within(day: Column | str, first: DayLike | None = None, last: DayLike | None
     return condition
 
 
+def within_runs_of(day: Column | str, days: Set[date]) -> Column:
+    """Whether a day is one of ``days``, tested as one range for each run of consecutive ones.
+
+    A scan of files sorted by day skips what lies between ranges, but not the gaps of a long list.
+    """
+    firsts = sorted(first for first in days if first - timedelta(days=1) not in days)
+    lasts = sorted(last for last in days if last + timedelta(days=1) not in days)
+    condition = F.lit(False)
+    for first, last in zip(firsts, lasts):
+        condition |= within(day, first, last)
+    return condition
+
+
 def in_month_of(day: Column | str, any_day: DayLike) -> Column:
     """Whether a day lies in the calendar month that holds ``any_day``."""
     return within(day, first_of_month(any_day), first_of_next_month(any_day) - timedelta(days=1))

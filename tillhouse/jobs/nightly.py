@@ -11,14 +11,22 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import filled
 from tillhouse.functions.arithmetic import total
-from tillhouse.functions.dates import DayLike, days_between, first_of_month, in_month_of, within
+from tillhouse.functions.dates import (
+    DayLike,
+    days_between,
+    first_of_month,
+    first_of_next_month,
+    in_month_of,
+    within,
+    within_runs_of,
+)
 from tillhouse.jobs.loads import Sources, reload_facts, reload_tables, set_bad_lines_aside
 from tillhouse.jobs.mart_loads import publish, rebuild_day, rebuild_days
 from tillhouse.jobs.warehouse import Warehouse
 from tillhouse.operators.diff import symmetric_difference
 from tillhouse.operators.joins import stack
 from tillhouse.plans.report import report_by_store
-from tillhouse.schemas import DAY, FACTS, QUARANTINE, TableSpec, columns
+from tillhouse.schemas import DAY, FACTS, HEADS, QUARANTINE, TableSpec, columns
 from tillhouse.scratch import spool
 from tillhouse.session import run_together
 from tillhouse.sources.slots import Editions
@@ -124,9 +132,22 @@ def _stage_month(warehouse: Warehouse, sources: Sources, run_date: DayLike) -> T
 
 
 def _changed_days(warehouse: Warehouse, incoming: Tables, month: date) -> DataFrame:
-    def days_of(fact: TableSpec) -> DataFrame:
+    """The month's days on which any fact's distinct rows differ.
+
+    One differing row settles a day. New, late and voided receipts all show in the heads, so those
+    are compared first, and the other facts only on the days that remain.
+    """
+
+    def days_of(fact: TableSpec, among: set[date]) -> DataFrame:
         stored = warehouse.monthly(fact).create().read_partitions([month])
-        changed = symmetric_difference(stored, incoming.read(fact))
+        compared = within_runs_of(fact.day_column, among)
+        changed = symmetric_difference(stored.where(compared), incoming.read(fact).where(compared))
         return changed.select(F.col(fact.day_column).alias("calday"))
 
-    return stack(*map(days_of, FACTS)).distinct()
+    whole_month = set(days_between(month, first_of_next_month(month))[:-1])
+    settled = distinct_values(days_of(HEADS, whole_month), F.col("calday"))
+    by_heads = warehouse.spark.range(1, numPartitions=1).select(
+        F.explode(F.lit(sorted(settled)).cast("array<date>")).alias("calday")
+    )
+    by_others = [days_of(fact, whole_month - settled) for fact in FACTS if fact != HEADS]
+    return stack(by_heads, *by_others).distinct()
