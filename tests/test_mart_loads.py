@@ -7,11 +7,11 @@ import pytest
 from tests.small_chain import SMALL_CHAIN, SMALL_MART
 from tests.support import FAULT, failing, file_lines, frame, tables_of, texts, write_folder
 from tillhouse.jobs import mart_loads, nightly
-from tillhouse.jobs.loads import Sources, load_history
+from tillhouse.jobs.loads import Sources, load_history, reload_facts
 from tillhouse.jobs.mart_loads import BackfillProgress, backfill, rebuild_day, resume_backfill
 from tillhouse.jobs.warehouse import Warehouse
 from tillhouse.plans.mart import build_mart
-from tillhouse.schemas import MART
+from tillhouse.schemas import MART, QUARANTINE
 from tillhouse.sources.tables import read_folder
 
 FEBRUARY_COUPONS = file_lines("c.csv", "3;S002;4;10;1;01.02.2021;", "4;S001;99;10;1;01.02.2021;")
@@ -134,6 +134,16 @@ def test_changed_days_are_remembered_across_a_stop_after_the_reload(warehouse, c
     assert texts(warehouse.mart.read()) == [*SMALL_MART, NEW_DAY]
 
 
+def test_a_refresh_does_not_read_the_facts_back_to_count_them(spark, warehouse, chain, sources):
+    load_history(warehouse, chain)
+    frames = type(spark.range(0))
+    with patch.object(frames, "count", autospec=True, side_effect=frames.count) as counted:
+        nightly.refresh_changed_days(warehouse, sources, "2021-02-02")
+    assert [call.args[0].columns for call in counted.call_args_list] == [QUARANTINE.columns]
+    assert texts(warehouse.mart.read()) == [*SMALL_MART, NEW_DAY]
+    assert list(reload_facts(warehouse, chain, "2021-02-02").values()) == [2, 2, 2, 2]
+
+
 def march(day):
     return date(2021, 3, day)
 

mart_refresh_changed_days: do not read the reloaded month back to count it

Symptom: After replacing the month, a refresh scanned all four facts once more.
Evidence: Those four jobs counted 2.3M rows in eight stages, and the refresh never used the counts.
Fix: reload_facts and reload_month take read_back, which the refresh turns off. Every other load still gets its counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1765 -> 1577 s, shuffle 4.15 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.06 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 806 -> 806 MB; at 6 GB of input CPU 7000 -> 5368 s, shuffle 26.20 -> 22.63 GB, spill 1.36 -> 0.00 GB, read 20.10 -> 18.79 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 872 -> 806 MB; with hot keys, at 1 GB of input CPU 1751 -> 1580 s, shuffle 4.31 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.90 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 806 -> 806 MB.

@@ -120,16 +120,18 @@ def load_history(
     run_together(warehouse.spark, {spec.name: partial(copy, spec) for spec in specs})
 
 
-def reload_month(table: MonthlyTable, source: DataFrame, date_column: str, start: DayLike) -> int:
+def reload_month(
+    table: MonthlyTable, source: DataFrame, date_column: str, start: DayLike, read_back: bool = True
+) -> int | None:
     """Replace the month that holds ``start`` by the source's rows of it, even if there are none.
 
-    Returns the number of rows read back from the stored month.
+    Returns the number of rows read back from the stored month, unless ``read_back`` is off.
     """
     spec, month = table.spec, [table.partition_of_day(start)]
     if date_column != spec.day_column:
         raise ValueError(f"{spec.name} is stored by {spec.day_column}, not {date_column}")
     table.replace_partitions(conform(source, spec).where(in_month_of(date_column, start)), month)
-    return table.read_partitions(month).count()
+    return table.read_partitions(month).count() if read_back else None
 
 
 def extract_month(
@@ -140,11 +142,14 @@ def extract_month(
     return reload_month(table, rows, table.spec.day_column, run_date)
 
 
-def reload_facts(warehouse: Warehouse, external: Tables, run_date: DayLike) -> dict[str, int]:
+def reload_facts(
+    warehouse: Warehouse, external: Tables, run_date: DayLike, read_back: bool = True
+) -> dict[str, int | None]:
     """Replace the run date's month in all four facts, each by its own date column."""
 
-    def reload(fact: TableSpec) -> int:
-        return reload_month(warehouse.monthly(fact), external.read(fact), fact.day_column, run_date)
+    def reload(fact: TableSpec) -> int | None:
+        table, source = warehouse.monthly(fact), external.read(fact)
+        return reload_month(table, source, fact.day_column, run_date, read_back)
 
     return run_together(warehouse.spark, {fact.name: partial(reload, fact) for fact in FACTS})
 

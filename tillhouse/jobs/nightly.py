@@ -62,7 +62,7 @@ def refresh_changed_days(warehouse: Warehouse, sources: Sources, run_date: DayLi
     incoming = _stage_month(warehouse, sources, run_date)
     stale = warehouse.table(STALE_DAYS)
     stale.append(_changed_days(warehouse, incoming, first_of_month(run_date)))
-    reload_facts(warehouse, incoming, run_date)
+    reload_facts(warehouse, incoming, run_date, read_back=False)
     days = distinct_values(stale.read(), F.col("calday"))
     rebuild_days(warehouse.mart, warehouse, days)
     stale.replace_all(no_rows(warehouse.spark, STALE_DAYS))
